@@ -28,11 +28,6 @@ class Parsed(NamedTuple):
     value: Column
     problem: Column
 
-    def or_raise(self, label: str) -> Column:
-        """The value, failing the job on any problem."""
-        message = F.concat(F.lit(f"cannot read {label}: "), self.problem)
-        return F.when(self.problem.isNull(), self.value).otherwise(F.raise_error(message))
-
 
 def parse_integer(text: Column) -> Parsed:
     """ASCII digits with an optional sign, as a 32-bit integer."""

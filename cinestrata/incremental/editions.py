@@ -5,20 +5,23 @@ A film is an exact title with a release year. Of a film's several records, the l
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata import tables
-from cinestrata.operators.keys import continue_ids, lookup_id, lookup_name
+from cinestrata.operators.keys import largest_id, lookup_id, lookup_name
+from cinestrata.operators.ordering import number_rows
 from cinestrata.operators.reshape import melt, union_all
 from cinestrata.operators.selection import filled, first_per_group, last_per_group
 from cinestrata.plans import records as raw
 from cinestrata.plans import silver
 from cinestrata.runtime import scratch
+from cinestrata.runtime.actions import run_for_each
 from cinestrata.runtime.scratch import materialise
 from cinestrata.sources.warehouse import Warehouse
+from cinestrata.tables import Table
 
 FILM = ["title", "released_year"]
 COMPARED = ("user_rating", "meta_score", "no_of_votes", "gross_revenue_usd")
@@ -56,15 +59,19 @@ def diff(records: DataFrame, media: DataFrame) -> DataFrame:
 
 def merge_dimensions(
     warehouse: Warehouse, records: DataFrame, kinds: Collection[str] = tables.DIMENSIONS
-) -> DataFrame:
+) -> dict[Table, DataFrame]:
     """Append the names that the dimensions lack, and return those additions.
 
     New ids continue from the largest in use. That includes dangling keys in the warehouse's fact
     and bridge tables, which would otherwise come to point at an unrelated new name.
     """
-    known = union_all([warehouse.catalog().members(kinds), *_largest_keys(warehouse, kinds)])
-    added = materialise(silver.dimension_members(records, kinds, known))
-    warehouse.extend("dimension_merge", silver.split_members(added, kinds))
+
+    def new_rows(kind: str) -> DataFrame:
+        return silver.dimension_rows(records, kind, _ids_in_use(warehouse, kind))
+
+    built = run_for_each(warehouse.spark, kinds, new_rows)
+    added = {tables.DIMENSIONS[kind]: rows for kind, rows in built.items()}
+    warehouse.extend("dimension_merge", added)
     return added
 
 
@@ -84,15 +91,16 @@ def upsert_fact(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     films = materialise(_latest_films(typed))
     stored = catalog.media
     matched = stored.select("id", *FILM).join(films, FILM)
-    unknown = materialise(films.join(stored.select(*FILM).distinct(), FILM, "left_anti"))
+    unknown = films.join(stored.select(*FILM).distinct(), FILM, "left_anti")
+    inserted = number_rows(unknown, ["record_pos"], "id", after=largest_id(stored))
     parts = {
         "kept": stored.join(films, FILM, "left_anti"),
         "matched": silver.with_foreign_keys(matched, catalog),
-        "inserted": silver.with_foreign_keys(continue_ids(unknown, stored, ["record_pos"]), catalog),
+        "inserted": silver.with_foreign_keys(inserted, catalog),
     }
     merged = materialise(union_all(df.withColumn("origin", F.lit(origin)) for origin, df in parts.items()))
     warehouse.publish("fact_upsert", {tables.MEDIA: merged}, foreign_keys=False)
-    scratch.release(typed, films, unknown)
+    scratch.release(typed, films)
     return merged.select("id", "origin")
 
 
@@ -145,14 +153,11 @@ def _unidentified(typed: DataFrame) -> DataFrame:
     )
 
 
-def _largest_keys(warehouse: Warehouse, kinds: Collection[str]) -> Iterator[DataFrame]:
-    """The largest foreign key to each dimension, as a member without a name."""
-    for kind in kinds:
-        child, key = tables.BRIDGES.get(kind, tables.MEDIA), F.col(f"{kind}_id")
-        if warehouse.has(child):
-            yield (
-                warehouse.read(child)
-                .where(key < _UNREACHABLE_ID)
-                .agg(F.max(key).alias("id"))
-                .withColumns({"dimension": F.lit(kind), "name": F.lit(None).cast("string")})
-            )
+def _ids_in_use(warehouse: Warehouse, kind: str) -> DataFrame:
+    """A dimension, plus its largest foreign key as a row without a name."""
+    dimension = warehouse.read(tables.DIMENSIONS[kind])
+    child, key = tables.BRIDGES.get(kind, tables.MEDIA), F.col(f"{kind}_id")
+    if not warehouse.has(child):
+        return dimension
+    largest = warehouse.read(child).where(key < _UNREACHABLE_ID).agg(F.max(key).alias("id"))
+    return dimension.unionByName(largest, allowMissingColumns=True)

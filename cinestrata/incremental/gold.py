@@ -1,4 +1,4 @@
-"""Carrying changed ranks, ratings and votes into gold without rebuilding it."""
+"""Carrying merged changes into gold, rebuilding no more of it than they affect."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata import tables
+from cinestrata.incremental.editions import merge_edition
+from cinestrata.incremental.readings import merge_readings
 from cinestrata.operators.keys import with_parent
 from cinestrata.plans import gold
 from cinestrata.runtime import scratch
@@ -17,6 +19,33 @@ from cinestrata.sources.warehouse import Warehouse
 YEARLY_MART = replace(tables.FLAT_MART, name="media_flat_mart_by_year", partitioned_by=("released_year",))
 
 
+def apply_edition(warehouse: Warehouse, records: DataFrame) -> None:
+    """Merge raw records into silver, keeping all ids, and rebuild gold from the result."""
+    merge_edition(warehouse, records)
+    catalog = warehouse.catalog()
+    gold.load_flat_mart(warehouse, catalog)
+    gold.load_director_metrics(warehouse, catalog)
+    gold.load_genre_metrics(warehouse, catalog)
+    if warehouse.has(YEARLY_MART):
+        load_yearly_mart(warehouse, catalog)
+
+
+def apply_readings(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Merge readings into silver and carry them into both metrics tables and the mart by year.
+
+    Every title in the feed counts as changed, so repeating a run that died midway completes it.
+    """
+    merge_readings(warehouse, feed)
+    catalog = warehouse.catalog()
+    touched = with_parent(catalog.media, "id", feed.select(F.col("media_id").alias("id")).distinct())
+    update_director_metrics(warehouse, catalog.media, touched)
+    gold.load_genre_metrics(warehouse, catalog)
+    if warehouse.is_newer(YEARLY_MART, than=tables.FLAT_MART):
+        refresh_mart_years(warehouse, catalog, touched)
+    else:
+        load_yearly_mart(warehouse, catalog)
+
+
 def update_director_metrics(warehouse: Warehouse, media: DataFrame, changed: DataFrame) -> None:
     """Recompute from ``media`` the directors of the ``changed`` titles, and keep the other rows."""
     with scratch.scope():

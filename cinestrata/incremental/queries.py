@@ -14,6 +14,7 @@ from cinestrata.operators.keys import lookup_name
 from cinestrata.plans.gold import load_director_metrics
 from cinestrata.plans.silver import FACT_DIMENSIONS
 from cinestrata.runtime.scratch import materialise
+from cinestrata.sources.catalog import Catalog
 from cinestrata.sources.inputs import Inputs
 from cinestrata.sources.warehouse import Warehouse
 
@@ -29,7 +30,7 @@ def dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse.copy_of(spark, inputs.catalog, tables.DIMENSIONS.values())
     added = editions.merge_dimensions(warehouse, inputs.records)
-    marks = added.select("dimension", "id", F.lit(True).alias("is_new"))
+    marks = Catalog(added.__getitem__).members().select("dimension", "id", F.lit(True).alias("is_new"))
     members = warehouse.catalog().members()
     return members.join(marks, ["dimension", "id"], "left").fillna({"is_new": False})
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cinestrata.models.features import is_held_out
 from cinestrata.models.store import ModelStore
 from cinestrata.operators.graph.network import Network
-from cinestrata.operators.ordering import number_rows
+from cinestrata.operators.ordering import RangeOrder, number_rows, position
 from cinestrata.operators.selection import filled, top_per_group
 from cinestrata.runtime.scratch import materialise
 from cinestrata.sources.catalog import Catalog
@@ -53,7 +53,8 @@ def _affinities(training: DataFrame, popularity: DataFrame) -> DataFrame:
         .join(popularity.toDF("dst", "dst_popularity"), "dst")
         .select(F.col("src").alias("star_id"), F.col("dst").alias("candidate"), affinity.alias("affinity"))
     )
-    return number_rows(scored, [-F.col("affinity"), "candidate"], "rank", ["star_id"])
+    best_first = RangeOrder(scored, [-F.col("affinity"), "candidate"], ["star_id"])
+    return best_first.scan(scored, rank=position())
 
 
 def _paths(known: DataFrame, affinities: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def _paths(known: DataFrame, affinities: DataFrame) -> DataFrame:
 
 def _most_credited(popularity: DataFrame, depths: DataFrame) -> DataFrame:
     """The most credited stars for everyone, at negative scores that lose to any path."""
-    chart = number_rows(popularity, [-F.col("popularity"), "star_id"], "rank")
+    chart = number_rows(popularity, [F.desc("popularity"), "star_id"], "rank")
     return _within_depth(depths, chart, []).select(*PAIR, (-1 / F.col("popularity")).alias("score"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -14,26 +14,65 @@ from cinestrata.runtime.actions import small_frame
 from cinestrata.runtime.scratch import materialise
 
 VOCABULARY_SIZE = 20_000
+# A word must recur to belong to a theme, and says nothing if a large share of all titles has it.
 MIN_WORD_TITLES = 3
+MAX_WORD_SHARE = 0.25
+# Each update of the model sees this many titles, or more where all updates would not cover them.
+MIN_BATCH_TITLES = 1_000
 LABEL_WORDS = 6
-THEME_COLUMNS = "id bigint, theme int, share double, theme_words string"
 
+MIX_COLUMNS = "id bigint, theme int, share double, theme_words string"
 
-def theme_mixes(media: DataFrame, store: ModelStore, themes: int = 12, iterations: int = 20) -> DataFrame:
-    """One row per title and theme, with the theme's ``share`` of the overview and its top words."""
-    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
-    titles = materialise(media.select("id", F.array_except(words("overview"), stop_words).alias("words")))
+
+def theme_mixes(
+    media: DataFrame, store: ModelStore, themes: int = 16, updates: int = 25
+) -> DataFrame:
+    """One row per title and theme: the theme's ``share`` of the overview, and its leading words.
+
+    A title's shares add up to 1, and are equal if its overview has no telling word. There are no
+    rows if no word recurs at all.
+    """
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    telling = F.array_except(words("overview"), stop_words).alias("words")
+    titles = materialise(media.select("id", telling))
+    total = titles.count()
     counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_WORD_TITLES
+        inputCol="words",
+        outputCol="features",
+        vocabSize=VOCABULARY_SIZE,
+        minDF=MIN_WORD_TITLES,
+        maxDF=max(MIN_WORD_TITLES, MAX_WORD_SHARE * total),
+    ).fit(titles)
+    vocabulary = counter.vocabulary
+    if not vocabulary:
+        return small_frame(media.sparkSession, [], MIX_COLUMNS)
+
+    counted = store.save_model(counter, "vocabulary").transform(titles)
+    learner = LDA(
+        k=themes,
+        maxIter=updates,
+        subsamplingRate=min(1.0, max(1 / updates, MIN_BATCH_TITLES / total)),
+        learningOffset=1.0,
+        optimizeDocConcentration=False,
+        seed=1,
+    )
+    model = store.save_model(learner.fit(counted))
+    labels = store.save_table("themes", _labels(model, vocabulary))
+
+    mix = vector_to_array("topicDistribution")
+    # The model gives exactly 0 only to the themes of a title without any known word.
+    share = F.when(F.col("share") > 0, F.col("share")).otherwise(1 / themes)
+    return (
+        model.transform(counted)
+        .select("id", F.posexplode(mix).alias("theme", "share"))
+        .join(labels, "theme")
+        .select("id", "theme", share.alias("share"), "theme_words")
+    )
+
+
+def _labels(model: LDAModel, vocabulary: list[str]) -> DataFrame:
+    terms = F.split(F.lit(" ".join(vocabulary)), " ")
+    leading = F.transform("termIndices", lambda index: F.get(terms, index))
+    return model.describeTopics(LABEL_WORDS).select(
+        F.col("topic").alias("theme"), F.array_join(leading, ", ").alias("theme_words")
     )
-    vocabulary = store.save_model(counter.fit(titles), "vocabulary")
-    counted = vocabulary.transform(titles)
-    model = store.save_model(LDA(k=themes, maxIter=iterations, seed=1, subsamplingRate=0.25, learningOffset=1.0).fit(counted))
-    terms = vocabulary.vocabulary
-    labels = store.save_table("themes", small_frame(
-        media.sparkSession,
-        ((row.topic, ", ".join(terms[i] for i in row.termIndices)) for row in model.describeTopics(LABEL_WORDS).collect()),
-        "theme int, theme_words string",
-    ))
-    mixes = model.transform(counted).select("id", F.posexplode(vector_to_array("topicDistribution")).alias("theme", "share"))
-    return mixes.join(labels, "theme").select("id", "theme", "share", "theme_words")

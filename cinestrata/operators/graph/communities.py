@@ -21,17 +21,17 @@ RESTING_ONE_IN = 4
 def communities(network: Network, levels: int = 3, sweeps: int = 3) -> DataFrame:
     """``node``, ``community_id`` (the community's smallest node) and ``community_size``."""
     total_strength = network.nodes.agg(F.sum("strength")).first()[0] or 1
-    membership = labels = _starting_labels(network)
-    edges = network.edges
+    labels, edges = _starting_labels(network), network.edges
+    membership = labels.select("node", "community")
     for level in range(levels):
+        # On the first level there is nothing to merge unless crowds started together.
         if level or network.crowds is not None:
-            edges = advance(None if edges is network.edges else edges, _coarsen(edges, labels))
+            edges = materialise(_coarsen(edges, labels))
             labels = materialise(_communities_as_nodes(labels))
         for sweep in range(sweeps):
-            moved = _move(edges, labels, total_strength, salt=level * sweeps + sweep)
-            labels = advance(None if labels is membership else labels, moved)
-        coarser = labels.select(F.col("node").alias("community"), F.col("community").alias("new"))
-        membership = membership.join(coarser, "community").select("node", F.col("new").alias("community"))
+            labels = advance(labels, _move(edges, labels, total_strength, f"{level}.{sweep}"))
+        moves = labels.select("node", "community").toDF("community", "joined")
+        membership = membership.join(moves, "community").select("node", F.col("joined").alias("community"))
 
     membership = materialise(membership)
     summaries = materialise(
@@ -55,7 +55,7 @@ def _starting_labels(network: Network) -> DataFrame:
     )
 
 
-def _move(edges: DataFrame, labels: DataFrame, total_strength: int, salt: int) -> DataFrame:
+def _move(edges: DataFrame, labels: DataFrame, total_strength: int, salt: str) -> DataFrame:
     offers = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
         F.col("dst").alias("node"), "community", "weight"
     )

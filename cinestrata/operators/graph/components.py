@@ -1,16 +1,16 @@
 """Connected components by randomised contraction.
 
-In each pass every node merges into the member of its neighbourhood with the smallest hash, which
-shrinks the graph by a constant factor whatever its shape. A chain of n nodes therefore takes
-O(log n) passes, each cheaper than the one before. After Bögeholz, Brand and Todor, "In-database
-connected component analysis" (ICDE 2020).
+In each pass every node points at its neighbour with the smallest hash and merges into the node that
+those pointers lead to, which shrinks the graph by a constant factor whatever its shape. A chain of n
+nodes therefore takes O(log n) passes, each cheaper than the one before. After Bögeholz, Brand and
+Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata.runtime.scratch import advance, materialise, release
@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialise(edges.where(F.col("a") != F.col("b")))
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
-        merges.append(_merge_targets(edges, salt=len(merges)))
+        merges.append(_merge_targets(edges, salt=f"pass {len(merges)}"))
         edges = advance(edges, _contract(edges, merges[-1]))
     release(edges)
 
@@ -64,20 +64,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
-    """For each node, the node two steps down the slope of this pass's hashes."""
+def _merge_targets(edges: DataFrame, salt: str) -> DataFrame:
+    """For each node, the node with the smallest hash within three steps along the pointers.
 
-    def priority(node: str):
+    Two steps never lead to a larger hash, so it is the second or the third.
+    """
+
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(salt), node)
 
-    lower_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    parents = materialise(
-        edges.select(lower_end.alias("parent"), F.explode(F.array("a", "b")).alias("node"))
-        .groupBy("node")
-        .agg(F.min_by("parent", priority("parent")).alias("parent"))
-    )
-    grandparents = parents.select(F.col("node").alias("parent"), F.col("parent").alias("label"))
-    return advance(parents, parents.join(grandparents, "parent").select("node", "label"))
+    both_ways = edges.select(F.explode(F.create_map("a", "b", "b", "a")).alias("node", "other"))
+    pointers = materialise(both_ways.groupBy("node").agg(F.min_by("other", priority("other")).alias("to")))
+    walk = pointers.toDF("node", "step1")
+    for step in (1, 2):
+        walk = walk.join(pointers.toDF(f"step{step}", f"step{step + 1}"), f"step{step}")
+    label = F.when(priority("step2") < priority("step3"), F.col("step2")).otherwise(F.col("step3"))
+    return advance(pointers, walk.select("node", label.alias("label")))
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:

@@ -12,56 +12,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata.operators.ordering import number_rows
+from cinestrata.operators.selection import filled
 from cinestrata.runtime.scratch import materialise
 
 
 def first_seen_keys(
-    df: DataFrame,
-    value: str,
-    order: Sequence[str],
-    group: Sequence[str] = (),
-    known: DataFrame | None = None,
+    df: DataFrame, value: str, order: Sequence[str], known: DataFrame | None = None
 ) -> DataFrame:
-    """Give each group's distinct non-null values a dense ``id`` in order of first appearance.
+    """Give the distinct non-null values a dense ``id`` in order of first appearance.
 
-    With ``known``, a frame of the group columns, ``id`` and the value, only values that it lacks
-    are returned, and their ids continue from its largest.
+    With ``known``, a frame of ids and values, only values that it lacks are returned, and their ids
+    continue from its largest.
     """
-    keys = [*group, value]
-    firsts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys)
-        .agg(F.min(F.struct(*order)).alias("_first"))
-        .select(*keys, "_first.*")
-    )
-    if known is None:
-        numbered = number_rows(materialise(firsts), [*order, value], "id", group)
-    else:
-        unseen = materialise(firsts.join(known, keys, "left_anti"))
-        numbered = continue_ids(unseen, known, [*order, value], group)
-    return numbered.select(*group, "id", value)
-
-
-def continue_ids(
-    df: DataFrame, known: DataFrame, order: Sequence[str], group: Sequence[str] = ()
-) -> DataFrame:
-    """Add an ``id`` that continues without gaps from each group's largest known id, or from 0."""
-    numbered = number_rows(df, order, "id", group)
-    largest = known.groupBy(*group).agg(F.max("id").alias("_largest"))
-    if group:
-        numbered = numbered.join(largest, list(group), "left")
-    else:
-        numbered = numbered.withColumn("_largest", largest.scalar())
-    return numbered.withColumn("id", F.col("id") + F.coalesce("_largest", F.lit(0))).drop("_largest")
+    # A plain minimum can be hash-aggregated; that of a struct needs a sort.
+    first = F.min(order[0] if len(order) == 1 else F.struct(*order))
+    firsts = filled(df, value).groupBy(value).agg(first.alias("_first"))
+    after = 0
+    if known is not None:
+        firsts, after = firsts.join(known, value, "left_anti"), largest_id(known)
+    return number_rows(firsts, ["_first", value], "id", after).select("id", value)
+
+
+def largest_id(df: DataFrame, key: str = "id") -> int:
+    """The largest key, or 0 if there is none."""
+    return df.agg(F.max(key)).first()[0] or 0
 
 
 def lookup_or_null(df: DataFrame, dimension: DataFrame, name: str, id_column: str) -> DataFrame:
     """Add the id of the one dimension row with the same name; null for none or several."""
-    unambiguous = (
-        dimension.where(F.col(name).isNotNull())
-        .groupBy(name)
-        .agg(F.when(F.count("*") == 1, F.min("id")).alias(id_column))
-    )
+    only_id = F.when(F.count("*") == 1, F.min("id"))
+    unambiguous = filled(dimension, name).groupBy(name).agg(only_id.alias(id_column))
     return df.join(materialise(unambiguous), name, "left")
 
 
@@ -91,11 +71,3 @@ def with_parent(df: DataFrame, key: str, parent: DataFrame) -> DataFrame:
 def without_parent(df: DataFrame, key: str, parent: DataFrame) -> DataFrame:
     """The rows whose ``key`` is null or no id of ``parent``."""
     return df.join(parent.select(F.col("id").alias(key)), key, "left_anti").select(*df.columns)
-
-
-def require_parent(df: DataFrame, key: str, parent: DataFrame) -> DataFrame:
-    """``df`` unchanged, after making sure that every row's ``key`` is an id of ``parent``."""
-    orphan = without_parent(df.select(key), key, parent).first()
-    if orphan is not None:
-        raise LookupError(f"{key} {orphan[key]} has no parent row")
-    return df

@@ -1,9 +1,9 @@
-"""Row numbers, running totals and previous rows without one task per group.
+"""Row numbers, running totals and previous rows without one task per table or group.
 
 A window sends each of its partitions to a single task, which fails for a whole table and for a hot
-group alike. ``RangeOrder`` cuts the sort key into ranges of about equal size, runs the window
-inside each range, and adds what the earlier ranges carry over. The cuts are literals, so a task
-that is retried after the loss of an executor computes exactly what it computed before.
+group alike. These operators cut the sort key into ranges of about equal size, work inside each
+range, and add what the earlier ranges carry over. The ranges are fixed by a written table or by
+literals, so a task that is retried after the loss of an executor computes what it computed before.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,11 +20,32 @@ from pyspark.sql.types import ArrayType
 
 from cinestrata.functions import ColumnOrName, column
 from cinestrata.functions.rounding import floor_divide
+from cinestrata.runtime.scratch import materialise
 
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 16
 
+# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
+_ROW_BITS = 33
+
+
+def number_rows(
+    df: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0
+) -> DataFrame:
+    """Add a column that numbers all rows from ``after + 1`` without gaps.
+
+    ``order`` must leave no ties. This is one range sort, plus one count per sorted partition.
+    """
+    in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialise(in_order.withColumn(name, F.monotonically_increasing_id()))
+    part = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(part).count().collect())
+    in_turn = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    firsts = ", ".join(f"{first}L" for first in accumulate(in_turn, initial=after + 1))
+    number = F.get(F.expr(f"array({firsts})"), part) + F.col(name) % (1 << _ROW_BITS)
+    return placed.withColumn(name, number)
+
 
 @dataclass(frozen=True)
 class Running:
@@ -72,8 +94,8 @@ class RangeOrder:
         return Running(row, F.max, F.greatest, includes_own_row=False)
 
     def scan(self, df: DataFrame, **running: Running) -> DataFrame:
-        """Add one column for each running aggregate. ``df`` is read twice."""
-        ranged = df.withColumn("_range", self._range())
+        """Add one column for each running aggregate. ``df`` is read twice and shuffled once."""
+        ranged = self._with_range(df)
         window = Window.partitionBy("_range", *self._group).orderBy(*self._order)
         within = {
             f"_within_{name}": spec.fold(spec.value).over(
@@ -85,40 +107,40 @@ class RangeOrder:
             spec.merge(F.col(f"_carried_{name}"), F.col(f"_within_{name}")).alias(name)
             for name, spec in running.items()
         ]
-        part = F.struct("_range", *self._group)
         # At most two rows per range, however large the input is.
         carried = F.broadcast(self._carried(ranged, running))
         return (
-            ranged.withColumns({**within, "_part": part})
-            .join(carried, "_part", "left")
+            ranged.withColumns(within)
+            .join(carried, F.struct("_range", *self._group) == F.col("_part"), "left")
             .select(*df.columns, *merged)
         )
 
-    def _range(self) -> Column:
-        """The number of cuts below the row's key, found by binary search."""
-        steps = [1 << bit for bit in reversed(range(max(1, self._cut_count.bit_length())))]
-
-        def narrow(below: Column, step: Column) -> Column:
-            passed = F.get(self._cuts, below + step - 1) < self._key
-            return F.when(passed, below + step).otherwise(below)
-
-        return F.aggregate(F.lit(steps), F.lit(0), narrow)
-
-    def _carried(self, ranged: DataFrame, running: dict[str, Running]) -> DataFrame:
+    def _with_range(self, df: DataFrame) -> DataFrame:
+        """Add ``_range``, the number of cuts below the row's key, by an unrolled binary search."""
+        below = F.lit(0)
+        for bit in reversed(range(max(1, self._cut_count.bit_length()))):
+            step = 1 << bit
+            passed = F.get(self._cuts, below + (step - 1)) < self._key
+            df = df.withColumn("_range", below + F.when(passed, step).otherwise(0))
+            below = F.col("_range")
+        return df
+
+    def _carried(self, ranged: DataFrame, running: Mapping[str, Running]) -> DataFrame:
         """What earlier ranges contribute to each group that a cut runs through."""
         index = F.col("_range")
-        parts = (
-            ranged.where(self._in_group_of_cut(index - 1) | self._in_group_of_cut(index))
-            .groupBy("_range", *self._group)
-            .agg(*(spec.fold(spec.value).alias(f"_{name}") for name, spec in running.items()))
+        is_cut = self._in_group_of_cut(index - 1) | self._in_group_of_cut(index)
+        # Other rows fold into one null part. A filter would be pushed into the search and copy it.
+        part = F.when(is_cut, F.struct("_range", *self._group)).alias("_part")
+        totals = ranged.groupBy(part).agg(
+            *(spec.fold(spec.value).alias(f"_{name}") for name, spec in running.items())
         )
         earlier = (
-            Window.partitionBy(*self._group)
-            .orderBy("_range")
+            Window.partitionBy(F.isnull("_part"), *(f"_part.{name}" for name in self._group))
+            .orderBy("_part._range")
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        return parts.select(
-            F.struct("_range", *self._group).alias("_part"),
+        return totals.select(
+            "_part",
             *(
                 spec.fold(F.col(f"_{name}")).over(earlier).alias(f"_carried_{name}")
                 for name, spec in running.items()
@@ -128,14 +150,7 @@ class RangeOrder:
     def _in_group_of_cut(self, index: Column) -> Column:
         cut = F.get(self._cuts, index)
         matches = (cut[f"k{at}"].eqNullSafe(F.col(name)) for at, name in enumerate(self._group))
-        return reduce(operator.and_, matches, F.lit(True))
-
-
-def number_rows(
-    df: DataFrame, order: Sequence[ColumnOrName], name: str, group: Sequence[str] = ()
-) -> DataFrame:
-    """Add a column that numbers each group's rows 1..n without gaps."""
-    return RangeOrder(df, order, group).scan(df, **{name: position()})
+        return reduce(operator.and_, matches, cut.isNotNull())
 
 
 def with_trailing(
@@ -144,7 +159,7 @@ def with_trailing(
     number: str,
     reach: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
-    block_rows: int = 65_536,
+    block_rows: int = 8_192,
 ) -> DataFrame:
     """Add window columns that look back at most ``reach`` rows of a densely numbered group.
 
@@ -160,12 +175,6 @@ def with_trailing(
     )
 
 
-def descending(value: ColumnOrName) -> list[Column]:
-    """Ascending keys that put a numeric column in descending order, nulls last."""
-    # Unlike plain negation, this cannot overflow on the smallest integer.
-    return [column(value).isNull(), -1 - column(value)]
-
-
 def _sample_cuts(keys: DataFrame) -> tuple[Column, int]:
     """A sorted literal array of evenly spaced keys, and its length."""
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -50,6 +50,8 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """The declared columns in their order and types. A value that does not fit fails the job."""
     found = dict(df.dtypes)
     declared = {field.name: field.dataType.simpleString() for field in schema}
+    if list(found.items()) == list(declared.items()):
+        return df
     return df.select(
         *(name if found.get(name) == to else _strict_cast(name, to) for name, to in declared.items())
     )

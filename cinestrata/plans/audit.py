@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import functions as F
 
 from cinestrata.functions.dates import load_time
+from cinestrata.operators.keys import largest_id
 from cinestrata.runtime.actions import small_frame
 from cinestrata.runtime.files import Location
 from cinestrata.sources.warehouse import Warehouse
@@ -17,9 +18,7 @@ SOURCE_NAME = "ranking api"
 
 def last_load_id(warehouse: Warehouse) -> int:
     """The largest load id so far, or 0."""
-    if not warehouse.has(AUDIT_LOG):
-        return 0
-    return warehouse.read(AUDIT_LOG).agg(F.max("load_id")).first()[0] or 0
+    return largest_id(warehouse.read(AUDIT_LOG), "load_id") if warehouse.has(AUDIT_LOG) else 0
 
 
 def log_load(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -36,6 +37,7 @@ def load_raw(
     *,
     strict: bool = False,
     rating_range: tuple[float, float] | None = None,
+    renamed_keys: Mapping[str, str] | None = None,
 ) -> None:
     """Replace the raw table with the records of all usable responses.
 
@@ -44,7 +46,7 @@ def load_raw(
     """
     warehouse.create_layers()
     with scratch.scope():
-        decoded = scratch.materialise(source.with_records(responses))
+        decoded = scratch.materialise(source.with_records(responses, renamed_keys))
         bad = source.unusable(decoded)
         warehouse.quarantine(BAD_RESPONSES, bad)
         if strict and not bad.isEmpty():

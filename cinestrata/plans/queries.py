@@ -14,7 +14,7 @@ from cinestrata import tables
 from cinestrata.operators.keys import lookup_id
 from cinestrata.operators.reshape import flatten, narrow_to_int, union_all
 from cinestrata.plans import audit, bronze, export, gold, records, refresh, silver
-from cinestrata.runtime.actions import small_frame
+from cinestrata.runtime.actions import run_together, small_frame
 from cinestrata.runtime.scratch import materialise, new_folder
 from cinestrata.sources.inputs import Inputs
 from cinestrata.sources.responses import with_verdicts
@@ -143,10 +143,15 @@ def checked_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_genre_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre metrics straight from raw records, without building a warehouse."""
     raw = Inputs(spark, data_dir).records
-    genres = silver.split_members(silver.dimension_members(raw, ["genre"]), ["genre"])
-    measures = gold.genre_measures(materialise(gold.raw_genre_cells(raw)), "genre")
-    metrics = lookup_id(measures, genres[tables.GENRES], "genre")
-    return narrow_to_int(metrics.select(*tables.GENRE_METRICS.schema.names), "genre_count_in_dataset")
+    genres, measures = run_together(
+        spark,
+        [
+            lambda: silver.dimension_rows(raw, "genre"),
+            lambda: gold.genre_measures(materialise(gold.raw_genre_cells(raw)), "genre"),
+        ],
+    )
+    metrics = lookup_id(measures, genres, "genre").select(*tables.GENRE_METRICS.schema.names)
+    return narrow_to_int(metrics, "genre_count_in_dataset")
 
 
 def catalog_json_export(spark: SparkSession, data_dir: str) -> DataFrame:

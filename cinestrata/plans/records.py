@@ -18,6 +18,7 @@ from cinestrata import tables
 from cinestrata.functions import numbers
 from cinestrata.functions.text import split_list
 from cinestrata.operators.ordering import number_rows
+from cinestrata.operators.selection import filled
 
 # The raw fields that hold each dimension's names.
 NAME_FIELDS = {
@@ -27,9 +28,6 @@ NAME_FIELDS = {
     "star": tables.STAR_FIELDS,
 }
 
-# Names are numbered in this order: every first-billed star comes before any second-billed one.
-MENTION_ORDER = ("slot", "record_pos", "item")
-
 
 @dataclass(frozen=True)
 class NumericField:
@@ -123,26 +121,18 @@ def linked_names(records: DataFrame, ids: Sequence[str], kind: str) -> DataFrame
 
 
 def mentions(records: DataFrame, kinds: Iterable[str] = tables.DIMENSIONS) -> DataFrame:
-    """Every non-null ``name`` with its ``dimension`` and ``MENTION_ORDER``, from one scan."""
-    listed = F.concat(*(_mentions_of(kind) for kind in kinds))
-    return records.select("record_pos", F.inline(listed)).where(F.col("name").isNotNull())
+    """``record_pos``, ``dimension`` and ``name`` of every non-null name, from a single scan."""
+
+    def names(kind: str) -> Column:
+        if kind == "genre":
+            return split_list("genre", tables.GENRE_SEPARATOR)
+        return F.array(*NAME_FIELDS[kind])
+
+    lists = (F.struct(F.lit(kind).alias("dimension"), names(kind).alias("name")) for kind in kinds)
+    by_kind = records.select("record_pos", F.inline(F.array(*lists)))
+    return filled(by_kind.withColumn("name", F.explode("name")), "name")
 
 
 def rating_between(rating: Column, above: float, under: float) -> Column:
     """Whether a raw rating is a number strictly between the bounds."""
     return (numbers.compare_numeral(rating, above) > 0) & (numbers.compare_numeral(rating, under) < 0)
-
-
-def _mentions_of(kind: str) -> Column:
-    def mention(name: Column, slot: int = 0, item: Column | int = 0) -> Column:
-        return F.struct(
-            F.lit(kind).alias("dimension"),
-            name.alias("name"),
-            F.lit(slot).alias("slot"),
-            F.lit(item).alias("item"),
-        )
-
-    if kind == "genre":
-        pieces = split_list("genre", tables.GENRE_SEPARATOR)
-        return F.transform(pieces, lambda piece, item: mention(piece, item=item))
-    return F.array(*(mention(F.col(field), slot) for slot, field in enumerate(NAME_FIELDS[kind])))

@@ -7,7 +7,7 @@ stage can be repeated safely, so a run that died is finished by starting it agai
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestrata import tables
-from cinestrata.operators.reshape import flatten, union_all
+from cinestrata.operators.reshape import flatten
 from cinestrata.plans import audit, bronze, gold, silver
 from cinestrata.runtime import scratch
-from cinestrata.runtime.actions import small_frame
+from cinestrata.runtime.actions import run_for_each, small_frame
 from cinestrata.runtime.files import Location
 from cinestrata.sources.inputs import Inputs
 from cinestrata.sources.warehouse import Warehouse
@@ -50,15 +50,19 @@ class RefreshFailed(Exception):
 class RefreshOptions:
     """How a refresh treats its input.
 
-    ``strict`` stops at the first bad response, refused record or title without director or genre,
-    instead of setting it aside. ``rating_range`` keeps only records rated strictly between its
-    bounds. ``loaded_at`` is the logged load time, by default the current one. ``stop_after`` names
-    a stage to pause behind. ``resume`` finishes the last run if it is unfinished; turn it off to
-    abandon that run, as after correcting its input.
+    Attributes:
+        strict: Fail on a bad response, a refused record or a title without director or genre,
+            instead of setting it aside.
+        rating_range: Keep only the records rated strictly between these bounds.
+        renamed_keys: Expected JSON keys, mapped to those that this source sends in their place.
+        loaded_at: The load time to log, by default the current one.
+        stop_after: A stage to pause behind.
+        resume: Finish the last run if it is unfinished. Turn this off after changing its input.
     """
 
     strict: bool = False
     rating_range: tuple[float, float] | None = None
+    renamed_keys: Mapping[str, str] | None = None
     loaded_at: datetime | None = None
     stop_after: str | None = None
     resume: bool = True
@@ -103,14 +107,9 @@ def refresh(
 
 def row_counts(warehouse: Warehouse, counted: Sequence[Table] = tables.ALL_TABLES) -> DataFrame:
     """``layer``, ``table_name`` and ``row_count`` of each table as it is read back."""
-    columns = "layer string, table_name string, rows int"
-    zeros = small_frame(warehouse.spark, [(t.layer, t.name, 0) for t in counted], columns)
-    ones = (
-        warehouse.read(t).select(F.lit(t.layer), F.lit(t.name), F.lit(1)).toDF(*zeros.columns)
-        for t in counted
-    )
-    everything = union_all([zeros, *ones])
-    return everything.groupBy("layer", "table_name").agg(F.sum("rows").alias("row_count"))
+    counts = run_for_each(warehouse.spark, counted, lambda table: warehouse.read(table).count())
+    rows = ((table.layer, table.name, count) for table, count in counts.items())
+    return small_frame(warehouse.spark, rows, "layer string, table_name string, row_count bigint")
 
 
 def _stages(
@@ -119,7 +118,13 @@ def _stages(
     strict = options.strict
 
     def load_raw() -> None:
-        bronze.load_raw(warehouse, responses, strict=strict, rating_range=options.rating_range)
+        bronze.load_raw(
+            warehouse,
+            responses,
+            strict=strict,
+            rating_range=options.rating_range,
+            renamed_keys=options.renamed_keys,
+        )
 
     def log_load() -> None:
         rows = warehouse.read(tables.RAW_RECORDS).count()

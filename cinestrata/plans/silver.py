@@ -7,17 +7,19 @@ and read the tables that the stages before them wrote.
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata import tables
 from cinestrata.operators.keys import first_seen_keys, lookup_id
+from cinestrata.operators.reshape import explode_list, explode_slots
 from cinestrata.plans import records as raw
 from cinestrata.runtime import scratch
+from cinestrata.runtime.actions import run_for_each
 from cinestrata.sources.catalog import Catalog
 from cinestrata.sources.warehouse import LoadRejected, Warehouse
-from cinestrata.tables import Table
 
 REFUSED_RECORDS = "refused_records"
 FACT_DIMENSIONS = ("certificate", "director")
@@ -33,8 +35,9 @@ def load_dimensions(
 ) -> None:
     """Replace the dimensions with the names of all records, refused ones included."""
     with scratch.scope():
-        members = scratch.materialise(dimension_members(records, kinds))
-        warehouse.publish("silver_dimensions", split_members(members, kinds))
+        built = run_for_each(warehouse.spark, kinds, partial(dimension_rows, records))
+        frames = {tables.DIMENSIONS[kind]: rows for kind, rows in built.items()}
+        warehouse.publish("silver_dimensions", frames)
 
 
 def load_fact(warehouse: Warehouse, records: DataFrame, *, strict: bool = False) -> None:
@@ -63,24 +66,16 @@ def load_bridges(warehouse: Warehouse, records: DataFrame) -> None:
     warehouse.publish("silver_bridges", bridges)
 
 
-def dimension_members(
-    records: DataFrame, kinds: Collection[str] = tables.DIMENSIONS, known: DataFrame | None = None
-) -> DataFrame:
-    """``dimension``, ``id`` and ``name`` of each name not ``known``, by first appearance."""
-    mentions = raw.mentions(records, kinds)
-    return first_seen_keys(mentions, "name", raw.MENTION_ORDER, ["dimension"], known)
-
-
-def split_members(
-    members: DataFrame, kinds: Collection[str] = tables.DIMENSIONS
-) -> dict[Table, DataFrame]:
-    """One frame per dimension table, from rows of ``dimension``, ``id`` and ``name``."""
-    return {
-        tables.DIMENSIONS[kind]: members.where(F.col("dimension") == kind).select(
-            "id", F.col("name").alias(kind)
-        )
-        for kind in kinds
-    }
+def dimension_rows(records: DataFrame, kind: str, known: DataFrame | None = None) -> DataFrame:
+    """The rows of one dimension for all names not ``known``, numbered by first appearance."""
+    if kind == "star":
+        # Slot comes first: every first-billed star is numbered before any second-billed one.
+        names = explode_slots(records, ["record_pos"], tables.STAR_FIELDS, kind)
+        return first_seen_keys(names, kind, ["slot", "record_pos"], known)
+    if kind == "genre":
+        names = explode_list(records, ["record_pos"], kind, tables.GENRE_SEPARATOR)
+        return first_seen_keys(names, kind, ["record_pos", "item"], known)
+    return first_seen_keys(records, kind, ["record_pos"], known)
 
 
 def with_foreign_keys(typed: DataFrame, catalog: Catalog) -> DataFrame:

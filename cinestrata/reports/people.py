@@ -9,7 +9,6 @@ from cinestrata.functions.rounding import exact_mean, ratio
 from cinestrata.operators.keys import lookup_name
 from cinestrata.operators.ordering import (
     RangeOrder,
-    descending,
     number_rows,
     position,
     running_sum,
@@ -25,8 +24,8 @@ from cinestrata.sources.catalog import Catalog
 def director_ranking(catalog: Catalog) -> DataFrame:
     """All directors by their published mean rating, then mean gross."""
     metrics = director_metrics(catalog.media).drop("mean_meta_score")
-    named = materialise(lookup_name(metrics, catalog.directors, "director", "inner"))
-    order = [*descending("mean_user_rating"), *descending("mean_gross_revenue_usd"), "director_id"]
+    named = lookup_name(metrics, catalog.directors, "director", "inner")
+    order = [F.desc("mean_user_rating"), F.desc("mean_gross_revenue_usd"), "director_id"]
     return number_rows(named, order, "place").select(
         "director_id", "director", "place", "titles", "mean_user_rating", "mean_gross_revenue_usd"
     )
@@ -76,7 +75,7 @@ def director_careers(media: DataFrame) -> DataFrame:
 def star_metrics(catalog: Catalog) -> DataFrame:
     """Each star's titles, ratings, gross, active years and best-rated title."""
     credits = catalog.links("star", "user_rating", "meta_score", "gross_revenue_usd", "released_year")
-    best = F.min(F.struct(*descending("user_rating"), "media_id"))
+    best = F.min(F.struct(F.isnull("user_rating"), -F.col("user_rating"), "media_id"))
     measures = [
         F.count("*").alias("titles"),
         exact_mean("user_rating").alias("mean_user_rating"),
@@ -139,7 +138,9 @@ def partnerships(catalog: Catalog, min_titles: int = 2) -> DataFrame:
     )
     totals = _rating_totals(catalog.media, "director_id")
     directors = materialise(lookup_name(totals, catalog.directors, "director", "inner"))
-    apart = ratio(F.col("rating_sum") - F.col("shared_sum"), F.col("rated") - F.col("shared_rated"))
+    apart = ratio(
+        F.col("rating_sum") - F.zeroifnull("shared_sum"), F.col("rated") - F.col("shared_rated")
+    )
     return (
         lookup_name(together, catalog.stars, "star", "inner")
         .join(directors, "director_id")

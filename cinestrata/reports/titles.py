@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from cinestrata.functions import rounding
 from cinestrata.functions.dates import decade
-from cinestrata.operators.ordering import (
-    RangeOrder,
-    descending,
-    number_rows,
-    position,
-    running_sum,
-)
+from cinestrata.operators.ordering import RangeOrder, number_rows, position, running_sum
 from cinestrata.operators.quantiles import exact_quantiles, overall_median
 from cinestrata.operators.selection import filled
 from cinestrata.runtime.scratch import materialise
@@ -36,7 +30,7 @@ def weighted_chart(media: DataFrame, prior_votes: int = 25_000) -> DataFrame:
         (votes * rounding.to_tenths("user_rating") + prior_votes * mean_tenths).alias("points"),
         (votes + prior_votes).alias("votes"),
     )
-    best_first = [-digit for digit in _exact_digits(F.col("points"), F.col("votes"))]
+    best_first = [digit.desc() for digit in _exact_digits(F.col("points"), F.col("votes"))]
     return number_rows(fractions, [*best_first, "id"], "place").select(
         "id",
         (F.col("points") / (F.col("votes") * 10)).alias("weighted_rating"),
@@ -90,7 +84,7 @@ def impute_gross(media: DataFrame) -> DataFrame:
 def gross_concentration(media: DataFrame) -> DataFrame:
     """Titles by falling gross, with the running total and the tier of revenue that they fall in."""
     earners = media.where(F.col(GROSS) > 0).select("id", GROSS)
-    ranked = RangeOrder(earners, [*descending(GROSS), "id"]).scan(
+    ranked = RangeOrder(earners, [-F.col(GROSS), "id"]).scan(
         earners, place=position(), running_gross=running_sum(GROSS)
     )
     before = (F.col("running_gross") - F.col(GROSS)).cast("decimal(20)")

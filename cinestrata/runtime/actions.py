@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import Any
+from functools import partial
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at once, so that a small one does not leave the cluster idle.
 
     All of them have ended when this returns their results or raises the first failure.
@@ -25,6 +29,14 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     return [future.result() for future in running]
 
 
+def run_for_each(
+    spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]
+) -> dict[Item, Result]:
+    """``run_together`` for one action on several items, giving each item's result."""
+    items = list(items)
+    return dict(zip(items, run_together(spark, (partial(action, item) for item in items))))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str) -> DataFrame:
     """A frame of a few rows, passed through Arrow so that reading it needs no Python worker."""
     schema = StructType.fromDDL(columns)

@@ -24,7 +24,7 @@ class Location:
 
     def hadoop(self) -> tuple[Any, Any]:
         """The JVM's ``FileSystem`` and ``Path`` for this location."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -35,6 +35,11 @@ class Location:
         """Whether a Spark write to this folder ran to its end."""
         return (self / "_SUCCESS").exists()
 
+    def committed_at(self) -> int:
+        """When a Spark write to this folder last ended, in epoch milliseconds; 0 if none did."""
+        file_system, marker = (self / "_SUCCESS").hadoop()
+        return file_system.getFileStatus(marker).getModificationTime() if self.is_committed() else 0
+
     def make_folder(self) -> None:
         file_system, path = self.hadoop()
         file_system.mkdirs(path)

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let the passes of an iteration share their generated code.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Streams accept arbitrarily late rows, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

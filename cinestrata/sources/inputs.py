@@ -48,11 +48,13 @@ class Inputs:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(COLUMNS[name]).parquet(self.location(name).path)
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files."""
+        reader = self.spark.readStream.schema(COLUMNS[name])
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream cannot be pointed at a single file, but it can at a pattern that matches one.
-        pattern = self.folder / f"{{{name}.parquet}}"
-        return self.spark.readStream.schema(COLUMNS[name]).parquet(pattern.path)
+        return reader.parquet((self.folder / f"{{{name}.parquet}}").path)
 
     @property
     def responses(self) -> DataFrame:

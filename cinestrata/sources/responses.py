@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark import cloudpickle
@@ -39,9 +39,16 @@ def with_verdicts(responses: DataFrame) -> DataFrame:
     return _decode(responses, envelope.read_verdicts)
 
 
-def with_records(responses: DataFrame) -> DataFrame:
-    """``with_verdicts`` plus ``items``, the array of raw payloads."""
-    reader = partial(envelope.read_records, list(tables.FIELD_OF_KEY), tables.RAW_FIELDS)
+def with_records(responses: DataFrame, renamed_keys: Mapping[str, str] | None = None) -> DataFrame:
+    """``with_verdicts`` plus ``items``, the array of raw payloads.
+
+    ``renamed_keys`` maps an expected key to the one that this source sends in its place.
+    """
+    renamed_keys = renamed_keys or {}
+    if unknown := renamed_keys.keys() - tables.FIELD_OF_KEY.keys():
+        raise ValueError(f"not among the expected keys: {sorted(unknown)}")
+    keys = [renamed_keys.get(key, key) for key in tables.FIELD_OF_KEY]
+    reader = partial(envelope.read_records, keys, tables.RAW_FIELDS)
     return _decode(responses, reader, f"items array<{tables.PAYLOAD_TYPE}>")
 
 

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from cinestrata import tables
 from cinestrata.operators import constraints
 from cinestrata.operators.reshape import conform, union_all
 from cinestrata.runtime import scratch
-from cinestrata.runtime.actions import run_together, small_frame
+from cinestrata.runtime.actions import run_for_each, small_frame
 from cinestrata.runtime.files import Location
 from cinestrata.runtime.session import with_defaults
 from cinestrata.sources.catalog import Catalog
@@ -81,6 +80,10 @@ class Warehouse:
         """Whether the table is there and was written to its end."""
         return self.location(table).is_committed()
 
+    def is_newer(self, table: Table, than: Table) -> bool:
+        """Whether ``table`` exists and ``than`` has not been replaced since it was."""
+        return self.location(table).committed_at() > self.location(than).committed_at()
+
     def read(self, table: Table) -> DataFrame:
         """The table as it stands now. A half-written table is never handed out."""
         if not self.has(table):
@@ -106,7 +109,7 @@ class Warehouse:
         writer.mode("overwrite").save()
 
     def replace_all(self, frames: Mapping[Table, DataFrame]) -> None:
-        run_together(self.spark, (partial(self.replace, *entry) for entry in frames.items()))
+        run_for_each(self.spark, frames, lambda table: self.replace(table, frames[table]))
 
     def replace_partitions(self, table: Table, df: DataFrame) -> None:
         """Replace the partitions that ``df`` has rows for, and leave the others' files alone."""
@@ -144,17 +147,16 @@ class Warehouse:
     def extend(self, stage: str, frames: Mapping[Table, DataFrame]) -> None:
         """Append to all of a stage's tables, or to none if any would then break a constraint."""
         with scratch.scope():
-            additions = self._stage(frames)
-            extended = {table: self.read(table).union(df) for table, df in additions.items()}
+            new = self._stage(frames)
+            extended = {table: self.read(table).union(df) for table, df in new.items()}
             violations = self._verify(stage, extended, foreign_keys=True)
             if not violations:
-                run_together(self.spark, (partial(self.append, *entry) for entry in additions.items()))
+                run_for_each(self.spark, new, lambda table: self.append(table, new[table]))
         if violations:
             raise ConstraintViolation(stage, violations)
 
     def _stage(self, frames: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-        staging = (partial(_durable_copy, *entry) for entry in frames.items())
-        return dict(zip(frames, run_together(self.spark, staging)))
+        return run_for_each(self.spark, frames, lambda table: _durable_copy(table, frames[table]))
 
     def _verify(
         self, stage: str, candidates: Mapping[Table, DataFrame], foreign_keys: bool

@@ -220,13 +220,13 @@ def repeated_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_asc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored titles placed by their rank, unranked ones last."""
     titles = Inputs(spark, data_dir).catalog.media.select("id", "list_rank")
-    return ordering.number_rows(titles, [F.isnull("list_rank"), "list_rank", "id"], "place")
+    return ordering.number_rows(titles, [F.asc_nulls_last("list_rank"), "id"], "place")
 
 
 def sort_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored titles placed by falling rating and then gross, missing values last."""
     titles = Inputs(spark, data_dir).catalog.media.select("id", "user_rating", "gross_revenue_usd")
-    order = [*ordering.descending("user_rating"), *ordering.descending("gross_revenue_usd"), "id"]
+    order = [F.desc_nulls_last("user_rating"), F.desc_nulls_last("gross_revenue_usd"), "id"]
     return ordering.number_rows(titles, order, "place")
 
 

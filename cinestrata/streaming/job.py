@@ -43,11 +43,13 @@ class StreamJob(ABC):
     def publish(self) -> DataFrame:
         """Bring the warehouse up to date with all finished batches and return the job's table."""
 
-    def start(self, inputs: Inputs, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, inputs: Inputs, interval: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
         """Run a batch every ``interval``; without one, take in what has landed and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(*(inputs.stream(name) for name in self.sources))
+            self.prepare(*(inputs.stream(name, files_per_batch) for name in self.sources))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._apply_in_scope)
             .option("checkpointLocation", (self.folder / "checkpoint").path)

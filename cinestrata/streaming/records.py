@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata import tables
-from cinestrata.operators.keys import continue_ids
+from cinestrata.operators.ordering import RangeOrder, position
 from cinestrata.operators.reshape import flatten
 from cinestrata.plans import audit, gold, silver
 from cinestrata.plans import records as raw
@@ -62,12 +62,24 @@ class DimensionKeys(UpsertJob):
         names = raw.mentions(flatten(batch, "payload")).groupBy(*key).agg(F.min("record_pos").alias("first_pos"))
         known = self.rows.read(batch_id - 1).withColumnRenamed("first_pos", "known_pos")
         seen = materialise(self.detach(names).join(known, key, "left"))
-        new = continue_ids(seen.where(F.col("id").isNull()).drop("id"), known, ["first_pos", "name"], ["dimension"])
+        unknown = seen.where(F.col("id").isNull()).drop("id")
+        largest = known.groupBy("dimension").agg(F.max("id").alias("largest"))
+        new = (
+            RangeOrder(unknown, ["first_pos", "name"], ["dimension"])
+            .scan(unknown, id=position())
+            .join(largest, "dimension", "left")
+            .withColumn("id", F.col("id") + F.zeroifnull("largest"))
+            .drop("largest")
+        )
         return new.unionByName(seen.where(F.col("first_pos") < F.col("known_pos")))
 
     def publish(self) -> DataFrame:
         members = super().publish()
-        self.warehouse.publish("stream_dimensions", silver.split_members(members))
+        dimensions = {
+            table: members.where(F.col("dimension") == kind).withColumnRenamed("name", kind)
+            for kind, table in tables.DIMENSIONS.items()
+        }
+        self.warehouse.publish("stream_dimensions", dimensions)
         return members
 
 

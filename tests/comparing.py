@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from cinestrata.sources.inputs import COLUMNS
@@ -45,6 +47,14 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     _assert_equal(_tuples(found), _tuples(expected))
 
 
+def check_each(subtests: pytest.Subtests, cases: Iterable, check: Callable) -> None:
+    """Run one subtest per case, several at a time, since tiny Spark jobs mostly wait."""
+    with ThreadPoolExecutor(6) as pool:
+        for case, outcome in [(case, pool.submit(check, case)) for case in cases]:
+            with subtests.test(getattr(case, "__name__", case)):
+                outcome.result()
+
+
 def _described(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
