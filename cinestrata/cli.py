@@ -92,7 +92,8 @@ def _merge_readings(spark: SparkSession, options: Namespace) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Take in the files that have landed since the last run, and publish the table."""
     job = STREAMS[options.table](Warehouse(spark, options.warehouse))
-    job.start(Inputs(spark, options.input), files_per_batch=options.files_per_batch).awaitTermination()
+    inputs = Inputs(spark, options.input)
+    job.start(inputs, files_per_batch=options.files_per_batch).awaitTermination()
     job.publish()
 
 
@@ -123,7 +124,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
 
-    def command(name: str, run: Callable, *folders: str, **choices: Sequence[str]) -> ArgumentParser:
+    def command(name: str, run: Callable, *folders: str, **choices: list[str]) -> ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         for argument, allowed in choices.items():

@@ -31,7 +31,7 @@ def approx_frequent_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_weekly_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many titles were refreshed each day, week and so far, from stored daily sketches."""
+    """About how many titles were read each day, each week and so far, from daily sketches."""
     warehouse = Warehouse.temporary(spark)
     daily = sketches.daily_sketches(Inputs(spark, data_dir).readings)
     warehouse.replace(sketches.DAILY_SKETCHES, daily)

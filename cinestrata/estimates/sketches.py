@@ -30,7 +30,7 @@ DAILY_SKETCHES = Table(
 
 
 def profile(df: DataFrame) -> DataFrame:
-    """Per text column: exact count and greatest length, estimated distinct count and median length."""
+    """Per text column: its count and greatest length, and estimates of spread and usual length."""
     length = F.length("field_value")
     found = (
         filled(melt(df, df.columns), "field_value")
@@ -49,12 +49,17 @@ def profile(df: DataFrame) -> DataFrame:
 
 def genre_reach(catalog: Catalog) -> DataFrame:
     """Each genre's number of titles and its estimated numbers of different stars and directors."""
-    links = catalog.links("genre", "director_id")
-    directors = links.groupBy("genre_id").agg(
-        F.count("*").alias("titles"), _distinct_estimate(F.col("director_id")).alias("approx_directors")
+    directors = (
+        catalog.links("genre", "director_id")
+        .groupBy("genre_id")
+        .agg(
+            F.count("*").alias("titles"),
+            _distinct_estimate(F.col("director_id")).alias("approx_directors"),
+        )
     )
     stars = (
-        links.join(catalog.media_stars, "media_id")
+        catalog.links("star")
+        .join(catalog.media_genres, "media_id")
         .groupBy("genre_id")
         .agg(_distinct_estimate(F.col("star_id")).alias("approx_stars"))
     )
@@ -66,16 +71,16 @@ def genre_reach(catalog: Catalog) -> DataFrame:
     )
 
 
-def gross_quantiles(catalog: Catalog, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:
+def gross_quantiles(
+    catalog: Catalog, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)
+) -> DataFrame:
     """Estimated percentiles of gross in each genre."""
     fractions = [percent / 100 for percent in percents]
+    estimates = F.percentile_approx("gross_revenue_usd", fractions, QUANTILE_ACCURACY)
     return (
         filled(catalog.known_links("genre", "gross_revenue_usd"), "gross_revenue_usd")
         .groupBy("genre_id")
-        .agg(
-            F.count("*").alias("titles"),
-            F.percentile_approx("gross_revenue_usd", fractions, QUANTILE_ACCURACY).alias("approx_gross"),
-        )
+        .agg(F.count("*").alias("titles"), estimates.alias("approx_gross"))
         .withColumn("pct", F.lit(list(percents)))
         .select("genre_id", "titles", F.inline(F.arrays_zip("pct", "approx_gross")))
         .select("genre_id", "pct", "titles", "approx_gross")

@@ -53,9 +53,9 @@ def parse_whole_numeral(text: Column) -> Parsed:
     digits, point = _significant_digits(text)
     whole = (digits == "") | (F.length(digits) <= point)
     value = text.try_cast("double").try_cast("int")
+    problem = F.when(~sound, JUNK).when(~whole, FRACTION).when(_lost(text, value), RANGE)
     return Parsed(
-        F.when(plain, text.try_cast("int")).when(sound & whole, value),
-        F.when(plain, None).when(~sound, JUNK).when(~whole, FRACTION).when(_lost(text, value), RANGE),
+        F.when(plain, text.try_cast("int")).when(sound & whole, value), F.when(~plain, problem)
     )
 
 

@@ -1,6 +1,6 @@
 """Exact means and the rounding rules of the gold tables.
 
-Means are taken from integer sums and counts. ``avg`` would round before the final rounding does,
+Means are taken from integer sums and counts. ``avg`` would lose digits before the final rounding,
 and its result in doubles would depend on how the rows are partitioned.
 """
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cinestrata import tables
 from cinestrata.operators.keys import largest_id, lookup_id, lookup_name
 from cinestrata.operators.ordering import number_rows
-from cinestrata.operators.reshape import melt, union_all
+from cinestrata.operators.reshape import melt
 from cinestrata.operators.selection import filled, first_per_group, last_per_group
 from cinestrata.plans import records as raw
 from cinestrata.plans import silver
@@ -35,7 +35,7 @@ def diff(records: DataFrame, media: DataFrame) -> DataFrame:
     compared = [*COMPARED, "list_rank"]
     new = _latest_films(raw.accepted(records).select(*FILM, "record_pos", *compared))
     old = first_per_group(filled(media, *FILM).select(*FILM, "id", *compared), FILM, ["id"])
-    differing = (F.when(~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")), name) for name in COMPARED)
+    differing = (F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in COMPARED)
     changed_columns = F.concat_ws(",", *differing)
     verdict = (
         F.when(F.col("id").isNull(), "added")
@@ -62,12 +62,11 @@ def merge_dimensions(
 ) -> dict[Table, DataFrame]:
     """Append the names that the dimensions lack, and return those additions.
 
-    New ids continue from the largest in use. That includes dangling keys in the warehouse's fact
-    and bridge tables, which would otherwise come to point at an unrelated new name.
+    New ids continue from the largest of ``ids_in_use``.
     """
 
     def new_rows(kind: str) -> DataFrame:
-        return silver.dimension_rows(records, kind, _ids_in_use(warehouse, kind))
+        return silver.dimension_rows(records, kind, ids_in_use(warehouse, kind))
 
     built = run_for_each(warehouse.spark, kinds, new_rows)
     added = {tables.DIMENSIONS[kind]: rows for kind, rows in built.items()}
@@ -75,31 +74,39 @@ def merge_dimensions(
     return added
 
 
+def ids_in_use(warehouse: Warehouse, kind: str) -> DataFrame:
+    """A dimension, plus the largest foreign key to it as a row without a name.
+
+    New ids must pass dangling keys too, or those would come to point at unrelated new names.
+    """
+    dimension = warehouse.read_or_empty(tables.DIMENSIONS[kind])
+    child, key = tables.BRIDGES.get(kind, tables.MEDIA), F.col(f"{kind}_id")
+    if not warehouse.has(child):
+        return dimension
+    largest = warehouse.read(child).where(key < _UNREACHABLE_ID).agg(F.max(key).alias("id"))
+    return dimension.unionByName(largest, allowMissingColumns=True)
+
+
 def upsert_fact(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Overwrite stored films with their new records and add the unknown ones; nothing is deleted.
 
     Returns each fact ``id`` with its ``origin``: matched, kept or inserted.
     """
     typed = materialise(raw.accepted(records).drop("genre", *tables.STAR_FIELDS))
-    warehouse.quarantine(
-        silver.REFUSED_RECORDS,
-        raw.refusals(records).unionByName(_unidentified(typed), allowMissingColumns=True),
-    )
+    films = materialise(_latest_films(typed))
     merge_dimensions(warehouse, records, silver.FACT_DIMENSIONS)
 
     catalog = warehouse.catalog()
-    films = materialise(_latest_films(typed))
     stored = catalog.media
-    matched = stored.select("id", *FILM).join(films, FILM)
+    matched = stored.select("id", *FILM).join(films, FILM).withColumn("origin", F.lit("matched"))
     unknown = films.join(stored.select(*FILM).distinct(), FILM, "left_anti")
     inserted = number_rows(unknown, ["record_pos"], "id", after=largest_id(stored))
-    parts = {
-        "kept": stored.join(films, FILM, "left_anti"),
-        "matched": silver.with_foreign_keys(matched, catalog),
-        "inserted": silver.with_foreign_keys(inserted, catalog),
-    }
-    merged = materialise(union_all(df.withColumn("origin", F.lit(origin)) for origin, df in parts.items()))
-    warehouse.publish("fact_upsert", {tables.MEDIA: merged}, foreign_keys=False)
+    fresh = matched.unionByName(inserted.withColumn("origin", F.lit("inserted")))
+    kept = stored.join(films, FILM, "left_anti").withColumn("origin", F.lit("kept"))
+    merged = materialise(kept.union(silver.with_foreign_keys(fresh, catalog).select(*kept.columns)))
+
+    refused = {silver.REFUSED_RECORDS: raw.refusals(records).union(_unidentified(typed))}
+    warehouse.publish("fact_upsert", {tables.MEDIA: merged}, set_aside=refused, foreign_keys=False)
     scratch.release(typed, films)
     return merged.select("id", "origin")
 
@@ -112,10 +119,12 @@ def sync_bridge(warehouse: Warehouse, records: DataFrame, media: DataFrame, kind
     """
     bridge, dimension, key = tables.BRIDGES[kind], tables.DIMENSIONS[kind], f"{kind}_id"
     films = _latest_films(raw.accepted(records).select(*FILM, "record_pos", *raw.NAME_FIELDS[kind]))
-    matched = materialise(media.select(F.col("id").alias("media_id"), *FILM).join(materialise(films), FILM))
+    titles = media.select(F.col("id").alias("media_id"), *FILM)
+    matched = materialise(titles.join(materialise(films), FILM))
 
     links = warehouse.read(bridge).distinct()
-    old = lookup_name(links.join(matched, "media_id", "left_semi"), warehouse.read(dimension), kind, "inner")
+    matched_links = links.join(matched, "media_id", "left_semi")
+    old = lookup_name(matched_links, warehouse.read(dimension), kind, "inner")
     new = raw.linked_names(matched, ["media_id"], kind).withColumn("wanted", F.lit(True))
     change_kind = F.when(F.col(key).isNull(), "insert").when(F.col("wanted").isNull(), "delete")
     compared = old.join(new, ["media_id", kind], "full").withColumn("change_kind", change_kind)
@@ -149,15 +158,6 @@ def _unidentified(typed: DataFrame) -> DataFrame:
     return (
         melt(parts, parts.columns[1:], ["record_pos"])
         .where(F.col("field_value").isNull())
-        .select("record_pos", F.col("column_name").alias("field_name"), F.lit("missing").alias("problem"))
+        .select("record_pos", "column_name", "field_value", F.lit("missing"))
+        .toDF("record_pos", "field_name", "raw_value", "problem")
     )
-
-
-def _ids_in_use(warehouse: Warehouse, kind: str) -> DataFrame:
-    """A dimension, plus its largest foreign key as a row without a name."""
-    dimension = warehouse.read(tables.DIMENSIONS[kind])
-    child, key = tables.BRIDGES.get(kind, tables.MEDIA), F.col(f"{kind}_id")
-    if not warehouse.has(child):
-        return dimension
-    largest = warehouse.read(child).where(key < _UNREACHABLE_ID).agg(F.max(key).alias("id"))
-    return dimension.unionByName(largest, allowMissingColumns=True)

@@ -16,7 +16,9 @@ from cinestrata.runtime import scratch
 from cinestrata.sources.catalog import Catalog
 from cinestrata.sources.warehouse import Warehouse
 
-YEARLY_MART = replace(tables.FLAT_MART, name="media_flat_mart_by_year", partitioned_by=("released_year",))
+YEARLY_MART = replace(
+    tables.FLAT_MART, name="media_flat_mart_by_year", partitioned_by=("released_year",)
+)
 
 
 def apply_edition(warehouse: Warehouse, records: DataFrame) -> None:
@@ -37,7 +39,8 @@ def apply_readings(warehouse: Warehouse, feed: DataFrame) -> None:
     """
     merge_readings(warehouse, feed)
     catalog = warehouse.catalog()
-    touched = with_parent(catalog.media, "id", feed.select(F.col("media_id").alias("id")).distinct())
+    in_feed = feed.select(F.col("media_id").alias("id")).distinct()
+    touched = catalog.media.join(in_feed, "id", "left_semi")
     update_director_metrics(warehouse, catalog.media, touched)
     gold.load_genre_metrics(warehouse, catalog)
     if warehouse.is_newer(YEARLY_MART, than=tables.FLAT_MART):
@@ -77,6 +80,10 @@ def refresh_mart_years(warehouse: Warehouse, catalog: Catalog, changed: DataFram
         median = warehouse.read(YEARLY_MART).select("median_gross_revenue_usd").first()[0]
         in_years = F.col("released_year").eqNullSafe(F.col("year"))
         titles = scratch.materialise(catalog.media.join(years, in_years, "left_semi"))
-        links = {bridge: with_parent(catalog[bridge], "media_id", titles) for bridge in tables.BRIDGES.values()}
+        links = {
+            bridge: with_parent(catalog[bridge], "media_id", titles)
+            for bridge in tables.BRIDGES.values()
+        }
         part = catalog.replacing({tables.MEDIA: titles, **links})
-        warehouse.replace_partitions(YEARLY_MART, gold.flat_mart(part, F.lit(median).cast("double")))
+        rows = gold.flat_mart(part, median_gross=F.lit(median).cast("double"))
+        warehouse.replace_partitions(YEARLY_MART, rows)

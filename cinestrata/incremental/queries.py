@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestrata import tables
-from cinestrata.incremental import editions, gold, readings
+from cinestrata.incremental import editions, gold, readings, repair
 from cinestrata.operators.keys import lookup_name
 from cinestrata.plans.gold import load_director_metrics
+from cinestrata.plans.refresh import row_counts
 from cinestrata.plans.silver import FACT_DIMENSIONS
 from cinestrata.runtime.scratch import materialise
 from cinestrata.sources.catalog import Catalog
@@ -30,7 +31,7 @@ def dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse.copy_of(spark, inputs.catalog, tables.DIMENSIONS.values())
     added = editions.merge_dimensions(warehouse, inputs.records)
-    marks = Catalog(added.__getitem__).members().select("dimension", "id", F.lit(True).alias("is_new"))
+    marks = Catalog(added.__getitem__).members().drop("name").withColumn("is_new", F.lit(True))
     members = warehouse.catalog().members()
     return members.join(marks, ["dimension", "id"], "left").fillna({"is_new": False})
 
@@ -57,6 +58,13 @@ def genre_bridge_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bridge_sync(Inputs(spark, data_dir), "genre")
 
 
+def silver_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver tables' sizes after folding repeated films and clearing dangling keys."""
+    warehouse = Warehouse.copy_of(spark, Inputs(spark, data_dir).catalog, tables.SILVER_TABLES)
+    repair.repair_silver(warehouse)
+    return row_counts(warehouse, [tables.MEDIA, *tables.BRIDGES.values()])
+
+
 def readings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored title's rank, rating and votes after merging the feed of readings."""
     inputs = Inputs(spark, data_dir)

@@ -36,7 +36,7 @@ def merge_readings(warehouse: Warehouse, feed: DataFrame) -> None:
     """
     with scratch.scope():
         media = warehouse.read(tables.MEDIA)
-        reason = F.when(F.col("id").isNull(), "unknown_title").when(F.col("fetched_at").isNull(), "no_time")
+        reason = F.when(F.isnull("id"), "unknown_title").when(F.isnull("fetched_at"), "no_time")
         judged = materialise(
             feed.distinct()
             .join(media.select("id"), F.col("media_id") == F.col("id"), "left")
@@ -59,9 +59,9 @@ def with_latest_values(
     media: DataFrame, readings: DataFrame, columns: Sequence[str] = READING_VALUES
 ) -> DataFrame:
     """The titles with each column taken from the latest timed reading in which it is filled."""
+    when_read = F.struct(*READING_ORDER)
     latest = (
-        F.max(F.when(F.col(name).isNotNull(), F.struct(*READING_ORDER, name)))[name].alias(f"_{name}")
-        for name in columns
+        F.max_by(name, F.when(F.isnotnull(name), when_read)).alias(f"_{name}") for name in columns
     )
     timed = filled(readings, "media_id", "fetched_at")
     values = materialise(timed.groupBy(F.col("media_id").alias("id")).agg(*latest))
@@ -82,7 +82,7 @@ def changed_titles(
 
 
 def rating_versions(readings: DataFrame) -> DataFrame:
-    """Each title's successive ratings with the periods in which they held, as ``RATING_HISTORY``."""
+    """The rows of ``RATING_HISTORY``: each title's ratings and the periods in which they held."""
     points = materialise(
         filled(readings, "media_id", "fetched_at", "user_rating")
         .groupBy("media_id", "fetched_at")

@@ -147,3 +147,17 @@ SELECT released_year, CAST(sum(own_rows) AS BIGINT) AS mart_rows, count(*) AS ti
   bool_or(votes IS DISTINCT FROM votes_before) AS rewritten
 FROM titles GROUP BY 1
 """
+
+SILVER_REPAIR = """
+WITH kept AS (
+  SELECT id AS media_id, if(title IS NULL OR released_year IS NULL, id,
+    min(id) OVER (PARTITION BY title, released_year)) AS kept_id
+  FROM stored_media
+)
+SELECT 'silver' AS layer, 'ranked_media' AS table_name, count(DISTINCT kept_id) AS row_count
+FROM kept
+UNION ALL SELECT 'silver', 'media_genres', count(DISTINCT (kept_id, id))
+FROM kept JOIN stored_media_genres USING (media_id) JOIN stored_genres ON id = genre_id
+UNION ALL SELECT 'silver', 'media_stars', count(DISTINCT (kept_id, id))
+FROM kept JOIN stored_media_stars USING (media_id) JOIN stored_stars ON id = star_id
+"""

@@ -1,13 +1,14 @@
 """Recommending stars to directors: the co-stars of the stars that they already cast.
 
-A candidate's score is that of its best path, ``credits(director, star) * affinity(star, candidate)``.
-Taking the best path, and not the sum of all, is what keeps the work small and the result exact: a
-director who knows n stars can only be given the first k + n co-stars of any one of them.
+A path leads from a director through a star they know to a candidate, and scores that star's credits
+with the director times its affinity with the candidate. Only a candidate's best path counts, which
+keeps the work small and the result exact: a director who knows n stars can only be given the first
+k + n co-stars of any one of them. Merely sharing a crowded cast is no sign of affinity.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata.models.features import is_held_out
@@ -23,7 +24,7 @@ PAIR = ["director_id", "star_id"]
 
 def recommend_stars(catalog: Catalog, store: ModelStore, k: int = 10) -> DataFrame:
     """For each director, ``k`` stars not yet cast. The most credited stars fill any free places."""
-    credits = materialise(filled(catalog.links("star", "director_id"), "director_id"))
+    credits = materialise(filled(catalog.links("star", "director_id"), "director_id").distinct())
     training = credits.where(~is_held_out("media_id"))
     known = materialise(training.groupBy(*PAIR).agg(F.count("*").alias("credits")))
     depths = materialise(known.groupBy("director_id").agg((F.count("*") + k).alias("depth")))
@@ -51,7 +52,8 @@ def _affinities(training: DataFrame, popularity: DataFrame) -> DataFrame:
     scored = materialise(
         edges.join(popularity.toDF("src", "src_popularity"), "src")
         .join(popularity.toDF("dst", "dst_popularity"), "dst")
-        .select(F.col("src").alias("star_id"), F.col("dst").alias("candidate"), affinity.alias("affinity"))
+        .select("src", "dst", affinity)
+        .toDF("star_id", "candidate", "affinity")
     )
     best_first = RangeOrder(scored, [-F.col("affinity"), "candidate"], ["star_id"])
     return best_first.scan(scored, rank=position())
@@ -60,12 +62,13 @@ def _affinities(training: DataFrame, popularity: DataFrame) -> DataFrame:
 def _paths(known: DataFrame, affinities: DataFrame) -> DataFrame:
     reachable = _within_depth(known, affinities, ["star_id"])
     score = F.col("credits") * F.col("affinity")
-    return reachable.select("director_id", F.col("candidate").alias("star_id"), score.alias("score"))
+    return reachable.select("director_id", "candidate", score).toDF(*PAIR, "score")
 
 
 def _most_credited(popularity: DataFrame, depths: DataFrame) -> DataFrame:
     """The most credited stars for everyone, at negative scores that lose to any path."""
     chart = number_rows(popularity, [F.desc("popularity"), "star_id"], "rank")
+    chart = chart.where(F.col("rank") <= depths.agg(F.max("depth")).scalar())
     return _within_depth(depths, chart, []).select(*PAIR, (-1 / F.col("popularity")).alias("score"))
 
 
@@ -75,7 +78,7 @@ def _within_depth(seekers: DataFrame, ranked: DataFrame, keys: list[str]) -> Dat
     Ranks are grouped in tiers of doubling size, so a seeker meets at most twice the rows it needs.
     """
 
-    def tier(rank: str):
+    def tier(rank: str) -> Column:
         return F.length(F.bin(rank))
 
     wanted = seekers.withColumn("tier", F.explode(F.sequence(F.lit(1), tier("depth"))))
@@ -84,6 +87,7 @@ def _within_depth(seekers: DataFrame, ranked: DataFrame, keys: list[str]) -> Dat
 
 
 def _best_unknown(candidates: DataFrame, known: DataFrame, k: int) -> DataFrame:
-    scores = candidates.groupBy(*PAIR).agg(F.max("score").alias("score")).join(known, PAIR, "left_anti")
-    best = top_per_group(scores, ["director_id"], [F.desc("score"), "star_id"], k)
+    scores = candidates.groupBy(*PAIR).agg(F.max("score").alias("score"))
+    unknown = scores.join(known, PAIR, "left_anti")
+    best = top_per_group(unknown, ["director_id"], [F.desc("score"), "star_id"], k)
     return best.select("director_id", "place", "star_id", "score")

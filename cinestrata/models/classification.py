@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -17,67 +17,73 @@ from cinestrata.runtime.scratch import materialise
 from cinestrata.sources.catalog import Catalog
 
 VOCABULARY_SIZE = 65_536
-MIN_WORD_EXAMPLES = 10
+# Words in a smaller share of the training examples are ignored.
+MIN_WORD_SHARE = 0.0005
 
 
-def suggest_certificates(catalog: Catalog, store: ModelStore) -> DataFrame:
-    """Every title's likeliest certificate and its probability, by logistic regression."""
-    known = catalog.certificates.select(F.col("id").alias("class_id"))
-    titles = materialise(
-        describe_titles(catalog, hidden=["certificate_id"]).join(
-            known, F.col("certificate_id") == F.col("class_id"), "left"
-        )
-    )
-    labelled = filled(titles, "class_id")
+def suggest_certificates(catalog: Catalog, store: ModelStore, *, train: bool = True) -> DataFrame:
+    """Every title's likeliest certificate and its probability, by logistic regression.
+
+    Without ``train``, the model that is already in the store is used.
+    """
+    known = catalog.certificates.select(F.col("id").alias("known_id"))
+    described = describe_titles(catalog, "certificate_id")
+    titles = materialise(described.join(known, described.certificate_id == known.known_id, "left"))
+    labelled = filled(titles, "known_id").withColumnRenamed("known_id", "class_id")
     classifier = LogisticRegression(family="multinomial", regParam=0.01, maxIter=25)
-    scored = _fit_and_score(labelled, titles, [*feature_stages(), classifier], store)
+    scored = _classify(titles, labelled, [*feature_stages(), classifier], store, train)
     suggested = materialise(
-        scored.select("id", "held_out", F.col("class_id").alias("known_id"), "predicted_id", "confidence")
+        scored.select("id", "held_out", "known_id", "predicted_id", "confidence")
     )
     store.report(_accuracy(suggested, labelled))
     return suggested
 
 
-def suggest_genres(catalog: Catalog, store: ModelStore) -> DataFrame:
+def suggest_genres(catalog: Catalog, store: ModelStore, *, train: bool = True) -> DataFrame:
     """The likeliest genre of every title with an overview, by naive Bayes on its words."""
     links = catalog.known_links("genre").select("media_id", "genre_id").toDF("id", "class_id")
     genre_counts = links.groupBy("id").agg(F.count("*").cast("int").alias("known_genres"))
+    # Every title also has the empty word, so that there is a vocabulary even without any letters.
+    used = F.array_union(words("overview"), F.array(F.lit("")))
     titles = materialise(
         catalog.media.where(F.col("overview") != "")
-        .select("id", is_held_out().alias("held_out"), F.array_distinct(words("overview")).alias("words"))
+        .select("id", is_held_out().alias("held_out"), used.alias("words"))
         .join(genre_counts, "id", "left")
         .fillna({"known_genres": 0})
     )
     labelled = titles.join(links, "id")
-    stages = [
-        CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_WORD_EXAMPLES
-        ),
-        NaiveBayes(),
-    ]
-    scored = _fit_and_score(labelled, titles, stages, store)
+    counter = CountVectorizer(
+        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_WORD_SHARE
+    )
+    scored = _classify(titles, labelled, [counter, NaiveBayes(smoothing=0.5)], store, train)
     suggested = materialise(scored.select("id", "held_out", "known_genres", "predicted_id"))
     store.report(_accuracy(suggested, labelled))
     return suggested.withColumnRenamed("predicted_id", "predicted_genre_id")
 
 
-def _fit_and_score(
-    labelled: DataFrame, titles: DataFrame, stages: list[Estimator | Transformer], store: ModelStore
+def _classify(
+    titles: DataFrame,
+    labelled: DataFrame,
+    stages: list[Estimator | Transformer],
+    store: ModelStore,
+    train: bool,
 ) -> DataFrame:
-    """Learn ``class_id`` from the training rows, and add ``predicted_id`` and ``confidence``."""
-    training = labelled.where(~F.col("held_out"))
-    if training.isEmpty():
-        return titles.withColumns(
-            {"predicted_id": F.lit(None).cast("long"), "confidence": F.lit(None).cast("double")}
-        )
-    indexer = StringIndexer(inputCol="class_id", outputCol="label").fit(training)
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_id", labels=indexer.labels)
-    model = store.save_model(Pipeline(stages=[*stages, namer]).fit(indexer.transform(training)))
-    return model.transform(titles).withColumns(
-        {
-            "predicted_id": F.col("predicted_id").cast("long"),
-            "confidence": F.array_max(vector_to_array("probability")),
-        }
+    """Add ``predicted_id`` and ``confidence``, both null if there is nothing to learn from."""
+    if train:
+        training = materialise(labelled.where(~F.col("held_out")))
+        if training.isEmpty():
+            nothing = F.lit(None)
+            return titles.withColumns(
+                {"predicted_id": nothing.cast("long"), "confidence": nothing.cast("double")}
+            )
+        indexer = StringIndexer(inputCol="class_id", outputCol="label").fit(training)
+        namer = IndexToString(inputCol="prediction", outputCol="class", labels=indexer.labels)
+        store.save_model(Pipeline(stages=[*stages, namer]).fit(indexer.transform(training)))
+    return (
+        store.load_model(PipelineModel)
+        .transform(titles)
+        .withColumn("predicted_id", F.col("class").cast("long"))
+        .withColumn("confidence", F.array_max(vector_to_array("probability")))
     )
 
 
@@ -91,12 +97,12 @@ def _accuracy(suggested: DataFrame, labelled: DataFrame) -> DataFrame:
         .join(suggested, "id")
         .groupBy("id")
         .agg(
-            F.count_if(F.col("class_id") == F.col("predicted_id")).alias("right"),
-            F.count_if(F.col("class_id") == F.col("commonest_id")).alias("baseline_right"),
+            F.bool_or(F.col("class_id") == F.col("predicted_id")).alias("right"),
+            F.bool_or(F.col("class_id") == F.col("commonest_id")).alias("baseline_right"),
         )
     )
     return outcomes.agg(
         F.count("*").alias("held_out_titles"),
-        F.avg("right").alias("accuracy"),
-        F.avg("baseline_right").alias("baseline_accuracy"),
+        F.avg(F.col("right").cast("int")).alias("accuracy"),
+        F.avg(F.col("baseline_right").cast("int")).alias("baseline_accuracy"),
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -25,31 +23,33 @@ def is_held_out(title_id: str = "id") -> Column:
     return F.col(title_id) % HELD_OUT_ONE_IN == 0
 
 
-def describe_titles(catalog: Catalog, hidden: Collection[str]) -> DataFrame:
-    """The fact table's keys and measures, plus ``held_out`` and the model inputs.
+def describe_titles(catalog: Catalog, target: str) -> DataFrame:
+    """Each title's ``id``, ``director_id``, ``held_out`` and target, and inputs that omit it.
 
     ``numbers`` has two entries per measure, its value or 0 and whether it is missing, so nothing
-    needs imputing. ``tags`` names the genres, decade and certificate. ``hidden`` columns go in neither.
+    needs imputing. ``tags`` names the decade, the certificate and the known genres.
     """
     numbers = []
     for name in MEASURES:
-        if name not in hidden:
+        if name != target:
             value = F.log(name) if name in _LOGARITHMIC else F.col(name).cast("double")
             numbers += [F.coalesce(value, F.lit(0.0)), value.isNull().cast("double")]
 
-    labels = {"decade": decade("released_year"), "certificate_id": F.col("certificate_id")}
-    own_tags = (F.concat_ws("=", F.lit(name), value) for name, value in labels.items() if name not in hidden)
-    genre_tags = catalog.known_links("genre").groupBy(F.col("media_id").alias("id")).agg(
-        F.collect_list(F.concat_ws("=", F.lit("genre_id"), "genre_id")).alias("genre_tags")
+    tags = [_tag("decade", decade("released_year"))]
+    if target != "certificate_id":
+        tags.append(_tag("certificate", F.col("certificate_id")))
+    genre_tags = (
+        catalog.known_links("genre")
+        .groupBy(F.col("media_id").alias("id"))
+        .agg(F.collect_list(_tag("genre", F.col("genre_id"))).alias("genre_tags"))
     )
     return catalog.media.join(genre_tags, "id", "left").select(
         "id",
-        "certificate_id",
         "director_id",
-        *MEASURES,
+        target,
         is_held_out().alias("held_out"),
         array_to_vector(F.array(*numbers)).alias("numbers"),
-        F.concat(F.array(*own_tags), F.coalesce("genre_tags", F.array())).alias("tags"),
+        F.concat(F.array(*tags), F.coalesce("genre_tags", F.array())).alias("tags"),
     )
 
 
@@ -59,3 +59,7 @@ def feature_stages() -> list[Estimator | Transformer]:
         CountVectorizer(inputCol="tags", outputCol="tag_flags", vocabSize=MAX_TAGS, binary=True),
         VectorAssembler(inputCols=["numbers", "tag_flags"], outputCol="features"),
     ]
+
+
+def _tag(name: str, value: Column) -> Column:
+    return F.concat_ws("=", F.lit(name), value)

@@ -6,84 +6,92 @@ effects are a table that is joined, not coefficients that one machine would have
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata.models.features import describe_titles, feature_stages
 from cinestrata.models.store import ModelStore
+from cinestrata.operators.selection import filled
 from cinestrata.runtime.scratch import materialise
 from cinestrata.sources.catalog import Catalog
 
 # A director's effect is shrunk as if this many more titles had shown none.
 DIRECTOR_SHRINKAGE = 5
 RIDGE = 1e-4
+# The share of true values that a prediction's range is meant to hold.
+COVERAGE = 0.9
 
 
-def predict_gross(catalog: Catalog, store: ModelStore) -> DataFrame:
-    """Every title's known and predicted logarithm of gross."""
-    titles = describe_titles(catalog, hidden=["gross_revenue_usd"])
-    scored = _fit_and_score(titles.withColumn("label", F.log("gross_revenue_usd")), store)
+def predict_gross(catalog: Catalog, store: ModelStore, *, train: bool = True) -> DataFrame:
+    """Every title's known and predicted logarithm of gross.
+
+    Without ``train``, the model that is already in the store is used.
+    """
+    titles = describe_titles(catalog, "gross_revenue_usd")
+    scored = _predict(titles.withColumn("label", F.log("gross_revenue_usd")), store, train)
     store.report(_errors(scored))
     return scored.select("id", "held_out", "label", "prediction").toDF(
         "id", "held_out", "log_gross", "predicted_log_gross"
     )
 
 
-def predict_meta_score(catalog: Catalog, store: ModelStore, coverage: float = 0.9) -> DataFrame:
-    """Every title's predicted critics' score, with a range meant to hold ``coverage`` of them.
-
-    The range is as wide as that share of the training errors, each measured without the title's own
-    part in its director's effect.
-    """
-    titles = describe_titles(catalog, hidden=["meta_score"])
-    scored = _fit_and_score(titles.withColumn("label", _within_scale(F.col("meta_score"))), store, "meta_score")
-    margin = scored.agg(F.percentile_approx(F.abs("training_error"), coverage).alias("margin"))
-    half_width = F.lit(store.save_table("margin", margin).first()["margin"])
-
-    estimate = F.col("prediction")
-    ranged = scored.withColumns(
+def predict_meta_score(catalog: Catalog, store: ModelStore, *, train: bool = True) -> DataFrame:
+    """Every title's predicted critics' score with a range around it, all from 0 to 100."""
+    titles = describe_titles(catalog, "meta_score")
+    score, estimate, margin = F.col("meta_score"), F.col("prediction"), F.col("margin")
+    scored = _predict(titles.withColumn("label", _within_scale(score)), store, train).withColumns(
         {
             "prediction": _within_scale(estimate),
-            "low_score": _within_scale(estimate - half_width),
-            "high_score": _within_scale(estimate + half_width),
+            "low_score": _within_scale(estimate - margin),
+            "high_score": _within_scale(estimate + margin),
         }
     )
-    covered = F.col("meta_score").between(F.col("low_score"), F.col("high_score"))
-    store.report(_errors(ranged, F.avg(covered.cast("int")).alias("coverage")))
-    return ranged.select(
+    covered = score.between(F.col("low_score"), F.col("high_score"))
+    store.report(_errors(scored, F.avg(covered.cast("int")).alias("coverage")))
+    return scored.select(
         "id", "held_out", "meta_score", estimate.alias("predicted_score"), "low_score", "high_score"
     )
 
 
-def _fit_and_score(titles: DataFrame, store: ModelStore, *kept: str) -> DataFrame:
-    """Add ``prediction``, null if there is nothing to learn from, and ``training_error``."""
+def _predict(titles: DataFrame, store: ModelStore, train: bool) -> DataFrame:
+    """Add ``prediction`` and ``margin``, both null if there is nothing to learn from."""
     titles = materialise(titles)
-    trains = ~F.col("held_out") & F.col("label").isNotNull()
-    if titles.where(trains).isEmpty():
-        nothing = F.lit(None).cast("double")
-        return titles.withColumns({"prediction": nothing, "training_error": nothing})
-
-    stages = [*feature_stages(), LinearRegression(regParam=RIDGE, predictionCol="linear")]
-    model = store.save_model(Pipeline(stages=stages).fit(titles.where(trains)))
-    linear = materialise(
-        model.transform(titles)
-        .select("id", "director_id", "held_out", "label", "linear", *kept)
-        .withColumn("residual", F.when(trains, F.col("label") - F.col("linear")))
+    if train:
+        training = filled(titles, "label").where(~F.col("held_out"))
+        if training.isEmpty():
+            nothing = F.lit(None).cast("double")
+            return titles.withColumns({"prediction": nothing, "margin": nothing})
+        _fit(training, store)
+    effect = F.zeroifnull(F.col("residual_sum") / F.col("weight"))
+    return (
+        store.load_model(PipelineModel)
+        .transform(titles)
+        .join(store.load_table("director_effects"), "director_id", "left")
+        .withColumn("prediction", F.col("prediction") + effect)
+        .withColumn("margin", store.load_table("margin").scalar())
     )
+
+
+def _fit(training: DataFrame, store: ModelStore) -> None:
+    model = Pipeline(stages=[*feature_stages(), LinearRegression(regParam=RIDGE)]).fit(training)
+    store.save_model(model)
+    residual = F.col("label") - F.col("prediction")
+    fitted = model.transform(training)
     effects = store.save_table(
         "director_effects",
-        linear.where(trains & F.col("director_id").isNotNull())
+        filled(fitted, "director_id")
         .groupBy("director_id")
-        .agg(F.sum("residual").alias("residual_sum"), F.count("*").alias("titles")),
-    )
-    weight = F.col("titles") + DIRECTOR_SHRINKAGE
-    effect = F.zeroifnull(F.col("residual_sum") / weight)
-    effect_of_others = F.zeroifnull((F.col("residual_sum") - F.col("residual")) / (weight - 1))
-    return linear.join(effects, "director_id", "left").withColumns(
-        {"prediction": F.col("linear") + effect, "training_error": F.col("residual") - effect_of_others}
+        .agg(
+            F.sum(residual).alias("residual_sum"),
+            (F.count("*") + DIRECTOR_SHRINKAGE).alias("weight"),
+        ),
     )
+    # A title's own part in its director's effect is left out, or its error would look too small.
+    error = residual - F.zeroifnull((F.col("residual_sum") - residual) / (F.col("weight") - 1))
+    margin = F.percentile_approx(F.abs(error), COVERAGE).alias("margin")
+    store.save_table("margin", fitted.join(effects, "director_id", "left").agg(margin))
 
 
 def _errors(scored: DataFrame, *more: Column) -> DataFrame:
@@ -94,7 +102,8 @@ def _errors(scored: DataFrame, *more: Column) -> DataFrame:
 
     training_mean = scored.where(~F.col("held_out")).agg(F.avg("label")).scalar()
     return (
-        scored.where(F.col("held_out") & F.col("label").isNotNull())
+        filled(scored, "label")
+        .where("held_out")
         .withColumn("training_mean", training_mean)
         .agg(
             F.count("*").alias("held_out_titles"),

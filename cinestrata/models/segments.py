@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cinestrata.models.store import ModelStore
 from cinestrata.operators.selection import filled
-from cinestrata.runtime.actions import small_frame
 from cinestrata.runtime.scratch import materialise
 
 AXES = ("year", "rating", "log_runtime", "log_votes")
@@ -27,25 +26,38 @@ def segment_titles(media: DataFrame, store: ModelStore, segments: int = 8) -> Da
         F.log("runtime_minutes"),
         F.log("no_of_votes"),
     )
-    points = materialise(_standardise(filled(media.select("id", *coordinates).toDF("id", *AXES), *AXES), store))
-    if points.isEmpty():
-        return small_frame(media.sparkSession, [], "id bigint, segment int, distance double")
+    complete = filled(media.select("id", *coordinates).toDF("id", *AXES), *AXES)
+    scaling = store.save_table("scaling", _scaling(complete)).first().asDict()
+    standardised = {
+        axis: F.zeroifnull((F.col(axis) - scale.mean) / scale.deviation)
+        for axis, scale in scaling.items()
+    }
+    points = materialise(complete.withColumns(standardised))
+    if any(scale.deviation for scale in scaling.values()):
+        vectors = points.withColumn("features", array_to_vector(F.array(*AXES)))
+        assigned = KMeans(k=segments, seed=1, maxIter=40, tol=0.01).fit(vectors).transform(vectors)
+    else:
+        # Spark's k-means fails unless it is given two different points.
+        assigned = points.withColumn("prediction", F.lit(0))
+    centres = store.save_table("centres", _numbered_centres(assigned))
+    distance = F.sqrt(sum((F.col(axis) - F.col(f"centre_{axis}")) ** 2 for axis in AXES))
+    return assigned.join(centres, "prediction").select("id", "segment", distance.alias("distance"))
 
-    vectors = points.withColumn("features", array_to_vector(F.array(*AXES)))
-    model = KMeans(k=segments, seed=1, maxIter=40, tol=0.01).fit(vectors)
-    assigned = model.transform(vectors)
+
+def _numbered_centres(assigned: DataFrame) -> DataFrame:
     means = assigned.groupBy("prediction").agg(
         F.min("id").alias("first_id"), *(F.avg(axis).alias(f"centre_{axis}") for axis in AXES)
     )
     in_order = F.sort_array(F.collect_list(F.struct(*means.columns[1:], "prediction")))
-    numbered = means.agg(in_order.alias("all")).select(F.posexplode("all").alias("segment", "centre"))
-    centres = store.save_table("centres", numbered.select("segment", "centre.*"))
-    squares = sum((F.col(axis) - F.col(f"centre_{axis}")) ** 2 for axis in AXES)
-    return assigned.join(centres, "prediction").select("id", "segment", F.sqrt(squares).alias("distance"))
+    return (
+        means.agg(in_order.alias("centres"))
+        .select(F.posexplode("centres").alias("segment", "centre"))
+        .select("segment", "centre.*")
+    )
 
 
-def _standardise(points: DataFrame, store: ModelStore) -> DataFrame:
-    """Scale each axis to mean 0 and deviation 1; a constant one becomes 0."""
+def _scaling(points: DataFrame) -> DataFrame:
+    """Each axis's mean and population deviation, which is null if the axis is constant."""
     moments = (
         F.struct(
             F.avg(axis).alias("mean"),
@@ -53,10 +65,4 @@ def _standardise(points: DataFrame, store: ModelStore) -> DataFrame:
         ).alias(axis)
         for axis in AXES
     )
-    scaling = store.save_table("scaling", points.agg(*moments)).first()
-    return points.withColumns(
-        {
-            axis: F.zeroifnull((F.col(axis) - scaling[axis]["mean"]) / scaling[axis]["deviation"])
-            for axis in AXES
-        }
-    )
+    return points.agg(*moments)

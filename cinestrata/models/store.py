@@ -17,7 +17,7 @@ Fitted = TypeVar("Fitted", bound=Model)
 
 
 class ModelStore:
-    """One model's folder. Saving returns what was read back, so scoring uses the saved model."""
+    """One model's folder, with its fitted stages, its tables and its report."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -28,14 +28,14 @@ class ModelStore:
         """A new folder in the shared scratch space."""
         return cls(spark, scratch.new_folder(spark, "model").path)
 
-    def save_model(self, model: Fitted, name: str = "model") -> Fitted:
+    def save_model(self, model: Model, name: str = "model") -> None:
         model.write().overwrite().save((self.folder / name).path)
-        return self.load_model(type(model), name)
 
     def load_model(self, kind: type[Fitted], name: str = "model") -> Fitted:
         return kind.load((self.folder / name).path)
 
     def save_table(self, name: str, df: DataFrame) -> DataFrame:
+        """Save a table and return it as it is read back."""
         df.write.mode("overwrite").parquet((self.folder / name).path)
         return self.load_table(name)
 

@@ -47,7 +47,8 @@ def theme_mixes(
     if not vocabulary:
         return small_frame(media.sparkSession, [], MIX_COLUMNS)
 
-    counted = store.save_model(counter, "vocabulary").transform(titles)
+    store.save_model(counter, "vocabulary")
+    counted = counter.transform(titles)
     learner = LDA(
         k=themes,
         maxIter=updates,
@@ -56,7 +57,8 @@ def theme_mixes(
         optimizeDocConcentration=False,
         seed=1,
     )
-    model = store.save_model(learner.fit(counted))
+    model = learner.fit(counted)
+    store.save_model(model)
     labels = store.save_table("themes", _labels(model, vocabulary))
 
     mix = vector_to_array("topicDistribution")

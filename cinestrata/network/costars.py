@@ -34,7 +34,8 @@ def pairs(catalog: Catalog) -> DataFrame:
         )
     )
     for side in "ab":
-        together = together.join(credits.toDF(f"star_id_{side}", f"titles_{side}"), f"star_id_{side}")
+        key = f"star_id_{side}"
+        together = together.join(credits.toDF(key, f"titles_{side}"), key)
     overlap = F.col("titles") / (F.col("titles_a") + F.col("titles_b") - F.col("titles"))
     return together.select(
         "star_id_a", "star_id_b", "titles", overlap.alias("overlap"), "first_year", "last_year"

@@ -25,13 +25,13 @@ def communities(network: Network, levels: int = 3, sweeps: int = 3) -> DataFrame
     membership = labels.select("node", "community")
     for level in range(levels):
         # On the first level there is nothing to merge unless crowds started together.
-        if level or network.crowds is not None:
+        if level or network.has_crowds:
             edges = materialise(_coarsen(edges, labels))
             labels = materialise(_communities_as_nodes(labels))
         for sweep in range(sweeps):
             labels = advance(labels, _move(edges, labels, total_strength, f"{level}.{sweep}"))
-        moves = labels.select("node", "community").toDF("community", "joined")
-        membership = membership.join(moves, "community").select("node", F.col("joined").alias("community"))
+        moves = labels.select(F.col("node").alias("former"), "community")
+        membership = membership.toDF("node", "former").join(moves, "former").drop("former")
 
     membership = materialise(membership)
     summaries = materialise(
@@ -43,16 +43,14 @@ def communities(network: Network, levels: int = 3, sweeps: int = 3) -> DataFrame
 
 
 def _starting_labels(network: Network) -> DataFrame:
-    """Everyone alone, except that those at home in one crowd start together."""
-    nodes = network.nodes
-    if network.crowds is None:
-        return nodes.select("node", F.col("node").alias("community"), "strength")
-    heads = materialise(nodes.groupBy("home").agg(F.min("node").alias("head")))
-    return materialise(
-        nodes.join(heads, "home", "left").select(
-            "node", F.coalesce("head", "node").alias("community"), "strength"
-        )
-    )
+    """Everyone alone, except that those who share a home start together."""
+    nodes = network.nodes.withColumn("community", F.col("node"))
+    if network.has_crowds:
+        heads = network.homes.groupBy("home").agg(F.min("node").alias("head"))
+        housed = network.at_home(heads).select("node", "head")
+        nodes = nodes.join(housed, "node", "left")
+        nodes = materialise(nodes.withColumn("community", F.coalesce("head", "node")))
+    return nodes.select("node", "community", "strength")
 
 
 def _move(edges: DataFrame, labels: DataFrame, total_strength: int, salt: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Connected components by randomised contraction.
 
 In each pass every node points at its neighbour with the smallest hash and merges into the node that
-those pointers lead to, which shrinks the graph by a constant factor whatever its shape. A chain of n
-nodes therefore takes O(log n) passes, each cheaper than the one before. After Bögeholz, Brand and
+those pointers lead to, which shrinks the graph by a constant factor whatever its shape. A chain of
+n nodes therefore takes O(log n) passes, each cheaper than the one before. After Bögeholz, Brand and
 Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
@@ -44,7 +44,7 @@ def clusters(nodes: DataFrame, members: DataFrame, group: Sequence[str]) -> Data
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``label`` for each ``node`` that an edge ``a``-``b`` ties to another; equal if connected."""
+    """A ``label`` for each ``node`` with an edge ``a``-``b`` to another; equal if connected."""
     edges = materialise(edges.where(F.col("a") != F.col("b")))
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
@@ -74,7 +74,8 @@ def _merge_targets(edges: DataFrame, salt: str) -> DataFrame:
         return F.xxhash64(F.lit(salt), node)
 
     both_ways = edges.select(F.explode(F.create_map("a", "b", "b", "a")).alias("node", "other"))
-    pointers = materialise(both_ways.groupBy("node").agg(F.min_by("other", priority("other")).alias("to")))
+    lowest = F.min_by("other", priority("other")).alias("lowest")
+    pointers = materialise(both_ways.groupBy("node").agg(lowest))
     walk = pointers.toDF("node", "step1")
     for step in (1, 2):
         walk = walk.join(pointers.toDF(f"step{step}", f"step{step + 1}"), f"step{step}")
@@ -87,6 +88,7 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
         edges = edges.join(merges.toDF(end, f"{end}_label"), end)
     return (
         edges.where(F.col("a_label") != F.col("b_label"))
-        .select(F.least("a_label", "b_label").alias("a"), F.greatest("a_label", "b_label").alias("b"))
+        .select(F.least("a_label", "b_label"), F.greatest("a_label", "b_label"))
+        .toDF("a", "b")
         .distinct()
     )

@@ -24,7 +24,7 @@ def core_numbers(network: Network) -> DataFrame:
     previous_total, total = None, _total(estimates)
     while total != previous_total:
         lowered = estimates
-        for _ in range(SWEEPS_PER_QUERY if network.crowds is None else 1):
+        for _ in range(1 if network.has_crowds else SWEEPS_PER_QUERY):
             lowered = _h_indexes(network, lowered)
         estimates = advance(estimates, lowered)
         previous_total, total = total, _total(estimates)
@@ -41,11 +41,11 @@ def _h_indexes(network: Network, estimates: DataFrame) -> DataFrame:
         .groupBy(F.col("dst").alias("node"), F.col("dst_lanes").alias("lanes"), "core")
         .count()
     )
-    if network.crowds is not None:
-        in_crowds = network.crowds.join(estimates, "node").groupBy("home", "core").count()
-        housed = network.nodes.where(F.col("home").isNotNull())
-        oneself = estimates.join(housed, "node", "left_semi").withColumn("count", F.lit(-1))
-        tallies = tallies.union(network.at_home(in_crowds).select(*tallies.columns)).unionByName(oneself)
+    if network.has_crowds:
+        per_home = network.crowds.join(estimates, "node").groupBy("home", "core").count()
+        at_home = network.at_home(per_home).select(*tallies.columns)
+        oneself = estimates.join(network.homes, "node", "left_semi").withColumn("count", F.lit(-1))
+        tallies = tallies.union(at_home).unionByName(oneself)
     at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("core")))
     return (
         tallies.withColumn("supported", F.least("core", at_least))

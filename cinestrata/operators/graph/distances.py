@@ -12,8 +12,8 @@ from cinestrata.runtime.scratch import materialise
 def hops_from(origins: DataFrame, members: DataFrame) -> DataFrame:
     """``node``, ``hops`` and ``via`` for everything reachable from the origin nodes.
 
-    ``members`` has the columns ``group`` and ``node``. ``via`` is the smallest neighbour that is one
-    hop nearer.
+    ``members`` has the columns ``group`` and ``node``. ``via`` is the smallest neighbour that is
+    one hop nearer.
     """
     levels = [materialise(origins.select("node", F.lit(None).cast("long").alias("via")))]
     while not levels[-1].isEmpty():

@@ -2,9 +2,9 @@
 
 Two shapes would break a plain edge list, and both are dealt with here once for all algorithms:
 
-* A *crowd*, a group with many members, has quadratically many pairs. Each node keeps the largest
-  crowd it belongs to as its *home* and gets no edges from it; algorithms aggregate over the crowd
-  instead. Only a node's further groups are written out as edges.
+* A *crowd*, a group with many members, has quadratically many pairs. A node's largest crowds
+  together are its *home*, and give it no edges: algorithms aggregate over each home once, for all
+  the nodes that share it. Only a node's much smaller groups are written out as edges.
 * A *hub*, a node with many edges, would make one join key hot. Its edges are spread over several
   *lanes*, and its value is sent once to each.
 """
@@ -16,27 +16,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinestrata.functions.digests import set_digest
 from cinestrata.operators.pairs import pair_up
-from cinestrata.runtime.scratch import materialise, release
+from cinestrata.runtime.scratch import materialise
 
 CROWD_SIZE = 64
 LANE_SIZE = 100_000
+# A crowd is part of a node's home unless the node is in another that is this many times larger.
+HOME_SIZE_RATIO = 16
 
 
 @dataclass(frozen=True)
 class Network:
     """The tables of a prepared network.
 
-    ``nodes``: ``node``, ``strength`` (the sum of its weights), ``lanes``, and ``home`` with its
-    ``home_size``, null outside crowds.
-    ``edges``: ``src``, ``lane``, ``dst``, ``weight`` (shared groups other than the home of ``dst``),
-    ``at_home`` (whether ``src`` is in that home too), ``dst_strength`` and ``dst_lanes``.
-    ``crowds``: ``home`` and ``node`` for every member of a crowd, or None if there is no crowd.
+    Attributes:
+        nodes: Each ``node`` with its ``strength``, the sum of its weights, and its ``lanes``.
+        edges: From ``src`` on a ``lane`` to ``dst``, with ``dst_strength`` and ``dst_lanes``.
+            ``weight`` counts their shared groups outside the home of ``dst``, and ``at_home`` says
+            whether ``src`` is in that home as well.
+        homes: Each ``node`` that has a ``home``, with the number of ``home_groups`` in it.
+        crowds: Each ``home`` with every ``node`` in it, whose ``weight`` counts its groups there.
+            Both are None if there is no crowd.
     """
 
     nodes: DataFrame
     edges: DataFrame
-    crowds: DataFrame | None
+    homes: DataFrame | None = None
+    crowds: DataFrame | None = None
 
     @classmethod
     def of(
@@ -44,31 +51,42 @@ class Network:
     ) -> Network:
         """Build the network from distinct rows of ``group`` and ``node``."""
         sizes = materialise(members.groupBy("group").agg(F.count("*").alias("size")))
+        sized = members.join(sizes, "group")
         is_crowd = F.col("size") > crowd_size
-        home = F.max(F.when(is_crowd, F.struct("size", "group")))
-        strength = F.sum(F.col("size") - 1)
-        nodes = materialise(
-            members.join(sizes, "group")
-            .groupBy("node")
-            .agg(
-                strength.alias("strength"),
-                (F.floor((strength - F.coalesce(home["size"] - 1, F.lit(0))) / lane_size) + 1).alias("lanes"),
-                home["group"].alias("home"),
-                home["size"].alias("home_size"),
-            )
+        if sizes.where(is_crowd).isEmpty():
+            nodes = _nodes(sized.withColumn("receivers", F.col("size")), lane_size)
+            edges = _edges(members, members, nodes).withColumn("at_home", F.lit(False))
+            return cls(nodes, materialise(edges))
+
+        at_home = _home_memberships(sized.where(is_crowd))
+        homes, crowds = _homes_and_crowds(at_home, members)
+        abroad = materialise(members.join(at_home, ["group", "node"], "left_anti"))
+        receivers = materialise(abroad.groupBy("group").agg(F.count("*").alias("receivers")))
+        nodes = _nodes(sized.join(receivers, "group", "left"), lane_size)
+        housemates = crowds.select("home", F.col("node").alias("src"), F.lit(True).alias("at_home"))
+        edges = (
+            _edges(members, abroad, nodes)
+            .join(homes.select(F.col("node").alias("dst"), "home"), "dst", "left")
+            .join(housemates, ["home", "src"], "left")
+            .fillna({"at_home": False})
+            .drop("home")
         )
-        crowds = None
-        if not sizes.where(is_crowd).isEmpty():
-            in_crowds = members.join(sizes.where(is_crowd), "group", "left_semi")
-            crowds = materialise(in_crowds.select(F.col("group").alias("home"), "node"))
-        release(sizes)
-        return cls(nodes, materialise(_edges(members, nodes, crowds)), crowds)
+        return cls(nodes, materialise(edges), homes, crowds)
+
+    @property
+    def has_crowds(self) -> bool:
+        return self.crowds is not None
 
     def degrees(self) -> DataFrame:
-        """Each ``node`` with its ``degree``, the number of different neighbours, and ``lanes``."""
-        abroad = self.edges.where(~F.col("at_home")).groupBy(F.col("dst").alias("node")).count()
-        degree = F.coalesce("count", F.lit(0)) + F.coalesce(F.col("home_size") - 1, F.lit(0))
-        return self.nodes.join(abroad, "node", "left").select("node", degree.alias("degree"), "lanes")
+        """Each ``node`` with its ``lanes`` and ``degree``, the number of different neighbours."""
+        counts = self.edges.where(~F.col("at_home")).select(
+            F.col("dst").alias("node"), F.lit(1).alias("others")
+        )
+        if self.has_crowds:
+            others = self.crowds.groupBy("home").agg((F.count("*") - 1).alias("others"))
+            counts = counts.union(self.at_home(others).select(*counts.columns))
+        totals = counts.groupBy("node").agg(F.sum("others").alias("degree"))
+        return self.nodes.drop("strength").join(totals, "node", "left").fillna({"degree": 0})
 
     def send(self, values: DataFrame) -> DataFrame:
         """The edges, each with the values of its ``src``. ``values`` has ``node`` and ``lanes``."""
@@ -76,35 +94,47 @@ class Network:
         per_lane = values.withColumn("lane", lane).drop("lanes").withColumnRenamed("node", "src")
         return self.edges.join(per_lane, ["src", "lane"])
 
-    def at_home(self, per_crowd: DataFrame) -> DataFrame:
-        """The nodes that have a home, each with that crowd's rows of ``per_crowd``."""
-        return self.nodes.join(materialise(per_crowd), "home")
-
-
-def _edges(members: DataFrame, nodes: DataFrame, crowds: DataFrame | None) -> DataFrame:
-    receivers = (
-        members.join(nodes, "node")
-        .where(~F.col("group").eqNullSafe(F.col("home")))
-        .select(
-            "group",
-            "home",
-            F.col("node").alias("dst"),
-            F.col("strength").alias("dst_strength"),
-            F.col("lanes").alias("dst_lanes"),
-        )
+    def at_home(self, per_home: DataFrame) -> DataFrame:
+        """The nodes that have a home, each with that home's rows of ``per_home``."""
+        return self.homes.join(materialise(per_home), "home").join(self.nodes, "node")
+
+
+def _nodes(memberships: DataFrame, lane_size: int) -> DataFrame:
+    lanes = F.floor(F.zeroifnull(F.sum("receivers")) / lane_size) + 1
+    strength = F.sum(F.col("size") - 1)
+    return materialise(
+        memberships.groupBy("node").agg(strength.alias("strength"), lanes.alias("lanes"))
     )
-    senders = members.select("group", F.col("node").alias("src"))
-    edges = (
-        pair_up(receivers, senders, "group", "dst", "src")
+
+
+def _edges(senders: DataFrame, receivers: DataFrame, nodes: DataFrame) -> DataFrame:
+    """An edge to each receiving member from every other member of its group."""
+    targets = receivers.join(nodes, "node").select("group", "node", "strength", "lanes")
+    targets = materialise(targets.toDF("group", "dst", "dst_strength", "dst_lanes"))
+    hubs = nodes.where(F.col("lanes") > 1).select(F.col("node").alias("src"), "lanes")
+    return (
+        pair_up(targets, senders.withColumnRenamed("node", "src"), "group", "dst", "src")
         .where(F.col("src") != F.col("dst"))
-        .groupBy("src", "dst", "dst_strength", "dst_lanes", "home")
+        .groupBy("src", "dst", "dst_strength", "dst_lanes")
         .agg(F.count("*").alias("weight"))
+        .join(hubs, "src", "left")
+        .withColumn("lane", F.zeroifnull(F.pmod(F.xxhash64("dst"), F.col("lanes"))))
+        .drop("lanes")
     )
-    if crowds is None:
-        edges = edges.withColumn("at_home", F.lit(False))
-    else:
-        housemates = crowds.select("home", F.col("node").alias("src"), F.lit(True).alias("at_home"))
-        edges = edges.join(housemates, ["home", "src"], "left").fillna({"at_home": False})
-    hubs = nodes.where(F.col("lanes") > 1).select(F.col("node").alias("src"), "lanes")
-    lane = F.coalesce(F.pmod(F.xxhash64("dst"), F.col("lanes")), F.lit(0))
-    return edges.join(hubs, "src", "left").withColumn("lane", lane).drop("lanes", "home")
+
+
+def _home_memberships(in_crowds: DataFrame) -> DataFrame:
+    largest = materialise(in_crowds.groupBy("node").agg(F.max("size").alias("largest")))
+    comparable = F.col("size") * HOME_SIZE_RATIO > F.col("largest")
+    return materialise(in_crowds.join(largest, "node").where(comparable).select("group", "node"))
+
+
+def _homes_and_crowds(at_home: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    homes = materialise(
+        at_home.groupBy("node").agg(
+            set_digest("group").alias("home"), F.count("*").alias("home_groups")
+        )
+    )
+    groups = materialise(at_home.join(homes, "node").select("group", "home").distinct())
+    residents = pair_up(groups, members, "group", "home", "node")
+    return homes, materialise(residents.groupBy("home", "node").agg(F.count("*").alias("weight")))

@@ -29,14 +29,14 @@ def pagerank(network: Network, iterations: int = 20, damping: float = 0.85) -> D
             .groupBy("node", "strength", "lanes")
             .agg((lone_rank + damping * F.sum("amount")).alias("rank"))
         )
-        if network.crowds is not None or done % ITERATIONS_PER_QUERY == 0:
+        if network.has_crowds or done % ITERATIONS_PER_QUERY == 0:
             ranks = written = advance(written, ranks)
     lone = network.nodes.where(F.col("strength") == 0).withColumn("rank", F.lit(lone_rank))
     return ranks.select("node", "rank").unionByName(lone.select("node", "rank"))
 
 
 def _received(network: Network, ranks: DataFrame) -> DataFrame:
-    """The amounts that reach each node, along edges and from the rest of its home crowd."""
+    """The amounts that reach each node, along edges and from the rest of its home."""
     shares = ranks.select("node", "lanes", (F.col("rank") / F.col("strength")).alias("share"))
     along_edges = network.send(shares).select(
         F.col("dst").alias("node"),
@@ -44,10 +44,13 @@ def _received(network: Network, ranks: DataFrame) -> DataFrame:
         F.col("dst_lanes").alias("lanes"),
         (F.col("weight") * F.col("share")).alias("amount"),
     )
-    if network.crowds is None:
+    if not network.has_crowds:
         return along_edges
-    pools = network.crowds.join(shares, "node").groupBy("home").agg(F.sum("share").alias("pool"))
-    from_home = network.at_home(pools).join(shares.drop("lanes"), "node")
-    return along_edges.unionByName(
-        from_home.select("node", "strength", "lanes", (F.col("pool") - F.col("share")).alias("amount"))
+    pool = F.sum(F.col("weight") * F.col("share")).alias("pool")
+    pools = network.crowds.join(shares, "node").groupBy("home").agg(pool)
+    from_home = (
+        network.at_home(pools)
+        .join(shares.drop("lanes"), "node")
+        .withColumn("amount", F.col("pool") - F.col("home_groups") * F.col("share"))
     )
+    return along_edges.union(from_home.select(*along_edges.columns))

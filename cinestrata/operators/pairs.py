@@ -24,7 +24,8 @@ def pair_up(
     blocks is a join key of its own. Adaptive execution cannot stand in for this, because it looks
     at the size of a join's input and not of its output.
     """
-    sides = left.select(group, F.lit(True).alias("is_left")).union(right.select(group, F.lit(False)))
+    on_left = left.select(group, F.lit(True).alias("is_left"))
+    sides = on_left.union(right.select(group, F.lit(False)))
     large = materialise(
         sides.groupBy(group)
         .agg(
@@ -64,4 +65,5 @@ def unordered_pairs(
     first, second = f"{member}_a", f"{member}_b"
     left = members.withColumnRenamed(member, first)
     right = members.select(group, F.col(member).alias(second))
-    return pair_up(left, right, group, first, second, block_size).where(F.col(first) < F.col(second))
+    pairs = pair_up(left, right, group, first, second, block_size)
+    return pairs.where(F.col(first) < F.col(second))

@@ -52,9 +52,8 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     declared = {field.name: field.dataType.simpleString() for field in schema}
     if list(found.items()) == list(declared.items()):
         return df
-    return df.select(
-        *(name if found.get(name) == to else _strict_cast(name, to) for name, to in declared.items())
-    )
+    casts = {name: _strict_cast(name, to) for name, to in declared.items() if found.get(name) != to}
+    return df.select(*(casts.get(name, name) for name in declared))
 
 
 def narrow_to_int(df: DataFrame, name: str) -> DataFrame:

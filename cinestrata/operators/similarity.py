@@ -18,6 +18,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinestrata.functions.digests import set_digest
 from cinestrata.operators.pairs import pair_up
 from cinestrata.operators.selection import top_per_group
 from cinestrata.runtime.scratch import materialise
@@ -28,10 +29,11 @@ INDEX_SIZE = 5
 def most_similar(
     members: DataFrame, k: int, min_shared: int = 1, index_size: int = INDEX_SIZE
 ) -> DataFrame:
-    """``set_id``, ``place``, ``other_id``, ``shared`` and ``similarity``; ties go to the smaller id.
+    """``set_id``, ``place``, ``other_id``, ``shared`` and ``similarity``.
 
-    ``members`` has the columns ``set_id`` and ``member``.
+    ``members`` has the columns ``set_id`` and ``member``. Ties go to the smaller id.
     """
+    index_size = max(index_size, min_shared)
     members = materialise(members.distinct())
     sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
     all_indexed = sizes.where(F.col("size") > index_size).isEmpty()
@@ -61,13 +63,12 @@ def _most_popular(members: DataFrame, index_size: int) -> DataFrame:
 
 def _through_indexes(sets: DataFrame, k: int, min_shared: int, index_size: int) -> DataFrame:
     """Overlaps within indexes. ``shared`` is a lower bound, and exact for pairs in a top k."""
-    choices = [
-        ",".join(map(str, positions))
+    choices = ", ".join(
+        f"array({', '.join(map(str, positions))})"
         for length in range(min_shared, index_size + 1)
         for positions in combinations(range(index_size), length)
-    ]
-    positions = F.expr(f"array({', '.join(f'array({choice})' for choice in choices)})")
-    fitting = F.filter(positions.cast("array<array<int>>"), lambda at: F.array_max(at) < F.size("index"))
+    )
+    fitting = F.filter(F.expr(f"array({choices})"), lambda at: F.array_max(at) < F.size("index"))
     subsets = F.transform(fitting, lambda at: F.transform(at, lambda i: F.get("index", i)))
     holders = sets.select("set_id", "size", F.explode(subsets).alias("subset"))
     leaders = top_per_group(holders, ["subset", "size"], ["set_id"], k + 1).select(
@@ -78,10 +79,8 @@ def _through_indexes(sets: DataFrame, k: int, min_shared: int, index_size: int)
 
 def _through_rare_members(members: DataFrame, sets: DataFrame, k: int) -> DataFrame:
     """Exact overlaps of the pairs that share a member outside either one's index."""
-    # Two independent 64-bit digests identify a set's content without gathering its members.
-    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "member")).alias(f"digest{seed}") for seed in (0, 1)]
-    contents = members.groupBy("set_id").agg(*digests)
-    eligible = top_per_group(contents, ["digest0", "digest1"], ["set_id"], k + 1)
+    contents = members.groupBy("set_id").agg(set_digest("member").alias("content"))
+    eligible = top_per_group(contents, ["content"], ["set_id"], k + 1)
 
     own = materialise(
         members.join(sets, "set_id").withColumn("rare", ~F.array_contains("index", F.col("member")))

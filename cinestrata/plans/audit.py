@@ -49,7 +49,8 @@ def log_load_once(
     if ticket.exists():
         claim = ticket.read_json()
         loaded_at = datetime.fromisoformat(claim["loaded_at"])
-        is_claimed = (F.col("load_id") > claim["after"]) & (F.col("loaded_at") == load_time(loaded_at))
+        same_time = F.col("loaded_at") == load_time(loaded_at)
+        is_claimed = same_time & (F.col("load_id") > claim["after"])
         if warehouse.has(AUDIT_LOG) and not warehouse.read(AUDIT_LOG).where(is_claimed).isEmpty():
             return
     else:

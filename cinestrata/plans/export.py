@@ -25,16 +25,18 @@ def documents(catalog: Catalog) -> DataFrame:
         # Links to unknown titles go first, so a list is never longer than its document must be.
         named = lookup_name(catalog.links(kind), catalog[tables.DIMENSIONS[kind]], kind, "inner")
         in_order = F.sort_array(F.collect_list(F.struct(f"{kind}_id", kind)))[kind]
-        titles = titles.join(named.groupBy("media_id").agg(in_order.alias(kind)), "media_id", "left")
+        lists = named.groupBy("media_id").agg(in_order.alias(kind))
+        titles = titles.join(lists, "media_id", "left")
         titles = titles.withColumn(f"{kind}s", F.coalesce(kind, F.array()))
-    return titles.withColumnRenamed("media_id", "id").select(*StructType.fromDDL(DOCUMENT_COLUMNS).names)
+    columns = StructType.fromDDL(DOCUMENT_COLUMNS).names
+    return titles.withColumnRenamed("media_id", "id").select(*columns)
 
 
 def write_documents(catalog: Catalog, folder: str) -> None:
-    """Replace the folder with the catalogue's documents. Missing values are written as null."""
-    documents(catalog).write.json(folder, mode="overwrite", ignoreNullFields=False)
+    """Replace ``<folder>/titles`` with the documents. Missing values are written as null."""
+    documents(catalog).write.json(f"{folder}/titles", mode="overwrite", ignoreNullFields=False)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Read exported documents, failing on any line that does not fit their schema."""
-    return spark.read.json(folder, schema=DOCUMENT_COLUMNS, mode="FAILFAST")
+    """Read the documents exported to a folder, failing on a line that does not fit their schema."""
+    return spark.read.json(f"{folder}/titles", schema=DOCUMENT_COLUMNS, mode="FAILFAST")

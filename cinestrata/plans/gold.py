@@ -14,7 +14,7 @@ from cinestrata.functions import rounding
 from cinestrata.operators.keys import lookup_name, with_parent, without_parent
 from cinestrata.operators.quantiles import aggregate_with_median, overall_median
 from cinestrata.plans import records
-from cinestrata.runtime.actions import run_together
+from cinestrata.runtime.actions import run_together, small_frame
 from cinestrata.sources.catalog import Catalog
 from cinestrata.sources.warehouse import ConstraintViolation, Warehouse
 from cinestrata.tables import Table
@@ -22,6 +22,12 @@ from cinestrata.tables import Table
 WITHOUT_DIRECTOR = "titles_without_director"
 WITHOUT_GENRE = "titles_without_genre"
 
+LOAD_REPORT = Table(
+    "reports",
+    "checked_load",
+    "table_name string, stage string, candidate_rows bigint, violations bigint, published boolean",
+)
+
 _CELL_SUMS = ("titles", "runtime_sum", "runtime_count", "gross_sum", "votes_sum")
 GENRE_CELL_COLUMNS = ", ".join(
     ["user_rating decimal(2,1)", "meta_score int", *(f"{name} bigint" for name in _CELL_SUMS)]
@@ -50,8 +56,8 @@ def load_director_metrics(warehouse: Warehouse, catalog: Catalog, *, strict: boo
     break the table's keys.
     """
     orphans = without_parent(catalog.media, "director_id", catalog.directors)
-    warehouse.quarantine(WITHOUT_DIRECTOR, orphans.select("id", "title", "director_id"))
-    warehouse.publish("director", _director_tables(catalog, strict))
+    set_aside = {WITHOUT_DIRECTOR: orphans.select("id", "title", "director_id")}
+    warehouse.publish("director", _director_tables(catalog, strict), set_aside=set_aside)
 
 
 def load_genre_metrics(warehouse: Warehouse, catalog: Catalog, *, strict: bool = False) -> None:
@@ -60,13 +66,16 @@ def load_genre_metrics(warehouse: Warehouse, catalog: Catalog, *, strict: bool =
     Titles without a genre are reported and left out; in ``strict`` mode they stay in and break the
     table's primary key.
     """
-    unlinked = catalog.titles("title").join(catalog.media_genres, "media_id", "left_anti")
-    warehouse.quarantine(WITHOUT_GENRE, unlinked.withColumnRenamed("media_id", "id"))
-    warehouse.publish("genre", {tables.GENRE_METRICS: genre_metrics(catalog, keep_unlinked=strict)})
+    unlinked = catalog.unlinked("genre", "title").withColumnRenamed("media_id", "id")
+    frames = {tables.GENRE_METRICS: genre_metrics(catalog, keep_unlinked=strict)}
+    warehouse.publish("genre", frames, set_aside={WITHOUT_GENRE: unlinked})
 
 
 def load_checked(warehouse: Warehouse, catalog: Catalog) -> list[TableOutcome]:
-    """Run the three gold stages strictly and independently, reporting rejections, not raising."""
+    """Run the three gold stages strictly and independently.
+
+    A rejection is not raised. It is returned with the other outcomes, and kept in ``LOAD_REPORT``.
+    """
 
     def mart_stage() -> list[TableOutcome]:
         load_flat_mart(warehouse, catalog)
@@ -78,7 +87,9 @@ def load_checked(warehouse: Warehouse, catalog: Catalog) -> list[TableOutcome]:
         "genre": {tables.GENRE_METRICS: genre_metrics(catalog, keep_unlinked=True)},
     }
     stages = [mart_stage, *(partial(_attempt, warehouse, *entry) for entry in constrained.items())]
-    return [outcome for stage in run_together(warehouse.spark, stages) for outcome in stage]
+    outcomes = [outcome for stage in run_together(warehouse.spark, stages) for outcome in stage]
+    warehouse.replace(LOAD_REPORT, small_frame(warehouse.spark, outcomes, LOAD_REPORT.columns))
+    return outcomes
 
 
 def flat_mart(catalog: Catalog, median_gross: Column | None = None) -> DataFrame:
@@ -87,8 +98,11 @@ def flat_mart(catalog: Catalog, median_gross: Column | None = None) -> DataFrame
     Names are resolved on the narrow tables, so the wide fact rows are shuffled once, by id, and
     the multiplied rows never are.
     """
-    stars = lookup_name(catalog.media_stars, catalog.stars, "star")
-    genres = lookup_name(catalog.media_genres, catalog.genres, "genre")
+    # Spark splits a hot key on either side of an inner join, but only on the left of a left join.
+    # So that a huge cast is split too, titles without stars get a null link instead of a left join.
+    starless = catalog.unlinked("star")
+    stars = lookup_name(catalog.media_stars, catalog.stars, "star").drop("star_id")
+    genres = lookup_name(catalog.media_genres, catalog.genres, "genre").drop("genre_id")
     credits = catalog.titles("certificate_id", "director_id")
     credits = lookup_name(credits, catalog.certificates, "certificate")
     credits = lookup_name(credits, catalog.directors, "director")
@@ -96,9 +110,9 @@ def flat_mart(catalog: Catalog, median_gross: Column | None = None) -> DataFrame
         median_gross = mart_median_gross(catalog)
     return (
         catalog.media.withColumnRenamed("id", "media_id")
+        .join(stars.unionByName(starless, allowMissingColumns=True), "media_id")
         .join(credits.select("media_id", "certificate", "director"), "media_id")
-        .join(genres.select("media_id", "genre"), "media_id", "left")
-        .join(stars.select("media_id", "star"), "media_id", "left")
+        .join(genres, "media_id", "left")
         .withColumnRenamed("media_id", "id")
         .withColumn("median_gross_revenue_usd", median_gross)
         .withColumn("gross_given", F.col("gross_revenue_usd").isNotNull())

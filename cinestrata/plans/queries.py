@@ -132,12 +132,9 @@ def gold_genre_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each gold stage only if its tables keep their constraints, and report on each."""
-    outcomes = gold.load_checked(Warehouse.temporary(spark), Inputs(spark, data_dir).catalog)
-    return small_frame(
-        spark,
-        outcomes,
-        "table_name string, stage string, candidate_rows bigint, violations bigint, published boolean",
-    )
+    warehouse = Warehouse.temporary(spark)
+    gold.load_checked(warehouse, Inputs(spark, data_dir).catalog)
+    return warehouse.read(gold.LOAD_REPORT)
 
 
 def raw_genre_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,16 +75,15 @@ def accepted(records: DataFrame) -> DataFrame:
 
 def field_problems(records: DataFrame) -> DataFrame:
     """One row per number that does not load as it is, with outcome 'refused' or 'nulled'."""
-    findings = []
-    for spec in NUMERIC_FIELDS:
-        findings.append(
-            F.struct(
-                F.lit(spec.field).alias("field_name"),
-                F.col(spec.field).alias("raw_value"),
-                spec.parsed().problem.alias("problem"),
-                F.lit(spec.lenient).alias("lenient"),
-            )
+    findings = (
+        F.struct(
+            F.lit(spec.field).alias("field_name"),
+            F.col(spec.field).alias("raw_value"),
+            spec.parsed().problem.alias("problem"),
+            F.lit(spec.lenient).alias("lenient"),
         )
+        for spec in NUMERIC_FIELDS
+    )
     nulled = F.col("lenient") & (F.col("problem") == numbers.JUNK)
     return (
         records.select("record_pos", F.inline(F.array(*findings)))
@@ -135,4 +134,5 @@ def mentions(records: DataFrame, kinds: Iterable[str] = tables.DIMENSIONS) -> Da
 
 def rating_between(rating: Column, above: float, under: float) -> Column:
     """Whether a raw rating is a number strictly between the bounds."""
-    return (numbers.compare_numeral(rating, above) > 0) & (numbers.compare_numeral(rating, under) < 0)
+    high_enough = numbers.compare_numeral(rating, above) > 0
+    return high_enough & (numbers.compare_numeral(rating, under) < 0)

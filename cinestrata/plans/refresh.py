@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestrata import tables
-from cinestrata.operators.reshape import flatten
+from cinestrata.operators.reshape import flatten, union_all
 from cinestrata.plans import audit, bronze, gold, silver
 from cinestrata.runtime import scratch
-from cinestrata.runtime.actions import run_for_each, small_frame
 from cinestrata.runtime.files import Location
 from cinestrata.sources.inputs import Inputs
 from cinestrata.sources.warehouse import Warehouse
@@ -75,7 +74,10 @@ class _Stage(NamedTuple):
 
 
 def refresh_folder(
-    spark: SparkSession, input_dir: str, warehouse_dir: str, options: RefreshOptions = RefreshOptions()
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str,
+    options: RefreshOptions = RefreshOptions(),
 ) -> list[StageOutcome]:
     """Refresh the warehouse from the responses that have landed in an input folder."""
     return refresh(Warehouse(spark, warehouse_dir), Inputs(spark, input_dir).responses, options)
@@ -107,9 +109,14 @@ def refresh(
 
 def row_counts(warehouse: Warehouse, counted: Sequence[Table] = tables.ALL_TABLES) -> DataFrame:
     """``layer``, ``table_name`` and ``row_count`` of each table as it is read back."""
-    counts = run_for_each(warehouse.spark, counted, lambda table: warehouse.read(table).count())
-    rows = ((table.layer, table.name, count) for table, count in counts.items())
-    return small_frame(warehouse.spark, rows, "layer string, table_name string, row_count bigint")
+    return union_all(
+        warehouse.read(table).select(
+            F.lit(table.layer).alias("layer"),
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+        )
+        for table in counted
+    )
 
 
 def _stages(

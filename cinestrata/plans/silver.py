@@ -10,7 +10,6 @@ from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cinestrata import tables
 from cinestrata.operators.keys import first_seen_keys, lookup_id
@@ -42,11 +41,12 @@ def load_dimensions(
 
 def load_fact(warehouse: Warehouse, records: DataFrame, *, strict: bool = False) -> None:
     """Replace the fact table. Refused records are quarantined, and fail a ``strict`` load."""
-    warehouse.quarantine(REFUSED_RECORDS, raw.refusals(records))
-    if strict and not warehouse.quarantined(REFUSED_RECORDS).isEmpty():
+    refusals = raw.refusals(records)
+    if strict and not refusals.isEmpty():
+        warehouse.quarantine(REFUSED_RECORDS, refusals)
         raise LoadRejected(f"some records cannot be typed; see the quarantine {REFUSED_RECORDS}")
     fact = with_foreign_keys(raw.accepted(records), warehouse.catalog())
-    warehouse.publish("silver_fact", {tables.MEDIA: fact})
+    warehouse.publish("silver_fact", {tables.MEDIA: fact}, set_aside={REFUSED_RECORDS: refusals})
 
 
 def load_bridges(warehouse: Warehouse, records: DataFrame) -> None:
@@ -79,7 +79,7 @@ def dimension_rows(records: DataFrame, kind: str, known: DataFrame | None = None
 
 
 def with_foreign_keys(typed: DataFrame, catalog: Catalog) -> DataFrame:
-    """Typed records as fact rows, with certificate and director names turned into ids."""
+    """Add the ids of each typed record's certificate and director."""
     for kind in FACT_DIMENSIONS:
         typed = lookup_id(typed, catalog[tables.DIMENSIONS[kind]], kind)
-    return typed.select(*tables.MEDIA.schema.names)
+    return typed

@@ -225,7 +225,8 @@ WITH candidates AS (
   FROM ({GOLD_FLAT_MART})
   UNION ALL SELECT 'directors', 'director', count(*), 0 FROM stored_directors
   UNION ALL SELECT 'director_metrics', 'director', count(*), count(*) - count(id)
-  FROM (SELECT DISTINCT director_id FROM stored_media) LEFT JOIN stored_directors ON id = director_id
+  FROM (SELECT DISTINCT director_id FROM stored_media)
+  LEFT JOIN stored_directors ON id = director_id
   UNION ALL SELECT 'genre_metrics', 'genre', count(*), count(*) - count(genre_id)
   FROM (SELECT DISTINCT genre_id FROM stored_media LEFT JOIN stored_media_genres ON media_id = id)
 )
@@ -252,7 +253,8 @@ star_lists AS (
 )
 SELECT m.id, title, released_year, user_rating, overview, gross_revenue_usd, certificate, director,
   coalesce(g.joined, '') AS genres, coalesce(s.joined, '') AS stars,
-  CAST(coalesce(g.length, 0) AS INT) AS genre_count, CAST(coalesce(s.length, 0) AS INT) AS star_count
+  CAST(coalesce(g.length, 0) AS INT) AS genre_count,
+  CAST(coalesce(s.length, 0) AS INT) AS star_count
 FROM stored_media m
 LEFT JOIN stored_certificates c ON c.id = certificate_id
 LEFT JOIN stored_directors d ON d.id = director_id

@@ -44,7 +44,9 @@ def reconcile_loads(log: DataFrame, readings: DataFrame) -> DataFrame:
     delivered = readings.groupBy("load_id").agg(
         F.count("*").alias("delivered_rows"), F.count_distinct("reading_id").alias("readings")
     )
-    logged = log.select("load_id", F.col("row_count").alias("logged_rows"), F.lit(True).alias("logged"))
+    logged = log.select(
+        "load_id", F.col("row_count").alias("logged_rows"), F.lit(True).alias("logged")
+    )
     difference = F.col("readings") - F.col("logged_rows")
     verdict = (
         F.when(F.col("logged").isNull(), "unlogged")

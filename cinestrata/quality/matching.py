@@ -9,7 +9,7 @@ from cinestrata import tables
 from cinestrata.functions.text import fold_name
 from cinestrata.operators import keys
 from cinestrata.operators.graph.components import clusters
-from cinestrata.operators.reshape import union_all
+from cinestrata.operators.reshape import explode_slots, union_all
 from cinestrata.plans import records as raw
 from cinestrata.runtime.scratch import materialise
 from cinestrata.sources.catalog import Catalog
@@ -36,17 +36,15 @@ def resolve_or_refuse(
 
     Other records are quarantined with their unknown names, and in ``strict`` mode fail the job.
     """
-    looked_up = materialise(
-        union_all(
-            keys.lookup_first(
-                raw.linked_names(records, ["record_pos"], kind),
-                catalog[tables.DIMENSIONS[kind]],
-                [kind],
-                "member_id",
-            ).select("record_pos", F.lit(kind).alias("kind"), "member_id", F.col(kind).alias("name"))
-            for kind in tables.BRIDGES
+
+    def look_up(kind: str) -> DataFrame:
+        names = raw.linked_names(records, ["record_pos"], kind)
+        found = keys.lookup_first(names, catalog[tables.DIMENSIONS[kind]], [kind], "member_id")
+        return found.select(
+            "record_pos", F.lit(kind).alias("kind"), "member_id", F.col(kind).alias("name")
         )
-    )
+
+    looked_up = materialise(union_all(map(look_up, tables.BRIDGES)))
     misses = looked_up.where(F.col("member_id").isNull()).drop("member_id")
     warehouse.quarantine(UNKNOWN_NAMES, misses)
     if strict and not misses.isEmpty():
@@ -56,17 +54,10 @@ def resolve_or_refuse(
 
 def billing(records: DataFrame) -> DataFrame:
     """One credit per filled star slot, marked where an earlier slot has the same name."""
-    stars = F.array(*tables.STAR_FIELDS)
-    slot = F.col("index") + 1
-    return (
-        records.select("record_pos", *tables.STAR_FIELDS, F.posexplode(stars).alias("index", "star"))
-        .where(F.col("star").isNotNull())
-        .select(
-            "record_pos",
-            slot.alias("slot"),
-            "star",
-            (F.array_position(stars, F.col("star")) < slot).alias("is_repeat"),
-        )
+    slots = tables.STAR_FIELDS
+    first_slot = F.array_position(F.array(*slots), F.col("star"))
+    return explode_slots(records, ["record_pos", *slots], slots, "star").select(
+        "record_pos", "slot", "star", (first_slot < F.col("slot")).alias("is_repeat")
     )
 
 

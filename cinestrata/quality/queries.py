@@ -9,7 +9,7 @@ from cinestrata.functions.numbers import numeral_value
 from cinestrata.operators import constraints, profiling
 from cinestrata.operators.reshape import union_all
 from cinestrata.plans import records
-from cinestrata.quality import integrity, matching, responses
+from cinestrata.quality import editions, integrity, matching, responses
 from cinestrata.sources.inputs import RAW_MEDIA, STORED, Inputs
 from cinestrata.sources.warehouse import Warehouse
 from cinestrata.tables import MEDIA, RAW_FIELDS
@@ -110,6 +110,17 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.reconcile_loads(inputs.log, inputs.readings)
 
 
+def rank_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of ranks that the raw load lacks, which point to lost pages."""
+    return editions.missing_ranks(Inputs(spark, data_dir).records)
+
+
+def edition_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each measure's distribution and null share in the raw load differ from the stored."""
+    inputs = Inputs(spark, data_dir)
+    return editions.measure_drift(inputs.records, inputs.catalog.media)
+
+
 def lookup_or_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw certificates, directors and titles as stored ids; null if missing or ambiguous."""
     inputs = Inputs(spark, data_dir)

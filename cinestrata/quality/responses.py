@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata import tables
@@ -40,10 +40,9 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     """The keys and JSON types that records really have, and the expected keys that some lack."""
     expected = list(tables.FIELD_OF_KEY)
 
-    def absence(key):
-        having = F.aggregate(
-            "seen", F.lit(0).cast("long"), lambda n, seen: n + F.when(seen.json_key == key, seen.n).otherwise(0)
-        )
+    def absence(key: Column) -> Column:
+        counts = F.filter("seen", lambda seen: seen["json_key"] == key)["n"]
+        having = F.aggregate(counts, F.lit(0).cast("long"), lambda total, n: total + n)
         return F.struct(
             key.alias("json_key"),
             F.lit("absent").alias("json_type"),

@@ -1,7 +1,7 @@
 """The quality queries stated a second time in DuckDB SQL, which the tests compare with."""
 
-from cinestrata.plans.sql import ITEMS, MENTIONS, PROBLEMS, RAW_RECORDS, VERDICTS, number
-from cinestrata.tables import FIELD_OF_KEY, RAW_FIELDS
+from cinestrata.plans.sql import ACCEPTED, ITEMS, MENTIONS, PROBLEMS, RAW_RECORDS, VERDICTS, number
+from cinestrata.tables import FIELD_OF_KEY, MEASURES, RAW_FIELDS
 
 FIRST_RECORDS = f"WITH {RAW_RECORDS} SELECT * FROM records ORDER BY record_pos LIMIT 3"
 
@@ -71,7 +71,8 @@ FROM verdicts
 RESPONSE_SCHEMA_DRIFT = f"""
 WITH {ITEMS},
 sent AS (
-  SELECT response_id, item, unnest(list_distinct(json_keys(item) || {list(FIELD_OF_KEY)})) AS json_key
+  SELECT response_id, item,
+    unnest(list_distinct(json_keys(item) || {list(FIELD_OF_KEY)})) AS json_key
   FROM items
 )
 SELECT json_key,
@@ -167,3 +168,31 @@ SELECT *, first_value(spelling) OVER (PARTITION BY folded_name ORDER BY mentions
 FROM spellings WHERE folded_name <> ''
 QUALIFY count(*) OVER (PARTITION BY folded_name) > 1
 """
+
+RANK_GAPS = f"""
+WITH {RAW_RECORDS},
+ranks AS (SELECT DISTINCT TRY_CAST({number("list_rank")} AS INT) AS held FROM records)
+SELECT lag(held, 1, 0) OVER (ORDER BY held) + 1 AS first_rank, held - 1 AS last_rank,
+  held - first_rank AS ranks
+FROM ranks WHERE held > 0 QUALIFY first_rank < held
+"""
+
+EDITION_DRIFT = f"WITH {RAW_RECORDS}, {ACCEPTED} " + " UNION ALL ".join(
+    f"""
+    SELECT '{measure}' AS measure,
+      count(x) FILTER (NOT is_new) AS old_values,
+      avg(CAST(x IS NULL AS INT)) FILTER (NOT is_new) AS old_null_share,
+      count(x) FILTER (is_new) AS new_values,
+      avg(CAST(x IS NULL AS INT)) FILTER (is_new) AS new_null_share, max(abs(gap)) AS ks_distance
+    FROM (
+      SELECT *,
+        count(x) FILTER (is_new) OVER (ORDER BY x) / nullif(count(x) FILTER (is_new) OVER (), 0)
+        - count(x) FILTER (NOT is_new) OVER (ORDER BY x)
+          / nullif(count(x) FILTER (NOT is_new) OVER (), 0) AS gap
+      FROM (
+        SELECT {measure} AS x, false AS is_new FROM stored_media
+        UNION ALL SELECT {measure}, true FROM accepted
+      )
+    ) HAVING count(*) > 0"""
+    for measure in MEASURES
+)

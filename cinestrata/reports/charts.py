@@ -19,7 +19,8 @@ def weekly_chart(readings: DataFrame) -> DataFrame:
     weeks = closings.agg(F.sort_array(F.collect_set("week_start")).alias("weeks"))
     calendar = weeks.select(F.posexplode("weeks").alias("week_no", "week_start"))
     in_order = Window.partitionBy("media_id").orderBy("week_no")
-    replaced_in = F.coalesce(F.lead("week_no").over(in_order), weeks.select(F.size("weeks")).scalar())
+    week_count = weeks.select(F.size("weeks")).scalar()
+    replaced_in = F.coalesce(F.lead("week_no").over(in_order), week_count)
     return (
         closings.join(calendar, "week_start")
         .withColumn("last_week_no", replaced_in - 1)
@@ -50,7 +51,8 @@ def weekly_movers(readings: DataFrame, media: DataFrame, k: int = 10) -> DataFra
         .withColumn("direction", F.when(gain > 0, "up").otherwise("down"))
         .withColumn("places_moved", F.abs(gain))
     )
-    biggest = top_per_group(moves, ["week_start", "direction"], [F.desc("places_moved"), "media_id"], k)
+    order = [F.desc("places_moved"), "media_id"]
+    biggest = top_per_group(moves, ["week_start", "direction"], order, k)
     titles = media.select(F.col("id").alias("media_id"), "title")
     return (
         materialise(biggest)

@@ -16,8 +16,9 @@ from cinestrata.sources.catalog import Catalog
 
 def year_trend(catalog: Catalog) -> DataFrame:
     """Per genre and release year: share of titles, gross, its change, and the five-year rating."""
+    links = catalog.links("genre", "released_year", "gross_revenue_usd", "user_rating")
     yearly = (
-        filled(catalog.links("genre", "released_year", "gross_revenue_usd", "user_rating"), "released_year")
+        filled(links, "released_year")
         .groupBy("genre_id", "released_year")
         .agg(
             F.count("*").alias("titles"),
@@ -30,6 +31,7 @@ def year_trend(catalog: Catalog) -> DataFrame:
     # One row per year by now, so even the largest genre's window is short.
     years = Window.partitionBy("genre_id").orderBy(F.col("released_year").cast("long"))
     year_before, five_years = years.rangeBetween(-1, -1), years.rangeBetween(-4, 0)
+    rating_5y = ratio(F.sum("rating_sum").over(five_years), F.sum("rated").over(five_years))
     return (
         lookup_name(yearly, catalog.genres, "genre", "inner")
         .join(released, "released_year")
@@ -41,7 +43,7 @@ def year_trend(catalog: Catalog) -> DataFrame:
             ratio("titles", "released").alias("year_share"),
             "total_gross",
             (F.col("total_gross") - F.sum("total_gross").over(year_before)).alias("gross_change"),
-            ratio(F.sum("rating_sum").over(five_years), F.sum("rated").over(five_years)).alias("rating_5y"),
+            rating_5y.alias("rating_5y"),
         )
     )
 
@@ -73,8 +75,8 @@ def pairs(catalog: Catalog) -> DataFrame:
         together = together.join(renamed, f"genre_id_{side}")
     linked_titles = links.agg(F.count_distinct("media_id")).scalar()
     lift = ratio("titles", "count_a") * ratio(linked_titles, "count_b")
-    return together.select(
-        "genre_id_a", "genre_id_b", "genre_a", "genre_b", "titles", lift.alias("lift"), "mean_rating"
+    return together.withColumn("lift", lift).select(
+        "genre_id_a", "genre_id_b", "genre_a", "genre_b", "titles", "lift", "mean_rating"
     )
 
 

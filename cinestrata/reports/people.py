@@ -19,6 +19,7 @@ from cinestrata.operators.selection import filled
 from cinestrata.plans.gold import director_metrics
 from cinestrata.runtime.scratch import materialise
 from cinestrata.sources.catalog import Catalog
+from cinestrata.tables import MEASURES
 
 
 def director_ranking(catalog: Catalog) -> DataFrame:
@@ -74,7 +75,7 @@ def director_careers(media: DataFrame) -> DataFrame:
 
 def star_metrics(catalog: Catalog) -> DataFrame:
     """Each star's titles, ratings, gross, active years and best-rated title."""
-    credits = catalog.links("star", "user_rating", "meta_score", "gross_revenue_usd", "released_year")
+    credits = catalog.links("star", *MEASURES)
     best = F.min(F.struct(F.isnull("user_rating"), -F.col("user_rating"), "media_id"))
     measures = [
         F.count("*").alias("titles"),
@@ -125,8 +126,9 @@ def star_spells(catalog: Catalog, longest_pause: int = 5) -> DataFrame:
 
 def partnerships(catalog: Catalog, min_titles: int = 2) -> DataFrame:
     """Directors and stars with several titles together, against the director's other titles."""
+    credits = catalog.links("star", "director_id", "user_rating", "gross_revenue_usd")
     together = (
-        filled(catalog.links("star", "director_id", "user_rating", "gross_revenue_usd"), "director_id")
+        filled(credits, "director_id")
         .groupBy("director_id", "star_id")
         .agg(
             F.count("*").alias("titles"),

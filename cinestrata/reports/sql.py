@@ -123,7 +123,9 @@ placed AS (
     if(flags & 2 = 0, decade, NULL) AS decade,
     if(flags & 1 = 0, certificate_id, NULL) AS certificate_id,
     id, gross_revenue_usd, no_of_votes, user_rating
-  FROM (SELECT *, unnest(range(8)) AS flags FROM titles LEFT JOIN stored_media_genres ON media_id = id)
+  FROM (
+    SELECT *, unnest(range(8)) AS flags FROM titles LEFT JOIN stored_media_genres ON media_id = id
+  )
 )
 SELECT rolled_up, genre_id, decade, certificate_id, count(*) AS titles,
   CAST(sum(gross_revenue_usd) AS BIGINT) AS total_gross,
@@ -194,7 +196,8 @@ SELECT director_id, director,
   ) AS place,
   titles, mean_user_rating, mean_gross_revenue_usd
 FROM (
-  SELECT director_id, director, count(*) AS titles, {mean_rating("user_rating")} AS mean_user_rating,
+  SELECT director_id, director, count(*) AS titles,
+    {mean_rating("user_rating")} AS mean_user_rating,
     {mean_int("gross_revenue_usd")} AS mean_gross_revenue_usd
   FROM stored_media JOIN stored_directors d ON d.id = director_id GROUP BY 1, 2
 )

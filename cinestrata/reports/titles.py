@@ -12,6 +12,7 @@ from cinestrata.operators.quantiles import exact_quantiles, overall_median
 from cinestrata.operators.selection import filled
 from cinestrata.runtime.scratch import materialise
 from cinestrata.sources.catalog import Catalog
+from cinestrata.tables import MEASURES
 
 GROSS = "gross_revenue_usd"
 
@@ -92,10 +93,11 @@ def gross_concentration(media: DataFrame) -> DataFrame:
     def starts_below(percent: int) -> Column:
         return before * 100 < F.col("total").cast("decimal(20)") * percent
 
+    tier = F.when(starts_below(80), "head").when(starts_below(95), "middle")
     return ranked.withColumn("total", earners.agg(F.sum(GROSS)).scalar()).select(
         *ranked.columns,
         (F.col("running_gross") / F.col("total")).alias("running_share"),
-        F.when(starts_below(80), "head").when(starts_below(95), "middle").otherwise("tail").alias("tier"),
+        tier.otherwise("tail").alias("tier"),
     )
 
 
@@ -139,9 +141,7 @@ def cube(catalog: Catalog) -> DataFrame:
     The groupings are expanded from pre-aggregated cells, not from titles.
     """
     axes = ["decade", "certificate_id"]
-    titles = catalog.titles(
-        decade("released_year").alias("decade"), "certificate_id", GROSS, "no_of_votes", "user_rating"
-    )
+    titles = catalog.titles(decade("released_year").alias("decade"), "certificate_id", *MEASURES)
     sums = {
         "titles": F.count("*"),
         "total_gross": F.sum(GROSS),

@@ -28,10 +28,11 @@ _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope",
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors can reach. Only local mode may fall back on a temporary one."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return Location(spark, configured)
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return Location(spark, _local_folder())
 

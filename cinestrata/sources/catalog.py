@@ -71,6 +71,11 @@ class Catalog:
         """Like ``links``, but the genre or star must be known as well."""
         return with_parent(self.links(kind, *columns), f"{kind}_id", self[tables.DIMENSIONS[kind]])
 
+    def unlinked(self, kind: str, *columns: ColumnOrName) -> DataFrame:
+        """The titles without any genre link, or without any star link."""
+        linked = self[tables.BRIDGES[kind]].select("media_id").distinct()
+        return self.titles(*columns).join(linked, "media_id", "left_anti")
+
     def members(self, kinds: Iterable[str] = tables.DIMENSIONS) -> DataFrame:
         """Several dimensions as one frame of ``dimension``, ``id`` and ``name``."""
         return union_all(

@@ -24,7 +24,14 @@ USABLE = (OK, EMPTY)
 
 _PUNCTUATION = re.compile(r"[ \t\r\n,:]*")
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
-_JSON_TYPES = {str: "string", float: "number", bool: "boolean", list: "array", dict: "object"}
+_JSON_TYPES = {
+    str: "string",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+    list: "array",
+    dict: "object",
+}
 
 
 def read_verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,7 +40,9 @@ def read_verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _summary(batch, [(verdict, len(found)) for verdict, found, _ in _decode(batch, str)])
 
 
-def read_records(keys: Sequence[str], fields: Sequence[str], batches: Iterator[pa.RecordBatch]):
+def read_records(
+    keys: Sequence[str], fields: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Like ``read_verdicts``, plus ``items``: each record's values under ``keys``, as text."""
     as_sent = pa.list_(pa.struct([(key, pa.string()) for key in keys]))
     as_stored = pa.list_(pa.struct([(field, pa.string()) for field in fields]))
@@ -44,8 +53,10 @@ def read_records(keys: Sequence[str], fields: Sequence[str], batches: Iterator[p
             try:
                 items.append(pa.array([found], as_sent))
             except (pa.ArrowException, UnicodeError):
+                # Rare: a wanted value is neither text nor a number, or is not valid Unicode.
                 items.append(pa.array([_records_as_written(body)], as_sent))
-        yield _summary(batch, outcomes).append_column("items", pa.concat_arrays(items).view(as_stored))
+        renamed = pa.concat_arrays(items).view(as_stored)
+        yield _summary(batch, outcomes).append_column("items", renamed)
 
 
 def read_key_types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,12 +66,7 @@ def read_key_types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         outcomes, seen = [], []
         for verdict, found, _ in _decode(batch, float):
             outcomes.append((verdict, len(found)))
-            counts: Counter[tuple[str, type]] = Counter()
-            for record in found:
-                counts.update(zip(record, map(type, record.values())))
-            seen.append(
-                [(_storable(key), _JSON_TYPES.get(kind, "null"), n) for (key, kind), n in counts.items()]
-            )
+            seen.append(_count_key_types(found))
         yield _summary(batch, outcomes).append_column("seen", pa.array(seen, pa.list_(entry)))
 
 
@@ -72,7 +78,9 @@ def _decode(batch: pa.RecordBatch, number: type) -> Iterator[tuple[str, list[dic
         yield *_judge(decoder, status_code, body), body
 
 
-def _judge(decoder: json.JSONDecoder, status_code: int | None, body: str | None) -> tuple[str, list]:
+def _judge(
+    decoder: json.JSONDecoder, status_code: int | None, body: str | None
+) -> tuple[str, list[dict]]:
     if status_code is None or status_code >= 400:
         return HTTP_ERROR, []
     try:
@@ -99,6 +107,13 @@ def _summary(batch: pa.RecordBatch, outcomes: list[tuple[str, int]]) -> pa.Recor
     )
 
 
+def _count_key_types(records: list[dict]) -> list[tuple[str, str, int]]:
+    counts: Counter[tuple[str, type]] = Counter()
+    for record in records:
+        counts.update(zip(record, map(type, record.values())))
+    return [(_storable(key), _JSON_TYPES[kind], n) for (key, kind), n in counts.items()]
+
+
 def _records_as_written(body: str) -> list[dict[str, str | None]]:
     """The records of a usable body, with booleans, arrays and objects as their source text."""
     start, _ = _members(body, body.index("{"))["result"][1]

@@ -20,7 +20,7 @@ _VERDICT_COLUMNS = "response_id bigint, status_code int, body string, verdict st
 
 
 def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder with one saved body per file, as successful responses in the order of their paths."""
+    """A folder with one saved body per file, as successful responses in path order."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     ids = materialise(number_rows(files.select("path"), ["path"], "response_id"))
     return files.join(ids, "path").select(
@@ -70,7 +70,8 @@ def unusable(decoded: DataFrame) -> DataFrame:
 
 def explode_records(decoded: DataFrame, *keep: str) -> DataFrame:
     """One row per record of ``with_records``: response, position from 0 and nested payload."""
-    return decoded.select("response_id", *keep, F.posexplode("items").alias("item_index", "payload"))
+    records = F.posexplode("items").alias("item_index", "payload")
+    return decoded.select("response_id", *keep, records)
 
 
 def _decode(responses: DataFrame, reader: Callable, *more_columns: str) -> DataFrame:

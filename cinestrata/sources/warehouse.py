@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from cinestrata import tables
 from cinestrata.operators import constraints
 from cinestrata.operators.reshape import conform, union_all
 from cinestrata.runtime import scratch
-from cinestrata.runtime.actions import run_for_each, small_frame
+from cinestrata.runtime.actions import run_for_each, run_together, small_frame
 from cinestrata.runtime.files import Location
 from cinestrata.runtime.session import with_defaults
 from cinestrata.sources.catalog import Catalog
@@ -91,6 +92,10 @@ class Warehouse:
         stored = self.spark.read.schema(table.schema).parquet(self.location(table).path)
         return stored.select(*table.schema.names) if table.partitioned_by else stored
 
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """Like ``read``, but a table that was never written has no rows."""
+        return self.read(table) if self.location(table).exists() else self.empty(table)
+
     def stored_types(self, table: Table) -> list[tuple[str, str]]:
         """The column names and types that the table's files really have."""
         return self.spark.read.parquet(self.location(table).path).dtypes
@@ -128,16 +133,23 @@ class Warehouse:
         return self.spark.read.parquet(self.quarantine_location(name).path)
 
     def publish(
-        self, stage: str, frames: Mapping[Table, DataFrame], *, foreign_keys: bool = True
+        self,
+        stage: str,
+        frames: Mapping[Table, DataFrame],
+        *,
+        set_aside: Mapping[str, DataFrame] | None = None,
+        foreign_keys: bool = True,
     ) -> None:
         """Replace all of a stage's tables, or none of them if any breaks a declared constraint.
 
         Each candidate is computed once into the scratch folder and checked there, so it may read
-        the table that it replaces. Offending rows go to the quarantine ``<stage>_violations``.
-        Merges into tables that already hold dangling keys turn ``foreign_keys`` off.
+        the table that it replaces. Offending rows go to the quarantine ``<stage>_violations``, and
+        those in ``set_aside`` to the quarantines named there. Merges into tables that already hold
+        dangling keys turn ``foreign_keys`` off.
         """
+        quarantining = [partial(self.quarantine, *entry) for entry in (set_aside or {}).items()]
         with scratch.scope():
-            candidates = self._stage(frames)
+            candidates, *_ = run_together(self.spark, [partial(self._stage, frames), *quarantining])
             violations = self._verify(stage, candidates, foreign_keys)
             if not violations:
                 self.replace_all(candidates)
@@ -148,7 +160,7 @@ class Warehouse:
         """Append to all of a stage's tables, or to none if any would then break a constraint."""
         with scratch.scope():
             new = self._stage(frames)
-            extended = {table: self.read(table).union(df) for table, df in new.items()}
+            extended = {table: self.read_or_empty(table).union(df) for table, df in new.items()}
             violations = self._verify(stage, extended, foreign_keys=True)
             if not violations:
                 run_for_each(self.spark, new, lambda table: self.append(table, new[table]))

@@ -63,7 +63,8 @@ def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The certificates that reach their dimension: empty ones do, missing ones do not."""
-    return filled(Inputs(spark, data_dir).records, "certificate").select("record_pos", "certificate")
+    raw = Inputs(spark, data_dir).records
+    return filled(raw, "certificate").select("record_pos", "certificate")
 
 
 def equality_filter(spark: SparkSession, data_dir: str, genre: str = "Drama") -> DataFrame:
@@ -260,13 +261,15 @@ def check_type_range(spark: SparkSession, data_dir: str) -> DataFrame:
         numbers.numeral_value(F.col("no_of_votes")).alias("no_of_votes"),
         numbers.numeral_value(F.replace("gross", F.lit(","))).alias("gross_revenue_usd"),
     )
-    declared = {name: tables.MEDIA.schema[name].dataType.simpleString() for name in values.columns[1:]}
+    schema = tables.MEDIA.schema
+    declared = {name: schema[name].dataType.simpleString() for name in values.columns[1:]}
     return constraints.type_violations(values, ["record_pos"], declared).drop("field_value")
 
 
 def _parsed(inputs: Inputs, field: str) -> DataFrame:
-    (value, problem), = (spec.parsed() for spec in records.NUMERIC_FIELDS if spec.field == field)
-    return inputs.records.select("record_pos", field, value.alias("parsed"), problem.alias("problem"))
+    value, problem = next(spec.parsed() for spec in records.NUMERIC_FIELDS if spec.field == field)
+    given = inputs.records.select("record_pos", field)
+    return given.withColumns({"parsed": value, "problem": problem})
 
 
 def _per_director(inputs: Inputs, measure: Column) -> DataFrame:

@@ -183,7 +183,8 @@ WHERE media_id IS NOT NULL AND media_id NOT IN (SELECT id FROM stored_media) GRO
 CHECK_TYPE_RANGE = f"WITH {RAW_RECORDS} " + " UNION ALL ".join(
     f"""
     SELECT record_pos, '{column}' AS column_name, '{data_type}' AS data_type FROM records
-    WHERE regexp_full_match({text}, {NUMERAL}) AND TRY_CAST({value.format(text)} AS {data_type}) IS NULL"""
+    WHERE regexp_full_match({text}, {NUMERAL})
+      AND TRY_CAST({value.format(text)} AS {data_type}) IS NULL"""
     for column, text, value, data_type in (
         ("user_rating", "user_rating", "TRY_CAST({} AS DECIMAL(38,30))", "decimal(2,1)"),
         ("no_of_votes", "no_of_votes", "trunc(TRY_CAST({} AS DOUBLE))", "int"),

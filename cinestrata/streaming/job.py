@@ -64,7 +64,8 @@ class StreamJob(ABC):
     def backfill(self, inputs: Inputs, instalments: int = 2) -> None:
         """Feed whole tables to a new job in instalments, stopping and resuming between them."""
         landing = Inputs(inputs.spark, (self.folder / "landing").path)
-        shares = {name: inputs.read(name).randomSplit([1.0] * instalments, seed=0) for name in self.sources}
+        weights = [1.0] * instalments
+        shares = {name: inputs.read(name).randomSplit(weights, seed=0) for name in self.sources}
         for instalment in range(instalments):
             for name, parts in shares.items():
                 parts[instalment].write.mode("append").parquet(landing.location(name).path)
@@ -73,7 +74,7 @@ class StreamJob(ABC):
     def detach(self, df: DataFrame) -> DataFrame:
         """Compute part of a batch once and hand it to the warehouse's session.
 
-        A stateful stream's own session runs without adaptive execution, so it cannot split hot keys.
+        A stateful stream's own session has no adaptive execution, so it cannot split hot keys.
         """
         return scratch.materialise(df, self.warehouse.spark)
 

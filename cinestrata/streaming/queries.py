@@ -16,7 +16,8 @@ from cinestrata.streaming.job import StreamJob
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after appending every response exactly once, across a restart."""
-    return flatten(_backfilled(records.BronzeIngest(Warehouse.temporary(spark)), data_dir), "payload")
+    raw = _backfilled(records.BronzeIngest(Warehouse.temporary(spark)), data_dir)
+    return flatten(raw, "payload")
 
 
 def stream_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:

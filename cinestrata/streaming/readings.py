@@ -108,7 +108,8 @@ class GenreTrend(UpsertJob):
             *(F.sum(name).alias(name) for name in ("readings", "tenths", "rated")),
             F.min("best_rank").alias("best_rank"),
         ]
-        title_days = batch.groupBy("media_id", F.window("fetched_at", "1 day").start.alias("day")).agg(
+        midnight = F.window("fetched_at", "1 day").start
+        title_days = batch.groupBy("media_id", midnight.alias("day")).agg(
             F.count("*").alias("readings"),
             F.sum(to_tenths("user_rating")).alias("tenths"),
             F.count("user_rating").alias("rated"),
@@ -139,7 +140,8 @@ class PollingSessions(UpsertJob):
     table = Table(
         "gold",
         "polling_sessions",
-        "media_id bigint, first_at timestamp, last_at timestamp, readings bigint, rank_spread bigint",
+        """media_id bigint, first_at timestamp, last_at timestamp, readings bigint,
+        rank_spread bigint""",
         primary_key=("media_id", "first_at"),
     )
     working_columns = "best_rank int, worst_rank int"
@@ -148,46 +150,15 @@ class PollingSessions(UpsertJob):
         return first_deliveries(readings)
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        half_hour = floor_divide(F.unix_micros("fetched_at"), SESSION_PAUSE_MICROS)
-        new = self.detach(
-            batch.groupBy("media_id", half_hour.alias("half_hour"))
-            .agg(
-                F.min("fetched_at").alias("first_at"),
-                F.max("fetched_at").alias("last_at"),
-                F.count("*").alias("readings"),
-                F.min("list_rank").alias("best_rank"),
-                F.max("list_rank").alias("worst_rank"),
-            )
-            .drop("half_hour")
-        )
-        stored = self.rows.read(batch_id - 1).join(new, "media_id", "left_semi").select(*new.columns)
-        spans = new.withColumn("stored", F.lit(False)).union(stored.withColumn("stored", F.lit(True)))
-
-        in_time = Window.partitionBy("media_id").orderBy("first_at", "stored")
-        reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        pause = F.unix_micros("first_at") - F.unix_micros(reached)
-        sessions = (
-            spans.withColumn("opens", pause > SESSION_PAUSE_MICROS)
-            .withColumn("session", F.count_if("opens").over(in_time))
-            .groupBy("media_id", "session")
-            .agg(
-                F.min("first_at").alias("start"),
-                F.max("last_at").alias("last_at"),
-                F.sum("readings").alias("readings"),
-                F.min("best_rank").alias("best_rank"),
-                F.max("worst_rank").alias("worst_rank"),
-                F.collect_list(F.when(F.col("stored"), F.col("first_at"))).alias("old_starts"),
-                F.bool_and("stored").alias("unchanged"),
-            )
-            .where(~F.col("unchanged"))
-        )
-        return sessions.withColumn(
-            "first_at", F.explode(F.array_union(F.array("start"), "old_starts"))
-        ).withColumns(
-            {
-                "removed": F.col("first_at") != F.col("start"),
-                "rank_spread": F.col("worst_rank").cast("long") - F.col("best_rank"),
-            }
+        new = self.detach(_half_hour_spans(batch))
+        touched = new.select("media_id").distinct()
+        stored = self.rows.read(batch_id - 1).join(touched, "media_id", "left_semi")
+        # A stored session whose start is no longer a start has been absorbed, and is removed.
+        return (
+            _changed_sessions(new, stored.select(*new.columns))
+            .withColumn("first_at", F.explode(F.array_union(F.array("start"), "old_starts")))
+            .withColumn("removed", F.col("first_at") != F.col("start"))
+            .withColumn("rank_spread", F.col("worst_rank").cast("long") - F.col("best_rank"))
         )
 
 
@@ -208,7 +179,8 @@ class RankAlerts(UpsertJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        columns = "reading_id bigint, media_id bigint, fetched_at timestamp, list_rank int, no_of_votes int"
+        columns = """reading_id bigint, media_id bigint, fetched_at timestamp, list_rank int,
+            no_of_votes int"""
         self.history = UpsertTable(self.folder / "history", columns, ["reading_id"])
 
     def prepare(self, readings: DataFrame) -> DataFrame:
@@ -225,7 +197,8 @@ class RankAlerts(UpsertJob):
         order = RangeOrder(timeline, READING_ORDER, ["media_id"])
         before = order.previous("reading_id", "list_rank", "no_of_votes", "is_new")
         rank_change, votes_change = (
-            F.col(name).cast("long") - F.col(f"before.{name}") for name in ("list_rank", "no_of_votes")
+            F.col(name).cast("long") - F.col(f"before.{name}")
+            for name in ("list_rank", "no_of_votes")
         )
         jumped, fell = F.abs(rank_change) >= RANK_JUMP, votes_change < 0
         alert = F.when(jumped & fell, "both").when(jumped, "rank_jump").when(fell, "votes_fell")
@@ -255,7 +228,8 @@ class LoadLag(UpsertJob):
     table = Table(
         "gold",
         "load_lag",
-        "reading_id bigint, load_id bigint, source_name string, lag_seconds double, timeliness string",
+        """reading_id bigint, load_id bigint, source_name string, lag_seconds double,
+        timeliness string""",
         primary_key=("reading_id",),
     )
     working_columns = "fetched_at timestamp"
@@ -292,6 +266,44 @@ class LoadLag(UpsertJob):
         )
 
 
+def _half_hour_spans(readings: DataFrame) -> DataFrame:
+    half_hour = floor_divide(F.unix_micros("fetched_at"), SESSION_PAUSE_MICROS)
+    return (
+        readings.groupBy("media_id", half_hour.alias("half_hour"))
+        .agg(
+            F.min("fetched_at").alias("first_at"),
+            F.max("fetched_at").alias("last_at"),
+            F.count("*").alias("readings"),
+            F.min("list_rank").alias("best_rank"),
+            F.max("list_rank").alias("worst_rank"),
+        )
+        .drop("half_hour")
+    )
+
+
+def _changed_sessions(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Merge spans into sessions, and keep those with a new span in them."""
+    spans = new.withColumn("stored", F.lit(False)).union(stored.withColumn("stored", F.lit(True)))
+    in_time = Window.partitionBy("media_id").orderBy("first_at", "stored")
+    reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("first_at") - F.unix_micros(reached)
+    return (
+        spans.withColumn("opens", pause > SESSION_PAUSE_MICROS)
+        .withColumn("session", F.count_if("opens").over(in_time))
+        .groupBy("media_id", "session")
+        .agg(
+            F.min("first_at").alias("start"),
+            F.max("last_at").alias("last_at"),
+            F.sum("readings").alias("readings"),
+            F.min("best_rank").alias("best_rank"),
+            F.max("worst_rank").alias("worst_rank"),
+            F.collect_list(F.when(F.col("stored"), F.col("first_at"))).alias("old_starts"),
+            F.bool_and("stored").alias("unchanged"),
+        )
+        .where(~F.col("unchanged"))
+    )
+
+
 def _possible_neighbours(history: DataFrame, new: DataFrame) -> DataFrame:
     """Per title, the earlier-arrived readings from its first new one on, and the last before it."""
     since = materialise(new.groupBy("media_id").agg(F.min("fetched_at").alias("since")))

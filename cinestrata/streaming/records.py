@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata import tables
-from cinestrata.operators.ordering import RangeOrder, position
+from cinestrata.incremental.editions import ids_in_use
+from cinestrata.operators.keys import first_seen_keys
 from cinestrata.operators.reshape import flatten
-from cinestrata.plans import audit, gold, silver
+from cinestrata.plans import audit, gold
 from cinestrata.plans import records as raw
-from cinestrata.runtime.scratch import materialise
+from cinestrata.runtime.actions import run_for_each
 from cinestrata.sources import responses
+from cinestrata.sources.catalog import Catalog
 from cinestrata.sources.inputs import RAW_MEDIA, RESPONSES
 from cinestrata.sources.warehouse import Warehouse
 from cinestrata.streaming.job import StreamJob, UpsertJob
@@ -24,7 +26,9 @@ class BronzeIngest(StreamJob):
 
     sources = (RESPONSES,)
     table = Table(
-        "bronze", "streamed_records", f"response_id bigint, item_index int, payload {tables.PAYLOAD_TYPE}"
+        "bronze",
+        "streamed_records",
+        f"response_id bigint, item_index int, payload {tables.PAYLOAD_TYPE}",
     )
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -47,40 +51,40 @@ class BronzeIngest(StreamJob):
 
 
 class DimensionKeys(UpsertJob):
-    """Gives each new name the next id of its dimension. An id never changes once it is given."""
+    """Appends each batch's new names to the four silver dimensions, under the next free ids.
+
+    A replayed batch finds its names already there. The job's own table has each name's first
+    position, which a late record can still lower.
+    """
 
     sources = (RAW_MEDIA,)
+    output_mode = "update"
     table = Table(
         "silver",
-        "dimension_keys",
-        "dimension string, name string, id bigint, first_pos bigint",
+        "first_mentions",
+        "dimension string, name string, first_pos bigint",
         primary_key=("dimension", "name"),
     )
 
+    def prepare(self, records: DataFrame) -> DataFrame:
+        mentions = raw.mentions(flatten(records, "payload"))
+        return mentions.groupBy("dimension", "name").agg(F.min("record_pos").alias("first_pos"))
+
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        key = list(self.table.primary_key)
-        names = raw.mentions(flatten(batch, "payload")).groupBy(*key).agg(F.min("record_pos").alias("first_pos"))
-        known = self.rows.read(batch_id - 1).withColumnRenamed("first_pos", "known_pos")
-        seen = materialise(self.detach(names).join(known, key, "left"))
-        unknown = seen.where(F.col("id").isNull()).drop("id")
-        largest = known.groupBy("dimension").agg(F.max("id").alias("largest"))
-        new = (
-            RangeOrder(unknown, ["first_pos", "name"], ["dimension"])
-            .scan(unknown, id=position())
-            .join(largest, "dimension", "left")
-            .withColumn("id", F.col("id") + F.zeroifnull("largest"))
-            .drop("largest")
-        )
-        return new.unionByName(seen.where(F.col("first_pos") < F.col("known_pos")))
+        names = self.detach(batch)
+
+        def new_rows(kind: str) -> DataFrame:
+            own = names.where(F.col("dimension") == kind).withColumnRenamed("name", kind)
+            return first_seen_keys(own, kind, ["first_pos"], ids_in_use(self.warehouse, kind))
+
+        built = run_for_each(self.warehouse.spark, tables.DIMENSIONS, new_rows)
+        additions = {tables.DIMENSIONS[kind]: rows for kind, rows in built.items()}
+        self.warehouse.extend("stream_dimensions", additions)
+        return names
 
     def publish(self) -> DataFrame:
-        members = super().publish()
-        dimensions = {
-            table: members.where(F.col("dimension") == kind).withColumnRenamed("name", kind)
-            for kind, table in tables.DIMENSIONS.items()
-        }
-        self.warehouse.publish("stream_dimensions", dimensions)
-        return members
+        members = Catalog(self.warehouse.read_or_empty).members()
+        return members.join(super().publish(), ["dimension", "name"])
 
 
 class GenreMetrics(StreamJob):
@@ -100,9 +104,11 @@ class GenreMetrics(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         records = flatten(batch, "payload")
         self.quarantine.write(batch_id, raw.refusals(records))
-        cells = self.cells.read([batch_id - 1]).drop("batch").unionByName(gold.raw_genre_cells(records))
+        earlier = self.cells.read([batch_id - 1]).drop("batch")
+        cells = earlier.unionByName(gold.raw_genre_cells(records))
         self.cells.write(batch_id, gold.merge_genre_cells(cells, "genre"))
-        self.warehouse.replace(self.table, gold.genre_measures(self.cells.read([batch_id]), "genre"))
+        metrics = gold.genre_measures(self.cells.read([batch_id]), "genre")
+        self.warehouse.replace(self.table, metrics)
 
     def publish(self) -> DataFrame:
         if self.cells.last_batch() < 0:

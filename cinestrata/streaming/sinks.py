@@ -70,7 +70,7 @@ class UpsertTable:
         self._interval = interval
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Insert or replace rows by key. One whose optional column ``removed`` is true is deleted."""
+        """Insert or replace rows by key, or delete them where a column ``removed`` is true."""
         if "removed" not in rows.columns:
             rows = rows.withColumn("removed", F.lit(False))
         self._changes.write(batch_id, rows)
@@ -90,8 +90,10 @@ class UpsertTable:
         rows = self._snapshots.read([base]) if base > 0 else _live(self._changes.read([base]))
         if through > base:
             changes = self._changes.read(range(base + 1, through + 1))
-            latest = changes if through == base + 1 else last_per_group(changes, self._key, ["batch"])
-            rows = _live(latest).unionByName(rows.join(changes, self._key, "left_anti"))
+            untouched = rows.join(changes, self._key, "left_anti")
+            if through > base + 1:
+                changes = last_per_group(changes, self._key, ["batch"])
+            rows = _live(changes).unionByName(untouched)
         return rows.drop("batch")
 
 

@@ -26,7 +26,8 @@ def test_a_warehouse_is_loaded_and_kept_up_to_date(spark, warehouse, tmp_path):
         [(1, "Echo", "Gus", rating), (2, "Orbit", None, None)],
     )
     assert_rows(warehouse.read(tables.DIRECTOR_METRICS), [(1, None, rating, None)])
-    assert_rows(warehouse.read(LatestReading.table).select("media_id", "user_rating"), [(1, rating)])
+    chart = warehouse.read(LatestReading.table)
+    assert_rows(chart.select("media_id", "user_rating"), [(1, rating)])
 
 
 def test_rejected_data_gives_a_failing_exit_status(spark, warehouse, awkward_dir, caplog):

@@ -25,7 +25,8 @@ def test_profile(spark, data_dir):
     assert [name for name, *_ in found] == sorted(RAW_FIELDS)
     records = sql_rows("SELECT payload.* FROM raw_media", data_dir)
     for name, count, longest, distinct, median in found:
-        values = [r[RAW_FIELDS.index(name)] for r in records if r[RAW_FIELDS.index(name)] is not None]
+        at = RAW_FIELDS.index(name)
+        values = [record[at] for record in records if record[at] is not None]
         lengths = sorted(map(len, values))
         assert (count, longest) == (len(values), max(lengths, default=None))
         assert distinct == about(len(set(values)))
@@ -71,7 +72,9 @@ def test_frequent_names(spark, data_dir):
 def test_frequent_names_among_far_more_names_than_counters(spark):
     director = "CASE WHEN id % 1000 = 0 THEN 'in' WHEN id % 1300 = 1 THEN 'out' ELSE string(id) END"
     records = spark.range(0, 1_000_000, 1, 4).selectExpr(
-        "id AS record_pos", f"{director} AS director", *(f"string(NULL) AS {f}" for f in STAR_FIELDS)
+        "id AS record_pos",
+        f"{director} AS director",
+        *(f"string(NULL) AS {field}" for field in STAR_FIELDS),
     )
     found = rows(sketches.frequent_names(records))
     assert found == [("director", "in", pytest.approx(1000, abs=200), 1_000_000)]

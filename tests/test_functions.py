@@ -16,7 +16,7 @@ NUMERALS = [
     for parts in product(
         ["", "-", " +"],
         ["", "0", "1", "007", "11", "995", "2147483647", "2147483648", "9" * 45],
-        ["", ".", ".0", ".5", ".65", ".6499999999999999999999", "." + "0" * 45 + "1", "." + "9" * 45],
+        ["", ".", ".0", ".5", ".65", ".64" + "9" * 20, "." + "0" * 45 + "1", "." + "9" * 45],
         ["", "e0", "E+1", "e-2 ", "e46", "e-400", "e400"],
     )
 ]

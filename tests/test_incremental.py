@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinestrata import tables
-from cinestrata.incremental import editions, readings, sql
+from cinestrata.incremental import editions, readings, repair, sql
 from cinestrata.incremental import gold as updates
 from cinestrata.plans import gold, silver
 from cinestrata.runtime.actions import run_for_each
@@ -48,6 +48,23 @@ def test_a_new_name_does_not_capture_a_dangling_key(spark, tmp_path):
     )
 
 
+def test_a_repair_folds_repeated_films_and_clears_dangling_keys(spark, tmp_path):
+    film = {"title": "Twin", "released_year": 2013}
+    folder = write_inputs(
+        tmp_path,
+        stored_media=[{"id": 1, "director_id": 9, **film}, {"id": 2, **film}, {"id": 3}, {"id": 4}],
+        stored_stars=[(1, "Ann"), (2, "Bob")],
+        stored_media_stars=[(1, 1), (2, 1), (2, 2), (3, 9), (9, 1)],
+    )
+    warehouse = Warehouse.copy_of(spark, Inputs(spark, folder).catalog, tables.SILVER_TABLES)
+    repair.repair_silver(warehouse)
+    media = warehouse.read(tables.MEDIA)
+    assert_rows(media.select("id", "director_id"), [(1, None), (3, None), (4, None)])
+    assert_rows(warehouse.read(tables.MEDIA_STARS), [(1, 1), (1, 2)])
+    assert_rows(warehouse.quarantined(repair.FOLDED_TITLES).select("id", "kept_id"), [(2, 1)])
+    assert warehouse.quarantined(repair.DANGLING_KEYS).count() == 3
+
+
 def test_loads_of_readings_can_be_merged_in_any_order_and_repeatedly(spark, inputs, awkward_dir):
     warehouse = Warehouse.copy_of(spark, inputs.catalog, [tables.MEDIA])
     for loads in ("load_id > 4", "load_id < 3", "load_id BETWEEN 2 AND 6"):

@@ -150,7 +150,8 @@ def test_a_ticket_logs_its_load_once_wherever_the_first_attempt_died(warehouse,
 
     log = warehouse.read(tables.AUDIT_LOG)
     assert_rows(log.drop("loaded_at"), [(1, "another job", 1), (2, "ranking api", 2**33)])
-    assert all(abs(datetime.now(UTC) - at) < timedelta(minutes=10) for at, in rows(log, "loaded_at"))
+    for (loaded_at,) in rows(log, "loaded_at"):
+        assert abs(datetime.now(UTC) - loaded_at) < timedelta(minutes=10)
 
 
 def test_strict_stages_fail_and_leave_their_tables(inputs, copy):

@@ -1,6 +1,7 @@
 """Held-out quality on realistic titles, and sound output on awkward and empty tables."""
 
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from cinestrata.models.features import is_held_out
 from cinestrata.models.store import ModelStore
 from cinestrata.reports.sql import GENRE_TITLES
 from cinestrata.sources.inputs import Inputs
+from tests.building import write_inputs
 from tests.comparing import assert_rows, check_each, rows, run_sql, sql_rows
 
 
@@ -23,7 +25,8 @@ class Truth:
         self.media = run_sql("FROM stored_media ORDER BY id", data_dir).to_pandas().set_index("id")
         self.is_large = len(self.media) >= 1000
         self.genres = defaultdict(set)
-        for title, genre in sql_rows(f"WITH {GENRE_TITLES} SELECT id, genre_id FROM shelved", data_dir):
+        links = f"WITH {GENRE_TITLES} SELECT id, genre_id FROM shelved"
+        for title, genre in sql_rows(links, data_dir):
             self.genres[title].add(genre)
         credits = """
         SELECT id, director_id, star_id FROM stored_media JOIN stored_media_stars ON media_id = id
@@ -175,3 +178,39 @@ def test_held_out_answers_change_no_prediction(spark, subtests, small_sample_dir
         assert_rows(model(altered, store).drop(copied_column), expected)
 
     check_each(subtests, answers, check)
+
+
+def test_a_saved_model_scores_another_catalogue(spark, small_sample_dir, awkward_dir):
+    store = ModelStore.temporary(spark)
+    catalog = Inputs(spark, small_sample_dir).catalog
+    trained = rows(regression.predict_gross(catalog, store))
+    elsewhere = regression.predict_gross(Inputs(spark, awkward_dir).catalog, store, train=False)
+    check_gross(elsewhere.toArrow().to_pandas(), Truth(awkward_dir))
+    assert_rows(regression.predict_gross(catalog, store, train=False), trained)
+
+
+@pytest.mark.parametrize("title_id", [1, 5], ids=["trains", "is held out"])
+def test_a_single_title(spark, subtests, tmp_path, title_id):
+    folder = write_inputs(
+        tmp_path,
+        stored_media=[(title_id, 1, "Echo", 2001, "p", 3, 90, Decimal(7), "A ship", 74, 1, 60, 1)],
+        stored_certificates=[(3, "U")],
+        stored_genres=[(4, "Drama")],
+        stored_media_genres=[(title_id, 4)],
+        stored_media_stars=[(title_id, 1)],
+    )
+    held_out = title_id == 5
+
+    def row(given, *learned):
+        return [(title_id, held_out, given, *(None if held_out else value for value in learned))]
+
+    expected = {
+        queries.gross_model: row(0.0, 0.0),
+        queries.meta_score_model: row(74, 74.0, 74.0, 74.0),
+        queries.certificate_model: row(3, 3, 1.0),
+        queries.genre_from_overview: row(1, 4),
+        queries.title_segments: [(title_id, 0, 0.0)],
+        queries.overview_topics: [],
+        queries.casting_recommendations: [],
+    }
+    check_each(subtests, expected, lambda query: assert_rows(query(spark, folder), expected[query]))

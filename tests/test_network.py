@@ -91,16 +91,17 @@ def test_overlapping_crowds_and_hub_lanes_change_no_result(spark):
     members = sorted(
         {(group, node) for group in range(14) for node in random.sample(range(40), group % 9 + 1)}
         | {(group, 0) for group in range(1, 14, 2)}
+        | {(99, node) for node in range(25, 120)}
     )
     graph = brute_graph.weights(members)
     network = Network.of(small_frame(spark, members, MEMBER_COLUMNS), crowd_size=4, lane_size=3)
-    assert network.crowds is not None and max(rows(network.edges, "lane")) > (2,)
+    assert network.has_crowds and max(rows(network.edges, "lane")) > (2,)
     assert_rows(pagerank(network, iterations=3), brute_graph.pagerank(graph, 3).items())
     check_cores(core_numbers(network), graph)
 
 
-def test_a_huge_cast_is_never_expanded_into_pairs(spark):
-    crowd = spark.range(50_000).selectExpr("0L AS group", "id AS node")
+def test_huge_overlapping_casts_are_never_expanded_into_pairs(spark):
+    crowd = spark.range(120_000).selectExpr("-(id div 50000) AS group", "id % 50000 AS node")
     network = Network.of(crowd.union(small_frame(spark, [(1, 7), (1, 8), (1, -1)], MEMBER_COLUMNS)))
     assert network.edges.count() == 6
     assert_rows(

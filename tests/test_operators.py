@@ -30,7 +30,8 @@ def skewed(spark):
         )
         for number in range(2000)
     ]
-    return small_frame(spark, generated, "id bigint, team string, key int, value int").repartition(5)
+    columns = "id bigint, team string, key int, value int"
+    return small_frame(spark, generated, columns).repartition(5)
 
 
 @pytest.fixture
@@ -123,7 +124,9 @@ def test_medians_are_the_same_for_narrow_and_wide_values(spark, largest):
 
 
 @few_examples
-@given(st.lists(st.sampled_from([None, "", "a", "A", "a ", "b", "old"]), min_size=5), st.integers(1, 7))
+@given(
+    st.lists(st.sampled_from([None, "", "a", "A", "a ", "b", "old"]), min_size=5), st.integers(1, 7)
+)
 def test_first_seen_keys_do_not_depend_on_partitioning(spark, names, partitions):
     df = small_frame(spark, enumerate(names), "pos int, name string").repartition(partitions)
     known = small_frame(spark, [(40, "old")], "id bigint, name string")
@@ -155,7 +158,8 @@ def test_each_constraint_finds_its_planted_violations(spark):
     )
     assert_rows(constraints.unique_violations(df, ["b"]), [(5, 2)])
     assert_rows(constraints.foreign_key_violations(df, "b", spark.range(9)), [(2**31, 1)])
-    assert_rows(constraints.type_violations(df, ["a"], {"b": "int"}), [(4, "b", "int", "2147483648")])
+    misfits = constraints.type_violations(df, ["a"], {"b": "int"})
+    assert_rows(misfits, [(4, "b", "int", "2147483648")])
 
 
 def test_tiled_pairs_are_complete_and_distinct(spark):

@@ -44,7 +44,8 @@ def payloads(df, renamed_keys=None):
 
 def test_each_body_gets_its_verdict_and_bad_ones_are_quarantined(spark, warehouse):
     cases = [(number, *case) for number, case in enumerate(VERDICTS)]
-    df = small_frame(spark, cases, "response_id bigint, status_code int, body string, wanted string")
+    columns = "response_id bigint, status_code int, body string, wanted string"
+    df = small_frame(spark, cases, columns)
     assert_rows(
         validate(warehouse, df).select("response_id", "verdict"),
         ((number, verdict) for number, _, _, verdict in cases),
@@ -55,7 +56,8 @@ def test_each_body_gets_its_verdict_and_bad_ones_are_quarantined(spark, warehous
 
 def test_values_are_kept_as_written(spark):
     written = ["7.50", "1E2", "-0", "9" * 5000, "true", '[1.0, "a]" ]', '{ "b":{"c": null}}']
-    bodies = [f'{{"x": "{{", "result": [{{}}, {{"Gross": 1, "Gross" : {value} }}]}}' for value in written]
+    template = '{"x": "{", "result": [{}, {"Gross": 1, "Gross" : VALUE }]}'
+    bodies = [template.replace("VALUE", value) for value in written]
     found = payloads(frame(spark, *bodies)).where("item_index = 1")
     assert_rows(found.select("response_id", "gross"), enumerate(written))
 
