@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from cinestrata import registry
 from cinestrata.incremental.gold import apply_edition, apply_readings
+from cinestrata.incremental.repair import repair_silver
 from cinestrata.plans import export, refresh, silver
 from cinestrata.runtime import scratch
 from cinestrata.runtime.session import build_session
@@ -79,6 +80,11 @@ def _reset_silver(spark: SparkSession, options: Namespace) -> None:
     silver.reset(Warehouse(spark, options.warehouse))
 
 
+def _repair_silver(spark: SparkSession, options: Namespace) -> None:
+    """Fold films that are stored twice and clear keys that point nowhere."""
+    repair_silver(Warehouse(spark, options.warehouse))
+
+
 def _merge_edition(spark: SparkSession, options: Namespace) -> None:
     """Merge raw records into silver, keeping all ids, and rebuild gold."""
     apply_edition(Warehouse(spark, options.warehouse), Inputs(spark, options.input).records)
@@ -142,6 +148,7 @@ def _parser() -> ArgumentParser:
     add("--start-over", action="store_true", help="abandon an unfinished run")
 
     command("reset-silver", _reset_silver, "warehouse")
+    command("repair-silver", _repair_silver, "warehouse")
     command("merge-edition", _merge_edition, "input", "warehouse")
     command("merge-readings", _merge_readings, "input", "warehouse")
     command("export", _export, "warehouse", "output")

@@ -16,6 +16,7 @@ from cinestrata.runtime.scratch import materialise
 VOCABULARY_SIZE = 20_000
 # A word must recur to belong to a theme, and says nothing if a large share of all titles has it.
 MIN_WORD_TITLES = 3
+MIN_WORD_SHARE = 0.001
 MAX_WORD_SHARE = 0.25
 # Each update of the model sees this many titles, or more where all updates would not cover them.
 MIN_BATCH_TITLES = 1_000
@@ -40,7 +41,7 @@ def theme_mixes(
         inputCol="words",
         outputCol="features",
         vocabSize=VOCABULARY_SIZE,
-        minDF=MIN_WORD_TITLES,
+        minDF=max(MIN_WORD_TITLES, MIN_WORD_SHARE * total),
         maxDF=max(MIN_WORD_TITLES, MAX_WORD_SHARE * total),
     ).fit(titles)
     vocabulary = counter.vocabulary
