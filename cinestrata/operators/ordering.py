@@ -23,7 +23,7 @@ from cinestrata.functions.rounding import floor_divide
 from cinestrata.runtime.scratch import materialise
 
 RANGES_PER_PARTITION = 4
-MAX_RANGES = 32_768
+MAX_RANGES = 16_384
 SAMPLES_PER_RANGE = 16
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.

@@ -58,12 +58,14 @@ def load_raw(
 
 def number_records(decoded: DataFrame) -> DataFrame:
     """Explode decoded responses, numbering the records from a running count over responses."""
-    filled = decoded.where(F.col("records") > 0).select("response_id", "records", "items")
-    counted = RangeOrder(filled, ["response_id"]).scan(filled, through=running_sum("records"))
-    record_no = F.col("through") - F.col("records") + F.col("item_index") + 1
-    return source.explode_records(counted, "records", "through").select(
-        record_no.alias("record_no"), "response_id", "item_index", "payload"
+    counts = decoded.where(F.col("records") > 0).select("response_id", "records")
+    offsets = (
+        RangeOrder(counts, ["response_id"])
+        .scan(counts, through=running_sum("records"))
+        .select("response_id", (F.col("through") - F.col("records")).alias("before"))
     )
+    records = source.explode_records(decoded.join(offsets, "response_id"), "before")
+    return records.withColumn("record_no", F.col("before") + F.col("item_index") + 1).drop("before")
 
 
 def _within_ratings(decoded: DataFrame, above: float, under: float) -> DataFrame:

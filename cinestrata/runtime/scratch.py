@@ -21,6 +21,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from cinestrata.runtime.files import Location
+from cinestrata.runtime.session import is_local
 
 _folder_of: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
@@ -32,7 +33,7 @@ def shared_folder(spark: SparkSession) -> Location:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return Location(spark, configured)
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return Location(spark, _local_folder())
 

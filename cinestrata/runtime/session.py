@@ -43,7 +43,16 @@ def build_session(
 
 def with_defaults(spark: SparkSession) -> SparkSession:
     """Apply those of ``SQL_DEFAULTS`` that the session's owner has not set."""
-    for key, value in SQL_DEFAULTS.items():
+    defaults = dict(SQL_DEFAULTS)
+    if is_local(spark):
+        # A stream would otherwise open 200 state stores on this one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process's JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
