@@ -19,21 +19,32 @@ RANGE = "range"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 # Groups: digits before the point, digits after it, exponent.
 _NUMERAL = r"\A *+[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))? *+\z"
-_PLAIN_SMALL_INTEGER = r"\A[0-9]{1,9}\z"
 
 
 class Parsed(NamedTuple):
-    """A parsed number and, where non-null text gave none, why: junk, fraction or range."""
+    """Text read as a number.
 
-    value: Column
+    Attributes:
+        well_formed: Whether the text has the form of such a number.
+        cast: The number by casting alone, which is only right if there is no problem.
+        problem: Why non-null text gives no number: junk, fraction or range.
+    """
+
+    well_formed: Column
+    cast: Column
     problem: Column
 
+    @property
+    def value(self) -> Column:
+        """The number; null if there is a problem."""
+        return F.when(self.problem.isNull(), self.cast)
+
 
 def parse_integer(text: Column) -> Parsed:
     """ASCII digits with an optional sign, as a 32-bit integer."""
-    sound = text.rlike(_INTEGER)
-    value = text.try_cast("int")
-    return Parsed(F.when(sound, value), F.when(~sound, JUNK).when(_lost(text, value), RANGE))
+    well_formed = text.rlike(_INTEGER)
+    cast = text.try_cast("int")
+    return Parsed(well_formed, cast, F.when(~well_formed, JUNK).when(_lost(text, cast), RANGE))
 
 
 def parse_leading_integer(text: Column) -> Parsed:
@@ -48,24 +59,21 @@ def parse_grouped_integer(text: Column) -> Parsed:
 
 def parse_whole_numeral(text: Column) -> Parsed:
     """A decimal numeral whose value is a 32-bit integer: ``'12'``, ``'12.0'`` or ``'1.2e1'``."""
-    plain = text.rlike(_PLAIN_SMALL_INTEGER)
-    sound = text.rlike(_NUMERAL)
+    well_formed = text.rlike(_NUMERAL)
     digits, point = _significant_digits(text)
     whole = (digits == "") | (F.length(digits) <= point)
-    value = text.try_cast("double").try_cast("int")
-    problem = F.when(~sound, JUNK).when(~whole, FRACTION).when(_lost(text, value), RANGE)
-    return Parsed(
-        F.when(plain, text.try_cast("int")).when(sound & whole, value), F.when(~plain, problem)
-    )
+    cast = text.try_cast("double").try_cast("int")
+    problem = F.when(~well_formed, JUNK).when(~whole, FRACTION).when(_lost(text, cast), RANGE)
+    return Parsed(well_formed, cast, problem)
 
 
 def parse_rating(text: Column) -> Parsed:
     """A decimal numeral as ``decimal(2,1)``, with halves rounded away from zero."""
-    sound = text.rlike(_NUMERAL)
+    well_formed = text.rlike(_NUMERAL)
     size = F.abs(text.try_cast("double"))
     # The double keeps absurd exponents away from the exact decimal cast, which would expand them.
-    value = F.when(size < 0.01, F.lit("0")).when(size < 10, text).try_cast("decimal(2,1)")
-    return Parsed(F.when(sound, value), F.when(~sound, JUNK).when(_lost(text, value), RANGE))
+    cast = F.when(size < 0.01, F.lit("0")).when(size < 10, text).try_cast("decimal(2,1)")
+    return Parsed(well_formed, cast, F.when(~well_formed, JUNK).when(_lost(text, cast), RANGE))
 
 
 def numeral_value(text: Column) -> Column:

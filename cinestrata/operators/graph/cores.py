@@ -13,24 +13,32 @@ from pyspark.sql import functions as F
 from cinestrata.operators.graph.network import Network
 from cinestrata.runtime.scratch import advance, materialise
 
-# Sweeps planned as one query. They share a single shuffle of the edges.
+# Full sweeps planned as one query. They share a single shuffle of the edges.
 SWEEPS_PER_QUERY = 4
+# Following only the changes takes several small jobs. It pays once they have less than this share
+# of the edges, in a network with at least this many.
+FRONTIER_SHARE = 0.05
+FRONTIER_MIN_EDGES = 1_000_000
 
 
-def core_numbers(network: Network) -> DataFrame:
+def core_numbers(network: Network, frontier_min_edges: int = FRONTIER_MIN_EDGES) -> DataFrame:
     """Each ``node`` with its ``degree`` and ``core`` number."""
-    degrees = materialise(network.degrees())
-    estimates = degrees.where(F.col("degree") > 0).withColumnRenamed("degree", "core")
-    previous_total, total = None, _total(estimates)
-    while total != previous_total:
-        lowered = estimates
-        for _ in range(1 if network.has_crowds else SWEEPS_PER_QUERY):
-            lowered = _h_indexes(network, lowered)
-        estimates = advance(estimates, lowered)
-        previous_total, total = total, _total(estimates)
-    return degrees.join(estimates, "node", "left").select(
-        "node", "degree", F.coalesce("core", F.lit(0)).cast("int").alias("core")
-    )
+    degree, core = F.col("degree"), F.col("core")
+    state = materialise(network.degrees().withColumns({"core": degree, "fell": degree > 0}))
+    edges = unsettled = _edges_of_fallen(state)
+    while unsettled:
+        estimates = state.select("node", "lanes", "core")
+        if edges >= frontier_min_edges and unsettled < FRONTIER_SHARE * edges:
+            affected = materialise(network.neighbours(state.where("fell")))
+            estimates = _h_indexes(network.towards(affected), estimates)
+        else:
+            for _ in range(1 if network.has_crowds else SWEEPS_PER_QUERY):
+                estimates = _h_indexes(network, estimates)
+        compared = state.join(estimates.select("node", core.alias("new")), "node", "left")
+        lowered = {"core": F.least("new", core), "fell": F.col("new") < core}
+        state = advance(state, compared.withColumns(lowered).drop("new"))
+        unsettled = _edges_of_fallen(state)
+    return state.select("node", "degree", core.cast("int"))
 
 
 def _h_indexes(network: Network, estimates: DataFrame) -> DataFrame:
@@ -54,5 +62,5 @@ def _h_indexes(network: Network, estimates: DataFrame) -> DataFrame:
     )
 
 
-def _total(estimates: DataFrame) -> int:
-    return estimates.agg(F.sum("core")).first()[0] or 0
+def _edges_of_fallen(state: DataFrame) -> int:
+    return state.where("fell").agg(F.sum("degree")).first()[0] or 0

@@ -11,7 +11,7 @@ Two shapes would break a plain edge list, and both are dealt with here once for
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +94,23 @@ class Network:
         per_lane = values.withColumn("lane", lane).drop("lanes").withColumnRenamed("node", "src")
         return self.edges.join(per_lane, ["src", "lane"])
 
+    def neighbours(self, nodes: DataFrame) -> DataFrame:
+        """Every ``node`` that would hear from these, which come with their ``lanes``."""
+        reached = self.send(nodes.select("node", "lanes")).select(F.col("dst").alias("node"))
+        if self.has_crowds:
+            homes = self.crowds.join(nodes, "node", "left_semi").select("home").distinct()
+            reached = reached.union(self.at_home(homes).select("node"))
+        return reached.distinct()
+
+    def towards(self, receivers: DataFrame) -> Network:
+        """This network with only what leads to the given nodes."""
+        wanted = receivers.select("node")
+        return replace(
+            self,
+            edges=self.edges.join(wanted.toDF("dst"), "dst", "left_semi"),
+            homes=self.homes.join(wanted, "node", "left_semi") if self.has_crowds else None,
+        )
+
     def at_home(self, per_home: DataFrame) -> DataFrame:
         """The nodes that have a home, each with that home's rows of ``per_home``."""
         return self.homes.join(materialise(per_home), "home").join(self.nodes, "node")

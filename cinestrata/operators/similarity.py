@@ -31,7 +31,7 @@ def most_similar(
 ) -> DataFrame:
     """``set_id``, ``place``, ``other_id``, ``shared`` and ``similarity``.
 
-    ``members`` has the columns ``set_id`` and ``member``. Ties go to the smaller id.
+    ``members`` has the integer columns ``set_id`` and ``member``. Ties go to the smaller id.
     """
     index_size = max(index_size, min_shared)
     members = materialise(members.distinct())
@@ -70,11 +70,14 @@ def _through_indexes(sets: DataFrame, k: int, min_shared: int, index_size: int)
     )
     fitting = F.filter(F.expr(f"array({choices})"), lambda at: F.array_max(at) < F.size("index"))
     subsets = F.transform(fitting, lambda at: F.transform(at, lambda i: F.get("index", i)))
-    holders = sets.select("set_id", "size", F.explode(subsets).alias("subset"))
+    holders = sets.select("set_id", "size", F.explode(subsets).alias("subset")).withColumns(
+        # Text sorts and hashes much faster than an array does.
+        {"subset": F.col("subset").cast("string"), "shared": F.size("subset")}
+    )
     leaders = top_per_group(holders, ["subset", "size"], ["set_id"], k + 1).select(
         "subset", F.col("set_id").alias("other_id"), F.col("size").alias("other_size")
     )
-    return holders.join(leaders, "subset").withColumn("shared", F.size("subset")).drop("subset")
+    return holders.join(leaders, "subset").drop("subset")
 
 
 def _through_rare_members(members: DataFrame, sets: DataFrame, k: int) -> DataFrame:

@@ -64,7 +64,9 @@ def number_records(decoded: DataFrame) -> DataFrame:
         .scan(counts, through=running_sum("records"))
         .select("response_id", (F.col("through") - F.col("records")).alias("before"))
     )
-    records = source.explode_records(decoded.join(offsets, "response_id"), "before")
+    # Shuffling also evens out the landed files, whose sizes every later stage would inherit.
+    placed = decoded.join(offsets.hint("shuffle_hash"), "response_id")
+    records = source.explode_records(placed, "before")
     return records.withColumn("record_no", F.col("before") + F.col("item_index") + 1).drop("before")
 
 

@@ -10,6 +10,7 @@ import operator
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,45 +30,70 @@ NAME_FIELDS = {
 }
 
 
+@dataclass(frozen=True)
+class NumberForm:
+    """How one kind of number is read. Text that matches ``usual`` certainly has no problem."""
+
+    parse: Callable[[Column], numbers.Parsed]
+    usual: str
+    lenient: bool
+
+    def refuses(self, text: Column) -> Column:
+        problem = self.parse(text).problem
+        return problem.isNotNull() & (problem != numbers.JUNK if self.lenient else True)
+
+    def accepted_value(self, text: Column) -> Column:
+        """The value of text that does not refuse its record."""
+        parsed = self.parse(text)
+        return F.when(parsed.well_formed, parsed.cast) if self.lenient else parsed.cast
+
+
 @dataclass(frozen=True)
 class NumericField:
-    """How a raw text field becomes a column of the fact table."""
+    """A raw text field and the column of the fact table that it becomes."""
 
     field: str
     column: str
-    parse: Callable[[Column], numbers.Parsed]
-    lenient: bool
+    form: NumberForm
 
     def parsed(self) -> numbers.Parsed:
-        return self.parse(F.col(self.field))
+        return self.form.parse(F.col(self.field))
 
-    def refuses(self, problem: Column) -> Column:
-        if self.lenient:
-            return F.coalesce(problem != numbers.JUNK, F.lit(False))
-        return problem.isNotNull()
 
+_RANK = NumberForm(numbers.parse_integer, r"\d{1,9}", lenient=False)
+_DURATION = NumberForm(numbers.parse_leading_integer, r"\d{1,9}(?: min)?", lenient=False)
+_MONEY = NumberForm(numbers.parse_grouped_integer, r"\d{1,3}(?:,\d{3}){0,2}", lenient=False)
+_COUNT = NumberForm(numbers.parse_whole_numeral, r"\d{1,9}", lenient=True)
+_RATING = NumberForm(numbers.parse_rating, r"\d(?:\.\d)?", lenient=True)
 
 NUMERIC_FIELDS = (
-    NumericField("list_rank", "list_rank", numbers.parse_integer, lenient=False),
-    NumericField("runtime", "runtime_minutes", numbers.parse_leading_integer, lenient=False),
-    NumericField("gross", "gross_revenue_usd", numbers.parse_grouped_integer, lenient=False),
-    NumericField("released_year", "released_year", numbers.parse_whole_numeral, lenient=True),
-    NumericField("meta_score", "meta_score", numbers.parse_whole_numeral, lenient=True),
-    NumericField("no_of_votes", "no_of_votes", numbers.parse_whole_numeral, lenient=True),
-    NumericField("user_rating", "user_rating", numbers.parse_rating, lenient=True),
+    NumericField("list_rank", "list_rank", _RANK),
+    NumericField("runtime", "runtime_minutes", _DURATION),
+    NumericField("gross", "gross_revenue_usd", _MONEY),
+    NumericField("released_year", "released_year", _COUNT),
+    NumericField("meta_score", "meta_score", _COUNT),
+    NumericField("no_of_votes", "no_of_votes", _COUNT),
+    NumericField("user_rating", "user_rating", _RATING),
 )
 
 
 def is_refused() -> Column:
     """Whether a raw record cannot be loaded; never null."""
-    return reduce(operator.or_, (spec.refuses(spec.parsed().problem) for spec in NUMERIC_FIELDS))
+    # Inside ``exists`` the exact checks are interpreted. As generated code they would make a method
+    # too large for the JVM to compile, and slow down every record.
+    checks = (
+        F.exists(F.array(*(spec.field for spec in specs)), form.refuses)
+        for form, specs in groupby(NUMERIC_FIELDS, lambda spec: spec.form)
+    )
+    return F.when(_is_usual(), False).otherwise(reduce(operator.or_, checks))
 
 
 def accepted(records: DataFrame) -> DataFrame:
     """The records that can be loaded, with the fact table's column names and types."""
+    typed = {spec.column: spec.form.accepted_value(F.col(spec.field)) for spec in NUMERIC_FIELDS}
     return (
         records.where(~is_refused())
-        .withColumns({spec.column: spec.parsed().value for spec in NUMERIC_FIELDS})
+        .withColumns(typed)
         .drop(*(spec.field for spec in NUMERIC_FIELDS if spec.field != spec.column))
         .withColumnRenamed("series_title", "title")
     )
@@ -80,13 +106,14 @@ def field_problems(records: DataFrame) -> DataFrame:
             F.lit(spec.field).alias("field_name"),
             F.col(spec.field).alias("raw_value"),
             spec.parsed().problem.alias("problem"),
-            F.lit(spec.lenient).alias("lenient"),
+            F.lit(spec.form.lenient).alias("lenient"),
         )
         for spec in NUMERIC_FIELDS
     )
     nulled = F.col("lenient") & (F.col("problem") == numbers.JUNK)
     return (
-        records.select("record_pos", F.inline(F.array(*findings)))
+        records.where(~_is_usual())
+        .select("record_pos", F.inline(F.array(*findings)))
         .where(F.col("problem").isNotNull())
         .withColumn("outcome", F.when(nulled, "nulled").otherwise("refused"))
         .drop("lenient")
@@ -136,3 +163,13 @@ def rating_between(rating: Column, above: float, under: float) -> Column:
     """Whether a raw rating is a number strictly between the bounds."""
     high_enough = numbers.compare_numeral(rating, above) > 0
     return high_enough & (numbers.compare_numeral(rating, under) < 0)
+
+
+def _is_usual() -> Column:
+    """Whether all of a record's numbers are missing or in their usual form.
+
+    Nearly all records are, and this single match spares them the exact checks of seven fields.
+    """
+    texts = (F.coalesce(spec.field, F.lit("0")) for spec in NUMERIC_FIELDS)
+    pattern = ";".join(spec.form.usual for spec in NUMERIC_FIELDS)
+    return F.concat_ws(";", *texts).rlike(rf"\A{pattern}\z")

@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a larger method, so such a stage runs faster in separate pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Let the passes of an iteration share their generated code.
     "spark.sql.codegen.useIdInClassName": "false",
     # Streams accept arbitrarily late rows, so their state belongs on disk, not on the heap.

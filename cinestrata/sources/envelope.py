@@ -22,6 +22,10 @@ NOT_JSON = "not_json"
 NO_RESULT = "no_result"
 USABLE = (OK, EMPTY)
 
+# Responses decoded at a time: enough to convert in bulk, few enough to keep memory low.
+_SLICE_ROWS = 128
+# What Arrow raises for a value that is neither text nor a number, or is not valid Unicode.
+_NOT_PLAIN_TEXT = (pa.ArrowException, UnicodeError)
 _PUNCTUATION = re.compile(r"[ \t\r\n,:]*")
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 _JSON_TYPES = {
@@ -46,17 +50,22 @@ def read_records(
     """Like ``read_verdicts``, plus ``items``: each record's values under ``keys``, as text."""
     as_sent = pa.list_(pa.struct([(key, pa.string()) for key in keys]))
     as_stored = pa.list_(pa.struct([(field, pa.string()) for field in fields]))
-    for batch in batches:
-        outcomes, items = [], [pa.array([], as_sent)]
-        for verdict, found, body in _decode(batch, str):
-            outcomes.append((verdict, len(found)))
-            try:
-                items.append(pa.array([found], as_sent))
-            except (pa.ArrowException, UnicodeError):
-                # Rare: a wanted value is neither text nor a number, or is not valid Unicode.
-                items.append(pa.array([_records_as_written(body)], as_sent))
-        renamed = pa.concat_arrays(items).view(as_stored)
-        yield _summary(batch, outcomes).append_column("items", renamed)
+
+    def storable(found: list[dict], body: str) -> list[dict]:
+        try:
+            pa.scalar(found, as_sent)
+        except _NOT_PLAIN_TEXT:
+            return _records_as_written(body)
+        return found
+
+    for batch in _in_slices(batches):
+        verdicts, results, bodies = zip(*_decode(batch, str))
+        try:
+            items = pa.array(results, as_sent)
+        except _NOT_PLAIN_TEXT:
+            items = pa.array(map(storable, results, bodies), as_sent)
+        summary = _summary(batch, list(zip(verdicts, map(len, results))))
+        yield summary.append_column("items", items.view(as_stored))
 
 
 def read_key_types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,6 +79,12 @@ def read_key_types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _summary(batch, outcomes).append_column("seen", pa.array(seen, pa.list_(entry)))
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _SLICE_ROWS):
+            yield batch.slice(start, _SLICE_ROWS)
+
+
 def _decode(batch: pa.RecordBatch, number: type) -> Iterator[tuple[str, list[dict], str]]:
     """Verdict, records and body of each response, with JSON numbers turned into ``number``."""
     decoder = json.JSONDecoder(parse_int=number, parse_float=number, parse_constant=_reject)

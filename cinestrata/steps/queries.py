@@ -267,9 +267,9 @@ def check_type_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed(inputs: Inputs, field: str) -> DataFrame:
-    value, problem = next(spec.parsed() for spec in records.NUMERIC_FIELDS if spec.field == field)
+    parsed = next(spec.parsed() for spec in records.NUMERIC_FIELDS if spec.field == field)
     given = inputs.records.select("record_pos", field)
-    return given.withColumns({"parsed": value, "problem": problem})
+    return given.withColumns({"parsed": parsed.value, "problem": parsed.problem})
 
 
 def _per_director(inputs: Inputs, measure: Column) -> DataFrame:

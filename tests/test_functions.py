@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinestrata.functions import dates, numbers, rounding, text
+from cinestrata.plans import records
 from cinestrata.runtime.actions import small_frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows
 
 NUMERALS = [
     "".join(parts)
@@ -31,6 +32,10 @@ def texts(spark, request):
     spark.conf.unset("spark.sql.ansi.enabled")
 
 
+def outcome(parsed):
+    return parsed.value, parsed.problem
+
+
 def exactly(numeral):
     sound = re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", numeral, re.ASCII)
     return Decimal(numeral) if sound else None
@@ -56,9 +61,9 @@ def test_numerals_are_read_exactly(texts):
     column = F.col("text")
     parsed = texts.select(
         column,
-        *numbers.parse_integer(column),
-        *numbers.parse_whole_numeral(column),
-        *numbers.parse_rating(column),
+        *outcome(numbers.parse_integer(column)),
+        *outcome(numbers.parse_whole_numeral(column)),
+        *outcome(numbers.parse_rating(column)),
     )
     assert_rows(
         parsed,
@@ -104,7 +109,26 @@ def test_numerals_are_compared_exactly(texts):
     ],
 )
 def test_units_commas_nulls_and_absurd_exponents(spark, parse, given, expected):
-    assert_rows(spark.range(1).select(*parse(F.lit(given).cast("string"))), [expected])
+    assert_rows(spark.range(1).select(*outcome(parse(F.lit(given).cast("string")))), [expected])
+
+
+def test_the_shortcut_for_usual_records_agrees_with_the_exact_checks(texts):
+    more = ["999999999", "1,000,000,000", "999,999,999", "5 min", "5 min ", "9.9", "1;1", None]
+    texts = texts.union(small_frame(texts.sparkSession, zip(more), "text string"))
+    fields = [spec.field for spec in records.NUMERIC_FIELDS]
+    raw = texts.withColumn("varied", F.explode(F.lit(fields))).select(
+        F.struct("varied", "text").cast("string").alias("record_pos"),
+        *(F.when(F.col("varied") == field, F.col("text")).alias(field) for field in fields),
+    )
+    parsed = {spec: spec.parsed() for spec in records.NUMERIC_FIELDS}
+    loadable = raw
+    for spec, number in parsed.items():
+        harmless = (number.problem == "junk") & spec.form.lenient
+        loadable = loadable.where(number.problem.isNull() | harmless)
+    assert_rows(
+        records.accepted(raw).select("record_pos", *(spec.column for spec in parsed)),
+        rows(loadable.select("record_pos", *(number.value for number in parsed.values()))),
+    )
 
 
 def test_integer_division_rounds_halves_as_named(spark):

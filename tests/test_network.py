@@ -100,6 +100,14 @@ def test_overlapping_crowds_and_hub_lanes_change_no_result(spark):
     check_cores(core_numbers(network), graph)
 
 
+def test_following_only_the_changes_finishes_a_cascade(spark):
+    # The chain unravels from its loose end, one node per sweep, until it reaches the crowd.
+    chain = [(link, node) for link in range(1, 7) for node in (-link, 1 - link)]
+    members = [*((0, node) for node in range(100)), *chain]
+    network = Network.of(small_frame(spark, members, MEMBER_COLUMNS))
+    check_cores(core_numbers(network, frontier_min_edges=0), brute_graph.weights(members))
+
+
 def test_huge_overlapping_casts_are_never_expanded_into_pairs(spark):
     crowd = spark.range(120_000).selectExpr("-(id div 50000) AS group", "id % 50000 AS node")
     network = Network.of(crowd.union(small_frame(spark, [(1, 7), (1, 8), (1, -1)], MEMBER_COLUMNS)))
