@@ -70,34 +70,34 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     )
     if options.json_files:
         responses = read_json_files(spark, options.input)
-        refresh.refresh(Warehouse(spark, options.warehouse), responses, settings)
+        refresh.refresh(_writable(spark, options), responses, settings)
     else:
         refresh.refresh_folder(spark, options.input, options.warehouse, settings)
 
 
 def _reset_silver(spark: SparkSession, options: Namespace) -> None:
     """Replace the silver tables with empty ones."""
-    silver.reset(Warehouse(spark, options.warehouse))
+    silver.reset(_writable(spark, options))
 
 
 def _repair_silver(spark: SparkSession, options: Namespace) -> None:
     """Fold films that are stored twice and clear keys that point nowhere."""
-    repair_silver(Warehouse(spark, options.warehouse))
+    repair_silver(_writable(spark, options))
 
 
 def _merge_edition(spark: SparkSession, options: Namespace) -> None:
     """Merge raw records into silver, keeping all ids, and rebuild gold."""
-    apply_edition(Warehouse(spark, options.warehouse), Inputs(spark, options.input).records)
+    apply_edition(_writable(spark, options), Inputs(spark, options.input).records)
 
 
 def _merge_readings(spark: SparkSession, options: Namespace) -> None:
     """Apply readings to the fact table, the metrics and the mart by year."""
-    apply_readings(Warehouse(spark, options.warehouse), Inputs(spark, options.input).readings)
+    apply_readings(_writable(spark, options), Inputs(spark, options.input).readings)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Take in the files that have landed since the last run, and publish the table."""
-    job = STREAMS[options.table](Warehouse(spark, options.warehouse))
+    job = STREAMS[options.table](_writable(spark, options))
     inputs = Inputs(spark, options.input)
     job.start(inputs, files_per_batch=options.files_per_batch).awaitTermination()
     job.publish()
@@ -117,6 +117,10 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show()
 
 
+def _writable(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse.for_writing(spark, options.warehouse)
+
+
 def _print_queries() -> None:
     for package in registry.PACKAGES:
         print(f"{package}:")

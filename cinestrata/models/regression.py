@@ -90,7 +90,8 @@ def _fit(training: DataFrame, store: ModelStore) -> None:
     )
     # A title's own part in its director's effect is left out, or its error would look too small.
     error = residual - F.zeroifnull((F.col("residual_sum") - residual) / (F.col("weight") - 1))
-    margin = F.percentile_approx(F.abs(error), COVERAGE).alias("margin")
+    # Both targets are bounded, so in hundredths the errors take few enough values to count exactly.
+    margin = F.percentile(F.bround(F.abs(error), 2), COVERAGE).alias("margin")
     store.save_table("margin", fitted.join(effects, "director_id", "left").agg(margin))
 
 

@@ -5,6 +5,7 @@ Each runs its job in a temporary warehouse and returns what was written there.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,8 +89,7 @@ def silver_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the typed fact table, setting aside the records that cannot be loaded."""
     warehouse = Warehouse.temporary(spark)
     raw = Inputs(spark, data_dir).records
-    silver.load_dimensions(warehouse, raw, silver.FACT_DIMENSIONS)
-    silver.load_fact(warehouse, records.with_ids(raw))
+    _load_through_fact(warehouse, raw, silver.FACT_DIMENSIONS)
     return warehouse.read(tables.MEDIA)
 
 
@@ -97,9 +97,7 @@ def silver_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver layer and show the links from its titles to their genres and stars."""
     warehouse = Warehouse.temporary(spark)
     raw = Inputs(spark, data_dir).records
-    numbered = records.with_ids(raw)
-    silver.load_dimensions(warehouse, raw)
-    silver.load_fact(warehouse, numbered)
+    numbered = _load_through_fact(warehouse, raw, tables.DIMENSIONS)
     silver.load_bridges(warehouse, numbered)
     return union_all(
         warehouse.read(bridge).select(
@@ -165,6 +163,16 @@ def catalog_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _load_through_fact(warehouse: Warehouse, raw: DataFrame, kinds: Collection[str]) -> DataFrame:
+    """Load these dimensions and the fact table, and return the records with their ids."""
+    numbered, _ = run_together(
+        warehouse.spark,
+        [lambda: records.with_ids(raw), lambda: silver.load_dimensions(warehouse, raw, kinds)],
+    )
+    silver.load_fact(warehouse, numbered)
+    return numbered
+
+
 def _warehouse_with_log(inputs: Inputs) -> Warehouse:
     warehouse = Warehouse.temporary(inputs.spark)
     warehouse.replace(tables.AUDIT_LOG, inputs.log)

@@ -80,7 +80,8 @@ def refresh_folder(
     options: RefreshOptions = RefreshOptions(),
 ) -> list[StageOutcome]:
     """Refresh the warehouse from the responses that have landed in an input folder."""
-    return refresh(Warehouse(spark, warehouse_dir), Inputs(spark, input_dir).responses, options)
+    warehouse = Warehouse.for_writing(spark, warehouse_dir)
+    return refresh(warehouse, Inputs(spark, input_dir).responses, options)
 
 
 def refresh(

@@ -90,13 +90,13 @@ ACCEPTED = f"""{PROBLEMS},
 accepted AS (
   SELECT id, record_pos, series_title AS title, poster_link, certificate, genre, overview, director,
     star1, star2, star3, star4,
-    CAST({number("list_rank")} AS INT) AS list_rank,
-    CAST({number("released_year")} AS INT) AS released_year,
-    CAST({number("runtime")} AS INT) AS runtime_minutes,
+    TRY_CAST({number("list_rank")} AS INT) AS list_rank,
+    TRY_CAST({number("released_year")} AS INT) AS released_year,
+    TRY_CAST({number("runtime")} AS INT) AS runtime_minutes,
     {RATING} AS user_rating,
-    CAST({number("meta_score")} AS INT) AS meta_score,
-    CAST({number("no_of_votes")} AS INT) AS no_of_votes,
-    CAST({number("gross")} AS INT) AS gross_revenue_usd
+    TRY_CAST({number("meta_score")} AS INT) AS meta_score,
+    TRY_CAST({number("no_of_votes")} AS INT) AS no_of_votes,
+    TRY_CAST({number("gross")} AS INT) AS gross_revenue_usd
   FROM (SELECT *, row_number() OVER (ORDER BY record_pos) AS id FROM records)
   WHERE record_pos NOT IN (SELECT record_pos FROM problems WHERE outcome = 'refused')
 )"""

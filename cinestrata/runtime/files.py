@@ -44,12 +44,10 @@ class Location:
         file_system, path = self.hadoop()
         file_system.mkdirs(path)
 
-    def children(self) -> list[str]:
-        """Names directly inside this folder; none if it does not exist."""
-        file_system, path = self.hadoop()
-        if not file_system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    def children(self, pattern: str = "*") -> list[str]:
+        """The names directly inside this folder that match a glob; none if it does not exist."""
+        file_system, path = (self / pattern).hadoop()
+        return sorted(status.getPath().getName() for status in file_system.globStatus(path) or ())
 
     def create_json(self, value: Any) -> None:
         """Create a JSON file that appears whole or not at all."""

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinestrata.runtime.files import Location
 from cinestrata.runtime.session import is_local
 
-_folder_of: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -47,25 +47,32 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
     return folder
 
 
+def leftovers(spark: SparkSession, purpose: str) -> list[Location]:
+    """The folders made for this purpose, by any run, that have not been freed."""
+    shared = shared_folder(spark)
+    return [shared / name for name in shared.children(f"cinestrata-{purpose}-*")]
+
+
 def materialise(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once and return its durable copy, read through ``spark`` if one is given."""
     spark = spark or df.sparkSession
     folder = new_folder(spark, "table")
     df.write.parquet(folder.path)
     copy = spark.read.schema(df.schema).parquet(folder.path)
-    _folder_of[copy] = folder
+    _folders[copy] = folder
     return copy
 
 
-def is_materialised(df: DataFrame) -> bool:
-    return df in _folder_of
+def folder_of(df: DataFrame) -> Location | None:
+    """Where a result of ``materialise`` is stored; None for any other frame."""
+    return _folders.get(df)
 
 
 def release(*copies: DataFrame) -> None:
     """Free results of ``materialise`` that nothing will read again. Other frames are ignored."""
     for copy in copies:
-        if copy in _folder_of:
-            _remove(_folder_of.pop(copy))
+        if copy in _folders:
+            _remove(_folders.pop(copy))
 
 
 def advance(old: DataFrame | None, new: DataFrame) -> DataFrame:
@@ -88,7 +95,7 @@ def scope() -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-    for folder in made:
+    for folder in reversed(made):
         _remove(folder)
 
 

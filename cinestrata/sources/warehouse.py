@@ -5,20 +5,19 @@ It expects one writer at a time. Rows that a job sets aside go to ``quarantine/<
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+import time
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from cinestrata import tables
-from cinestrata.operators import constraints
-from cinestrata.operators.reshape import conform, union_all
+from cinestrata.operators.reshape import conform
 from cinestrata.runtime import scratch
 from cinestrata.runtime.actions import run_for_each, run_together, small_frame
 from cinestrata.runtime.files import Location
 from cinestrata.runtime.session import with_defaults
+from cinestrata.sources import checks
 from cinestrata.sources.catalog import Catalog
 from cinestrata.tables import Table
 
@@ -40,14 +39,6 @@ class IncompleteTable(Exception):
     """A table is absent, or the write that should have produced it did not finish."""
 
 
-@dataclass(frozen=True)
-class _Check:
-    table: Table
-    constraint: str
-    key: tuple[str, ...]
-    bad_keys: DataFrame
-
-
 class Warehouse:
     """Reads, replaces, appends to and publishes the declared tables under one root folder."""
 
@@ -55,6 +46,13 @@ class Warehouse:
         self.spark = with_defaults(spark)
         self.root = Location(spark, root)
 
+    @classmethod
+    def for_writing(cls, spark: SparkSession, root: str) -> Warehouse:
+        """Open a warehouse as its only writer, finishing what the last writer left half done."""
+        warehouse = cls(spark, root)
+        warehouse.recover()
+        return warehouse
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared scratch folder."""
@@ -81,6 +79,9 @@ class Warehouse:
         """Whether the table is there and was written to its end."""
         return self.location(table).is_committed()
 
+    def is_half_written(self, table: Table) -> bool:
+        return self.location(table).exists() and not self.has(table)
+
     def is_newer(self, table: Table, than: Table) -> bool:
         """Whether ``table`` exists and ``than`` has not been replaced since it was."""
         return self.location(table).committed_at() > self.location(than).committed_at()
@@ -152,6 +153,7 @@ class Warehouse:
             candidates, *_ = run_together(self.spark, [partial(self._stage, frames), *quarantining])
             violations = self._verify(stage, candidates, foreign_keys)
             if not violations:
+                self._leave_note(candidates)
                 self.replace_all(candidates)
         if violations:
             raise ConstraintViolation(stage, violations)
@@ -167,16 +169,50 @@ class Warehouse:
         if violations:
             raise ConstraintViolation(stage, violations)
 
+    def recover(self) -> None:
+        """Finish a ``publish`` that died while replacing its tables, from their checked copies."""
+        files = (folder / "note.json" for folder in scratch.leftovers(self.spark, "publishing"))
+        notes = (file.read_json() for file in files if file.exists())
+        own = [note for note in notes if note["warehouse"] == self.root.path]
+        if not own:
+            return
+        latest = max(own, key=lambda note: note["written_at"])
+        copies = {Table(*declared): folder for folder, *declared in latest["copies"]}
+        if not all(map(self.has, copies)):
+            self.replace_all({table: self.spark.read.parquet(copies[table]) for table in copies})
+
     def _stage(self, frames: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
         return run_for_each(self.spark, frames, lambda table: _durable_copy(table, frames[table]))
 
     def _verify(
         self, stage: str, candidates: Mapping[Table, DataFrame], foreign_keys: bool
     ) -> dict[Table, int]:
-        checks = list(_key_checks(candidates))
-        if foreign_keys:
-            checks += self._foreign_key_checks(candidates)
-        return self._report(stage, _failed(checks), candidates)
+        """Count each table's rows that break a constraint, and quarantine them."""
+
+        def rows_of(table: Table) -> DataFrame:
+            return candidates[table] if table in candidates else self.read(table)
+
+        due: list[checks.Check] = []
+        for table, rows in candidates.items():
+            due += checks.key_checks(table, rows)
+            if foreign_keys:
+                due += checks.foreign_key_checks(table, rows, rows_of)
+        failed = checks.failing(due)
+        if not failed:
+            return {}
+        name = f"{stage}_violations"
+        self.quarantine(name, checks.offending_rows(failed))
+        counts = dict(self.quarantined(name).groupBy("table_name").count().collect())
+        return {check.table: counts[check.table.name] for check in failed}
+
+    def _leave_note(self, candidates: Mapping[Table, DataFrame]) -> None:
+        """Tell ``recover`` where the checked copies are. The note is freed along with them."""
+        copies = [
+            [scratch.folder_of(df).path, table.layer, table.name, table.columns]
+            for table, df in candidates.items()
+        ]
+        note = {"warehouse": self.root.path, "written_at": time.time(), "copies": copies}
+        (scratch.new_folder(self.spark, "publishing") / "note.json").create_json(note)
 
     def _writer(self, table: Table, df: DataFrame) -> DataFrameWriter:
         df = conform(df, table.schema)
@@ -186,71 +222,10 @@ class Warehouse:
         writer = df.write.format("parquet").option("path", self.location(table).path)
         return writer.partitionBy(*table.partitioned_by)
 
-    def _foreign_key_checks(self, candidates: Mapping[Table, DataFrame]) -> Iterator[_Check]:
-        for table, df in candidates.items():
-            for name, parent in table.foreign_keys:
-                parent_rows = candidates[parent] if parent in candidates else self.read(parent)
-                bad_keys = constraints.foreign_key_violations(df, name, parent_rows)
-                yield _Check(table, f"foreign key {name}", (name,), bad_keys)
-
-    def _report(
-        self, stage: str, failed: list[_Check], candidates: Mapping[Table, DataFrame]
-    ) -> dict[Table, int]:
-        """Save the rows behind failed checks, each once, and count them per table."""
-        broken = {check.table.name: check.table for check in failed}
-        if not broken:
-            return {}
-        name = f"{stage}_violations"
-        self.quarantine(
-            name,
-            union_all(
-                _offending_rows(candidates[table], [c for c in failed if c.table == table])
-                for table in broken.values()
-            ),
-        )
-        counts = self.quarantined(name).groupBy("table_name").count().collect()
-        return {broken[table_name]: rows for table_name, rows in counts}
-
 
 def _durable_copy(table: Table, df: DataFrame) -> DataFrame:
+    """A scratch table with at least the declared columns, in their types."""
     conformed = conform(df, table.schema)
-    if scratch.is_materialised(df) and set(conformed.dtypes) <= set(df.dtypes):
-        return conformed
+    if scratch.folder_of(df) and set(conformed.dtypes) <= set(df.dtypes):
+        return df
     return scratch.materialise(conformed)
-
-
-def _key_checks(candidates: Mapping[Table, DataFrame]) -> Iterator[_Check]:
-    for table, df in candidates.items():
-        if table.primary_key:
-            bad_keys = constraints.primary_key_violations(df, table.primary_key)
-            yield _Check(table, "primary key", table.primary_key, bad_keys)
-        for name in table.unique:
-            bad_keys = constraints.unique_violations(df, [name])
-            yield _Check(table, f"unique {name}", (name,), bad_keys)
-
-
-def _failed(checks: list[_Check]) -> list[_Check]:
-    """Run all checks as one query that reads only key columns."""
-    if not checks:
-        return []
-    found = union_all(
-        check.bad_keys.select(F.lit(index).alias("check")) for index, check in enumerate(checks)
-    )
-    return [checks[index] for (index,) in sorted(found.distinct().collect())]
-
-
-def _offending_rows(df: DataFrame, checks: list[_Check]) -> DataFrame:
-    """The rows of one table that fail its checks, as JSON, with the constraints they break."""
-    marked = df
-    for index, check in enumerate(checks):
-        key = F.struct(*check.key)
-        marks = check.bad_keys.select(
-            key.alias(f"_key{index}"), F.lit(check.constraint).alias(f"_broken{index}")
-        )
-        marked = marked.withColumn(f"_key{index}", key).join(marks, f"_key{index}", "left")
-    broken = F.array_compact(F.array(*(f"_broken{index}" for index in range(len(checks)))))
-    return marked.select(
-        F.lit(checks[0].table.name).alias("table_name"),
-        broken.alias("constraints"),
-        F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"),
-    ).where(F.size("constraints") > 0)

@@ -72,6 +72,10 @@ class DimensionKeys(UpsertJob):
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         names = self.detach(batch)
+        for table in tables.DIMENSIONS.values():
+            # A first attempt may have died while it was creating the table.
+            if batch_id == 0 and self.warehouse.is_half_written(table):
+                self.warehouse.append(table, self.warehouse.empty(table))
 
         def new_rows(kind: str) -> DataFrame:
             own = names.where(F.col("dimension") == kind).withColumnRenamed("name", kind)

@@ -36,7 +36,7 @@ class BatchLog:
 
     def last_batch(self) -> int:
         """The id of the newest finished batch, or -1."""
-        names = (name for name in self._folder.children() if name.startswith("batch="))
+        names = self._folder.children("batch=*")
         newest = max((int(name.removeprefix("batch=")) for name in names), default=-1)
         return newest if newest < 0 or self.has(newest) else newest - 1
 

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from cinestrata.runtime import scratch
 from cinestrata.runtime.actions import small_frame
 from cinestrata.runtime.session import with_defaults
-from cinestrata.sources.warehouse import ConstraintViolation, IncompleteTable
+from cinestrata.sources.warehouse import ConstraintViolation, IncompleteTable, Warehouse
 from cinestrata.tables import DIRECTORS, Table
 from tests.comparing import assert_rows
 
@@ -70,6 +70,23 @@ def test_a_half_written_table_is_not_handed_out(spark, warehouse):
         warehouse.read(DIRECTORS)
 
 
+def test_the_next_writer_finishes_a_publish_that_died(spark, warehouse, monkeypatch):
+    warehouse.publish("films", frames(spark, [(1, "Dee")], [(1, 1)]))
+    replace = warehouse.replace
+
+    def dying(table, df):
+        replace(table, df.where("raise_error('lost')::boolean") if table == FILMS else df)
+
+    with monkeypatch.context() as patch, pytest.raises(PySparkException):
+        patch.setattr(warehouse, "replace", dying)
+        warehouse.publish("films", frames(spark, [(2, "Kim")], [(5, 2)]))
+    assert warehouse.is_half_written(FILMS)
+
+    assert_rows(Warehouse.for_writing(spark, warehouse.root.path).read(FILMS), [(5, 2)])
+    warehouse.publish("films", frames(spark, [(3, "Lee")], [(6, 3)]))
+    assert_rows(Warehouse.for_writing(spark, warehouse.root.path).read(FILMS), [(6, 3)])
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     outer = scratch.materialise(spark.range(2))
