@@ -52,11 +52,13 @@ class Network:
         """Build the network from distinct rows of ``group`` and ``node``."""
         sizes = materialise(members.groupBy("group").agg(F.count("*").alias("size")))
         sized = members.join(sizes, "group")
+        senders = members.withColumnRenamed("node", "src")
         is_crowd = F.col("size") > crowd_size
         if sizes.where(is_crowd).isEmpty():
             nodes = _nodes(sized.withColumn("receivers", F.col("size")), lane_size)
-            edges = _edges(members, members, nodes).withColumn("at_home", F.lit(False))
-            return cls(nodes, materialise(edges))
+            # No group exceeds the crowd size, which bounds what each row turns into.
+            edges = _edges(_targets(members, nodes).join(senders, "group"), nodes)
+            return cls(nodes, materialise(edges.withColumn("at_home", F.lit(False))))
 
         at_home = _home_memberships(sized.where(is_crowd))
         homes, crowds = _homes_and_crowds(at_home, members)
@@ -64,8 +66,9 @@ class Network:
         receivers = materialise(abroad.groupBy("group").agg(F.count("*").alias("receivers")))
         nodes = _nodes(sized.join(receivers, "group", "left"), lane_size)
         housemates = crowds.select("home", F.col("node").alias("src"), F.lit(True).alias("at_home"))
+        pairs = pair_up(materialise(_targets(abroad, nodes)), senders, "group", "dst", "src")
         edges = (
-            _edges(members, abroad, nodes)
+            _edges(pairs, nodes)
             .join(homes.select(F.col("node").alias("dst"), "home"), "dst", "left")
             .join(housemates, ["home", "src"], "left")
             .fillna({"at_home": False})
@@ -124,14 +127,16 @@ def _nodes(memberships: DataFrame, lane_size: int) -> DataFrame:
     )
 
 
-def _edges(senders: DataFrame, receivers: DataFrame, nodes: DataFrame) -> DataFrame:
-    """An edge to each receiving member from every other member of its group."""
-    targets = receivers.join(nodes, "node").select("group", "node", "strength", "lanes")
-    targets = materialise(targets.toDF("group", "dst", "dst_strength", "dst_lanes"))
+def _targets(receivers: DataFrame, nodes: DataFrame) -> DataFrame:
+    described = receivers.join(nodes, "node").select("group", "node", "strength", "lanes")
+    return described.toDF("group", "dst", "dst_strength", "dst_lanes")
+
+
+def _edges(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Weighted edges on lanes, from each target paired with every ``src`` of its groups."""
     hubs = nodes.where(F.col("lanes") > 1).select(F.col("node").alias("src"), "lanes")
     return (
-        pair_up(targets, senders.withColumnRenamed("node", "src"), "group", "dst", "src")
-        .where(F.col("src") != F.col("dst"))
+        pairs.where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst", "dst_strength", "dst_lanes")
         .agg(F.count("*").alias("weight"))
         .join(hubs, "src", "left")

@@ -1,14 +1,14 @@
 """Each set's exact top k by Jaccard similarity, without comparing all sets that overlap.
 
-Popular members make almost every pair of sets a candidate, so pairs are found in two ways:
-
-* A set's few most popular members are its *index*. For every subset of an index and every set size,
-  only the k + 1 smallest ids that have it are kept: a set with a larger id is beaten by all of
-  those, for anyone who shares just that subset.
-* Any other overlap includes a member that is among the rarer ones of one of the two sets, and is
-  found by joining on those members. Of equal sets only the first k + 1 can be anyone's match.
-
-Together the two cover every pair that can reach a top k.
+Popular members make almost every pair of sets a candidate. The way out is that among sets of one
+size that all hold certain members, only the k + 1 smallest ids matter to anyone who shares just
+those members: the others lose the tie. That is used twice:
+
+* A set's few most popular members are its *index*. Overlaps inside both indexes are found through
+  the leaders of each subset of an index.
+* Any other overlap has a member outside one of the two indexes. If that member is in few sets, they
+  are paired directly. Otherwise it is *famous*, and only the leaders of each *line-up*, the sets
+  with the same famous members, are paired.
 """
 
 from __future__ import annotations
@@ -20,30 +20,39 @@ from pyspark.sql import functions as F
 
 from cinestrata.functions.digests import set_digest
 from cinestrata.operators.pairs import pair_up
-from cinestrata.operators.selection import top_per_group
+from cinestrata.operators.selection import filled, top_per_group
 from cinestrata.runtime.scratch import materialise
 
 INDEX_SIZE = 5
+FAMOUS_ABOVE = 128
 
 
 def most_similar(
-    members: DataFrame, k: int, min_shared: int = 1, index_size: int = INDEX_SIZE
+    members: DataFrame,
+    k: int,
+    min_shared: int = 1,
+    index_size: int = INDEX_SIZE,
+    famous_above: int = FAMOUS_ABOVE,
 ) -> DataFrame:
     """``set_id``, ``place``, ``other_id``, ``shared`` and ``similarity``.
 
     ``members`` has the integer columns ``set_id`` and ``member``. Ties go to the smaller id.
     """
     index_size = max(index_size, min_shared)
-    members = materialise(members.distinct())
+    members = indexed = materialise(members.distinct())
     sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
     all_indexed = sizes.where(F.col("size") > index_size).isEmpty()
-    indexed = members if all_indexed else _most_popular(members, index_size)
+    if not all_indexed:
+        popularity = materialise(members.groupBy("member").agg(F.count("*").alias("popularity")))
+        members = materialise(members.join(popularity, "member"))
+        indexed = top_per_group(members, ["set_id"], [F.desc("popularity"), "member"], index_size)
     indexes = indexed.groupBy("set_id").agg(F.sort_array(F.collect_list("member")).alias("index"))
     sets = materialise(indexes.join(sizes, "set_id").where(F.col("size") >= min_shared))
 
-    overlaps = _through_indexes(sets, k, min_shared, index_size)
+    overlaps = _inside_indexes(sets, k, min_shared, index_size)
     if not all_indexed:
-        overlaps = overlaps.unionByName(_through_rare_members(members, sets, k))
+        members = members.withColumn("famous", F.col("popularity") > famous_above)
+        overlaps = overlaps.union(_beyond_indexes(members, sets, k).select(*overlaps.columns))
     shared = F.col("shared")
     scored = (
         overlaps.where((F.col("set_id") != F.col("other_id")) & (shared >= min_shared))
@@ -55,14 +64,8 @@ def most_similar(
     return best.select("set_id", "place", "other_id", "shared", "similarity")
 
 
-def _most_popular(members: DataFrame, index_size: int) -> DataFrame:
-    popularity = materialise(members.groupBy("member").count())
-    ranked = members.join(popularity, "member")
-    return top_per_group(ranked, ["set_id"], [F.desc("count"), "member"], index_size)
-
-
-def _through_indexes(sets: DataFrame, k: int, min_shared: int, index_size: int) -> DataFrame:
-    """Overlaps within indexes. ``shared`` is a lower bound, and exact for pairs in a top k."""
+def _inside_indexes(sets: DataFrame, k: int, min_shared: int, index_size: int) -> DataFrame:
+    """Pairs that overlap in their indexes. ``shared`` counts only that, so it is a lower bound."""
     choices = ", ".join(
         f"array({', '.join(map(str, positions))})"
         for length in range(min_shared, index_size + 1)
@@ -74,34 +77,48 @@ def _through_indexes(sets: DataFrame, k: int, min_shared: int, index_size: int)
         # Text sorts and hashes much faster than an array does.
         {"subset": F.col("subset").cast("string"), "shared": F.size("subset")}
     )
-    leaders = top_per_group(holders, ["subset", "size"], ["set_id"], k + 1).select(
-        "subset", F.col("set_id").alias("other_id"), F.col("size").alias("other_size")
-    )
-    return holders.join(leaders, "subset").drop("subset")
+    return holders.join(_leaders(holders, "subset", k), "subset").drop("subset")
 
 
-def _through_rare_members(members: DataFrame, sets: DataFrame, k: int) -> DataFrame:
-    """Exact overlaps of the pairs that share a member outside either one's index."""
-    contents = members.groupBy("set_id").agg(set_digest("member").alias("content"))
-    eligible = top_per_group(contents, ["content"], ["set_id"], k + 1)
+def _beyond_indexes(members: DataFrame, sets: DataFrame, k: int) -> DataFrame:
+    """Pairs that share a member outside either one's index, with their exact ``shared``."""
+    lineups = members.where("famous").groupBy("set_id").agg(set_digest("member").alias("lineup"))
+    sets = materialise(sets.join(lineups, "set_id", "left"))
+    outside = ~F.array_contains("index", F.col("member"))
+    members = materialise(members.join(sets, "set_id").withColumn("outside", outside))
 
-    own = materialise(
-        members.join(sets, "set_id").withColumn("rare", ~F.array_contains("index", F.col("member")))
-    )
-    others = materialise(
-        own.join(eligible, "set_id", "left_semi").select(
-            "member",
-            F.col("set_id").alias("other_id"),
-            *(F.col(name).alias(f"other_{name}") for name in ("size", "index", "rare")),
-        )
-    )
-    rare_here = pair_up(own.where("rare"), others, "member", "set_id", "other_id")
-    rare_there = pair_up(
-        own.where(~F.col("rare")), others.where("other_rare"), "member", "set_id", "other_id"
+    quiet = _shared_outside(members.where(~F.col("famous")), "set_id", "other_id")
+    in_lineups = members.where("famous").select("lineup", "member", "outside").distinct()
+    famous = materialise(_shared_outside(materialise(in_lineups), "lineup", "other_lineup"))
+
+    lined_up = filled(sets, "lineup")
+    leaders = _leaders(lined_up, "lineup", k).withColumnRenamed("lineup", "other_lineup")
+    led = pair_up(lined_up, famous.join(leaders, "other_lineup"), "lineup", "set_id", "other_id")
+    others = sets.select("set_id", "size", "index", "lineup").toDF(
+        "other_id", "other_size", "other_index", "other_lineup"
     )
     in_both_indexes = F.size(F.array_intersect("index", "other_index"))
     return (
-        rare_here.unionByName(rare_there)
-        .groupBy("set_id", "size", "other_id", "other_size")
-        .agg((F.count("*") + F.max(in_both_indexes)).alias("shared"))
+        quiet.union(led.select("set_id", "other_id", F.lit(0)))
+        .groupBy("set_id", "other_id")
+        .agg(F.sum("count").alias("quiet"))
+        .join(sets, "set_id")
+        .join(others, "other_id")
+        .join(famous, ["lineup", "other_lineup"], "left")
+        .withColumn("shared", in_both_indexes + F.col("quiet") + F.zeroifnull("count"))
     )
+
+
+def _shared_outside(members: DataFrame, owner: str, other: str) -> DataFrame:
+    """For each pair of owners, the ``count`` of shared members that are outside for either."""
+    left = members.select("member", owner, "outside")
+    right = left.toDF("member", other, "other_outside")
+    here = pair_up(left.where("outside"), right, "member", owner, other)
+    there = pair_up(left.where("NOT outside"), right.where("other_outside"), "member", owner, other)
+    return here.unionByName(there).groupBy(owner, other).count()
+
+
+def _leaders(sets: DataFrame, held: str, k: int) -> DataFrame:
+    """The k + 1 smallest ids of each size that hold the same thing; one may be the asker itself."""
+    first = top_per_group(sets, [held, "size"], ["set_id"], k + 1)
+    return first.select(held, "set_id", "size").toDF(held, "other_id", "other_size")

@@ -173,8 +173,10 @@ def test_tiled_pairs_are_complete_and_distinct(spark):
     )
 
 
-@pytest.mark.parametrize(("index_size", "min_shared"), [(2, 2), (3, 1), (7, 2)])
-def test_most_similar_equals_brute_force(spark, index_size, min_shared):
+@pytest.mark.parametrize(
+    ("index_size", "min_shared", "famous_above"), [(2, 2, 20), (2, 2, 0), (3, 1, 99), (7, 2, 20)]
+)
+def test_most_similar_equals_brute_force(spark, index_size, min_shared, famous_above):
     random = Random(index_size)
     sets = [{0, 1, *random.sample(range(2, 14), random.randint(0, 5))} for _ in range(40)]
     sets += [set(random.sample(range(14), random.randint(1, 6))) for _ in range(30)]
@@ -193,4 +195,13 @@ def test_most_similar_equals_brute_force(spark, index_size, min_shared):
         ]
     members = ((set_id, member) for set_id, own in enumerate(sets) for member in own)
     df = small_frame(spark, members, "set_id bigint, member bigint")
-    assert_rows(most_similar(df, 3, min_shared, index_size), expected)
+    assert_rows(most_similar(df, 3, min_shared, index_size, famous_above), expected)
+
+
+def test_a_long_series_with_many_regulars_is_not_paired_with_itself(spark):
+    # Eight regulars are in all 20,000 episodes, and each guest is in two neighbouring ones.
+    cast = "explode(concat(sequence(-8L, -1L), array(id div 2))) AS member"
+    episodes = spark.range(20_000).selectExpr("id AS set_id", cast)
+    expected = [(episode, 1, episode ^ 1, 9, 1.0) for episode in range(20_000)]
+    expected += [(episode, 2, 2 if episode < 2 else 0, 8, 0.8) for episode in range(20_000)]
+    assert_rows(most_similar(episodes, 2, min_shared=2), expected)
