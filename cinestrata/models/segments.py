@@ -32,7 +32,7 @@ def segment_titles(media: DataFrame, store: ModelStore, segments: int = 8) -> Da
         axis: F.zeroifnull((F.col(axis) - scale.mean) / scale.deviation)
         for axis, scale in scaling.items()
     }
-    points = materialise(complete.withColumns(standardised))
+    points = materialise(complete.withColumns(standardised).hint("rebalance"))
     if any(scale.deviation for scale in scaling.values()):
         vectors = points.withColumn("features", array_to_vector(F.array(*AXES)))
         assigned = KMeans(k=segments, seed=1, maxIter=40, tol=0.01).fit(vectors).transform(vectors)

@@ -35,7 +35,8 @@ def theme_mixes(
     """
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     telling = F.array_except(words("overview"), stop_words).alias("words")
-    titles = materialise(media.select("id", telling))
+    # Inference is heavy per title, and every update waits for its slowest partition.
+    titles = materialise(media.select("id", telling).hint("rebalance"))
     total = titles.count()
     counter = CountVectorizer(
         inputCol="words",

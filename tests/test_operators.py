@@ -80,6 +80,17 @@ def test_a_hot_group_is_spread_over_tasks(skewed, many_partitions):
     assert len({task for team, _, task in placed if team is None}) >= 5
 
 
+def test_numbers_stay_the_same_when_all_shuffle_output_is_lost(spark, skewed, many_partitions):
+    numbered = ordering.number_rows(skewed, ["key", "id"], "n")
+    order = ordering.RangeOrder(numbered, ["n"], ["team"])
+    scanned = order.scan(numbered, in_team=ordering.position())
+    before = sorted(scanned.collect(), key=lambda row: row.id)
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(scanned.collect(), key=lambda row: row.id) == before
+
+
 def test_trailing_windows_reach_across_blocks(spark):
     numbered = spark.range(1, 60).selectExpr("id % 2 AS team", "id div 2 AS n", "id * id AS value")
 
