@@ -98,8 +98,11 @@ def _merge_readings(spark: SparkSession, options: Namespace) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Take in the files that have landed since the last run, and publish the table."""
     job = STREAMS[options.table](_writable(spark, options))
-    inputs = Inputs(spark, options.input)
-    job.start(inputs, files_per_batch=options.files_per_batch).awaitTermination()
+    job.start(
+        Inputs(spark, options.input),
+        files_per_batch=options.files_per_batch,
+        redelivery_horizon=options.redelivery_horizon,
+    ).awaitTermination()
     job.publish()
 
 
@@ -138,7 +141,7 @@ def _parser() -> ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         for argument, allowed in choices.items():
-            subparser.add_argument(argument, choices=allowed, metavar=argument)
+            subparser.add_argument(argument, choices=allowed, metavar=argument, help="%(choices)s")
         for folder in folders:
             subparser.add_argument(folder, help=f"the {folder} folder")
         return subparser
@@ -146,7 +149,7 @@ def _parser() -> ArgumentParser:
     add = command("refresh", _refresh, "input", "warehouse").add_argument
     add("--strict", action="store_true", help="fail instead of setting bad rows aside")
     add("--json-files", action="store_true", help="the input holds one response body per file")
-    add("--rating-range", nargs=2, type=float, metavar=("ABOVE", "UNDER"))
+    add("--rating-range", nargs=2, type=float, metavar=("ABOVE", "UNDER"), help="both exclusive")
     add("--renamed-key", nargs=2, action="append", default=[], metavar=("EXPECTED", "SENT"))
     add("--stop-after", metavar="STAGE", help="pause behind this stage")
     add("--start-over", action="store_true", help="abandon an unfinished run")
@@ -156,8 +159,11 @@ def _parser() -> ArgumentParser:
     command("merge-edition", _merge_edition, "input", "warehouse")
     command("merge-readings", _merge_readings, "input", "warehouse")
     command("export", _export, "warehouse", "output")
-    stream = command("stream", _stream, "input", "warehouse", table=list(STREAMS))
-    stream.add_argument("--files-per-batch", type=int, help="split a backlog into batches")
+
+    add = command("stream", _stream, "input", "warehouse", table=list(STREAMS)).add_argument
+    add("--files-per-batch", type=int, help="split a backlog into batches")
+    add("--redelivery-horizon", help="forget delivered ids after this long, such as '30 days'")
+
     query = command("query", _query, "input", query=list(registry.all_queries()))
     query.add_argument("--output", help="a new folder for the result as Parquet")
     return parser

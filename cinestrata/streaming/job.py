@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinestrata.runtime import scratch
@@ -25,6 +26,8 @@ class StreamJob(ABC):
     sources: ClassVar[tuple[str, ...]]
     table: ClassVar[Table]
     output_mode: ClassVar[str] = "append"
+    # For jobs that must see each row once: the column in which redelivered rows are equal.
+    delivery_id: ClassVar[str | None] = None
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -44,12 +47,24 @@ class StreamJob(ABC):
         """Bring the warehouse up to date with all finished batches and return the job's table."""
 
     def start(
-        self, inputs: Inputs, interval: str | None = None, files_per_batch: int | None = None
+        self,
+        inputs: Inputs,
+        interval: str | None = None,
+        files_per_batch: int | None = None,
+        redelivery_horizon: str | None = None,
     ) -> StreamingQuery:
-        """Run a batch every ``interval``; without one, take in what has landed and then stop."""
+        """Run a batch every ``interval``; without one, take in what has landed and then stop.
+
+        Delivered ids are remembered for ever, unless the source is known to repeat a row only
+        within a ``redelivery_horizon`` such as "30 days". That is measured on arrival, so it drops
+        no late row. It cannot be added to or taken from a job that has already run.
+        """
+        streams = [inputs.stream(name, files_per_batch) for name in self.sources]
+        if self.delivery_id:
+            streams = [_once(stream, self.delivery_id, redelivery_horizon) for stream in streams]
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(*(inputs.stream(name, files_per_batch) for name in self.sources))
+            self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._apply_in_scope)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
@@ -104,3 +119,14 @@ class UpsertJob(StreamJob):
     def publish(self) -> DataFrame:
         self.warehouse.replace(self.table, self.rows.read())
         return self.warehouse.read(self.table)
+
+
+def _once(stream: DataFrame, delivery_id: str, horizon: str | None) -> DataFrame:
+    if horizon is None:
+        return stream.dropDuplicates([delivery_id])
+    return (
+        stream.withColumn("arrived_at", F.current_timestamp())
+        .withWatermark("arrived_at", horizon)
+        .dropDuplicatesWithinWatermark([delivery_id])
+        .drop("arrived_at")
+    )

@@ -1,7 +1,7 @@
 """Streams of readings.
 
-A reading may arrive days late and its copies any time after it, so these jobs set no watermark:
-Spark's state store remembers every reading id, on disk and spread evenly by that id.
+A reading may arrive days late and its copies any time after it, so no job has a watermark on the
+fetch time. Spark's state store remembers the reading ids, on disk and spread evenly by id.
 """
 
 from __future__ import annotations
@@ -27,9 +27,14 @@ RANK_JUMP = 50
 LATE_AFTER_SECONDS = 3600
 
 
-def first_deliveries(readings: DataFrame, *required: str) -> DataFrame:
-    """Each reading once, provided that it has a title, a time and the ``required`` values."""
-    return filled(readings, "media_id", "fetched_at", *required).dropDuplicates(["reading_id"])
+class _TimedReadingsJob(UpsertJob):
+    """A job that sees each reading once, provided that it has a title and a time."""
+
+    sources = (READINGS,)
+    delivery_id = "reading_id"
+
+    def prepare(self, readings: DataFrame) -> DataFrame:
+        return filled(readings, "media_id", "fetched_at")
 
 
 class LatestReading(UpsertJob):
@@ -50,10 +55,9 @@ class LatestReading(UpsertJob):
         return last_per_group(timed, ["media_id"], READING_ORDER)
 
 
-class DailyActivity(UpsertJob):
+class DailyActivity(_TimedReadingsJob):
     """Each title's readings summed up per UTC day."""
 
-    sources = (READINGS,)
     output_mode = "update"
     table = Table(
         "gold",
@@ -65,7 +69,8 @@ class DailyActivity(UpsertJob):
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return (
-            first_deliveries(readings)
+            super()
+            .prepare(readings)
             .groupBy("media_id", utc_day("fetched_at").alias("fetch_day"))
             .agg(
                 F.count("*").alias("readings"),
@@ -77,14 +82,13 @@ class DailyActivity(UpsertJob):
         )
 
 
-class GenreTrend(UpsertJob):
+class GenreTrend(_TimedReadingsJob):
     """Each genre's ratings and best rank over seven days, starting at every UTC midnight.
 
     A batch is reduced to one row per title and day before it meets the genre links, and to one per
     genre and day before it is spread over seven windows.
     """
 
-    sources = (READINGS,)
     table = Table(
         "gold",
         "genre_trend",
@@ -99,9 +103,6 @@ class GenreTrend(UpsertJob):
         super().__init__(warehouse)
         self.catalog = catalog
 
-    def prepare(self, readings: DataFrame) -> DataFrame:
-        return first_deliveries(readings)
-
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         catalog, key = self.catalog or self.warehouse.catalog(), list(self.table.primary_key)
         totals = [
@@ -129,14 +130,13 @@ class GenreTrend(UpsertJob):
         return named.withColumn("mean_rating", ratio("tenths", F.col("rated") * 10))
 
 
-class PollingSessions(UpsertJob):
+class PollingSessions(_TimedReadingsJob):
     """Each title's bursts of fetches, which end at a pause of more than 30 minutes.
 
     Readings in the same half hour always share a session, so a batch shrinks to at most 48 spans
     per title and day. These are merged with the stored sessions, which a late reading may join.
     """
 
-    sources = (READINGS,)
     table = Table(
         "gold",
         "polling_sessions",
@@ -146,9 +146,6 @@ class PollingSessions(UpsertJob):
     )
     working_columns = "best_rank int, worst_rank int"
 
-    def prepare(self, readings: DataFrame) -> DataFrame:
-        return first_deliveries(readings)
-
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         new = self.detach(_half_hour_spans(batch))
         touched = new.select("media_id").distinct()
@@ -162,13 +159,12 @@ class PollingSessions(UpsertJob):
         )
 
 
-class RankAlerts(UpsertJob):
+class RankAlerts(_TimedReadingsJob):
     """Readings whose rank jumped, or whose votes fell, against the title's reading before.
 
     A late reading takes its place in time, so it can also alter or withdraw its successor's alert.
     """
 
-    sources = (READINGS,)
     table = Table(
         "gold",
         "rank_alerts",
@@ -184,7 +180,8 @@ class RankAlerts(UpsertJob):
         self.history = UpsertTable(self.folder / "history", columns, ["reading_id"])
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        return first_deliveries(readings, "list_rank", "no_of_votes").drop("load_id", "user_rating")
+        complete = filled(super().prepare(readings), "list_rank", "no_of_votes")
+        return complete.drop("load_id", "user_rating")
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         new = self.detach(batch)

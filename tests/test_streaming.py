@@ -111,6 +111,14 @@ def test_a_late_reading_withdraws_an_alert(warehouse, deliver):
     assert_rows(deliver(job, rank_readings=[reading(3, 30, rank=125)]), [])
 
 
+def test_a_redelivery_horizon_drops_copies_but_no_late_reading(spark, warehouse, tmp_path):
+    job = readings.DailyActivity(warehouse)
+    for delivery in ([reading(1, 0)], [reading(1, 0), reading(2, -1_000_000)]):
+        landing = Inputs(spark, land(tmp_path / "landing", rank_readings=delivery))
+        job.start(landing, redelivery_horizon="1 hour").awaitTermination()
+    assert_rows(job.publish().select("readings"), [(1,), (1,)])
+
+
 def test_upserts_read_the_same_across_snapshots(spark, warehouse):
     table = UpsertTable(warehouse.root, "key int, value int", ["key"], interval=2)
     assert_rows(table.read(), [])
