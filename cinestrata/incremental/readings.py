@@ -42,7 +42,6 @@ def merge_readings(warehouse: Warehouse, feed: DataFrame) -> None:
             .join(media.select("id"), F.col("media_id") == F.col("id"), "left")
             .select(*feed.columns, reason.alias("reason"))
         )
-        warehouse.quarantine(UNUSABLE_READINGS, filled(judged, "reason"))
 
         usable = unseen = judged.where(F.col("reason").isNull())
         if warehouse.has(APPLIED_READINGS):
@@ -51,8 +50,12 @@ def merge_readings(warehouse: Warehouse, feed: DataFrame) -> None:
 
         touched = materialise(usable.select("media_id").distinct())
         history = warehouse.read(APPLIED_READINGS).join(touched, "media_id", "left_semi")
-        updated = with_latest_values(media, history)
-        warehouse.publish("readings_merge", {tables.MEDIA: updated}, foreign_keys=False)
+        warehouse.publish(
+            "readings_merge",
+            {tables.MEDIA: with_latest_values(media, history)},
+            set_aside={UNUSABLE_READINGS: filled(judged, "reason")},
+            foreign_keys=False,
+        )
 
 
 def with_latest_values(

@@ -9,6 +9,8 @@ Lambiotte and Lefebvre, "Fast unfolding of communities in large networks" (2008)
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,23 +18,32 @@ from cinestrata.operators.graph.network import Network
 from cinestrata.runtime.scratch import advance, materialise
 
 RESTING_ONE_IN = 4
+SWEEPS_PER_LEVEL = 4
+# The levels end when one pulls, or the next could pull, at most this share of the weight inside.
+MIN_GAIN = 0.1
 
 
-def communities(network: Network, levels: int = 3, sweeps: int = 3) -> DataFrame:
+def communities(network: Network) -> DataFrame:
     """``node``, ``community_id`` (the community's smallest node) and ``community_size``."""
     total_strength = network.nodes.agg(F.sum("strength")).first()[0] or 1
     labels, edges = _starting_labels(network), network.edges
     membership = labels.select("node", "community")
-    for level in range(levels):
-        # On the first level there is nothing to merge unless crowds started together.
-        if level or network.has_crowds:
-            edges = materialise(_coarsen(edges, labels))
-            labels = materialise(_communities_as_nodes(labels))
-        for sweep in range(sweeps):
+    if network.has_crowds:
+        edges = materialise(_coarsen(edges, labels))
+    between = _total_weight(edges)
+    enough_gain = MIN_GAIN * between
+    for level in count():
+        labels = materialise(_communities_as_nodes(labels))
+        for sweep in range(SWEEPS_PER_LEVEL):
             labels = advance(labels, _move(edges, labels, total_strength, f"{level}.{sweep}"))
         moves = labels.select(F.col("node").alias("former"), "community")
         membership = membership.toDF("node", "former").join(moves, "former").drop("former")
 
+        edges = materialise(_coarsen(edges, labels))
+        before, between = between, _total_weight(edges)
+        if min(before - between, between) <= enough_gain:
+            break
+
     membership = materialise(membership)
     summaries = materialise(
         membership.groupBy("community").agg(
@@ -91,3 +102,7 @@ def _coarsen(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def _communities_as_nodes(labels: DataFrame) -> DataFrame:
     merged = labels.groupBy("community").agg(F.sum("strength").alias("strength"))
     return merged.select(F.col("community").alias("node"), "community", "strength")
+
+
+def _total_weight(edges: DataFrame) -> int:
+    return edges.agg(F.sum("weight")).first()[0] or 0
