@@ -1,8 +1,10 @@
+import json
 from decimal import Decimal
 
 from cinestrata import tables
 from cinestrata.cli import main
 from cinestrata.incremental.gold import YEARLY_MART
+from cinestrata.plans.export import read_documents
 from cinestrata.streaming.readings import LatestReading
 from tests.building import reading, response, write_inputs
 from tests.comparing import assert_rows
@@ -30,6 +32,25 @@ def test_a_warehouse_is_loaded_and_kept_up_to_date(spark, warehouse, tmp_path):
     assert_rows(chart.select("media_id", "user_rating"), [(1, rating)])
 
 
+def test_saved_bodies_are_loaded_repaired_and_exported(spark, warehouse, tmp_path):
+    result = [
+        {"Series_Title": title, "Released_Year": 2001, "Score": score, "Star1": star}
+        for title, score, star in [("Twin", 7.5, "Ann"), ("Twin", 8, "Bob"), ("Dud", 0.5, "Cy")]
+    ]
+    saved, root, output = tmp_path / "saved", warehouse.root.path, str(tmp_path / "output")
+    saved.mkdir()
+    (saved / "page.json").write_text(json.dumps({"result": result}))
+
+    options = "--json-files --renamed-key User_Rating Score --rating-range 1 11".split()
+    assert main(["refresh", str(saved), root, *options], spark) == 0
+    for command in (["repair-silver", root], ["export", root, output], ["reset-silver", root]):
+        assert main(command, spark) == 0
+
+    documents = read_documents(spark, output).select("title", "user_rating", "stars")
+    assert_rows(documents, [("Twin", Decimal("7.5"), ["Ann", "Bob"])])
+    assert warehouse.read(tables.MEDIA).isEmpty()
+
+
 def test_rejected_data_gives_a_failing_exit_status(spark, warehouse, awkward_dir, caplog):
     assert main(["refresh", "--strict", awkward_dir, warehouse.root.path], spark) == 1
     assert "bad_responses" in caplog.text
