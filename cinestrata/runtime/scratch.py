@@ -24,7 +24,7 @@ from cinestrata.runtime.files import Location
 from cinestrata.runtime.session import is_local
 
 _folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
-_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -41,9 +41,8 @@ def shared_folder(spark: SparkSession) -> Location:
 def new_folder(spark: SparkSession, purpose: str) -> Location:
     """An unused location in the shared folder."""
     folder = shared_folder(spark) / f"cinestrata-{purpose}-{uuid4().hex}"
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(folder)
+    if current := _scope.get():
+        current.folders.append(folder)
     return folder
 
 
@@ -83,19 +82,34 @@ def advance(old: DataFrame | None, new: DataFrame) -> DataFrame:
     return copy
 
 
+class Scope:
+    """The scratch folders that were made inside a ``scope()`` block."""
+
+    def __init__(self, outer: Scope | None) -> None:
+        self.folders: list[Location] = []
+        self._outer = outer
+
+    def spare(self, copy: DataFrame) -> DataFrame:
+        """Let a result of ``materialise`` outlive the block; an enclosing block takes it over."""
+        self.folders.remove(_folders[copy])
+        if self._outer is not None:
+            self._outer.folders.append(_folders[copy])
+        return copy
+
+
 @contextmanager
-def scope() -> Iterator[None]:
+def scope() -> Iterator[Scope]:
     """Free the scratch folders made inside the block once it succeeds.
 
     After a failure they stay, since they may hold the only copy of a table that was being replaced.
     """
-    made: list[Location] = []
-    token = _made_in_scope.set(made)
+    current = Scope(_scope.get())
+    token = _scope.set(current)
     try:
-        yield
+        yield current
     finally:
-        _made_in_scope.reset(token)
-    for folder in reversed(made):
+        _scope.reset(token)
+    for folder in reversed(current.folders):
         _remove(folder)
 
 
