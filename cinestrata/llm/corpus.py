@@ -118,15 +118,14 @@ def flag_trusted(rows: DataFrame, trusted: DataFrame) -> DataFrame:
     return rows.join(listed, "doc_id", "left").fillna(False, ["trusted"])
 
 
-def count_cuts(df: DataFrame, name: str, cuts: Column, size: int, value: Column) -> DataFrame:
-    """Add the number of the ``size`` sorted ``cuts`` that are at most ``value``, by bisection."""
-    passed = F.lit(0)
-    for bit in reversed(range(max(1, size.bit_length()))):
-        step = 1 << bit
-        reaches = F.get(cuts, passed + (step - 1)) <= value
-        df = df.withColumn(name, passed + F.when(reaches, step).otherwise(0))
-        passed = F.col(name)
-    return df
+def count_cuts(cuts: Column, size: int, value: Column) -> Column:
+    """How many of the ``size`` or fewer sorted ``cuts`` are at most ``value``, by bisection."""
+    steps = F.lit([1 << bit for bit in reversed(range(max(1, size.bit_length())))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda at, step: F.when(F.get(cuts, at + step - 1) <= value, at + step).otherwise(at),
+    )
 
 
 def _read(spark: SparkSession, folder: str, table: str, columns: str) -> DataFrame:

@@ -62,12 +62,12 @@ def likeness(first: Column, second: Column) -> Column:
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
-    def ratio(shared: Column) -> Column:
-        apart = total(F.zip_with(first, second, lambda a, b: F.pow(a.cast("double") - b, 2)))
-        return F.coalesce(F.try_divide(shared, shared + apart), F.lit(1.0))
-
     product = total(F.zip_with(first, second, lambda a, b: a.cast("double") * b))
-    return once(F.greatest(product, F.lit(0.0)), ratio)
+    apart = total(F.zip_with(first, second, lambda a, b: F.pow(a.cast("double") - b, 2)))
+    return once(
+        F.array(F.greatest(product, F.lit(0.0)), apart),
+        lambda sums: F.coalesce(F.try_divide(sums[0], sums[0] + sums[1]), F.lit(1.0)),
+    )
 
 
 def as_hex(lanes: Column) -> Column:
@@ -91,7 +91,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     ranges = F.when(F.get(cuts, own) == key, F.array(own, before)).otherwise(F.array(own))
     in_range = Window.partitionBy("range").orderBy("is_guest", *KEY)
     return (
-        count_cuts(texts, "passed", cuts, len(beginnings), key)
+        texts.withColumn("passed", count_cuts(cuts, len(beginnings), key))
         .select(*texts.columns, F.posexplode(ranges).alias("is_guest", "range"))
         .withColumn("next_text", F.lead("text").over(in_range))
         .where(F.col("is_guest") == 0)

@@ -7,9 +7,7 @@ most files. Sorting by the columns in turn would do that for the first alone.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,18 +43,11 @@ def assign_shards(
         raise ValueError("need a shard, a dimension, and a curve index of at most 63 bits")
     stored = materialise(tuned(rows))
     total = max(1, stored.count())
-    grids = run_for_each(
-        rows.sparkSession, dimensions, lambda name: _grid(stored, name, total, 1 << bits)
+    cells = run_for_each(
+        rows.sparkSession, dimensions, lambda name: _cell(stored, name, total, 1 << bits)
     )
-    axes = [spare_name(rows, f"axis{index}") for index in range(len(dimensions))]
-    placed = stored
-    for name, axis in zip(dimensions, axes):
-        placed = count_cuts(placed, axis, grids[name]["value"], 1 << bits, F.col(name))
-        cell = F.get(grids[name]["cell"], F.col(axis) - 1)
-        placed = placed.withColumn(axis, F.coalesce(cell, F.lit(0)))
-
     place = spare_name(rows, "place")
-    on_curve = with_hilbert_index(placed, axes, bits, "curve_index")
+    on_curve = stored.withColumn("curve_index", hilbert_index(list(cells.values()), bits))
     numbered = number_rows(on_curve, ["curve_index", *tie_break], place, after=-1)
     release(stored)
     shard = floor_divide(F.col(place) * shards, total)
@@ -64,31 +55,41 @@ def assign_shards(
     return numbered.withColumns({"shard": shard.cast("int"), "slot": slot}).drop(place)
 
 
-def with_hilbert_index(df: DataFrame, axes: Sequence[str], bits: int, name: str) -> DataFrame:
-    """Replace coordinate columns below ``2**bits`` by their place on the Hilbert curve.
+def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
+    """The place on the Hilbert curve of a point whose integer coordinates are below ``2**bits``.
 
     After Skilling, "Programming the Hilbert curve" (2004): undo the turns and flips of each level,
     interleave the bits, and read the result as a Gray code.
     """
-    head = F.col(axes[0])
-    for level in reversed(range(1, bits)):
-        lower = (1 << level) - 1
-        for axis in axes:
-            own = F.col(axis)
-            flips = own.bitwiseAND(1 << level) != 0
-            swap = F.when(flips, 0).otherwise(head.bitwiseXOR(own).bitwiseAND(lower))
-            turned = head.bitwiseXOR(F.when(flips, lower).otherwise(swap))
-            df = df.withColumns({axis: own.bitwiseXOR(swap), axes[0]: turned})
-
-    interleaved = (
-        F.shiftleft(F.getbit(axis, F.lit(level)).cast("long"), level * len(axes) + index)
-        for level in range(bits)
-        for index, axis in enumerate(reversed(axes))
-    )
-    df = df.withColumn(name, reduce(operator.add, interleaved)).drop(*axes)
-    for doubling in range((bits * len(axes) - 1).bit_length()):
-        df = df.withColumn(name, F.col(name).bitwiseXOR(F.shiftright(name, 1 << doubling)))
-    return df
+    size = len(coordinates)
+    # Each step handles one bit: from the highest level down, and within a level axis by axis.
+    steps = F.lit(list(range(bits * size)))
+
+    def level(step: Column) -> Column:
+        return bits - 1 - (step / size).cast("int")
+
+    def bit(point: Column, step: Column) -> Column:
+        return F.getbit(F.get(point, step % size), level(step))
+
+    def turn(point: Column, step: Column) -> Column:
+        lower = F.call_function("shiftleft", F.lit(1).cast("long"), level(step)) - 1
+        differing = point[0].bitwiseXOR(F.get(point, step % size)).bitwiseAND(lower)
+
+        def changed(value: Column, axis: Column) -> Column:
+            flip = F.when(axis == 0, lower).otherwise(0)
+            swap = F.when((axis == 0) | (axis == step % size), differing).otherwise(0)
+            return value.bitwiseXOR(F.when(bit(point, step) == 1, flip).otherwise(swap))
+
+        return F.transform(point, changed)
+
+    def decoded(point: Column) -> Column:
+        return F.aggregate(
+            steps,
+            F.lit(0).cast("long"),
+            lambda index, step: 2 * index + (index + bit(point, step)) % 2,
+        )
+
+    return F.aggregate(steps, F.array(*coordinates).cast("array<bigint>"), turn, decoded)
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int) -> None:
@@ -98,8 +99,8 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int) -> None:
     in_runs.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(path)
 
 
-def _grid(rows: DataFrame, dimension: str, total: int, cells: int) -> Column:
-    """A literal array of the cells in use, each with its lowest ``value``.
+def _cell(rows: DataFrame, dimension: str, total: int, cells: int) -> Column:
+    """A row's cell on one axis, looked up among the lowest values of the cells in use.
 
     A value falls into the cell of its middle row, which spreads a few frequent ones over the axis.
     """
@@ -111,6 +112,8 @@ def _grid(rows: DataFrame, dimension: str, total: int, cells: int) -> Column:
         .groupBy(middle.alias("cell"))
         .agg(F.min("value").alias("value"))
     )
-    (grid,) = lowest.agg(F.to_json(F.sort_array(F.collect_list(F.struct("*"))))).first()
+    (spelled,) = lowest.agg(F.to_json(F.sort_array(F.collect_list(F.struct("*"))))).first()
     release(counts)
-    return F.from_json(F.lit(grid), ArrayType(lowest.schema))
+    grid = F.from_json(F.lit(spelled), ArrayType(lowest.schema))
+    passed = count_cuts(grid["value"], cells, F.col(dimension))
+    return F.coalesce(F.get(grid["cell"], passed - 1), F.lit(0))
