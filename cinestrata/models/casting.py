@@ -1,9 +1,10 @@
 """Recommending stars to directors: the co-stars of the stars that they already cast.
 
-A path leads from a director through a star they know to a candidate, and scores that star's credits
-with the director times its affinity with the candidate. Only a candidate's best path counts, which
-keeps the work small and the result exact: a director who knows n stars can only be given the first
-k + n co-stars of any one of them. Merely sharing a crowded cast is no sign of affinity.
+A path leads from a director through a star they know and a title of that star to a candidate. It
+scores the known star's credits with the director, times the square root of how much more often the
+candidate is cast than that star. This holds for casts of every size. Only a candidate's best path
+counts, which keeps the work small and the result exact: a director who knows n stars can only be
+given the k + n most credited stars of any one title, or co-stars of any one star.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 
 from cinestrata.models.features import is_held_out
 from cinestrata.models.store import ModelStore
-from cinestrata.operators.graph.network import Network
 from cinestrata.operators.ordering import RangeOrder, number_rows, position
+from cinestrata.operators.pairs import pair_up
 from cinestrata.operators.selection import filled, top_per_group
-from cinestrata.runtime.scratch import materialise
+from cinestrata.operators.skew import splittable
+from cinestrata.runtime.scratch import advance, materialise
 from cinestrata.sources.catalog import Catalog
 
 PAIR = ["director_id", "star_id"]
@@ -31,7 +33,7 @@ def recommend_stars(catalog: Catalog, store: ModelStore, k: int = 10) -> DataFra
     popularity = materialise(training.groupBy("star_id").agg(F.count("*").alias("popularity")))
 
     baseline = materialise(_best_unknown(_most_credited(popularity, depths), known, k))
-    through_costars = _paths(known.join(depths, "director_id"), _affinities(training, popularity))
+    through_costars = _paths(known.join(depths, "director_id"), training, popularity)
     recommended = store.save_table(
         "recommendations", _best_unknown(through_costars.union(baseline.drop("place")), known, k)
     )
@@ -45,45 +47,64 @@ def recommend_stars(catalog: Catalog, store: ModelStore, k: int = 10) -> DataFra
     return recommended
 
 
-def _affinities(training: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Each star's co-stars as ``candidate``, with their ``affinity`` and its ``rank`` from 1."""
-    edges = Network.of(training.select("media_id", "star_id").toDF("group", "node")).edges
-    affinity = F.col("weight") * F.sqrt(F.col("dst_popularity") / F.col("src_popularity"))
-    scored = materialise(
-        edges.join(popularity.toDF("src", "src_popularity"), "src")
-        .join(popularity.toDF("dst", "dst_popularity"), "dst")
-        .select("src", "dst", affinity)
-        .toDF("star_id", "candidate", "affinity")
+def _paths(known: DataFrame, training: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Scored candidates, among which are each director's best.
+
+    A known star leads the director to all its titles, unless it has more of those than the director
+    needs candidates. Then its co-stars are ranked once, for all directors. Both ways score alike.
+    """
+    links = training.select("media_id", "star_id")
+    appeals = popularity.select("star_id", F.sqrt("popularity")).toDF("candidate", "appeal")
+    casts = _ranked(links.toDF("media_id", "candidate").join(appeals, "candidate"), "media_id")
+    trust = F.col("credits") / F.sqrt("popularity")
+    known = materialise(known.join(popularity, "star_id").withColumn("trust", trust))
+    prolific = F.col("popularity") > F.col("depth")
+
+    titles = (
+        known.where(~prolific)
+        .join(links, "star_id")
+        .groupBy("director_id", "depth", "media_id")
+        .agg(F.max("trust").alias("trust"))
     )
-    best_first = RangeOrder(scored, [-F.col("affinity"), "candidate"], ["star_id"])
-    return best_first.scan(scored, rank=position())
+    needs = known.where(prolific).groupBy("star_id").agg(F.max("depth").alias("depth"))
+    met = _within_depth(links.join(splittable(needs), "star_id"), "star_id", casts, ["media_id"])
+    costars = _ranked(met.select("star_id", "candidate", "appeal").distinct(), "star_id")
+    scored = ("director_id", "candidate", F.col("trust") * F.col("appeal"))
+    by_title = _within_depth(titles, "director_id", casts, ["media_id"])
+    by_star = _within_depth(known.where(prolific), "director_id", costars, ["star_id"])
+    return by_title.select(*scored).union(by_star.select(*scored)).toDF(*PAIR, "score")
 
 
-def _paths(known: DataFrame, affinities: DataFrame) -> DataFrame:
-    reachable = _within_depth(known, affinities, ["star_id"])
-    score = F.col("credits") * F.col("affinity")
-    return reachable.select("director_id", "candidate", score).toDF(*PAIR, "score")
+def _ranked(candidates: DataFrame, key: str) -> DataFrame:
+    """Add each candidate's ``rank`` within its key, from 1 for the greatest appeal."""
+    stored = materialise(candidates)
+    best_first = RangeOrder(stored, [-F.col("appeal"), "candidate"], [key])
+    return advance(stored, best_first.scan(stored, rank=position()))
 
 
 def _most_credited(popularity: DataFrame, depths: DataFrame) -> DataFrame:
     """The most credited stars for everyone, at negative scores that lose to any path."""
     chart = number_rows(popularity, [F.desc("popularity"), "star_id"], "rank")
-    chart = chart.where(F.col("rank") <= depths.agg(F.max("depth")).scalar())
-    return _within_depth(depths, chart, []).select(*PAIR, (-1 / F.col("popularity")).alias("score"))
+    offers = _within_depth(depths, "director_id", chart, [])
+    return offers.select(*PAIR, (-1 / F.col("popularity")).alias("score"))
 
 
-def _within_depth(seekers: DataFrame, ranked: DataFrame, keys: list[str]) -> DataFrame:
+def _within_depth(seekers: DataFrame, seeker: str, ranked: DataFrame, keys: list[str]) -> DataFrame:
     """Join each seeker with the ranked rows down to its ``depth``.
 
-    Ranks are grouped in tiers of doubling size, so a seeker meets at most twice the rows it needs.
+    Ranks are grouped in tiers of doubling size, so a seeker meets at most twice the rows it needs,
+    and a tier that many seekers want is spread over tasks.
     """
 
     def tier(rank: str) -> Column:
         return F.length(F.bin(rank))
 
-    wanted = seekers.withColumn("tier", F.explode(F.sequence(F.lit(1), tier("depth"))))
-    offered = ranked.withColumn("tier", tier("rank"))
-    return wanted.join(offered, [*keys, "tier"]).where(F.col("rank") <= F.col("depth"))
+    def in_tiers(side: DataFrame, tiers: Column) -> DataFrame:
+        return side.withColumn("tier", tiers).withColumn("tier", F.struct(*keys, "tier"))
+
+    wanted = in_tiers(materialise(seekers), F.explode(F.sequence(F.lit(1), tier("depth"))))
+    offered = in_tiers(ranked, tier("rank")).drop(*keys)
+    return pair_up(wanted, offered, "tier", seeker, "rank").where(F.col("rank") <= F.col("depth"))
 
 
 def _best_unknown(candidates: DataFrame, known: DataFrame, k: int) -> DataFrame:

@@ -12,11 +12,11 @@ from cinestrata.operators.graph.communities import communities
 from cinestrata.operators.graph.components import clusters
 from cinestrata.operators.graph.cores import core_numbers
 from cinestrata.operators.graph.distances import hops_from
-from cinestrata.operators.graph.network import Network
+from cinestrata.operators.graph.network import with_degrees
 from cinestrata.operators.graph.pagerank import pagerank
 from cinestrata.operators.pairs import unordered_pairs
 from cinestrata.operators.similarity import most_similar
-from cinestrata.runtime.scratch import materialise
+from cinestrata.runtime.scratch import materialise, release
 from cinestrata.sources.catalog import Catalog
 
 
@@ -60,8 +60,10 @@ def components(links: DataFrame) -> DataFrame:
 
 def influence(links: DataFrame, iterations: int = 20) -> DataFrame:
     """Each star's weighted PageRank and number of co-stars."""
-    network = Network.of(_members(links))
-    ranked = pagerank(network, iterations).join(network.degrees(), "node")
+    members = _members(links)
+    nodes = with_degrees(members)
+    ranked = pagerank(members, nodes, iterations).join(nodes, "node")
+    release(members)
     return ranked.select("node", "rank", "degree").toDF("star_id", "influence", "costars")
 
 
@@ -76,12 +78,12 @@ def separation(links: DataFrame) -> DataFrame:
 
 def cores(links: DataFrame) -> DataFrame:
     """Each star's number of co-stars and core number."""
-    return core_numbers(Network.of(_members(links))).toDF("star_id", "costars", "core_number")
+    return core_numbers(_members(links)).toDF("star_id", "costars", "core_number")
 
 
 def circles(links: DataFrame) -> DataFrame:
     """Each star's community: a circle of stars that mostly work among themselves."""
-    return communities(Network.of(_members(links))).withColumnRenamed("node", "star_id")
+    return communities(_members(links)).withColumnRenamed("node", "star_id")
 
 
 def _members(links: DataFrame) -> DataFrame:

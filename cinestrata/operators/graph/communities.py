@@ -1,108 +1,122 @@
-"""Communities by a synchronous Louvain method.
+"""Communities by a synchronous Louvain method that works through the groups.
 
-Nodes repeatedly move to the neighbouring community that raises modularity most; each community then
-becomes one node and the moves go on at that coarser level. In each sweep a hashed quarter of the
-nodes stays put, which keeps neighbours from swapping places for ever. All sums are integers and all
-ties are broken by id, so the result does not depend on partitioning. After Blondel, Guillaume,
-Lambiotte and Lefebvre, "Fast unfolding of communities in large networks" (2008).
+Nodes start in the community of their largest group. They move to the community that raises
+modularity most; each community then becomes one node, and the moves go on at that coarser level
+until no merge raises it any more. After Blondel, Guillaume, Lambiotte and Lefebvre, "Fast unfolding
+of communities in large networks" (2008).
+
+A community's pull on a node is summed from its head count in each of the node's groups, so all
+weight counts and no pairs are formed. In a sweep, moves only lead to communities with a smaller
+hash, which keeps neighbours from swapping places. All sums are integers and all ties are broken by
+hash, so the result does not depend on partitioning.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinestrata.operators.graph.network import Network
-from cinestrata.runtime.scratch import advance, materialise
+from cinestrata.operators.graph.network import describe_nodes
+from cinestrata.operators.skew import splittable
+from cinestrata.runtime.scratch import advance, materialise, release, scope
 
-RESTING_ONE_IN = 4
-SWEEPS_PER_LEVEL = 4
-# The levels end when one pulls, or the next could pull, at most this share of the weight inside.
-MIN_GAIN = 0.1
+# A level is merged once no more than this share of its nodes want to move, or no fewer than before.
+# Those that are still alone then get their turn at the next level.
+RESTLESS_SHARE = 0.3
 
 
-def communities(network: Network) -> DataFrame:
+def communities(members: DataFrame) -> DataFrame:
     """``node``, ``community_id`` (the community's smallest node) and ``community_size``."""
-    total_strength = network.nodes.agg(F.sum("strength")).first()[0] or 1
-    labels, edges = _starting_labels(network), network.edges
-    membership = labels.select("node", "community")
-    if network.has_crowds:
-        edges = materialise(_coarsen(edges, labels))
-    between = _total_weight(edges)
-    enough_gain = MIN_GAIN * between
-    for level in count():
-        labels = materialise(_communities_as_nodes(labels))
-        for sweep in range(SWEEPS_PER_LEVEL):
-            labels = advance(labels, _move(edges, labels, total_strength, f"{level}.{sweep}"))
-        moves = labels.select(F.col("node").alias("former"), "community")
-        membership = membership.toDF("node", "former").join(moves, "former").drop("former")
-
-        edges = materialise(_coarsen(edges, labels))
-        before, between = between, _total_weight(edges)
-        if min(before - between, between) <= enough_gain:
-            break
-
-    membership = materialise(membership)
-    summaries = materialise(
-        membership.groupBy("community").agg(
-            F.min("node").alias("community_id"), F.count("*").alias("community_size")
+    with scope() as working:
+        labels = materialise(
+            describe_nodes(members).select("node", F.col("home").alias("community"), "strength")
         )
-    )
-    return membership.join(summaries, "community").drop("community")
-
-
-def _starting_labels(network: Network) -> DataFrame:
-    """Everyone alone, except that those who share a home start together."""
-    nodes = network.nodes.withColumn("community", F.col("node"))
-    if network.has_crowds:
-        heads = network.homes.groupBy("home").agg(F.min("node").alias("head"))
-        housed = network.at_home(heads).select("node", "head")
-        nodes = nodes.join(housed, "node", "left")
-        nodes = materialise(nodes.withColumn("community", F.coalesce("head", "node")))
-    return nodes.select("node", "community", "strength")
+        total_strength = labels.agg(F.sum("strength")).first()[0] or 1
+        links, levels, sweeps = members.withColumn("heads", F.lit(1)), [], count()
+        while True:
+            labels, moved = _settle(links, labels, total_strength, sweeps)
+            if levels and not moved:
+                return working.spare(materialise(_named(_flattened(levels))))
+            levels.append(labels)
+            links = advance(links, _coarsen(links, labels))
+            labels = _communities_as_nodes(labels)
+
+
+def _settle(
+    links: DataFrame, labels: DataFrame, total_strength: int, sweeps: count
+) -> tuple[DataFrame, bool]:
+    """The labels after one level's sweeps, and whether any node wanted to move."""
+    shares: list[float] = []
+    while not shares or RESTLESS_SHARE < shares[-1] < min(shares[:-1], default=2):
+        labels = advance(labels, _move(links, labels, total_strength, next(sweeps)))
+        shares.append(labels.agg(F.avg(F.col("restless").cast("int"))).first()[0] or 0)
+    return labels, shares[0] > 0
+
+
+def _move(links: DataFrame, labels: DataFrame, total_strength: int, sweep: int) -> DataFrame:
+    def priority(community: Column) -> Column:
+        return F.xxhash64(F.lit(f"sweep {sweep}"), community)
 
-
-def _move(edges: DataFrame, labels: DataFrame, total_strength: int, salt: str) -> DataFrame:
-    offers = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-        F.col("dst").alias("node"), "community", "weight"
-    )
-    pulls = (
-        offers.union(labels.select("node", "community", F.lit(0)))
-        .groupBy("node", "community")
-        .agg(F.sum("weight").alias("pull"))
-    )
     volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
+    placed = links.join(labels.join(splittable(volumes), "community"), "node")
+    present = placed.groupBy("group", "community", "volume").agg(F.sum("heads").alias("present"))
+
     stays = F.col("community") == F.col("current")
+    pull = F.col("heads") * (F.col("present") - F.when(stays, F.col("heads")).otherwise(0))
     others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
-    resting = F.pmod(F.xxhash64("node", F.lit(salt)), RESTING_ONE_IN) == 0
     gain = F.col("pull") - F.col("strength") * (others / total_strength)
+    best = F.min(F.struct(-gain, ~stays, priority(F.col("community")), "community"))["community"]
+    allowed = priority(best) < priority(F.col("current"))
     return (
-        pulls.join(materialise(volumes), "community")
-        .join(labels.withColumnRenamed("community", "current"), "node")
-        .where(stays | ~resting)
-        .groupBy("node", "strength")
-        .agg(F.min(F.struct(-gain, "community"))["community"].alias("community"))
+        placed.select("group", "node", "heads", "strength", F.col("community").alias("current"))
+        .join(present, "group")
+        .groupBy("node", "strength", "current", "community", "volume")
+        .agg(F.sum(pull).alias("pull"))
+        .groupBy("node", "strength", "current")
+        .agg(
+            F.when(allowed, best).otherwise(F.col("current")).alias("community"),
+            (best != F.col("current")).alias("restless"),
+        )
+        .drop("current")
     )
 
 
-def _coarsen(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The edges between communities. Weight inside one is kept in its strength."""
-    for end in ("src", "dst"):
-        edges = edges.join(labels.select("node", "community").toDF(end, f"{end}_community"), end)
-    return (
-        edges.where(F.col("src_community") != F.col("dst_community"))
-        .groupBy("src_community", "dst_community")
-        .agg(F.sum("weight"))
-        .toDF("src", "dst", "weight")
+def _coarsen(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each community's head count in the groups that it does not have to itself."""
+    merged = (
+        links.join(labels, "node")
+        .groupBy("group", F.col("community").alias("node"))
+        .agg(F.sum("heads").alias("heads"))
     )
+    mixed = merged.groupBy("group").count().where(F.col("count") > 1)
+    return merged.join(splittable(mixed), "group", "left_semi")
 
 
 def _communities_as_nodes(labels: DataFrame) -> DataFrame:
     merged = labels.groupBy("community").agg(F.sum("strength").alias("strength"))
-    return merged.select(F.col("community").alias("node"), "community", "strength")
+    return materialise(merged.select(F.col("community").alias("node"), "community", "strength"))
 
 
-def _total_weight(edges: DataFrame) -> int:
-    return edges.agg(F.sum("weight")).first()[0] or 0
+def _flattened(levels: list[DataFrame]) -> DataFrame:
+    """Each original node's community, followed from the last and smallest level back.
+
+    A community that shares no group with another is complete, and takes no part in later levels.
+    """
+    final = levels[-1].select("node", "community")
+    for level in reversed(levels[:-1]):
+        steps = level.select("node", F.col("community").alias("merged"))
+        final = steps.join(final.toDF("merged", "later"), "merged", "left").select(
+            "node", F.coalesce("later", "merged").alias("community")
+        )
+    membership = materialise(final)
+    release(*levels)
+    return membership
+
+
+def _named(membership: DataFrame) -> DataFrame:
+    summaries = membership.groupBy("community").agg(
+        F.min("node").alias("community_id"), F.count("*").alias("community_size")
+    )
+    return membership.join(splittable(summaries), "community").drop("community")

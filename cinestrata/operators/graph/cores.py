@@ -1,8 +1,10 @@
 """Exact core numbers by repeated h-indexes.
 
-Every node starts at its degree and then keeps taking the largest h for which h of its neighbours
-stand at h or more. The estimates only fall, and come to rest exactly at the core numbers, for all k
-at once. After Montresor, De Pellegrini and Miorandi, "Distributed k-core decomposition" (2013).
+A node's core number lies between its *floor*, the size of its largest group less one, and its
+degree. Where the two meet it is settled, and never gets an edge. Every other node keeps taking the
+largest h for which h of its neighbours stand at h or more. The estimates only fall, and come to
+rest exactly at the core numbers, for all k at once. After Montresor, De Pellegrini and Miorandi,
+"Distributed k-core decomposition" (2013).
 """
 
 from __future__ import annotations
@@ -10,9 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinestrata.operators.graph.network import Network
-from cinestrata.runtime.scratch import advance, materialise
+from cinestrata.operators.graph.network import with_degrees
+from cinestrata.operators.pairs import pair_up
+from cinestrata.operators.skew import LANE_SIZE, Lanes, splittable
+from cinestrata.runtime.scratch import advance, materialise, release, scope
 
+# Bounds are tightened without edges for as long as that helps and a membership would give more
+# edges than this. It only chooses a plan.
+EDGES_PER_MEMBERSHIP = 32
 # Full sweeps planned as one query. They share a single shuffle of the edges.
 SWEEPS_PER_QUERY = 4
 # Following only the changes takes several small jobs. It pays once they have less than this share
@@ -21,46 +28,86 @@ FRONTIER_SHARE = 0.05
 FRONTIER_MIN_EDGES = 1_000_000
 
 
-def core_numbers(network: Network, frontier_min_edges: int = FRONTIER_MIN_EDGES) -> DataFrame:
+def core_numbers(
+    members: DataFrame, frontier_min_edges: int = FRONTIER_MIN_EDGES, lane_size: int = LANE_SIZE
+) -> DataFrame:
     """Each ``node`` with its ``degree`` and ``core`` number."""
-    degree, core = F.col("degree"), F.col("core")
-    state = materialise(network.degrees().withColumns({"core": degree, "fell": degree > 0}))
-    edges = unsettled = _edges_of_fallen(state)
-    while unsettled:
-        estimates = state.select("node", "lanes", "core")
-        if edges >= frontier_min_edges and unsettled < FRONTIER_SHARE * edges:
-            affected = materialise(network.neighbours(state.where("fell")))
-            estimates = _h_indexes(network.towards(affected), estimates)
-        else:
-            for _ in range(1 if network.has_crowds else SWEEPS_PER_QUERY):
-                estimates = _h_indexes(network, estimates)
-        compared = state.join(estimates.select("node", core.alias("new")), "node", "left")
-        lowered = {"core": F.least("new", core), "fell": F.col("new") < core}
-        state = advance(state, compared.withColumns(lowered).drop("new"))
-        unsettled = _edges_of_fallen(state)
-    return state.select("node", "degree", core.cast("int"))
-
-
-def _h_indexes(network: Network, estimates: DataFrame) -> DataFrame:
-    """One sweep. Neighbours are counted per estimate first, so even a hub's window is short."""
-    tallies = (
-        network.send(estimates)
-        .where(~F.col("at_home"))
-        .groupBy(F.col("dst").alias("node"), F.col("dst_lanes").alias("lanes"), "core")
-        .count()
+    core = F.col("core")
+    with scope() as working:
+        state, edges = bounds_and_edges(members)
+        lanes = Lanes(edges, ["src"], lane_size)
+        settled = materialise(state.where(core == F.col("floor")).select("node", "core"))
+        total = moving = edges.count()
+        while moving:
+            estimates = state.select("node", "core")
+            if total >= frontier_min_edges and moving < FRONTIER_SHARE * total:
+                fallen = state.where("fell").select(F.col("node").alias("src"))
+                affected = splittable(lanes.join(edges, fallen).select("dst").distinct())
+                estimates = _h_indexes(lanes, edges.join(affected, "dst", "left_semi"), estimates)
+            else:
+                for _ in range(SWEEPS_PER_QUERY):
+                    estimates = _h_indexes(lanes, edges, estimates).union(settled)
+            compared = state.join(estimates.toDF("node", "new"), "node", "left")
+            lowered = {"core": F.least("new", core), "fell": F.col("new") < core}
+            state = advance(state, compared.withColumns(lowered).drop("new"))
+            moving = state.where("fell").agg(F.sum("degree")).first()[0]
+        return working.spare(state).select("node", "degree", core.cast("int"))
+
+
+def bounds_and_edges(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each node's ``floor`` and upper bound ``core``, and the edges that may lower it."""
+    state = materialise(
+        with_degrees(members).select(
+            "node", "degree", (F.col("home_size") - 1).alias("floor"), F.col("degree").alias("core")
+        )
     )
-    if network.has_crowds:
-        per_home = network.crowds.join(estimates, "node").groupBy("home", "core").count()
-        at_home = network.at_home(per_home).select(*tallies.columns)
-        oneself = estimates.join(network.homes, "node", "left_semi").withColumn("count", F.lit(-1))
-        tallies = tallies.union(at_home).unionByName(oneself)
-    at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("core")))
-    return (
-        tallies.withColumn("supported", F.least("core", at_least))
-        .groupBy("node", "lanes")
-        .agg(F.max("supported").alias("core"))
+    open_links, pairs = _open_links(members, state)
+    while pairs > EDGES_PER_MEMBERSHIP * open_links.count():
+        left = with_degrees(open_links.select("group", "node"))
+        state = _tightened(state, left.select("node", "degree"))
+        release(open_links, left)
+        before, (open_links, pairs) = pairs, _open_links(members, state)
+        if pairs == before:
+            break
+
+    unsettled = open_links.where(F.col("core") > F.col("floor"))
+    receivers = unsettled.select("group", F.col("node").alias("dst"), "floor")
+    senders = open_links.select("group", F.col("node").alias("src"), "core")
+    edges = materialise(
+        pair_up(receivers, senders, "group", "dst", "src")
+        .where((F.col("src") != F.col("dst")) & (F.col("core") > F.col("floor")))
+        .select("src", "dst", "floor")
+        .distinct()
     )
+    return _tightened(state, edges.groupBy("dst").count()), edges
+
 
+def _open_links(members: DataFrame, state: DataFrame) -> tuple[DataFrame, int]:
+    """The members who could lift another of their group above its floor, and their pairs."""
+    links = members.join(state, "node")
+    unsettled = F.col("core") > F.col("floor")
+    bars = links.where(unsettled).groupBy("group").agg(F.min("floor").alias("bar"))
+    useful = materialise(links.join(splittable(bars), "group").where(F.col("core") > F.col("bar")))
+    pairs = useful.groupBy("group").agg((F.count("*") * F.count_if(unsettled)).alias("pairs"))
+    return useful, pairs.agg(F.sum("pairs")).first()[0] or 0
 
-def _edges_of_fallen(state: DataFrame) -> int:
-    return state.where("fell").agg(F.sum("degree")).first()[0] or 0
+
+def _tightened(state: DataFrame, useful: DataFrame) -> DataFrame:
+    """Lower each bound to the node's number of neighbours that could lift it above its floor."""
+    bound = F.greatest("floor", F.least("core", F.zeroifnull("useful")))
+    counted = state.join(useful.toDF("node", "useful"), "node", "left")
+    return advance(state, counted.withColumn("core", bound).drop("useful"))
+
+
+def _h_indexes(lanes: Lanes, edges: DataFrame, estimates: DataFrame) -> DataFrame:
+    """One sweep. Neighbours are counted per estimate first, so even a hub's window is short."""
+    at_least = F.sum("count").over(Window.partitionBy("dst").orderBy(F.desc("core")))
+    return (
+        lanes.join(edges, estimates.toDF("src", "core"))
+        .groupBy("dst", "floor", "core")
+        .count()
+        .withColumn("supported", F.greatest("floor", F.least("core", at_least)))
+        .groupBy("dst")
+        .agg(F.max("supported"))
+        .toDF("node", "core")
+    )

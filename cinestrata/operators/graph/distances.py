@@ -1,37 +1,65 @@
-"""Breadth-first search that steps from nodes to their groups and back, and never forms pairs."""
+"""Breadth-first search that steps from nodes to their groups and back, and never forms pairs.
+
+Several hops are planned as one query, in which they share a single shuffle of the arcs. Between
+queries the arcs into everything visited are dropped, so a long tail of hops reads only what is
+left.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata.operators.reshape import union_all
-from cinestrata.runtime.scratch import materialise
+from cinestrata.operators.selection import first_per_group
+from cinestrata.operators.skew import LANE_SIZE, Lanes
+from cinestrata.runtime.scratch import advance, materialise, scope
+
+HOPS_PER_QUERY = 4
+
+_FROM, _TO = ["is_group", "id"], ["to_group", "to_id"]
 
 
-def hops_from(origins: DataFrame, members: DataFrame) -> DataFrame:
-    """``node``, ``hops`` and ``via`` for everything reachable from the origin nodes.
+def hops_from(origins: DataFrame, members: DataFrame, lane_size: int = LANE_SIZE) -> DataFrame:
+    """``node``, ``hops`` and ``via`` for everything reachable from the origin nodes, however far.
 
     ``members`` has the columns ``group`` and ``node``. ``via`` is the smallest neighbour that is
     one hop nearer.
     """
-    levels = [materialise(origins.select("node", F.lit(None).cast("long").alias("via")))]
-    while not levels[-1].isEmpty():
-        reached_groups = materialise(
-            members.join(levels[-1], "node", "left_semi")
-            .groupBy("group")
-            .agg(F.min("node").alias("via"))
-        )
-        # A neighbour of this level lies in the level before it, in it, or in the next one.
-        nearby = union_all(levels[-2:])
-        levels.append(
-            materialise(
-                members.join(reached_groups, "group")
-                .groupBy("node")
-                .agg(F.min("via").alias("via"))
-                .join(nearby, "node", "left_anti")
-            )
-        )
-    return union_all(
-        level.select("node", F.lit(hops).alias("hops"), "via") for hops, level in enumerate(levels)
-    )
+    start = origins.select(F.lit(False), "node", F.lit(0), F.lit(None).cast("long"))
+    with scope() as working:
+        arcs = materialise(_arcs(members))
+        lanes = Lanes(arcs, _FROM, lane_size)
+        frontier = materialise(start.toDF(*_FROM, "steps", "via"))
+        found, steps = [frontier], 0
+        while not frontier.isEmpty():
+            for _ in range(2 * HOPS_PER_QUERY):
+                frontier = _step(lanes.join(arcs, frontier))
+            reached = materialise(frontier)
+            found.append(reached.where(F.col("steps") > steps))
+            steps += 2 * HOPS_PER_QUERY
+            frontier = reached.where(F.col("steps") == steps)
+            behind = reached.where(F.col("steps") < steps).select(*_FROM)
+            ahead = arcs.join(behind, _FROM, "left_anti").join(behind.toDF(*_TO), _TO, "left_anti")
+            arcs = advance(arcs, ahead)
+        nodes = union_all(found).where(~F.col("is_group"))
+        hops = nodes.select("id", F.shiftright("steps", 1), "via").toDF("node", "hops", "via")
+        return working.spare(materialise(hops))
+
+
+def _arcs(members: DataFrame) -> DataFrame:
+    """Both directions of each membership, and a loop that lets a node or group stay reached."""
+
+    def arc(source: str, target: str) -> Column:
+        ends = (F.lit(source == "group"), F.col(source), F.lit(target == "group"), F.col(target))
+        return F.struct(*(end.alias(name) for end, name in zip(ends, _FROM + _TO)))
+
+    sides = ("node", "group")
+    return members.select(F.inline(F.array(*(arc(a, b) for a in sides for b in sides)))).distinct()
+
+
+def _step(taken: DataFrame) -> DataFrame:
+    moves = F.col("is_group") != F.col("to_group")
+    via = F.when(moves & F.col("to_group"), F.col("id")).otherwise(F.col("via"))
+    arrivals = taken.select(*_TO, F.col("steps") + moves.cast("int"), via)
+    return first_per_group(arrivals.toDF(*_FROM, "steps", "via"), _FROM, ["steps", "via"])

@@ -1,162 +1,66 @@
-"""A weighted network of nodes that share groups, prepared for passing values along its edges.
+"""A network in which nodes are tied by the groups that they share.
 
-Two shapes would break a plain edge list, and both are dealt with here once for all algorithms:
-
-* A *crowd*, a group with many members, has quadratically many pairs. A node's largest crowds
-  together are its *home*, and give it no edges: algorithms aggregate over each home once, for all
-  the nodes that share it. Only a node's much smaller groups are written out as edges.
-* A *hub*, a node with many edges, would make one join key hot. Its edges are spread over several
-  *lanes*, and its value is sent once to each.
+It is given as ``members``: distinct rows of ``group`` and ``node``. A group of n has n² pairs, so
+the algorithms of this package stay on these rows and aggregate through the groups where they can.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata.functions.digests import set_digest
+from cinestrata.operators.ordering import number_rows
 from cinestrata.operators.pairs import pair_up
-from cinestrata.runtime.scratch import materialise
+from cinestrata.operators.skew import splittable
+from cinestrata.runtime.scratch import materialise, scope
 
-CROWD_SIZE = 64
-LANE_SIZE = 100_000
-# A crowd is part of a node's home unless the node is in another that is this many times larger.
-HOME_SIZE_RATIO = 16
 
+def describe_nodes(members: DataFrame) -> DataFrame:
+    """Each ``node`` with its number of ``groups`` and its ``strength``, the sum of its weights.
 
-@dataclass(frozen=True)
-class Network:
-    """The tables of a prepared network.
-
-    Attributes:
-        nodes: Each ``node`` with its ``strength``, the sum of its weights, and its ``lanes``.
-        edges: From ``src`` on a ``lane`` to ``dst``, with ``dst_strength`` and ``dst_lanes``.
-            ``weight`` counts their shared groups outside the home of ``dst``, and ``at_home`` says
-            whether ``src`` is in that home as well.
-        homes: Each ``node`` that has a ``home``, with the number of ``home_groups`` in it.
-        crowds: Each ``home`` with every ``node`` in it, whose ``weight`` counts its groups there.
-            Both are None if there is no crowd.
+    ``home`` is its largest group, or the first of several, and has ``home_size`` members. Nodes
+    with the same groups have the same ``kind``.
     """
-
-    nodes: DataFrame
-    edges: DataFrame
-    homes: DataFrame | None = None
-    crowds: DataFrame | None = None
-
-    @classmethod
-    def of(
-        cls, members: DataFrame, crowd_size: int = CROWD_SIZE, lane_size: int = LANE_SIZE
-    ) -> Network:
-        """Build the network from distinct rows of ``group`` and ``node``."""
-        sizes = materialise(members.groupBy("group").agg(F.count("*").alias("size")))
-        sized = members.join(sizes, "group")
-        senders = members.withColumnRenamed("node", "src")
-        is_crowd = F.col("size") > crowd_size
-        if sizes.where(is_crowd).isEmpty():
-            nodes = _nodes(sized.withColumn("receivers", F.col("size")), lane_size)
-            # No group exceeds the crowd size, which bounds what each row turns into.
-            edges = _edges(_targets(members, nodes).join(senders, "group"), nodes)
-            return cls(nodes, materialise(edges.withColumn("at_home", F.lit(False))))
-
-        at_home = _home_memberships(sized.where(is_crowd))
-        homes, crowds = _homes_and_crowds(at_home, members)
-        abroad = materialise(members.join(at_home, ["group", "node"], "left_anti"))
-        receivers = materialise(abroad.groupBy("group").agg(F.count("*").alias("receivers")))
-        nodes = _nodes(sized.join(receivers, "group", "left"), lane_size)
-        housemates = crowds.select("home", F.col("node").alias("src"), F.lit(True).alias("at_home"))
-        pairs = pair_up(materialise(_targets(abroad, nodes)), senders, "group", "dst", "src")
-        edges = (
-            _edges(pairs, nodes)
-            .join(homes.select(F.col("node").alias("dst"), "home"), "dst", "left")
-            .join(housemates, ["home", "src"], "left")
-            .fillna({"at_home": False})
-            .drop("home")
-        )
-        return cls(nodes, materialise(edges), homes, crowds)
-
-    @property
-    def has_crowds(self) -> bool:
-        return self.crowds is not None
-
-    def degrees(self) -> DataFrame:
-        """Each ``node`` with its ``lanes`` and ``degree``, the number of different neighbours."""
-        counts = self.edges.where(~F.col("at_home")).select(
-            F.col("dst").alias("node"), F.lit(1).alias("others")
-        )
-        if self.has_crowds:
-            others = self.crowds.groupBy("home").agg((F.count("*") - 1).alias("others"))
-            counts = counts.union(self.at_home(others).select(*counts.columns))
-        totals = counts.groupBy("node").agg(F.sum("others").alias("degree"))
-        return self.nodes.drop("strength").join(totals, "node", "left").fillna({"degree": 0})
-
-    def send(self, values: DataFrame) -> DataFrame:
-        """The edges, each with the values of its ``src``. ``values`` has ``node`` and ``lanes``."""
-        lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-        per_lane = values.withColumn("lane", lane).drop("lanes").withColumnRenamed("node", "src")
-        return self.edges.join(per_lane, ["src", "lane"])
-
-    def neighbours(self, nodes: DataFrame) -> DataFrame:
-        """Every ``node`` that would hear from these, which come with their ``lanes``."""
-        reached = self.send(nodes.select("node", "lanes")).select(F.col("dst").alias("node"))
-        if self.has_crowds:
-            homes = self.crowds.join(nodes, "node", "left_semi").select("home").distinct()
-            reached = reached.union(self.at_home(homes).select("node"))
-        return reached.distinct()
-
-    def towards(self, receivers: DataFrame) -> Network:
-        """This network with only what leads to the given nodes."""
-        wanted = receivers.select("node")
-        return replace(
-            self,
-            edges=self.edges.join(wanted.toDF("dst"), "dst", "left_semi"),
-            homes=self.homes.join(wanted, "node", "left_semi") if self.has_crowds else None,
-        )
-
-    def at_home(self, per_home: DataFrame) -> DataFrame:
-        """The nodes that have a home, each with that home's rows of ``per_home``."""
-        return self.homes.join(materialise(per_home), "home").join(self.nodes, "node")
-
-
-def _nodes(memberships: DataFrame, lane_size: int) -> DataFrame:
-    lanes = F.floor(F.zeroifnull(F.sum("receivers")) / lane_size) + 1
-    strength = F.sum(F.col("size") - 1)
-    return materialise(
-        memberships.groupBy("node").agg(strength.alias("strength"), lanes.alias("lanes"))
-    )
-
-
-def _targets(receivers: DataFrame, nodes: DataFrame) -> DataFrame:
-    described = receivers.join(nodes, "node").select("group", "node", "strength", "lanes")
-    return described.toDF("group", "dst", "dst_strength", "dst_lanes")
-
-
-def _edges(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Weighted edges on lanes, from each target paired with every ``src`` of its groups."""
-    hubs = nodes.where(F.col("lanes") > 1).select(F.col("node").alias("src"), "lanes")
+    sizes = splittable(members.groupBy("group").agg(F.count("*").alias("size")))
     return (
-        pairs.where(F.col("src") != F.col("dst"))
-        .groupBy("src", "dst", "dst_strength", "dst_lanes")
-        .agg(F.count("*").alias("weight"))
-        .join(hubs, "src", "left")
-        .withColumn("lane", F.zeroifnull(F.pmod(F.xxhash64("dst"), F.col("lanes"))))
-        .drop("lanes")
+        members.join(sizes, "group")
+        .groupBy("node")
+        .agg(
+            F.count("*").alias("groups"),
+            F.sum(F.col("size") - 1).alias("strength"),
+            F.min(F.struct(-F.col("size"), "group"))["group"].alias("home"),
+            F.max("size").alias("home_size"),
+            set_digest("group").alias("kind"),
+        )
     )
 
 
-def _home_memberships(in_crowds: DataFrame) -> DataFrame:
-    largest = materialise(in_crowds.groupBy("node").agg(F.max("size").alias("largest")))
-    comparable = F.col("size") * HOME_SIZE_RATIO > F.col("largest")
-    return materialise(in_crowds.join(largest, "node").where(comparable).select("group", "node"))
-
+def with_degrees(members: DataFrame) -> DataFrame:
+    """``describe_nodes`` plus ``degree``, the exact number of different neighbours.
 
-def _homes_and_crowds(at_home: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    homes = materialise(
-        at_home.groupBy("node").agg(
-            set_digest("group").alias("home"), F.count("*").alias("home_groups")
+    A node's home counts by its size. Only what its other groups add has to be looked at, once for
+    each kind of node and 64 members at a time: nodes are numbered home by home, so that the members
+    of a large group fill the words of a bitmap.
+    """
+    with scope() as working:
+        nodes = number_rows(materialise(describe_nodes(members)), ["home", "node"], "bit")
+        numbered = members.join(nodes, "node")
+        words = materialise(
+            numbered.groupBy("group", F.shiftright("bit", 6).alias("word")).agg(
+                F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits")
+            )
         )
-    )
-    groups = materialise(at_home.join(homes, "node").select("group", "home").distinct())
-    residents = pair_up(groups, members, "group", "home", "node")
-    return homes, materialise(residents.groupBy("home", "node").agg(F.count("*").alias("weight")))
+        away = numbered.where(F.col("group") != F.col("home")).select("kind", "home", "group")
+        new_bits = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("at_home")))
+        added = (
+            pair_up(materialise(away.distinct()), words, "group", "kind", "word")
+            .groupBy("kind", "home", "word")
+            .agg(F.bit_or("bits").alias("bits"))
+            .join(words.toDF("home", "word", "at_home"), ["home", "word"], "left")
+            .groupBy("kind")
+            .agg(F.sum(F.bit_count(new_bits)).alias("added"))
+        )
+        degree = F.col("home_size") - 1 + F.zeroifnull("added")
+        counted = nodes.join(splittable(added), "kind", "left").withColumn("degree", degree)
+        return working.spare(materialise(counted.drop("bit", "added")))

@@ -1,56 +1,57 @@
-"""Weighted PageRank with a fixed number of iterations."""
+"""Weighted PageRank with a fixed number of iterations, each linear in the memberships."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinestrata.operators.graph.network import Network
-from cinestrata.runtime.scratch import advance
+from cinestrata.operators.skew import LANE_SIZE, Lanes
+from cinestrata.runtime.scratch import advance, materialise, scope
 
-# Iterations planned as one query. They share a single shuffle of the edges.
+# Iterations planned as one query. They share their shuffles of the memberships.
 ITERATIONS_PER_QUERY = 5
 
+_POOL = ["group", "private"]
 
-def pagerank(network: Network, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each ``node`` with its ``rank``. All start at 1, and the mean stays 1.
 
-    A node hands its rank to its neighbours in proportion to their weights, and a node without
-    neighbours spreads it over everyone. All such nodes have the same rank, so it is one number.
+def pagerank(
+    members: DataFrame,
+    nodes: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    lane_size: int = LANE_SIZE,
+) -> DataFrame:
+    """The ``rank`` of each ``node`` of ``describe_nodes``. All start at 1, and the mean stays 1.
+
+    A node hands its rank to its neighbours in proportion to their weights. So it pays the same
+    share into a pool for each of its groups, and receives all those pools less what it paid itself.
+    A private pool with a negative weight makes that correction within the same join.
+
+    A node without neighbours spreads its rank over everyone. All of them have the same rank, so it
+    is one number.
     """
-    total, alone = network.nodes.agg(F.count("*"), F.count_if(F.col("strength") == 0)).first()
-    tied = network.nodes.where(F.col("strength") > 0)
-    ranks = tied.select("node", "strength", "lanes", F.lit(1.0).alias("rank"))
-    lone_rank, written = 1.0, None
-    for done in range(1, iterations + 1):
-        lone_rank = 1 - damping + damping * lone_rank * alone / max(total, 1)
-        ranks = (
-            _received(network, ranks)
-            .groupBy("node", "strength", "lanes")
-            .agg((lone_rank + damping * F.sum("amount")).alias("rank"))
-        )
-        if network.has_crowds or done % ITERATIONS_PER_QUERY == 0:
-            ranks = written = advance(written, ranks)
-    lone = network.nodes.where(F.col("strength") == 0).withColumn("rank", F.lit(lone_rank))
-    return ranks.select("node", "rank").unionByName(lone.select("node", "rank"))
-
-
-def _received(network: Network, ranks: DataFrame) -> DataFrame:
-    """The amounts that reach each node, along edges and from the rest of its home."""
-    shares = ranks.select("node", "lanes", (F.col("rank") / F.col("strength")).alias("share"))
-    along_edges = network.send(shares).select(
-        F.col("dst").alias("node"),
-        F.col("dst_strength").alias("strength"),
-        F.col("dst_lanes").alias("lanes"),
-        (F.col("weight") * F.col("share")).alias("amount"),
-    )
-    if not network.has_crowds:
-        return along_edges
-    pool = F.sum(F.col("weight") * F.col("share")).alias("pool")
-    pools = network.crowds.join(shares, "node").groupBy("home").agg(pool)
-    from_home = (
-        network.at_home(pools)
-        .join(shares.drop("lanes"), "node")
-        .withColumn("amount", F.col("pool") - F.col("home_groups") * F.col("share"))
-    )
-    return along_edges.union(from_home.select(*along_edges.columns))
+    total, alone = nodes.agg(F.count("*"), F.count_if(F.col("strength") == 0)).first()
+    tied = nodes.where(F.col("strength") > 0)
+    shared = members.join(tied, "node").select("group", F.lit(False), "node", "strength", F.lit(1))
+    private = tied.select("node", F.lit(True), "node", "strength", -F.col("groups"))
+    with scope() as working:
+        links = materialise(shared.union(private).toDF(*_POOL, "node", "strength", "weight"))
+        by_node, by_pool = Lanes(links, ["node"], lane_size), Lanes(links, _POOL, lane_size)
+        ranks = tied.select("node", F.lit(1.0).alias("rank"))
+        lone_rank, written = 1.0, None
+        for done in range(iterations):
+            if done and done % ITERATIONS_PER_QUERY == 0:
+                ranks = written = advance(written, ranks)
+            lone_rank = 1 - damping + damping * lone_rank * alone / max(total, 1)
+            pools = (
+                by_node.join(links, ranks)
+                .groupBy(*_POOL)
+                .agg(F.sum(F.col("weight") * F.col("rank") / F.col("strength")).alias("pool"))
+            )
+            ranks = (
+                by_pool.join(links, pools)
+                .groupBy("node")
+                .agg((lone_rank + damping * F.sum("pool")).alias("rank"))
+            )
+        lone = nodes.where(F.col("strength") == 0).select("node", F.lit(lone_rank))
+        return working.spare(materialise(ranks.union(lone)))

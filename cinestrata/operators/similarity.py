@@ -6,26 +6,32 @@ those members: the others lose the tie. That is used twice:
 
 * A set's few most popular members are its *index*. Overlaps inside both indexes are found through
   the leaders of each subset of an index.
-* Any other overlap has a member outside one of the two indexes. If that member is in few sets, they
-  are paired directly. Otherwise it is *famous*, and only the leaders of each *line-up*, the sets
-  with the same famous members, are paired.
+* Any other overlap has its rarest member outside one of the two indexes. If that member is in few
+  sets, they are paired directly. Otherwise it is *famous*, and only the leaders of each *line-up*,
+  the sets with the same famous members, are offered.
+
+The first step gives each set a score to beat. In the second, two sets can share no more members
+than either has from the rarest shared one on, which rules out most pairs before they are formed.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata.functions.digests import set_digest
+from cinestrata.operators.ordering import RangeOrder, position
 from cinestrata.operators.pairs import pair_up
-from cinestrata.operators.selection import filled, top_per_group
+from cinestrata.operators.selection import top_per_group
 from cinestrata.runtime.scratch import materialise
 
 INDEX_SIZE = 5
 FAMOUS_ABOVE = 128
 
+_PAIR = ["set_id", "size", "other_id", "other_size"]
+
 
 def most_similar(
     members: DataFrame,
@@ -49,19 +55,29 @@ def most_similar(
     indexes = indexed.groupBy("set_id").agg(F.sort_array(F.collect_list("member")).alias("index"))
     sets = materialise(indexes.join(sizes, "set_id").where(F.col("size") >= min_shared))
 
-    overlaps = _inside_indexes(sets, k, min_shared, index_size)
+    best = _best(_inside_indexes(sets, k, min_shared, index_size), k, min_shared)
     if not all_indexed:
-        members = members.withColumn("famous", F.col("popularity") > famous_above)
-        overlaps = overlaps.union(_beyond_indexes(members, sets, k).select(*overlaps.columns))
+        seeds = materialise(_best(_counted(best, members), k, min_shared))
+        bars = seeds.where(F.col("place") == k).select("set_id", F.col("similarity").alias("bar"))
+        sets = sets.join(bars, "set_id", "left").fillna({"bar": 0.0})
+        rivals = _beyond_indexes(members, sets, k, min_shared, index_size, famous_above)
+        best = _best(_counted(rivals, members).union(seeds.select(*_PAIR, "shared")), k, min_shared)
+    return best.select("set_id", "place", "other_id", "shared", "similarity")
+
+
+def _best(overlaps: DataFrame, k: int, min_shared: int) -> DataFrame:
     shared = F.col("shared")
     scored = (
         overlaps.where((F.col("set_id") != F.col("other_id")) & (shared >= min_shared))
-        .groupBy("set_id", "size", "other_id", "other_size")
+        .groupBy(*_PAIR)
         .agg(F.max(shared).cast("int").alias("shared"))
-        .withColumn("similarity", shared / (F.col("size") + F.col("other_size") - shared))
+        .withColumn("similarity", _jaccard(shared))
     )
-    best = top_per_group(scored, ["set_id"], [F.desc("similarity"), "other_id"], k)
-    return best.select("set_id", "place", "other_id", "shared", "similarity")
+    return top_per_group(scored, ["set_id"], [F.desc("similarity"), "other_id"], k)
+
+
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("other_size") - shared)
 
 
 def _inside_indexes(sets: DataFrame, k: int, min_shared: int, index_size: int) -> DataFrame:
@@ -80,42 +96,51 @@ def _inside_indexes(sets: DataFrame, k: int, min_shared: int, index_size: int) -
     return holders.join(_leaders(holders, "subset", k), "subset").drop("subset")
 
 
-def _beyond_indexes(members: DataFrame, sets: DataFrame, k: int) -> DataFrame:
-    """Pairs that share a member outside either one's index, with their exact ``shared``."""
-    lineups = members.where("famous").groupBy("set_id").agg(set_digest("member").alias("lineup"))
-    sets = materialise(sets.join(lineups, "set_id", "left"))
-    outside = ~F.array_contains("index", F.col("member"))
-    members = materialise(members.join(sets, "set_id").withColumn("outside", outside))
-
-    quiet = _shared_outside(members.where(~F.col("famous")), "set_id", "other_id")
-    in_lineups = members.where("famous").select("lineup", "member", "outside").distinct()
-    famous = materialise(_shared_outside(materialise(in_lineups), "lineup", "other_lineup"))
-
-    lined_up = filled(sets, "lineup")
-    leaders = _leaders(lined_up, "lineup", k).withColumnRenamed("lineup", "other_lineup")
-    led = pair_up(lined_up, famous.join(leaders, "other_lineup"), "lineup", "set_id", "other_id")
-    others = sets.select("set_id", "size", "index", "lineup").toDF(
-        "other_id", "other_size", "other_index", "other_lineup"
+def _beyond_indexes(
+    members: DataFrame, sets: DataFrame, k: int, min_shared: int, index_size: int, famous_above: int
+) -> DataFrame:
+    """Pairs that share a member outside either one's index and could reach the first one's bar."""
+    popular_first = RangeOrder(members, [-F.col("popularity"), "member"], ["set_id"])
+    ranked = materialise(popular_first.scan(members, rank=position()).join(sets, "set_id"))
+    famous, rank = F.col("popularity") > famous_above, F.col("rank")
+    lineup = set_digest("member").alias("lineup")
+    lineups = ranked.where(famous).groupBy("set_id", "size").agg(lineup)
+    leaders = top_per_group(lineups, ["lineup", "size"], ["set_id"], k + 1)
+    offered = materialise(
+        ranked.where(~famous)
+        .unionByName(ranked.where(famous).join(leaders, "set_id", "left_semi"))
+        .select("member", "set_id", "size", "rank")
+        .toDF("member", "other_id", "other_size", "other_rank")
     )
-    in_both_indexes = F.size(F.array_intersect("index", "other_index"))
-    return (
-        quiet.union(led.select("set_id", "other_id", F.lit(0)))
-        .groupBy("set_id", "other_id")
-        .agg(F.sum("count").alias("quiet"))
-        .join(sets, "set_id")
-        .join(others, "other_id")
-        .join(famous, ["lineup", "other_lineup"], "left")
-        .withColumn("shared", in_both_indexes + F.col("quiet") + F.zeroifnull("count"))
+    asking = ranked.where((rank >= min_shared) & (rank / F.col("size") >= F.col("bar")))
+    here, there = (
+        pair_up(asking.where(own), offered.where(other), "member", "set_id", "other_id")
+        for own, other in (
+            (rank > index_size, F.col("other_rank") >= min_shared),
+            (rank <= index_size, F.col("other_rank") > index_size),
+        )
     )
+    return here.unionByName(there).where(_jaccard(F.least("rank", "other_rank")) >= F.col("bar"))
 
 
-def _shared_outside(members: DataFrame, owner: str, other: str) -> DataFrame:
-    """For each pair of owners, the ``count`` of shared members that are outside for either."""
-    left = members.select("member", owner, "outside")
-    right = left.toDF("member", other, "other_outside")
-    here = pair_up(left.where("outside"), right, "member", owner, other)
-    there = pair_up(left.where("NOT outside"), right.where("other_outside"), "member", owner, other)
-    return here.unionByName(there).groupBy(owner, other).count()
+def _counted(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Each distinct pair's exact ``shared``, by looking up the members of its smaller set."""
+    is_smaller = F.col("size") <= F.col("other_size")
+    ends = {
+        "small": F.when(is_smaller, F.col("set_id")).otherwise(F.col("other_id")),
+        "large": F.when(is_smaller, F.col("other_id")).otherwise(F.col("set_id")),
+    }
+    holds = members.select("set_id", "member")
+    return (
+        pairs.where(F.col("set_id") != F.col("other_id"))
+        .select(*_PAIR)
+        .distinct()
+        .withColumns(ends)
+        .join(holds.toDF("small", "member"), "small")
+        .join(holds.toDF("large", "member"), ["large", "member"])
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("shared"))
+    )
 
 
 def _leaders(sets: DataFrame, held: str, k: int) -> DataFrame:

@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -6,13 +7,15 @@ import pytest
 from cinestrata.network import queries
 from cinestrata.operators.graph.communities import communities
 from cinestrata.operators.graph.components import clusters
-from cinestrata.operators.graph.cores import core_numbers
-from cinestrata.operators.graph.network import Network
+from cinestrata.operators.graph.cores import bounds_and_edges, core_numbers
+from cinestrata.operators.graph.distances import hops_from
+from cinestrata.operators.graph.network import with_degrees
 from cinestrata.operators.graph.pagerank import pagerank
 from cinestrata.quality.queries import duplicate_record_clusters
 from cinestrata.runtime.actions import small_frame
 from tests import brute_graph
 from tests.comparing import assert_rows, check_each, rows, sql_rows
+from tests.needs import only_needed
 
 MEMBER_COLUMNS = "group bigint, node bigint"
 
@@ -46,7 +49,7 @@ def check_communities(result, graph):
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_network_queries_equal_brute_force(spark, request, subtests, tables):
+def test_network_queries_equal_brute_force(spark, request, subtests, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
     links = sql_rows("FROM stored_media_stars", data_dir)
     stars = brute_graph.weights(links)
@@ -77,7 +80,11 @@ def test_network_queries_equal_brute_force(spark, request, subtests, tables):
         queries.degrees_of_separation: check_separation,
         duplicate_record_clusters: check_duplicates,
     }
-    check_each(subtests, checks, lambda query: checks[query](query(spark, data_dir), stars))
+
+    def check(query):
+        checks[query](query(spark, only_needed(query, data_dir, tmp_path)), stars)
+
+    check_each(subtests, checks, check)
 
 
 def test_a_long_chain_is_one_cluster(spark):
@@ -86,40 +93,76 @@ def test_a_long_chain_is_one_cluster(spark):
     assert_rows(found, [*((node, 0, 5001) for node in range(5001)), (5001, 5001, 1)])
 
 
-def test_overlapping_crowds_and_hub_lanes_change_no_result(spark):
+def test_overlapping_casts_and_hub_lanes_change_no_result(spark, subtests):
     random = Random(3)
     members = sorted(
         {(group, node) for group in range(14) for node in random.sample(range(40), group % 9 + 1)}
         | {(group, 0) for group in range(1, 14, 2)}
-        | {(99, node) for node in range(25, 120)}
+        | {(group, node) for group in (97, 98, 99) for node in random.sample(range(25, 200), 95)}
     )
-    graph = brute_graph.weights(members)
-    network = Network.of(small_frame(spark, members, MEMBER_COLUMNS), crowd_size=4, lane_size=3)
-    assert network.has_crowds and max(rows(network.edges, "lane")) > (2,)
-    assert_rows(pagerank(network, iterations=3), brute_graph.pagerank(graph, 3).items())
-    check_cores(core_numbers(network), graph)
+    graph, frame = brute_graph.weights(members), small_frame(spark, members, MEMBER_COLUMNS)
+
+    def influence():
+        ranks = pagerank(frame, with_degrees(frame), iterations=3, lane_size=3)
+        assert_rows(ranks, brute_graph.pagerank(graph, 3).items())
+
+    def cores():
+        check_cores(core_numbers(frame, lane_size=3), graph)
+
+    def distances():
+        found = hops_from(spark.range(1).toDF("node"), frame, lane_size=3)
+        assert_rows(found.drop("via"), brute_graph.hops(graph, 0).items())
+
+    check_each(subtests, [influence, cores, distances], lambda check: check())
 
 
 def test_following_only_the_changes_finishes_a_cascade(spark):
-    # The chain unravels from its loose end, one node per sweep, until it reaches the crowd.
-    chain = [(link, node) for link in range(1, 7) for node in (-link, 1 - link)]
+    # The chain unravels from its loose end, one node per sweep, until it reaches the large cast.
+    chain = [(link, node) for link in range(1, 9) for node in (-link, 1 - link)]
     members = [*((0, node) for node in range(100)), *chain]
-    network = Network.of(small_frame(spark, members, MEMBER_COLUMNS))
-    check_cores(core_numbers(network, frontier_min_edges=0), brute_graph.weights(members))
+    ring = [(1000 + link, 1000 + node % 90) for link in range(90) for node in (link, link + 1)]
+    frame = small_frame(spark, members + ring, MEMBER_COLUMNS)
+    check_cores(core_numbers(frame, frontier_min_edges=0), brute_graph.weights(members + ring))
 
 
 def test_huge_overlapping_casts_are_never_expanded_into_pairs(spark):
     crowd = spark.range(120_000).selectExpr("-(id div 50000) AS group", "id % 50000 AS node")
-    network = Network.of(crowd.union(small_frame(spark, [(1, 7), (1, 8), (1, -1)], MEMBER_COLUMNS)))
-    assert network.edges.count() == 6
+    members = crowd.union(small_frame(spark, [(1, 7), (1, 8), (1, -1)], MEMBER_COLUMNS))
+    assert bounds_and_edges(members)[1].count() <= 6
     assert_rows(
-        core_numbers(network).groupBy("degree", "core").count(),
+        core_numbers(members).groupBy("degree", "core").count(),
         [(2, 2, 1), (49_999, 49_999, 49_998), (50_000, 49_999, 2)],
     )
 
 
+def test_a_huge_cast_whose_stars_all_have_other_work_needs_no_edge(spark):
+    members = spark.range(1, 20_001).selectExpr("stack(3, 0L, id, id, id, id, -id)")
+    bounds, edges = bounds_and_edges(members.toDF("group", "node"))
+    assert edges.isEmpty()
+    expected = [(1, 1, 20_000), (20_000, 19_999, 20_000)]
+    assert_rows(bounds.groupBy("degree", "core").count(), expected)
+
+
+def test_a_long_way_has_no_hop_limit_and_leaves_one_table(spark):
+    members = spark.range(21).selectExpr("id AS group", "explode(array(id, id + 1)) AS node")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    found = hops_from(spark.range(1).toDF("node"), members)
+    assert_rows(found, ((node, node, node - 1 if node else None) for node in range(22)))
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_communities_find_planted_circles(spark):
     circles = [(circle, circle * 10 + seat) for circle in range(5) for seat in range(6)]
     guests = [(100 + circle, circle * 10 + step) for circle in range(4) for step in (1, 12)]
-    network = Network.of(small_frame(spark, circles + guests, MEMBER_COLUMNS).repartition(3))
-    assert_rows(communities(network), ((node, circle * 10, 6) for circle, node in circles))
+    members = small_frame(spark, circles + guests, MEMBER_COLUMNS).repartition(3)
+    assert_rows(communities(members), ((node, circle * 10, 6) for circle, node in circles))
+
+
+def test_guests_join_the_regulars_whatever_the_size_of_the_cast(spark, subtests):
+    def check(cast):
+        members = [(title, star) for title in range(1, 6) for star in (-title, *range(cast - 1))]
+        found = communities(small_frame(spark, members, MEMBER_COLUMNS))
+        assert_rows(found.drop("node").distinct(), [(-5, cast + 4)])
+
+    check_each(subtests, ["64", "65", "5000"], lambda cast: check(int(cast)))
