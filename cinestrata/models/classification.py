@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata.functions.text import words
@@ -16,35 +16,49 @@ from cinestrata.operators.selection import filled
 from cinestrata.runtime.scratch import materialise
 from cinestrata.sources.catalog import Catalog
 
-VOCABULARY_SIZE = 65_536
-# Words in a smaller share of the training examples are ignored.
-MIN_WORD_SHARE = 0.0005
+SMOOTHING = 0.5
 
+# Every title has this word, whose counts are therefore the genres' sizes.
+_PRIOR_WORD = ""
+# Log probabilities are whole numbers of these, so a sum does not depend on its order.
+_UNITS_PER_NAT = 1_000_000
 
-def suggest_certificates(catalog: Catalog, store: ModelStore, *, train: bool = True) -> DataFrame:
+
+def suggest_certificates(
+    catalog: Catalog, store: ModelStore, *, train: bool = True, max_iterations: int = 100
+) -> DataFrame:
     """Every title's likeliest certificate and its probability, by logistic regression.
 
-    Without ``train``, the model that is already in the store is used.
+    Both are null if there is nothing to learn from. Without ``train``, the model that is already
+    in the store is used.
     """
     known = catalog.certificates.select(F.col("id").alias("known_id"))
     described = describe_titles(catalog, "certificate_id")
     titles = materialise(described.join(known, described.certificate_id == known.known_id, "left"))
     labelled = filled(titles, "known_id").withColumnRenamed("known_id", "class_id")
-    classifier = LogisticRegression(family="multinomial", regParam=0.01, maxIter=25)
-    scored = _classify(titles, labelled, [*feature_stages(), classifier], store, train)
-    suggested = materialise(
-        scored.select("id", "held_out", "known_id", "predicted_id", "confidence")
-    )
+    training = labelled.where(~F.col("held_out"))
+    if train and training.isEmpty():
+        scored, predicted, confidence = titles, F.lit(None), F.lit(None)
+    else:
+        if train:
+            _fit_certificates(training, store, max_iterations)
+        scored = store.load_model(PipelineModel).transform(titles)
+        predicted, confidence = F.col("class"), F.array_max(vector_to_array("probability"))
+    answers = {"predicted_id": predicted.cast("long"), "confidence": confidence.cast("double")}
+    scored = scored.withColumns(answers)
+    suggested = materialise(scored.select("id", "held_out", "known_id", *answers))
     store.report(_accuracy(suggested, labelled))
     return suggested
 
 
 def suggest_genres(catalog: Catalog, store: ModelStore, *, train: bool = True) -> DataFrame:
-    """The likeliest genre of every title with an overview, by naive Bayes on its words."""
+    """The likeliest genre of every title with an overview, by naive Bayes on its distinct words.
+
+    The model is a table with a row for every word that training saw, however rare, and is joined.
+    """
     links = catalog.known_links("genre").select("media_id", "genre_id").toDF("id", "class_id")
     genre_counts = links.groupBy("id").agg(F.count("*").cast("int").alias("known_genres"))
-    # Every title also has the empty word, so that there is a vocabulary even without any letters.
-    used = F.array_union(words("overview"), F.array(F.lit("")))
+    used = F.array_union(words("overview"), F.array(F.lit(_PRIOR_WORD)))
     titles = materialise(
         catalog.media.where(F.col("overview") != "")
         .select("id", is_held_out().alias("held_out"), used.alias("words"))
@@ -52,38 +66,57 @@ def suggest_genres(catalog: Catalog, store: ModelStore, *, train: bool = True) -
         .fillna({"known_genres": 0})
     )
     labelled = titles.join(links, "id")
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_WORD_SHARE
+    if train:
+        store.save_table("word_weights", _word_weights(labelled.where(~F.col("held_out"))))
+    likeliest = (
+        titles.select("id", F.explode("words").alias("word"))
+        .join(store.load_table("word_weights"), "word")
+        .select("id", F.explode("weights").alias("class_id", "weight"))
+        .groupBy("id", "class_id")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("id")
+        .agg(F.min(F.struct(-F.col("weight"), "class_id"))["class_id"].alias("predicted_id"))
     )
-    scored = _classify(titles, labelled, [counter, NaiveBayes(smoothing=0.5)], store, train)
-    suggested = materialise(scored.select("id", "held_out", "known_genres", "predicted_id"))
+    suggested = materialise(titles.drop("words").join(likeliest, "id", "left"))
     store.report(_accuracy(suggested, labelled))
     return suggested.withColumnRenamed("predicted_id", "predicted_genre_id")
 
 
-def _classify(
-    titles: DataFrame,
-    labelled: DataFrame,
-    stages: list[Estimator | Transformer],
-    store: ModelStore,
-    train: bool,
-) -> DataFrame:
-    """Add ``predicted_id`` and ``confidence``, both null if there is nothing to learn from."""
-    if train:
-        training = materialise(labelled.where(~F.col("held_out")))
-        if training.isEmpty():
-            nothing = F.lit(None)
-            return titles.withColumns(
-                {"predicted_id": nothing.cast("long"), "confidence": nothing.cast("double")}
-            )
-        indexer = StringIndexer(inputCol="class_id", outputCol="label").fit(training)
-        namer = IndexToString(inputCol="prediction", outputCol="class", labels=indexer.labels)
-        store.save_model(Pipeline(stages=[*stages, namer]).fit(indexer.transform(training)))
+def _fit_certificates(training: DataFrame, store: ModelStore, max_iterations: int) -> None:
+    indexer = StringIndexer(inputCol="class_id", outputCol="label").fit(training)
+    learner = LogisticRegression(
+        family="multinomial", regParam=0.01, tol=1e-4, maxIter=max_iterations
+    )
+    namer = IndexToString(inputCol="prediction", outputCol="class", labels=indexer.labels)
+    model = Pipeline(stages=[*feature_stages(), learner, namer]).fit(indexer.transform(training))
+    store.report_fit(model.stages[-2].summary.totalIterations, max_iterations)
+    store.save_model(model)
+
+
+def _word_weights(training: DataFrame) -> DataFrame:
+    """Each ``word`` with ``weights``, a map from every class to its log probability there."""
+    counts = materialise(
+        training.select("class_id", F.explode("words").alias("word"))
+        .groupBy("word", "class_id")
+        .count()
+    )
+    is_prior = F.col("word") == _PRIOR_WORD
+    vocabulary = counts.select("word").distinct().count()
+    size = F.sum(F.when(is_prior, 0).otherwise(F.col("count"))) + SMOOTHING * vocabulary
+
+    def by_class(value: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct("class_id", value)))
+
+    def weight(class_id: Column, class_size: Column) -> Column:
+        seen = F.coalesce(F.try_element_at("seen", class_id), F.lit(0)) + SMOOTHING
+        return F.floor(F.log(seen / F.when(is_prior, 1).otherwise(class_size)) * _UNITS_PER_NAT)
+
+    sizes = counts.groupBy("class_id").agg(size.alias("size")).agg(by_class("size"))
     return (
-        store.load_model(PipelineModel)
-        .transform(titles)
-        .withColumn("predicted_id", F.col("class").cast("long"))
-        .withColumn("confidence", F.array_max(vector_to_array("probability")))
+        counts.groupBy("word")
+        .agg(by_class("count").alias("seen"))
+        .withColumn("sizes", sizes.scalar())
+        .select("word", F.transform_values("sizes", weight).alias("weights"))
     )
 
 

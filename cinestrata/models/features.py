@@ -13,8 +13,8 @@ from cinestrata.sources.catalog import Catalog
 from cinestrata.tables import MEASURES
 
 HELD_OUT_ONE_IN = 5
-MAX_TAGS = 512
 
+_ALL_TAGS = 2**31 - 1
 _LOGARITHMIC = ("runtime_minutes", "no_of_votes", "gross_revenue_usd")
 
 
@@ -27,7 +27,7 @@ def describe_titles(catalog: Catalog, target: str) -> DataFrame:
     """Each title's ``id``, ``director_id``, ``held_out`` and target, and inputs that omit it.
 
     ``numbers`` has two entries per measure, its value or 0 and whether it is missing, so nothing
-    needs imputing. ``tags`` names the decade, the certificate and the known genres.
+    needs imputing. ``tags`` names the decade, the certificate and the linked genres.
     """
     numbers = []
     for name in MEASURES:
@@ -38,10 +38,8 @@ def describe_titles(catalog: Catalog, target: str) -> DataFrame:
     tags = [_tag("decade", decade("released_year"))]
     if target != "certificate_id":
         tags.append(_tag("certificate", F.col("certificate_id")))
-    genre_tags = (
-        catalog.known_links("genre")
-        .groupBy(F.col("media_id").alias("id"))
-        .agg(F.collect_list(_tag("genre", F.col("genre_id"))).alias("genre_tags"))
+    genre_tags = catalog.media_genres.groupBy(F.col("media_id").alias("id")).agg(
+        F.collect_set(_tag("genre", F.col("genre_id"))).alias("genre_tags")
     )
     return catalog.media.join(genre_tags, "id", "left").select(
         "id",
@@ -56,7 +54,7 @@ def describe_titles(catalog: Catalog, target: str) -> DataFrame:
 def feature_stages() -> list[Estimator | Transformer]:
     """The stages that turn ``numbers`` and ``tags`` into one ``features`` vector."""
     return [
-        CountVectorizer(inputCol="tags", outputCol="tag_flags", vocabSize=MAX_TAGS, binary=True),
+        CountVectorizer(inputCol="tags", outputCol="tag_flags", vocabSize=_ALL_TAGS, binary=True),
         VectorAssembler(inputCols=["numbers", "tag_flags"], outputCol="features"),
     ]
 

@@ -14,7 +14,9 @@ from cinestrata.runtime.scratch import materialise
 AXES = ("year", "rating", "log_runtime", "log_votes")
 
 
-def segment_titles(media: DataFrame, store: ModelStore, segments: int = 8) -> DataFrame:
+def segment_titles(
+    media: DataFrame, store: ModelStore, segments: int = 8, max_iterations: int = 100
+) -> DataFrame:
     """Each complete title's k-means ``segment`` and its ``distance`` from that segment's mean.
 
     Segments are numbered from 0 by their smallest title id. The store gets the tables ``scaling``
@@ -35,7 +37,9 @@ def segment_titles(media: DataFrame, store: ModelStore, segments: int = 8) -> Da
     points = materialise(complete.withColumns(standardised).hint("rebalance"))
     if any(scale.deviation for scale in scaling.values()):
         vectors = points.withColumn("features", array_to_vector(F.array(*AXES)))
-        assigned = KMeans(k=segments, seed=1, maxIter=40, tol=0.01).fit(vectors).transform(vectors)
+        model = KMeans(k=segments, seed=1, maxIter=max_iterations, tol=0.01).fit(vectors)
+        store.report_fit(model.summary.numIter, max_iterations)
+        assigned = model.transform(vectors)
     else:
         # Spark's k-means fails unless it is given two different points.
         assigned = points.withColumn("prediction", F.lit(0))

@@ -9,6 +9,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
 from cinestrata.runtime import scratch
+from cinestrata.runtime.actions import small_frame
 from cinestrata.runtime.files import Location
 
 logger = logging.getLogger(__name__)
@@ -45,3 +46,10 @@ class ModelStore:
     def report(self, metrics: DataFrame) -> None:
         """Save a single row of metrics as the table ``report``, and log it."""
         logger.info("%s: %s", self.folder, self.save_table("report", metrics).first().asDict())
+
+    def report_fit(self, iterations: int, allowed: int) -> None:
+        """Save as the table ``fit`` whether an iterative fit converged, and warn if it did not."""
+        outcome, columns = [(iterations, iterations < allowed)], "iterations int, converged boolean"
+        self.save_table("fit", small_frame(self.spark, outcome, columns))
+        if iterations >= allowed:
+            logger.warning("%s: no convergence in %d iterations", self.folder, allowed)

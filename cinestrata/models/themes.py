@@ -1,82 +1,88 @@
-"""Recurring themes in the overviews, by latent Dirichlet allocation."""
+"""Recurring themes in the overviews, by latent Dirichlet allocation.
+
+Every pass of the fit reads all titles, and every word but the stop words takes part with its count.
+Words are hashed, so the model has a fixed size although the vocabulary has no limit.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata.functions.text import words
 from cinestrata.models.store import ModelStore
+from cinestrata.operators.selection import last_per_group
 from cinestrata.runtime.actions import small_frame
 from cinestrata.runtime.scratch import materialise
 
-VOCABULARY_SIZE = 20_000
-# A word must recur to belong to a theme, and says nothing if a large share of all titles has it.
-MIN_WORD_TITLES = 3
-MIN_WORD_SHARE = 0.001
-MAX_WORD_SHARE = 0.25
-# Each update of the model sees this many titles, or more where all updates would not cover them.
-MIN_BATCH_TITLES = 1_000
+WORD_BUCKETS = 1 << 14
 LABEL_WORDS = 6
 
 MIX_COLUMNS = "id bigint, theme int, share double, theme_words string"
 
 
 def theme_mixes(
-    media: DataFrame, store: ModelStore, themes: int = 16, updates: int = 25
+    media: DataFrame,
+    store: ModelStore,
+    themes: int = 16,
+    passes: int = 12,
+    buckets: int = WORD_BUCKETS,
 ) -> DataFrame:
     """One row per title and theme: the theme's ``share`` of the overview, and its leading words.
 
     A title's shares add up to 1, and are equal if its overview has no telling word. There are no
-    rows if no word recurs at all.
+    rows if no overview has one.
     """
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    telling = F.array_except(words("overview"), stop_words).alias("words")
-    # Inference is heavy per title, and every update waits for its slowest partition.
-    titles = materialise(media.select("id", telling).hint("rebalance"))
-    total = titles.count()
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=max(MIN_WORD_TITLES, MIN_WORD_SHARE * total),
-        maxDF=max(MIN_WORD_TITLES, MAX_WORD_SHARE * total),
-    ).fit(titles)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
+    # Inference is heavy per title, and every pass waits for its slowest partition.
+    titles = materialise(hasher.transform(telling_words(media)).hint("rebalance"))
+    if titles.where(F.size("words") > 0).isEmpty():
         return small_frame(media.sparkSession, [], MIX_COLUMNS)
 
-    store.save_model(counter, "vocabulary")
-    counted = counter.transform(titles)
     learner = LDA(
         k=themes,
-        maxIter=updates,
-        subsamplingRate=min(1.0, max(1 / updates, MIN_BATCH_TITLES / total)),
-        learningOffset=1.0,
+        maxIter=passes,
+        subsamplingRate=1.0,
+        learningOffset=0.01,
         optimizeDocConcentration=False,
         seed=1,
     )
-    model = learner.fit(counted)
+    model = learner.fit(titles)
     store.save_model(model)
-    labels = store.save_table("themes", _labels(model, vocabulary))
+    labels = store.save_table("themes", _labels(model, hasher, titles))
 
     mix = vector_to_array("topicDistribution")
-    # The model gives exactly 0 only to the themes of a title without any known word.
+    # The model gives exactly 0 only to the themes of a title without any word.
     share = F.when(F.col("share") > 0, F.col("share")).otherwise(1 / themes)
     return (
-        model.transform(counted)
+        model.transform(titles)
         .select("id", F.posexplode(mix).alias("theme", "share"))
         .join(labels, "theme")
         .select("id", "theme", share.alias("share"), "theme_words")
     )
 
 
-def _labels(model: LDAModel, vocabulary: list[str]) -> DataFrame:
-    terms = F.split(F.lit(" ".join(vocabulary)), " ")
-    leading = F.transform("termIndices", lambda index: F.get(terms, index))
-    return model.describeTopics(LABEL_WORDS).select(
-        F.col("topic").alias("theme"), F.array_join(leading, ", ").alias("theme_words")
+def telling_words(media: DataFrame) -> DataFrame:
+    """Each title's ``id`` and the ``words`` of its overview, with repeats but no stop words."""
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    telling = F.filter(words("overview"), lambda word: ~F.array_contains(stop_words, word))
+    return media.select("id", telling.alias("words"))
+
+
+def _labels(model: LDAModel, hasher: HashingTF, titles: DataFrame) -> DataFrame:
+    """Each theme's leading buckets, named after their most frequent words."""
+    counts = titles.select(F.explode("words").alias("word")).groupBy("word").count()
+    hashed = hasher.transform(counts.withColumn("words", F.array("word")))
+    bucket = F.unwrap_udt("features")["indices"][0].alias("bucket")
+    names = last_per_group(hashed.select(bucket, "count", "word"), ["bucket"], ["count", "word"])
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return (
+        model.describeTopics(LABEL_WORDS)
+        .select(F.col("topic").alias("theme"), F.posexplode("termIndices").alias("place", "bucket"))
+        .join(names, "bucket", "left")
+        .groupBy("theme")
+        .agg(F.array_join(in_order, ", ").alias("theme_words"))
     )

@@ -2,6 +2,8 @@
 
 from collections import Counter, defaultdict
 from decimal import Decimal
+from math import sqrt
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -9,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinestrata import tables
-from cinestrata.models import casting, classification, queries, regression
-from cinestrata.models.features import is_held_out
+from cinestrata.models import casting, classification, queries, regression, themes
+from cinestrata.models.features import describe_titles, feature_stages, is_held_out
 from cinestrata.models.store import ModelStore
 from cinestrata.reports.sql import GENRE_TITLES
 from cinestrata.sources.inputs import Inputs
 from tests.building import write_inputs
 from tests.comparing import assert_rows, check_each, rows, run_sql, sql_rows
+from tests.needs import only_needed
 
 
 class Truth:
@@ -148,14 +151,15 @@ CHECKS = {
 
 
 @pytest.mark.parametrize("given", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_models(spark, request, subtests, given):
+def test_models(spark, request, subtests, tmp_path, given):
     data_dir = request.getfixturevalue(given)
     truth = Truth(data_dir)
-    check_each(
-        subtests,
-        CHECKS,
-        lambda query: CHECKS[query](query(spark, data_dir).toArrow().to_pandas(), truth),
-    )
+
+    def check(query):
+        result = query(spark, only_needed(query, data_dir, tmp_path))
+        CHECKS[query](result.toArrow().to_pandas(), truth)
+
+    check_each(subtests, CHECKS, check)
 
 
 def test_held_out_answers_change_no_prediction(spark, subtests, small_sample_dir):
@@ -210,7 +214,76 @@ def test_a_single_title(spark, subtests, tmp_path, title_id):
         queries.certificate_model: row(3, 3, 1.0),
         queries.genre_from_overview: row(1, 4),
         queries.title_segments: [(title_id, 0, 0.0)],
-        queries.overview_topics: [],
         queries.casting_recommendations: [],
     }
     check_each(subtests, expected, lambda query: assert_rows(query(spark, folder), expected[query]))
+    mix = queries.overview_topics(spark, folder).groupBy("id")
+    assert_rows(mix.agg(F.sum("share"), F.max("theme_words")), [(title_id, 1.0, "ship")])
+
+
+def test_recommendations_are_exactly_the_best_paths(spark, tmp_path):
+    random = Random(4)
+    stars, fame = range(150), [1 / (star + 1) for star in range(150)]
+    directors = {title: random.choice([0, *range(40)]) for title in range(200) if title % 5}
+    sizes = {title: random.choice([3, 3, 4, 90]) for title in directors}
+    casts = {title: set(random.choices(stars, fame, k=size)) for title, size in sizes.items()}
+    folder = write_inputs(
+        tmp_path,
+        stored_media=[{"id": title, "director_id": name} for title, name in directors.items()],
+        stored_media_stars=[(title, star) for title, cast in casts.items() for star in cast],
+    )
+    popularity = Counter(star for cast in casts.values() for star in cast)
+    expected = []
+    for director in set(directors.values()):
+        known = Counter(s for title in casts if directors[title] == director for s in casts[title])
+        scores = {star: -1 / times for star, times in popularity.items() if star not in known}
+        for cast in casts.values():
+            if trust := max(known[star] / sqrt(popularity[star]) for star in cast):
+                for star in cast - known.keys():
+                    scores[star] = max(scores[star], trust * sqrt(popularity[star]))
+        best = sorted(scores, key=lambda star: (-scores[star], star))[:10]
+        expected += [(director, place, star, scores[star]) for place, star in enumerate(best, 1)]
+    assert_rows(queries.casting_recommendations(spark, folder), expected)
+
+
+def test_costars_are_recommended_whatever_the_size_of_the_cast(spark, tmp_path):
+    media, links = [], []
+    for cast in (64, 65, 5000):
+        first = cast * 10_000
+        media += [{"id": first + 1, "director_id": cast}, {"id": first + 2, "director_id": -cast}]
+        links += [(first + 1, first), *((first + 2, first + seat) for seat in range(cast))]
+    folder = write_inputs(tmp_path, stored_media=media, stored_media_stars=links)
+    found = queries.casting_recommendations(spark, folder).where("score > 0").drop("score")
+    places = range(1, 11)
+    assert_rows(found, ((cast, at, cast * 10_000 + at) for cast in (64, 65, 5000) for at in places))
+
+
+def test_a_rare_genre_is_learned_from_its_own_rare_words(spark, tmp_path):
+    rare = "zeppelin ballast mooring airship gondola helium"
+    common = [{"id": title, "overview": "a family drama"} for title in range(10, 5010)]
+    folder = write_inputs(
+        tmp_path,
+        stored_media=[{"id": 1, "overview": rare}, {"id": 5, "overview": rare.upper()}, *common],
+        stored_genres=[(1, "Drama"), (2, "Aviation")],
+        stored_media_genres=[(1, 2), *((title["id"], 1) for title in common)],
+    )
+    found = queries.genre_from_overview(spark, folder)
+    assert_rows(found.where("predicted_genre_id = 2").select("id"), [(1,), (5,)])
+
+
+def test_every_tag_becomes_a_feature(spark, tmp_path):
+    links = [(1, genre) for genre in range(600)]
+    folder = write_inputs(tmp_path, stored_media=[{"id": 1}], stored_media_genres=links)
+    titles = describe_titles(Inputs(spark, folder).catalog, "meta_score")
+    assert len(feature_stages()[0].fit(titles).vocabulary) == 602
+
+
+def test_themes_see_how_often_a_word_occurs(spark):
+    media = spark.range(1).withColumn("overview", F.lit("The ship and the other Ship sank"))
+    assert_rows(themes.telling_words(media), [(0, ["ship", "ship", "sank"])])
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, small_sample_dir):
+    store, catalog = ModelStore.temporary(spark), Inputs(spark, small_sample_dir).catalog
+    classification.suggest_certificates(catalog, store, max_iterations=2)
+    assert_rows(store.load_table("fit"), [(2, False)])
