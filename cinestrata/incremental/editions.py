@@ -6,6 +6,7 @@ A film is an exact title with a release year. Of a film's several records, the l
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,16 +107,19 @@ def upsert_fact(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     merged = materialise(kept.union(silver.with_foreign_keys(fresh, catalog).select(*kept.columns)))
 
     refused = {silver.REFUSED_RECORDS: raw.refusals(records).union(_unidentified(typed))}
-    warehouse.publish("fact_upsert", {tables.MEDIA: merged}, set_aside=refused, foreign_keys=False)
+    loaded = {tables.MEDIA: merged.where(F.col("origin") != "kept")}
+    warehouse.publish("fact_upsert", {tables.MEDIA: merged}, set_aside=refused, new_rows=loaded)
     scratch.release(typed, films)
     return merged.select("id", "origin")
 
 
-def sync_bridge(warehouse: Warehouse, records: DataFrame, media: DataFrame, kind: str) -> DataFrame:
+def sync_bridge(
+    warehouse: Warehouse, records: DataFrame, media: DataFrame, kind: str, *, exact: bool = False
+) -> DataFrame:
     """Give each stored film the genres or stars of its new record, and return what changed.
 
-    Links to unknown ids, and titles without a new record, are left alone. A link that was stored
-    twice is kept once.
+    Titles without a new record are left alone, and so are links to unknown ids unless ``exact``.
+    A link that was stored twice is kept once.
     """
     bridge, dimension, key = tables.BRIDGES[kind], tables.DIMENSIONS[kind], f"{kind}_id"
     films = _latest_films(raw.accepted(records).select(*FILM, "record_pos", *raw.NAME_FIELDS[kind]))
@@ -124,7 +128,7 @@ def sync_bridge(warehouse: Warehouse, records: DataFrame, media: DataFrame, kind
 
     links = warehouse.read(bridge).distinct()
     matched_links = links.join(matched, "media_id", "left_semi")
-    old = lookup_name(matched_links, warehouse.read(dimension), kind, "inner")
+    old = lookup_name(matched_links, warehouse.read(dimension), kind, "left" if exact else "inner")
     new = raw.linked_names(matched, ["media_id"], kind).withColumn("wanted", F.lit(True))
     change_kind = F.when(F.col(key).isNull(), "insert").when(F.col("wanted").isNull(), "delete")
     compared = old.join(new, ["media_id", kind], "full").withColumn("change_kind", change_kind)
@@ -134,7 +138,8 @@ def sync_bridge(warehouse: Warehouse, records: DataFrame, media: DataFrame, kind
     inserts = lookup_id(changes.where("wanted").drop(key), warehouse.read(dimension), kind)
     remaining = links.join(changes, ["media_id", key], "left_anti")
     synced = remaining.union(inserts.select("media_id", key))
-    warehouse.publish(f"{kind}_bridge_sync", {bridge: synced}, foreign_keys=False)
+    added = {bridge: inserts} if warehouse.has(tables.MEDIA) else {}
+    warehouse.publish(f"{kind}_bridge_sync", {bridge: synced}, new_rows=added)
     return changes.select("media_id", kind, "change_kind")
 
 
@@ -142,8 +147,9 @@ def merge_edition(warehouse: Warehouse, records: DataFrame) -> None:
     """Merge an edition into the whole silver layer: dimensions, fact table and both bridges."""
     with scratch.scope():
         upsert_fact(warehouse, records)
-        for kind in tables.BRIDGES:
-            sync_bridge(warehouse, records, warehouse.read(tables.MEDIA), kind)
+        merge_dimensions(warehouse, records, tables.BRIDGES)
+        sync = partial(sync_bridge, warehouse, records, warehouse.read(tables.MEDIA), exact=True)
+        run_for_each(warehouse.spark, tables.BRIDGES, sync)
 
 
 def _latest_films(typed: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from cinestrata import tables
 from cinestrata.operators.ordering import RangeOrder, running_sum
 from cinestrata.operators.selection import filled
 from cinestrata.runtime import scratch
+from cinestrata.runtime.actions import run_together
 from cinestrata.runtime.scratch import materialise
 from cinestrata.sources.warehouse import Warehouse
 from cinestrata.tables import READING_ORDER, READING_VALUES, Table
@@ -20,6 +21,14 @@ from cinestrata.tables import READING_ORDER, READING_VALUES, Table
 UNUSABLE_READINGS = "unusable_readings"
 
 APPLIED_READINGS = Table("silver", "applied_readings", tables.READING_COLUMNS)
+# For each title and value, the latest reading in which that value is filled.
+LATEST_VALUES = Table(
+    "silver",
+    "latest_values",
+    """id bigint, list_rank struct<fetched_at: timestamp, reading_id: bigint, value: int>,
+    user_rating struct<fetched_at: timestamp, reading_id: bigint, value: decimal(2,1)>,
+    no_of_votes struct<fetched_at: timestamp, reading_id: bigint, value: int>""",
+)
 RATING_HISTORY = Table(
     "silver",
     "rating_history",
@@ -31,8 +40,9 @@ RATING_HISTORY = Table(
 def merge_readings(warehouse: Warehouse, feed: DataFrame) -> None:
     """Update the fact table's rank, rating and votes.
 
-    Accepted readings are kept in ``APPLIED_READINGS`` and the titles in the feed are recomputed
-    from there, so loads can be applied in any order and any number of times.
+    The feed is merged against ``LATEST_VALUES``, so loads can be applied in any order and any
+    number of times. Accepted readings are logged in ``APPLIED_READINGS``, of which a merge reads
+    only the ids within the feed's range.
     """
     with scratch.scope():
         media = warehouse.read(tables.MEDIA)
@@ -45,16 +55,24 @@ def merge_readings(warehouse: Warehouse, feed: DataFrame) -> None:
 
         usable = unseen = judged.where(F.col("reason").isNull())
         if warehouse.has(APPLIED_READINGS):
-            unseen = usable.join(warehouse.read(APPLIED_READINGS), "reading_id", "left_anti")
-        warehouse.append(APPLIED_READINGS, unseen)
-
-        touched = materialise(usable.select("media_id").distinct())
-        history = warehouse.read(APPLIED_READINGS).join(touched, "media_id", "left_semi")
-        warehouse.publish(
-            "readings_merge",
-            {tables.MEDIA: with_latest_values(media, history)},
-            set_aside={UNUSABLE_READINGS: filled(judged, "reason")},
-            foreign_keys=False,
+            lowest, highest = usable.agg(F.min("reading_id"), F.max("reading_id")).first()
+            in_range = F.col("reading_id").between(lowest, highest)
+            logged = warehouse.read(APPLIED_READINGS).where(in_range)
+            unseen = usable.join(logged, "reading_id", "left_anti")
+
+        def update_titles() -> None:
+            known = warehouse.read_or_empty(LATEST_VALUES)
+            latest = materialise(_latest(_stamped(usable, READING_VALUES).union(known)))
+            updated = {tables.MEDIA: _with_values(media, latest), LATEST_VALUES: latest}
+            warehouse.publish("readings_merge", updated, new_rows={})
+
+        run_together(
+            warehouse.spark,
+            [
+                update_titles,
+                lambda: warehouse.append(APPLIED_READINGS, unseen),
+                lambda: warehouse.quarantine(UNUSABLE_READINGS, filled(judged, "reason")),
+            ],
         )
 
 
@@ -62,15 +80,28 @@ def with_latest_values(
     media: DataFrame, readings: DataFrame, columns: Sequence[str] = READING_VALUES
 ) -> DataFrame:
     """The titles with each column taken from the latest timed reading in which it is filled."""
-    when_read = F.struct(*READING_ORDER)
-    latest = (
-        F.max_by(name, F.when(F.isnotnull(name), when_read)).alias(f"_{name}") for name in columns
-    )
     timed = filled(readings, "media_id", "fetched_at")
-    values = materialise(timed.groupBy(F.col("media_id").alias("id")).agg(*latest))
+    return _with_values(media, materialise(_latest(_stamped(timed, columns))))
+
+
+def _stamped(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each filled value behind its reading's place in time, so that the latest is the greatest."""
+    stamps = (
+        F.when(F.isnotnull(name), F.struct(*READING_ORDER, F.col(name).alias("value"))).alias(name)
+        for name in columns
+    )
+    return readings.select(F.col("media_id").alias("id"), *stamps)
+
+
+def _latest(stamped: DataFrame) -> DataFrame:
+    return stamped.groupBy("id").agg(*(F.max(name).alias(name) for name in stamped.columns[1:]))
+
+
+def _with_values(media: DataFrame, latest: DataFrame) -> DataFrame:
+    columns = latest.columns[1:]
     return (
-        media.join(values, "id", "left")
-        .withColumns({name: F.coalesce(f"_{name}", name) for name in columns})
+        media.join(latest.select("id", F.struct(*columns).alias("_latest")), "id", "left")
+        .withColumns({name: F.coalesce(f"_latest.{name}.value", name) for name in columns})
         .select(*media.columns)
     )
 

@@ -40,6 +40,18 @@ class Location:
         file_system, marker = (self / "_SUCCESS").hadoop()
         return file_system.getFileStatus(marker).getModificationTime() if self.is_committed() else 0
 
+    def mark_committed(self) -> None:
+        """Declare the folder whole as of now, as the end of a Spark write does."""
+        file_system, marker = (self / "_SUCCESS").hadoop()
+        file_system.create(marker, True).close()
+
+    def move_parts_to(self, target: Location) -> None:
+        """Move the files or partitions that Spark wrote here into a folder that lacks them."""
+        for name in self.children("[^_.]*"):
+            file_system, part = (self / name).hadoop()
+            if not file_system.rename(part, (target / name).hadoop()[1]):
+                raise OSError(f"could not move {self / name} to {target}")
+
     def make_folder(self) -> None:
         file_system, path = self.hadoop()
         file_system.mkdirs(path)

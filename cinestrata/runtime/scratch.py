@@ -10,6 +10,8 @@ Everything lives in folders with fresh random names, and only such folders are e
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -38,20 +40,14 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, _local_folder())
 
 
-def new_folder(spark: SparkSession, purpose: str) -> Location:
-    """An unused location in the shared folder."""
-    folder = shared_folder(spark) / f"cinestrata-{purpose}-{uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, inside: Location | None = None) -> Location:
+    """An unused location, by default in the shared folder."""
+    folder = (inside or shared_folder(spark)) / f"cinestrata-{purpose}-{uuid4().hex}"
     if current := _scope.get():
         current.folders.append(folder)
     return folder
 
 
-def leftovers(spark: SparkSession, purpose: str) -> list[Location]:
-    """The folders made for this purpose, by any run, that have not been freed."""
-    shared = shared_folder(spark)
-    return [shared / name for name in shared.children(f"cinestrata-{purpose}-*")]
-
-
 def materialise(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once and return its durable copy, read through ``spark`` if one is given."""
     spark = spark or df.sparkSession
@@ -120,4 +116,7 @@ def _remove(own_folder: Location) -> None:
 
 @cache
 def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="cinestrata-")
+    """A temporary folder for local mode, which goes when the process ends."""
+    folder = tempfile.mkdtemp(prefix="cinestrata-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -1,12 +1,12 @@
 """The warehouse: a folder with one Parquet table at ``<layer>/<name>`` per declared table.
 
-It expects one writer at a time. Rows that a job sets aside go to ``quarantine/<name>``.
+It expects one writer at a time. Rows that a job sets aside go to ``quarantine/<name>``, and tables
+that are being checked wait in ``_staging``.
 """
 
 from __future__ import annotations
 
-import time
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -21,6 +21,12 @@ from cinestrata.sources import checks
 from cinestrata.sources.catalog import Catalog
 from cinestrata.tables import Table
 
+_STAGING, _CHECKED, _IN_PLACE = "_staging", "checked.json", "in_place.json"
+_UNMARKED_OVERWRITE = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 class LoadRejected(Exception):
     """The data of a stage broke a rule, so none of the stage's tables was changed."""
@@ -91,7 +97,7 @@ class Warehouse:
         if not self.has(table):
             raise IncompleteTable(f"{table} is missing or half written in {self.root}")
         stored = self.spark.read.schema(table.schema).parquet(self.location(table).path)
-        return stored.select(*table.schema.names) if table.partitioned_by else stored
+        return conform(stored, table.schema)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like ``read``, but a table that was never written has no rows."""
@@ -109,6 +115,23 @@ class Warehouse:
         """The silver layer. Take a new one after writing to it."""
         return Catalog(self.read)
 
+    def register(self, named: Iterable[Table] = tables.ALL_TABLES) -> None:
+        """Let this session's SQL read those of the tables that exist as ``<layer>.<name>``.
+
+        They become views of their folders, so they always show the current rows, and dropping one
+        deletes nothing.
+        """
+
+        def create_view(table: Table) -> None:
+            folder = self.location(table).path.replace("`", "``")
+            rows = f"SELECT {', '.join(table.schema.names)} FROM parquet.`{folder}`"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS {rows}")
+
+        for layer in tables.LAYERS:
+            home = (self.root / "_catalog" / layer).path.replace("'", r"\'")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{home}'")
+        run_for_each(self.spark, filter(self.has, named), create_view)
+
     def replace(self, table: Table, df: DataFrame) -> None:
         """Replace the table without checking constraints. ``df`` must not read it."""
         writer = self._writer(table, df).option("partitionOverwriteMode", "static")
@@ -121,6 +144,7 @@ class Warehouse:
         """Replace the partitions that ``df`` has rows for, and leave the others' files alone."""
         writer = self._writer(table, df).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save()
+        self.location(table).mark_committed()
 
     def append(self, table: Table, df: DataFrame) -> None:
         """Add rows, cast to the declared types, without rewriting earlier ones."""
@@ -139,53 +163,86 @@ class Warehouse:
         frames: Mapping[Table, DataFrame],
         *,
         set_aside: Mapping[str, DataFrame] | None = None,
-        foreign_keys: bool = True,
+        new_rows: Mapping[Table, DataFrame] | None = None,
     ) -> None:
         """Replace all of a stage's tables, or none of them if any breaks a declared constraint.
 
-        Each candidate is computed once into the scratch folder and checked there, so it may read
-        the table that it replaces. Offending rows go to the quarantine ``<stage>_violations``, and
-        those in ``set_aside`` to the quarantines named there. Merges into tables that already hold
-        dangling keys turn ``foreign_keys`` off.
+        Each candidate is written once to a staging folder, checked there and then moved into place,
+        so it may read the table that it replaces. Offending rows go to the quarantine
+        ``<stage>_violations``, and those in ``set_aside`` to the quarantines named there. Merges
+        into tables that may hold dangling keys name their ``new_rows``, and only the foreign keys
+        of those are checked.
         """
-        quarantining = [partial(self.quarantine, *entry) for entry in (set_aside or {}).items()]
         with scratch.scope():
-            candidates, *_ = run_together(self.spark, [partial(self._stage, frames), *quarantining])
-            violations = self._verify(stage, candidates, foreign_keys)
+            staging = self.staging_folder()
+
+            def candidate(table: Table) -> DataFrame:
+                folder = staging / str(table)
+                _writer(table, frames[table], folder).save()
+                return self.spark.read.schema(table.schema).parquet(folder.path)
+
+            writes = [partial(candidate, table) for table in frames]
+            writes += [partial(self.quarantine, *entry) for entry in (set_aside or {}).items()]
+            candidates = dict(zip(frames, run_together(self.spark, writes)))
+            referring = candidates if new_rows is None else new_rows
+            violations = self._verify(stage, candidates, referring)
             if not violations:
-                self._leave_note(candidates)
-                self.replace_all(candidates)
+                self.recover(frames)
+                (staging / _CHECKED).create_json([str(table) for table in frames])
+                self._move_into_place(staging)
         if violations:
             raise ConstraintViolation(stage, violations)
 
     def extend(self, stage: str, frames: Mapping[Table, DataFrame]) -> None:
         """Append to all of a stage's tables, or to none if any would then break a constraint."""
+
+        def computed(table: Table) -> DataFrame:
+            return scratch.materialise(conform(frames[table], table.schema))
+
         with scratch.scope():
-            new = self._stage(frames)
+            new = run_for_each(self.spark, frames, computed)
             extended = {table: self.read_or_empty(table).union(df) for table, df in new.items()}
-            violations = self._verify(stage, extended, foreign_keys=True)
+            violations = self._verify(stage, extended, new)
             if not violations:
                 run_for_each(self.spark, new, lambda table: self.append(table, new[table]))
         if violations:
             raise ConstraintViolation(stage, violations)
 
-    def recover(self) -> None:
-        """Finish a ``publish`` that died while replacing its tables, from their checked copies."""
-        files = (folder / "note.json" for folder in scratch.leftovers(self.spark, "publishing"))
-        notes = (file.read_json() for file in files if file.exists())
-        own = [note for note in notes if note["warehouse"] == self.root.path]
-        if not own:
-            return
-        latest = max(own, key=lambda note: note["written_at"])
-        copies = {Table(*declared): folder for folder, *declared in latest["copies"]}
-        if not all(map(self.has, copies)):
-            self.replace_all({table: self.spark.read.parquet(copies[table]) for table in copies})
-
-    def _stage(self, frames: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-        return run_for_each(self.spark, frames, lambda table: _durable_copy(table, frames[table]))
+    def recover(self, concerning: Collection[Table] | None = None) -> None:
+        """Finish each ``publish`` that died after its checks, or just those of some tables.
+
+        Every write does this for its own table first. A dead run is thus finished before anything
+        newer is written, and can never overwrite it.
+        """
+        for name in (self.root / _STAGING).children():
+            staging = self.root / _STAGING / name
+            if not (staging / _CHECKED).exists() or (staging / _IN_PLACE).exists():
+                continue
+            if concerning is None or any((staging / str(table)).exists() for table in concerning):
+                self._move_into_place(staging)
+
+    def staging_folder(self) -> Location:
+        """A new scratch folder on the warehouse's own file system, which outlives a failed run."""
+        return scratch.new_folder(self.spark, "staging", inside=self.root / _STAGING)
+
+    def _move_into_place(self, staging: Location) -> None:
+        """Put checked tables in the place of the old ones. This can be resumed from any point."""
+
+        def move(name: str) -> None:
+            target, emptied = self.root / name.replace(".", "/"), staging / f"{name}.emptied.json"
+            if not emptied.exists():
+                # Without rows, a partitioned write leaves no file, and without a marker no table.
+                nothing = self.spark.sql("SELECT 0 AS part, 0 AS value WHERE false").write
+                nothing.options(**_UNMARKED_OVERWRITE).parquet(target.path, "overwrite", "part")
+                emptied.create_json(True)
+            (staging / name).move_parts_to(target)
+            target.mark_committed()
+
+        run_for_each(self.spark, (staging / _CHECKED).read_json(), move)
+        (staging / _IN_PLACE).create_json(True)
 
     def _verify(
-        self, stage: str, candidates: Mapping[Table, DataFrame], foreign_keys: bool
+        self, stage: str, candidates: Mapping[Table, DataFrame], new: Mapping[Table, DataFrame]
     ) -> dict[Table, int]:
         """Count each table's rows that break a constraint, and quarantine them."""
 
@@ -195,8 +252,8 @@ class Warehouse:
         due: list[checks.Check] = []
         for table, rows in candidates.items():
             due += checks.key_checks(table, rows)
-            if foreign_keys:
-                due += checks.foreign_key_checks(table, rows, rows_of)
+            if table in new:
+                due += checks.foreign_key_checks(table, new[table], rows_of)
         failed = checks.failing(due)
         if not failed:
             return {}
@@ -205,27 +262,14 @@ class Warehouse:
         counts = dict(self.quarantined(name).groupBy("table_name").count().collect())
         return {check.table: counts[check.table.name] for check in failed}
 
-    def _leave_note(self, candidates: Mapping[Table, DataFrame]) -> None:
-        """Tell ``recover`` where the checked copies are. The note is freed along with them."""
-        copies = [
-            [scratch.folder_of(df).path, table.layer, table.name, table.columns]
-            for table, df in candidates.items()
-        ]
-        note = {"warehouse": self.root.path, "written_at": time.time(), "copies": copies}
-        (scratch.new_folder(self.spark, "publishing") / "note.json").create_json(note)
-
     def _writer(self, table: Table, df: DataFrame) -> DataFrameWriter:
-        df = conform(df, table.schema)
-        if table.partitioned_by:
-            # Gives each partition few files, while still spreading a large one over many tasks.
-            df = df.hint("rebalance", *table.partitioned_by)
-        writer = df.write.format("parquet").option("path", self.location(table).path)
-        return writer.partitionBy(*table.partitioned_by)
-
-
-def _durable_copy(table: Table, df: DataFrame) -> DataFrame:
-    """A scratch table with at least the declared columns, in their types."""
-    conformed = conform(df, table.schema)
-    if scratch.folder_of(df) and set(conformed.dtypes) <= set(df.dtypes):
-        return df
-    return scratch.materialise(conformed)
+        self.recover([table])
+        return _writer(table, df, self.location(table))
+
+
+def _writer(table: Table, df: DataFrame, folder: Location) -> DataFrameWriter:
+    df = conform(df, table.schema)
+    if table.partitioned_by:
+        # Gives each partition few files, while still spreading a large one over many tasks.
+        df = df.hint("rebalance", *table.partitioned_by)
+    return df.write.format("parquet").option("path", folder.path).partitionBy(*table.partitioned_by)

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinestrata.runtime import scratch
+from cinestrata.runtime.actions import run_for_each
 from cinestrata.sources.inputs import Inputs
 from cinestrata.sources.warehouse import Warehouse
-from cinestrata.streaming.sinks import UpsertTable
+from cinestrata.streaming.sinks import Rewrite, UpsertTable, key_bucket
 from cinestrata.tables import Table
 
 
@@ -42,9 +44,9 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch. Applying the newest batch a second time must change nothing."""
 
-    @abstractmethod
-    def publish(self) -> DataFrame:
-        """Bring the warehouse up to date with all finished batches and return the job's table."""
+    def result(self) -> DataFrame:
+        """The job's table, which every batch brings up to date. It is empty before the first."""
+        return self.warehouse.read_or_empty(self.table)
 
     def start(
         self,
@@ -76,18 +78,8 @@ class StreamJob(ABC):
         """Take in the files that have landed since the last run, and stop."""
         self.start(inputs).awaitTermination()
 
-    def backfill(self, inputs: Inputs, instalments: int = 2) -> None:
-        """Feed whole tables to a new job in instalments, stopping and resuming between them."""
-        landing = Inputs(inputs.spark, (self.folder / "landing").path)
-        weights = [1.0] * instalments
-        shares = {name: inputs.read(name).randomSplit(weights, seed=0) for name in self.sources}
-        for instalment in range(instalments):
-            for name, parts in shares.items():
-                parts[instalment].write.mode("append").parquet(landing.location(name).path)
-            self.drain(landing)
-
     def detach(self, df: DataFrame) -> DataFrame:
-        """Compute part of a batch once and hand it to the warehouse's session.
+        """Compute a batch once and hand it to the warehouse's session.
 
         A stateful stream's own session has no adaptive execution, so it cannot split hot keys.
         """
@@ -99,26 +91,49 @@ class StreamJob(ABC):
 
 
 class UpsertJob(StreamJob):
-    """A job whose batches insert, replace or remove rows by the table's primary key."""
+    """A job whose batches insert, replace or remove rows by primary key.
+
+    The new parts of all its tables are prepared and noted before any is installed. A repeated batch
+    thus either finds the tables as they were before it, or finishes from the note.
+    """
 
     # Further columns that later batches need but readers of the table do not.
     working_columns: ClassVar[str] = ""
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        columns = ", ".join(filter(None, (self.table.columns, self.working_columns)))
-        self.rows = UpsertTable(self.folder / "rows", columns, self.table.primary_key)
+        self.rows = UpsertTable(warehouse, self.table, self.part, self.working_columns)
+        self._tables = {self.table.name: self.rows}
 
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows that a batch changes."""
-        return batch
+    def part(self) -> Column:
+        """The part of the table in which a row is kept."""
+        return key_bucket(*self.table.primary_key)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.rows.upsert(batch_id, self.changes(batch, batch_id))
+    def changes(self, batch: DataFrame) -> Mapping[UpsertTable, DataFrame]:
+        """The rows that a batch changes in each of the job's tables."""
+        return {self.rows: batch}
+
+    def working_table(
+        self, name: str, columns: str, key: str, part: Callable[[], Column]
+    ) -> UpsertTable:
+        """Declare a further table, which only this job reads."""
+        declared = Table("_streams", f"{self.table.name}/{name}", columns, (key,))
+        self._tables[declared.name] = UpsertTable(self.warehouse, declared, part)
+        return self._tables[declared.name]
 
-    def publish(self) -> DataFrame:
-        self.warehouse.replace(self.table, self.rows.read())
-        return self.warehouse.read(self.table)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Even a repeated batch has to be read to its end, or Spark's state store cannot commit.
+        arrived, spark = self.detach(batch), self.warehouse.spark
+        note, done = (self.folder / "batches" / f"{batch_id}.{end}" for end in ("json", "done"))
+        if done.exists():
+            return
+        if not note.exists():
+            changes = self.changes(arrived)
+            prepared = run_for_each(spark, changes, lambda rows: rows.prepare(changes[rows]))
+            note.create_json({rows.table.name: rewrite for rows, rewrite in prepared.items()})
+        rewrites = {self._tables[name]: Rewrite(*noted) for name, noted in note.read_json().items()}
+        run_for_each(spark, rewrites, lambda rows: rows.install(rewrites[rows]))
+        done.create_json(True)
 
 
 def _once(stream: DataFrame, delivery_id: str, horizon: str | None) -> DataFrame:

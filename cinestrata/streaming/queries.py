@@ -16,34 +16,34 @@ from cinestrata.streaming.job import StreamJob
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after appending every response exactly once, across a restart."""
-    raw = _backfilled(records.BronzeIngest(Warehouse.temporary(spark)), data_dir)
+    raw = _resumed(records.BronzeIngest(Warehouse.temporary(spark)), data_dir)
     return flatten(raw, "payload")
 
 
 def stream_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four dimensions, grown batch by batch with ids that never change."""
-    return _backfilled(records.DimensionKeys(Warehouse.temporary(spark)), data_dir)
+    return _resumed(records.DimensionKeys(Warehouse.temporary(spark)), data_dir)
 
 
 def stream_genre_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre metrics, exact medians included, as kept up to date from raw records."""
-    metrics = _backfilled(records.GenreMetrics(Warehouse.temporary(spark)), data_dir)
+    metrics = _resumed(records.GenreMetrics(Warehouse.temporary(spark)), data_dir)
     return narrow_to_int(metrics, "genre_count_in_dataset")
 
 
 def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live chart: the newest reading of every title."""
-    return _backfilled(readings.LatestReading(Warehouse.temporary(spark)), data_dir)
+    return _resumed(readings.LatestReading(Warehouse.temporary(spark)), data_dir)
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's readings per day, counting redelivered ones once."""
-    return _backfilled(readings.DailyActivity(Warehouse.temporary(spark)), data_dir)
+    return _resumed(readings.DailyActivity(Warehouse.temporary(spark)), data_dir)
 
 
 def stream_rank_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for ranks that jump and vote counts that fall between consecutive readings."""
-    return _backfilled(readings.RankAlerts(Warehouse.temporary(spark)), data_dir)
+    return _resumed(readings.RankAlerts(Warehouse.temporary(spark)), data_dir)
 
 
 def stream_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +62,12 @@ def stream_load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drained(readings.LoadLag(Warehouse.temporary(spark)), data_dir)
 
 
-def _backfilled(job: StreamJob, data_dir: str) -> DataFrame:
-    job.backfill(Inputs(job.warehouse.spark, data_dir))
-    return job.publish()
+def _resumed(job: StreamJob, data_dir: str) -> DataFrame:
+    """Run the job until it stops, and then a new instance, which must find nothing left to do."""
+    job.drain(Inputs(job.warehouse.spark, data_dir))
+    return _drained(type(job)(job.warehouse), data_dir)
 
 
 def _drained(job: StreamJob, data_dir: str) -> DataFrame:
     job.drain(Inputs(job.warehouse.spark, data_dir))
-    return job.publish()
+    return job.result()

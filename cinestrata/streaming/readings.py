@@ -1,12 +1,15 @@
 """Streams of readings.
 
 A reading may arrive days late and its copies any time after it, so no job has a watermark on the
-fetch time. Spark's state store remembers the reading ids, on disk and spread evenly by id.
+fetch time. Spark's state store remembers the reading ids, on disk and spread evenly by id. What
+grows with the readings is stored by day, so a batch costs only the days that it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestrata.functions.dates import MICROS_PER_SECOND, utc_day
@@ -14,12 +17,13 @@ from cinestrata.functions.rounding import exact_mean, floor_divide, ratio, to_te
 from cinestrata.operators.keys import lookup_name
 from cinestrata.operators.ordering import RangeOrder
 from cinestrata.operators.selection import filled, last_per_group
+from cinestrata.operators.skew import splittable
 from cinestrata.runtime.scratch import materialise
 from cinestrata.sources.catalog import Catalog
 from cinestrata.sources.inputs import INGESTION_LOG, READINGS
 from cinestrata.sources.warehouse import Warehouse
 from cinestrata.streaming.job import UpsertJob
-from cinestrata.streaming.sinks import UpsertTable
+from cinestrata.streaming.sinks import UpsertTable, day_number, key_bucket
 from cinestrata.tables import READING_ORDER, Table
 
 SESSION_PAUSE_MICROS = 30 * 60 * MICROS_PER_SECOND
@@ -67,6 +71,9 @@ class DailyActivity(_TimedReadingsJob):
         primary_key=("media_id", "fetch_day"),
     )
 
+    def part(self) -> Column:
+        return F.unix_date("fetch_day")
+
     def prepare(self, readings: DataFrame) -> DataFrame:
         return (
             super()
@@ -103,7 +110,10 @@ class GenreTrend(_TimedReadingsJob):
         super().__init__(warehouse)
         self.catalog = catalog
 
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def part(self) -> Column:
+        return day_number("window_start")
+
+    def changes(self, batch: DataFrame) -> dict[UpsertTable, DataFrame]:
         catalog, key = self.catalog or self.warehouse.catalog(), list(self.table.primary_key)
         totals = [
             *(F.sum(name).alias(name) for name in ("readings", "tenths", "rated")),
@@ -117,17 +127,17 @@ class GenreTrend(_TimedReadingsJob):
             F.min("list_rank").alias("best_rank"),
         )
         added = materialise(
-            self.detach(title_days)
+            splittable(title_days)
             .join(catalog.media_genres, "media_id")
             .groupBy("genre_id", "day")
             .agg(*totals)
             .withColumn("window_start", F.window("day", "7 days", "1 day").start)
             .drop("day")
         )
-        so_far = self.rows.read(batch_id - 1).join(added, key, "left_semi").select(*added.columns)
-        windows = added.union(so_far).groupBy(*key).agg(*totals)
+        so_far = self.rows.read(self.rows.parts_of(added)).join(added, key, "left_semi")
+        windows = added.union(so_far.select(*added.columns)).groupBy(*key).agg(*totals)
         named = lookup_name(windows, catalog.genres, "genre", "inner")
-        return named.withColumn("mean_rating", ratio("tenths", F.col("rated") * 10))
+        return {self.rows: named.withColumn("mean_rating", ratio("tenths", F.col("rated") * 10))}
 
 
 class PollingSessions(_TimedReadingsJob):
@@ -146,23 +156,31 @@ class PollingSessions(_TimedReadingsJob):
     )
     working_columns = "best_rank int, worst_rank int"
 
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        new = self.detach(_half_hour_spans(batch))
-        touched = new.select("media_id").distinct()
-        stored = self.rows.read(batch_id - 1).join(touched, "media_id", "left_semi")
-        # A stored session whose start is no longer a start has been absorbed, and is removed.
-        return (
-            _changed_sessions(new, stored.select(*new.columns))
-            .withColumn("first_at", F.explode(F.array_union(F.array("start"), "old_starts")))
-            .withColumn("removed", F.col("first_at") != F.col("start"))
-            .withColumn("rank_spread", F.col("worst_rank").cast("long") - F.col("best_rank"))
-        )
+    def part(self) -> Column:
+        """The last day on which a reading could still continue the session."""
+        return day_number(F.timestamp_micros(F.unix_micros("last_at") + SESSION_PAUSE_MICROS))
+
+    def changes(self, batch: DataFrame) -> dict[UpsertTable, DataFrame]:
+        new = materialise(_half_hour_spans(batch))
+        (since,) = new.agg(F.min(day_number("first_at"))).first()
+        if since is None:
+            return {}
+        reachable = self.rows.read([day for day in self.rows.stored_parts() if day >= since])
+        stored = reachable.join(new.select("media_id").distinct(), "media_id", "left_semi")
+        sessions = _changed_sessions(new, stored.select(*new.columns))
+        merged = sessions.drop("absorbed").withColumn("removed", F.lit(False))
+        absorbed = sessions.select("media_id", F.inline("absorbed"), F.lit(True).alias("removed"))
+        spread = F.col("worst_rank").cast("long") - F.col("best_rank")
+        both = merged.unionByName(absorbed, allowMissingColumns=True)
+        return {self.rows: both.withColumn("rank_spread", spread)}
 
 
 class RankAlerts(_TimedReadingsJob):
     """Readings whose rank jumped, or whose votes fell, against the title's reading before.
 
     A late reading takes its place in time, so it can also alter or withdraw its successor's alert.
+    A calendar of the days on which each title was read tells which days hold a reading's
+    neighbours.
     """
 
     table = Table(
@@ -172,53 +190,50 @@ class RankAlerts(_TimedReadingsJob):
         votes_change bigint, alert string""",
         primary_key=("reading_id",),
     )
+    working_columns = "fetched_at timestamp"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         columns = """reading_id bigint, media_id bigint, fetched_at timestamp, list_rank int,
             no_of_votes int"""
-        self.history = UpsertTable(self.folder / "history", columns, ["reading_id"])
+        self.history = self.working_table("history", columns, "reading_id", self.part)
+        by_title = partial(key_bucket, "media_id")
+        self.calendar = self.working_table(
+            "calendar", "media_id bigint, days array<int>", "media_id", by_title
+        )
+
+    def part(self) -> Column:
+        return day_number("fetched_at")
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         complete = filled(super().prepare(readings), "list_rank", "no_of_votes")
         return complete.drop("load_id", "user_rating")
 
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        new = self.detach(batch)
-        self.history.upsert(batch_id, new)
-        timeline = new.withColumn("is_new", F.lit(True))
-        if batch_id:
-            neighbours = _possible_neighbours(self.history.read(batch_id - 1), new)
-            timeline = timeline.unionByName(neighbours.withColumn("is_new", F.lit(False)))
-
-        order = RangeOrder(timeline, READING_ORDER, ["media_id"])
-        before = order.previous("reading_id", "list_rank", "no_of_votes", "is_new")
-        rank_change, votes_change = (
-            F.col(name).cast("long") - F.col(f"before.{name}")
-            for name in ("list_rank", "no_of_votes")
-        )
-        jumped, fell = F.abs(rank_change) >= RANK_JUMP, votes_change < 0
-        alert = F.when(jumped & fell, "both").when(jumped, "rank_jump").when(fell, "votes_fell")
-        return (
-            order.scan(timeline, before=before)
-            .where(F.when(F.col("is_new"), alert.isNotNull()).otherwise(F.col("before.is_new")))
-            .select(
-                "reading_id",
-                "media_id",
-                F.col("before.reading_id").alias("previous_id"),
-                rank_change.alias("rank_change"),
-                votes_change.alias("votes_change"),
-                alert.alias("alert"),
-                alert.isNull().alias("removed"),
-            )
-        )
+    def changes(self, batch: DataFrame) -> dict[UpsertTable, DataFrame]:
+        read_on = batch.groupBy("media_id").agg(F.collect_set(self.part()).alias("new_days"))
+        known = self.calendar.read(self.calendar.parts_of(batch))
+        calendar = materialise(read_on.join(known, "media_id", "left"))
+        wanted = calendar.select("media_id", F.explode(_days_of_neighbours()).alias("day"))
+        days = [day for (day,) in wanted.select("day").distinct().collect()]
+        timeline = batch.withColumn("is_new", F.lit(True))
+        if days:
+            stored = self.history.read(days).withColumn("day", self.part())
+            nearby = materialise(stored.join(wanted, ["media_id", "day"], "left_semi").drop("day"))
+            timeline = timeline.unionByName(nearby.withColumn("is_new", F.lit(False)))
+        all_days = F.array_union(F.coalesce("days", F.array()), "new_days")
+        return {
+            self.rows: _changed_alerts(timeline),
+            self.history: batch,
+            self.calendar: calendar.withColumn("days", all_days),
+        }
 
 
 class LoadLag(UpsertJob):
     """Each reading matched with its load's audit row, whichever of the two arrives first.
 
     Spark's own outer join of two streams needs a bound on how far apart they may be, and there is
-    none. A reading is written as 'unlogged' at once and replaced if its audit row turns up.
+    none. A reading is written as 'unlogged' at once, and waits in a small table of its own to be
+    replaced if its audit row turns up.
     """
 
     sources = (READINGS, INGESTION_LOG)
@@ -234,20 +249,24 @@ class LoadLag(UpsertJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         columns = "load_id bigint, source_name string, loaded_at timestamp"
-        self.loads = UpsertTable(self.folder / "loads", columns, ["load_id"])
+        by_load = partial(key_bucket, "load_id")
+        self.loads = self.working_table("loads", columns, "load_id", by_load)
+        columns = "reading_id bigint, load_id bigint, fetched_at timestamp"
+        self.waiting = self.working_table("waiting", columns, "reading_id", by_load)
+
+    def part(self) -> Column:
+        return day_number("fetched_at")
 
     def prepare(self, readings: DataFrame, log: DataFrame) -> DataFrame:
         needed = readings.select("reading_id", "load_id", "fetched_at")
         return needed.unionByName(log.drop("row_count"), allowMissingColumns=True)
 
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        arrived = self.detach(batch)
-        new_loads = arrived.where(F.col("reading_id").isNull())
-        self.loads.upsert(batch_id, new_loads)
-
-        new = filled(arrived, "reading_id").select("reading_id", "load_id", "fetched_at")
-        waiting = self.rows.read(batch_id - 1).where(F.col("timeliness") == "unlogged")
-        due = new.union(waiting.join(new_loads, "load_id", "left_semi").select(*new.columns))
+    def changes(self, batch: DataFrame) -> dict[UpsertTable, DataFrame]:
+        new_loads = batch.where(F.isnull("reading_id")).drop("reading_id", "fetched_at")
+        waiting = self.waiting.read(self.waiting.parts_of(new_loads))
+        woken = waiting.join(new_loads, "load_id", "left_semi")
+        new = filled(batch, "reading_id").select(*waiting.columns)
+        loads = self.loads.read(self.loads.parts_of(new)).unionByName(new_loads).distinct()
         lag = (F.unix_micros("loaded_at") - F.unix_micros("fetched_at")) / MICROS_PER_SECOND
         timeliness = (
             F.when(F.col("logged").isNull(), "unlogged")
@@ -256,11 +275,17 @@ class LoadLag(UpsertJob):
             .when(lag > LATE_AFTER_SECONDS, "late")
             .otherwise("on_time")
         )
-        return (
-            due.distinct()
-            .join(self.loads.read(batch_id).withColumn("logged", F.lit(True)), "load_id", "left")
+        matched = materialise(
+            new.unionByName(woken)
+            .distinct()
+            .join(loads.withColumn("logged", F.lit(True)), "load_id", "left")
             .withColumns({"lag_seconds": lag, "timeliness": timeliness})
         )
+        unlogged = matched.where(F.isnull("logged")).select(*waiting.columns)
+        queue = unlogged.withColumn("removed", F.lit(False)).unionByName(
+            woken.withColumn("removed", F.lit(True))
+        )
+        return {self.rows: matched, self.loads: new_loads, self.waiting: queue}
 
 
 def _half_hour_spans(readings: DataFrame) -> DataFrame:
@@ -279,32 +304,61 @@ def _half_hour_spans(readings: DataFrame) -> DataFrame:
 
 
 def _changed_sessions(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """Merge spans into sessions, and keep those with a new span in them."""
+    """The sessions with a new span in them, and the stored ones that each has ``absorbed``."""
     spans = new.withColumn("stored", F.lit(False)).union(stored.withColumn("stored", F.lit(True)))
     in_time = Window.partitionBy("media_id").orderBy("first_at", "stored")
     reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("first_at") - F.unix_micros(reached)
+    period = F.struct("first_at", "last_at")
     return (
         spans.withColumn("opens", pause > SESSION_PAUSE_MICROS)
         .withColumn("session", F.count_if("opens").over(in_time))
         .groupBy("media_id", "session")
         .agg(
-            F.min("first_at").alias("start"),
+            F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("readings").alias("readings"),
             F.min("best_rank").alias("best_rank"),
             F.max("worst_rank").alias("worst_rank"),
-            F.collect_list(F.when(F.col("stored"), F.col("first_at"))).alias("old_starts"),
+            F.collect_list(F.when(F.col("stored"), period)).alias("absorbed"),
             F.bool_and("stored").alias("unchanged"),
         )
         .where(~F.col("unchanged"))
     )
 
 
-def _possible_neighbours(history: DataFrame, new: DataFrame) -> DataFrame:
-    """Per title, the earlier-arrived readings from its first new one on, and the last before it."""
-    since = materialise(new.groupBy("media_id").agg(F.min("fetched_at").alias("since")))
-    own = history.join(since, "media_id")
-    is_later = F.col("fetched_at") >= F.col("since")
-    anchors = last_per_group(own.where(~is_later), ["media_id"], READING_ORDER)
-    return materialise(own.where(is_later).union(anchors).drop("since"))
+def _days_of_neighbours() -> Column:
+    """Of a title's stored ``days``, its ``new_days`` and the nearest before and after each."""
+
+    def around(day: Column) -> Column:
+        before = F.array_max(F.filter("days", lambda other: other < day))
+        after = F.array_min(F.filter("days", lambda other: other > day))
+        return F.array(before, day, after)
+
+    return F.array_intersect("days", F.flatten(F.transform("new_days", around)))
+
+
+def _changed_alerts(timeline: DataFrame) -> DataFrame:
+    """The alerts of new readings, and the verdicts of stored ones that now follow a new one."""
+    order = RangeOrder(timeline, READING_ORDER, ["media_id"])
+    before = order.previous("reading_id", "list_rank", "no_of_votes", "is_new")
+    rank_change, votes_change = (
+        F.col(name).cast("long") - F.col(f"before.{name}")
+        for name in ("list_rank", "no_of_votes")
+    )
+    jumped, fell = F.abs(rank_change) >= RANK_JUMP, votes_change < 0
+    alert = F.when(jumped & fell, "both").when(jumped, "rank_jump").when(fell, "votes_fell")
+    return (
+        order.scan(timeline, before=before)
+        .where(F.when(F.col("is_new"), alert.isNotNull()).otherwise(F.col("before.is_new")))
+        .select(
+            "reading_id",
+            "media_id",
+            "fetched_at",
+            F.col("before.reading_id").alias("previous_id"),
+            rank_change.alias("rank_change"),
+            votes_change.alias("votes_change"),
+            alert.alias("alert"),
+            alert.isNull().alias("removed"),
+        )
+    )

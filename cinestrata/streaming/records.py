@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinestrata import tables
 from cinestrata.incremental.editions import ids_in_use
 from cinestrata.operators.keys import first_seen_keys
+from cinestrata.operators.ordering import number_rows
 from cinestrata.operators.reshape import flatten
 from cinestrata.plans import audit, gold
 from cinestrata.plans import records as raw
@@ -17,7 +18,7 @@ from cinestrata.sources.catalog import Catalog
 from cinestrata.sources.inputs import RAW_MEDIA, RESPONSES
 from cinestrata.sources.warehouse import Warehouse
 from cinestrata.streaming.job import StreamJob, UpsertJob
-from cinestrata.streaming.sinks import BatchLog
+from cinestrata.streaming.sinks import BatchLog, UpsertTable
 from cinestrata.tables import Table
 
 
@@ -46,8 +47,10 @@ class BronzeIngest(StreamJob):
         ticket = self.folder / "audit" / f"{batch_id}.json"
         audit.log_load_once(self.warehouse, ticket, self.records.read([batch_id]).count())
 
-    def publish(self) -> DataFrame:
-        return self.records.read().drop("batch")
+    def edition(self) -> DataFrame:
+        """All records so far as the silver stages and the merges take them, in source order."""
+        numbered = number_rows(self.result(), ["response_id", "item_index"], "record_pos")
+        return flatten(numbered.select("record_pos", "payload"), "payload")
 
 
 class DimensionKeys(UpsertJob):
@@ -70,11 +73,10 @@ class DimensionKeys(UpsertJob):
         mentions = raw.mentions(flatten(records, "payload"))
         return mentions.groupBy("dimension", "name").agg(F.min("record_pos").alias("first_pos"))
 
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        names = self.detach(batch)
+    def changes(self, names: DataFrame) -> dict[UpsertTable, DataFrame]:
         for table in tables.DIMENSIONS.values():
             # A first attempt may have died while it was creating the table.
-            if batch_id == 0 and self.warehouse.is_half_written(table):
+            if not self.warehouse.has(self.table) and self.warehouse.is_half_written(table):
                 self.warehouse.append(table, self.warehouse.empty(table))
 
         def new_rows(kind: str) -> DataFrame:
@@ -84,11 +86,11 @@ class DimensionKeys(UpsertJob):
         built = run_for_each(self.warehouse.spark, tables.DIMENSIONS, new_rows)
         additions = {tables.DIMENSIONS[kind]: rows for kind, rows in built.items()}
         self.warehouse.extend("stream_dimensions", additions)
-        return names
+        return {self.rows: names}
 
-    def publish(self) -> DataFrame:
+    def result(self) -> DataFrame:
         members = Catalog(self.warehouse.read_or_empty).members()
-        return members.join(super().publish(), ["dimension", "name"])
+        return members.join(super().result(), ["dimension", "name"])
 
 
 class GenreMetrics(StreamJob):
@@ -113,8 +115,3 @@ class GenreMetrics(StreamJob):
         self.cells.write(batch_id, gold.merge_genre_cells(cells, "genre"))
         metrics = gold.genre_measures(self.cells.read([batch_id]), "genre")
         self.warehouse.replace(self.table, metrics)
-
-    def publish(self) -> DataFrame:
-        if self.cells.last_batch() < 0:
-            return self.warehouse.empty(self.table)
-        return self.warehouse.read(self.table)

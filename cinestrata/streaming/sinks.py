@@ -1,27 +1,44 @@
 """Exactly-once output on plain Parquet.
 
-After a failure Spark repeats the last micro-batch under the same id. Each batch therefore writes to
-a folder of its own and reads only earlier batches, so that a repeat overwrites its first attempt.
+After a failure Spark repeats the last micro-batch under the same id. Each sink makes sure that the
+repeat writes what the first attempt wrote, or would have written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cinestrata.functions import ColumnOrName
+from cinestrata.functions.dates import utc_day
 from cinestrata.operators.reshape import conform
-from cinestrata.operators.selection import last_per_group
+from cinestrata.runtime import scratch
 from cinestrata.runtime.actions import small_frame
 from cinestrata.runtime.files import Location
+from cinestrata.sources.warehouse import Warehouse
+from cinestrata.tables import Table
 
-SNAPSHOT_INTERVAL = 32
+KEY_BUCKETS = 32
+_NO_DAY = -(2**31) + 1
+
+
+def key_bucket(*key: str) -> Column:
+    """A part for rows that are looked up by this key."""
+    return F.pmod(F.hash(*key), F.lit(KEY_BUCKETS))
+
+
+def day_number(time: ColumnOrName) -> Column:
+    """A part for rows that mostly arrive in the order of this time."""
+    return F.coalesce(F.unix_date(utc_day(time)), F.lit(_NO_DAY))
 
 
 class BatchLog:
-    """A table with one partition, ``batch=<id>``, per micro-batch."""
+    """A table with one partition, ``batch=<id>``, per micro-batch, which a repeat overwrites."""
 
     def __init__(self, folder: Location, columns: str) -> None:
         self._folder = folder
@@ -30,6 +47,7 @@ class BatchLog:
     def write(self, batch_id: int, df: DataFrame) -> None:
         rows = conform(df, StructType.fromDDL(self._columns))
         rows.write.mode("overwrite").parquet(self._partition(batch_id).path)
+        self._folder.mark_committed()
 
     def has(self, batch_id: int) -> bool:
         return self._partition(batch_id).is_committed()
@@ -54,48 +72,73 @@ class BatchLog:
         return self._folder / f"batch={batch_id}"
 
 
+class Rewrite(NamedTuple):
+    """The ``folder`` with the new contents of some parts, and the parts that are ``emptied``."""
+
+    folder: str
+    emptied: list[int]
+
+
 class UpsertTable:
-    """A keyed table to which each batch writes only the rows that it changes.
+    """A keyed warehouse table in parts, of which a batch reads and rewrites only those it touches.
 
-    Readers lay the changes over the latest snapshot. One is taken every ``interval`` batches, and
-    folders older than it are never read again.
+    ``part`` gives a row's part, a day or a bucket, so the number of parts stays small. The files
+    may hold ``working_columns``, which later batches need but ``Warehouse.read`` does not show.
     """
 
     def __init__(
-        self, folder: Location, columns: str, key: Sequence[str], interval: int = SNAPSHOT_INTERVAL
+        self,
+        warehouse: Warehouse,
+        table: Table,
+        part: Callable[[], Column],
+        working_columns: str = "",
     ) -> None:
-        self._changes = BatchLog(folder / "changes", f"{columns}, removed boolean")
-        self._snapshots = BatchLog(folder / "snapshots", columns)
-        self._key = list(key)
-        self._interval = interval
-
-    def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Insert or replace rows by key, or delete them where a column ``removed`` is true."""
-        if "removed" not in rows.columns:
-            rows = rows.withColumn("removed", F.lit(False))
-        self._changes.write(batch_id, rows)
-        if batch_id and batch_id % self._interval == 0:
-            self._snapshots.write(batch_id, self._merge(batch_id - self._interval, batch_id))
-
-    def read(self, through: int | None = None) -> DataFrame:
-        """The table as it stood after batch ``through``, by default after the newest one."""
-        if through is None:
-            through = self._changes.last_batch()
-        base = through - max(through, 0) % self._interval
-        if base > 0 and not self._snapshots.has(base):
-            base -= self._interval
-        return self._merge(base, through)
-
-    def _merge(self, base: int, through: int) -> DataFrame:
-        rows = self._snapshots.read([base]) if base > 0 else _live(self._changes.read([base]))
-        if through > base:
-            changes = self._changes.read(range(base + 1, through + 1))
-            untouched = rows.join(changes, self._key, "left_anti")
-            if through > base + 1:
-                changes = last_per_group(changes, self._key, ["batch"])
-            rows = _live(changes).unionByName(untouched)
-        return rows.drop("batch")
-
-
-def _live(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col("removed")).drop("removed")
+        columns = ", ".join(filter(None, (table.columns, working_columns, "part int")))
+        self.table = replace(table, columns=columns, partitioned_by=("part",))
+        self._warehouse, self._part = warehouse, part
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that these rows belong in."""
+        return [part for (part,) in rows.select(self._part()).distinct().collect()]
+
+    def stored_parts(self) -> list[int]:
+        names = self._warehouse.location(self.table).children("part=*")
+        return [int(name.removeprefix("part=")) for name in names]
+
+    def read(self, parts: Collection[int]) -> DataFrame:
+        """The rows of some parts. The files of the others are not even listed."""
+        paths = [self._folder(part).path for part in set(parts) & set(self.stored_parts())]
+        no_rows = self._warehouse.empty(self.table).drop("part")
+        reader = self._warehouse.spark.read.schema(no_rows.schema)
+        return reader.parquet(*paths) if paths else no_rows
+
+    def prepare(self, changes: DataFrame) -> Rewrite:
+        """Write aside what the touched parts hold after the changes, without altering the table.
+
+        A change replaces the stored row with its key, or only deletes it if a column ``removed`` is
+        true. A row that moves to another part must be removed from its old one.
+        """
+        if scratch.folder_of(changes) is None:
+            changes = scratch.materialise(changes)
+        touched = self.parts_of(changes)
+        stored = self.read(touched)
+        removes = "removed" in changes.columns
+        added = conform(changes.where(~F.col("removed")) if removes else changes, stored.schema)
+        kept = stored.join(changes, list(self.table.primary_key), "left_anti")
+        folder = self._warehouse.staging_folder().path
+        added.unionByName(kept).write.parquet(folder)
+        left = self.parts_of(self._prepared(folder)) if removes else touched
+        return Rewrite(folder, sorted(set(touched) - set(left)))
+
+    def install(self, rewrite: Rewrite) -> None:
+        """Replace the touched parts. Doing so again gives the same table."""
+        self._warehouse.replace_partitions(self.table, self._prepared(rewrite.folder))
+        for part in rewrite.emptied:
+            self.read([]).write.mode("overwrite").parquet(self._folder(part).path)
+
+    def _prepared(self, folder: str) -> DataFrame:
+        rows = self._warehouse.spark.read.schema(self.table.schema).parquet(folder)
+        return rows.withColumn("part", self._part())
+
+    def _folder(self, part: int) -> Location:
+        return self._warehouse.location(self.table) / f"part={part}"

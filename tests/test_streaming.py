@@ -1,3 +1,4 @@
+from collections import defaultdict
 from random import Random
 
 import pytest
@@ -6,15 +7,17 @@ from pyspark.errors import StreamingQueryException
 from cinestrata import tables
 from cinestrata.operators.reshape import flatten
 from cinestrata.plans.sql import MENTIONS, RAW_RECORDS
-from cinestrata.runtime.actions import small_frame
 from cinestrata.sources.inputs import Inputs
 from cinestrata.sources.warehouse import Warehouse
 from cinestrata.streaming import queries, readings, records, sql
 from cinestrata.streaming.sinks import UpsertTable
 from tests.awkward import awkward_tables
-from tests.building import at, land, reading
+from tests.building import MONDAY, at, land, reading, write_inputs
 from tests.comparing import assert_rows, check_each, rows, sql_rows
 
+DAY = 24 * 60
+MONDAY_NUMBER = int(MONDAY.timestamp()) // (DAY * 60)
+
 FIRST_POSITIONS = f"""
 WITH {RAW_RECORDS}, {MENTIONS} SELECT dimension, name, min(record_pos) FROM mentions GROUP BY 1, 2
 """
@@ -59,7 +62,7 @@ def test_shuffled_arrival_and_a_crash_change_no_result(spark, subtests, awkward_
             else:
                 job_class(warehouse).drain(landing)
 
-        result = job_class(warehouse).publish()
+        result = job_class(warehouse).result()
         if job_class is records.BronzeIngest:
             result = flatten(result, "payload")
             logged = rows(warehouse.read(tables.AUDIT_LOG), "load_id", "row_count")
@@ -77,7 +80,7 @@ def deliver(spark, tmp_path):
 
     def run(job, **new_rows):
         job.drain(Inputs(spark, land(tmp_path / "landing", **new_rows)))
-        return job.publish()
+        return job.result()
 
     return run
 
@@ -116,18 +119,66 @@ def test_a_redelivery_horizon_drops_copies_but_no_late_reading(spark, warehouse,
     for delivery in ([reading(1, 0)], [reading(1, 0), reading(2, -1_000_000)]):
         landing = Inputs(spark, land(tmp_path / "landing", rank_readings=delivery))
         job.start(landing, redelivery_horizon="1 hour").awaitTermination()
-    assert_rows(job.publish().select("readings"), [(1,), (1,)])
-
-
-def test_upserts_read_the_same_across_snapshots(spark, warehouse):
-    table = UpsertTable(warehouse.root, "key int, value int", ["key"], interval=2)
-    assert_rows(table.read(), [])
-    expected, states = {}, []
-    for batch_id in range(6):
-        changes = [(batch_id % 4, batch_id, False), ((batch_id + 2) % 4, None, True)]
-        table.upsert(batch_id, small_frame(spark, changes, "key int, value int, removed boolean"))
-        expected[batch_id % 4] = batch_id
-        expected.pop((batch_id + 2) % 4, None)
-        states.append(list(expected.items()))
-        assert_rows(table.read(), states[-1])
-    assert_rows(table.read(through=1), states[1])
+    assert_rows(job.result().select("readings"), [(1,), (1,)])
+
+
+def test_a_running_stream_updates_its_table_with_every_batch(spark, warehouse, tmp_path):
+    landing = Inputs(spark, land(tmp_path / "landing", rank_readings=[reading(1, 0)]))
+    query = readings.LatestReading(warehouse).start(landing, interval="0 seconds")
+    try:
+        for latest in (1, 2):
+            query.processAllAvailable()
+            chart = warehouse.read(readings.LatestReading.table)
+            assert_rows(chart.select("media_id", "reading_id"), [(1, latest)])
+            land(landing.folder.path, rank_readings=[reading(2, 5)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def test_a_batch_reads_and_rewrites_only_its_own_days(spark, subtests, tmp_path, monkeypatch):
+    history = [reading(day, day * DAY + 600, rank=day % 2 * 60) for day in range(0, 27, 3)]
+    read, days_read = UpsertTable.read, defaultdict(set)
+
+    def recording(table, parts):
+        job_name = table.table.name.partition("/")[0]
+        days_read[job_name].update(part - MONDAY_NUMBER for part in parts if part >= MONDAY_NUMBER)
+        return read(table, parts)
+
+    monkeypatch.setattr(UpsertTable, "read", recording)
+    expected = {
+        readings.RankAlerts: {21, 24},
+        readings.LoadLag: {24},
+        readings.PollingSessions: {24},
+        readings.DailyActivity: {24},
+    }
+
+    def check(job_class):
+        job = job_class(Warehouse.temporary(spark))
+        landing = Inputs(spark, write_inputs(tmp_path / job.table.name, rank_readings=history))
+        job.drain(landing)
+        files = set(job.result().inputFiles())
+        days_read[job.table.name].clear()
+        land(landing.folder.path, rank_readings=[reading(99, 24 * DAY + 610, rank=500)])
+        job.drain(landing)
+        assert days_read[job.table.name] == expected[job_class]
+        rewritten = {path.split("/")[-2] for path in files ^ set(job.result().inputFiles())}
+        assert rewritten == {f"part={MONDAY_NUMBER + 24}"}
+        assert (job.warehouse.root / "_staging").children() == []
+
+    check_each(subtests, expected, check)
+
+
+def test_a_batch_that_died_while_installing_is_finished_once(warehouse, deliver, monkeypatch):
+    job, install = readings.PollingSessions(warehouse), UpsertTable.install
+    deliver(job, rank_readings=[reading(1, DAY - 40)])
+
+    def dying(table, rewrite):
+        install(table, rewrite._replace(emptied=[]))
+        raise OSError("planted failure")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(UpsertTable, "install", dying)
+        deliver(job, rank_readings=[reading(2, DAY - 10)])
+    sessions = deliver(job, rank_readings=[reading(3, DAY + 20)])
+    assert_rows(sessions, [(1, at(DAY - 40), at(DAY + 20), 3, 0)])

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 
 from cinestrata.runtime import scratch
 from cinestrata.runtime.actions import small_frame
+from cinestrata.runtime.files import Location
 from cinestrata.runtime.session import with_defaults
 from cinestrata.sources.warehouse import ConstraintViolation, IncompleteTable, Warehouse
 from cinestrata.tables import DIRECTORS, Table
@@ -70,23 +71,52 @@ def test_a_half_written_table_is_not_handed_out(spark, warehouse):
         warehouse.read(DIRECTORS)
 
 
-def test_the_next_writer_finishes_a_publish_that_died(spark, warehouse, monkeypatch):
-    warehouse.publish("films", frames(spark, [(1, "Dee")], [(1, 1)]))
-    replace = warehouse.replace
+def publish_and_die(warehouse, new, step):
+    """Publish, but let the films fail at a step of being put in place, after the directors are."""
+    work = getattr(Location, step)
+
+    def dying(location, *arguments):
+        if location.path.endswith(("films", "films.emptied.json")):
+            raise OSError("planted failure")
+        return work(location, *arguments)
 
-    def dying(table, df):
-        replace(table, df.where("raise_error('lost')::boolean") if table == FILMS else df)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, step, dying)
+        warehouse.publish("films", new)
 
-    with monkeypatch.context() as patch, pytest.raises(PySparkException):
-        patch.setattr(warehouse, "replace", dying)
-        warehouse.publish("films", frames(spark, [(2, "Kim")], [(5, 2)]))
-    assert warehouse.is_half_written(FILMS)
+
+@pytest.mark.parametrize("step", ["exists", "create_json", "move_parts_to", "mark_committed"])
+def test_the_next_writer_finishes_a_publish_that_died(spark, warehouse, step):
+    warehouse.publish("films", frames(spark, [(1, "Dee")], [(1, 1)]))
+    publish_and_die(warehouse, frames(spark, [(2, "Kim")], [(5, 2)]), step)
+    assert_rows(warehouse.read(DIRECTORS), [(2, "Kim")])
+    # At the first step both tables look whole, although one is old and the other new.
+    assert warehouse.is_half_written(FILMS) == (step != "exists")
 
     assert_rows(Warehouse.for_writing(spark, warehouse.root.path).read(FILMS), [(5, 2)])
+    assert_rows(warehouse.read(DIRECTORS), [(2, "Kim")])
     warehouse.publish("films", frames(spark, [(3, "Lee")], [(6, 3)]))
     assert_rows(Warehouse.for_writing(spark, warehouse.root.path).read(FILMS), [(6, 3)])
 
 
+def test_a_dead_publish_never_replaces_newer_tables(spark, warehouse):
+    publish_and_die(warehouse, frames(spark, [(2, "Kim")], [(5, 2)]), "exists")
+    warehouse.publish("films", frames(spark, [(3, "Lee")], [(6, 3)]))
+    failing = spark.sql("SELECT 4L AS id, string(raise_error('lost')) AS director")
+    with pytest.raises(PySparkException):
+        warehouse.replace(DIRECTORS, failing)
+
+    reopened = Warehouse.for_writing(spark, warehouse.root.path)
+    assert_rows(reopened.read(FILMS), [(6, 3)])
+    assert not reopened.has(DIRECTORS)
+
+
+def test_a_publish_leaves_nothing_in_staging(spark, warehouse):
+    warehouse.publish("films", frames(spark, [], []))
+    assert (warehouse.root / "_staging").children() == []
+    assert warehouse.stored_types(FILMS) == [("id", "bigint"), ("director_id", "bigint")]
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     outer = scratch.materialise(spark.range(2))
@@ -98,6 +128,14 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert outer.count() == 2
 
 
+def test_a_spared_table_passes_to_the_enclosing_scope(spark):
+    with scratch.scope():
+        with scratch.scope() as inner:
+            spared = inner.spare(scratch.materialise(spark.range(3)))
+        assert spared.count() == 3
+    assert not scratch.folder_of(spared).exists()
+
+
 def test_release_ignores_tables_that_are_not_scratch(spark, warehouse):
     warehouse.replace(DIRECTORS, small_frame(spark, [(1, "Dee")], DIRECTORS.columns))
     scratch.release(warehouse.read(DIRECTORS))
