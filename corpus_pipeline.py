@@ -2,8 +2,8 @@
 
 Each stage takes the session, all documents that the stage before has kept, and the input folder.
 All but the last return the columns that they were given, with ``n_chars`` brought up to date where
-a text has changed. The rules of ``cinestrata.llm`` for nulls, repeated rows, other columns and empty
-tables hold throughout.
+a text has changed. The rules of ``cinestrata.llm`` for nulls, repeated rows, other columns and
+empty tables hold throughout.
 """
 
 from __future__ import annotations
