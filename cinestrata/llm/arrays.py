@@ -1,7 +1,8 @@
 """Array helpers for the code that runs inside tasks.
 
-A ragged collection is one flat array with ``bounds``: item ``i`` is ``flat[bounds[i]:bounds[i+1]]``.
-That is Arrow's own layout, so batches are taken apart and put together without a loop over rows.
+A ragged collection is one flat array with ``bounds``: item ``i`` is
+``flat[bounds[i]:bounds[i+1]]``. That is Arrow's own layout, so batches are taken apart and put
+together without a loop over rows.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def changes(*columns: np.ndarray) -> np.ndarray:
 
 
 class Distinct(NamedTuple):
-    """Sorted distinct ``values``, a place ``at`` which each occurs, and the one ``of`` each place."""
+    """Sorted distinct ``values``, a place ``at`` which each is, and the one ``of`` each place."""
 
     values: np.ndarray
     at: np.ndarray

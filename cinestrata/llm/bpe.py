@@ -48,8 +48,9 @@ _LONG_FRAGMENT_BYTES = 48
 def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Add ``token_ids``. Null and empty texts have none; each row is encoded by its text alone.
 
-    ``tokenizer`` is the path of a ``tokenizers`` JSON file, and defaults to ``DEFAULT_TOKENIZER`` in
-    the folder ``$TOKENIZER_DIR``. Only the process that builds the plan has to be able to read it.
+    ``tokenizer`` is the path of a ``tokenizers`` JSON file, and defaults to ``DEFAULT_TOKENIZER``
+    in the folder ``$TOKENIZER_DIR``. Only the process that builds the plan has to be able to read
+    it.
     """
     udf = codec_udf(docs, tokenizer, "array<int>", lambda codec, texts: codec.encode_lists(texts))
     return docs.withColumn("token_ids", udf(F.col("text")))

@@ -1,8 +1,8 @@
 """Document fingerprints that can be added and subtracted: a homomorphic multiset hash.
 
 Each paragraph is hashed to a wide vector, and a text's fingerprint is the sum of these modulo
-``2**32`` (after Bellare and Micciancio, Eurocrypt 1997). Texts with the same paragraphs in any order
-are equal, and an edit costs only the paragraphs that it touches.
+``2**32`` (after Bellare and Micciancio, Eurocrypt 1997). Texts with the same paragraphs in any
+order are equal, and an edit costs only the paragraphs that it touches.
 
 The vectors hold small odd numbers of both signs rather than uniform ones. Two different multisets
 still agree in a lane with a chance of at most 1/256, unless every paragraph's counts differ by a
@@ -79,9 +79,9 @@ def as_hex(lanes: Column) -> Column:
 def with_next_text(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and the ``next_text`` by id, which for the last row is the first one's.
 
-    The order is cut into ranges that begin at sampled documents, and each such document is also sent
-    to the end of the range before. The texts are thus shuffled once, and never into a single task.
-    Null texts become empty, null ids come last, and a repeated row is followed by its twin.
+    The order is cut into ranges that begin at sampled documents, and each such document is also
+    sent to the end of the range before. The texts are thus shuffled once, and never into a single
+    task. Null texts become empty, null ids come last, and a repeated row is followed by its twin.
     """
     texts = keyed(docs, doc_id=F.col("doc_id"))
     beginnings = _range_beginnings(texts)

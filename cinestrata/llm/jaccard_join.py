@@ -5,8 +5,8 @@ every pair that shares a bucket is verified on its full sets of n-grams; no buck
 
 Pairs never become rows. Texts that meet in buckets are gathered in blocks of bounded size, and a
 task compares two blocks with one matrix product. For each text it returns the number of links and
-one edge that keeps it connected. A text thus travels once for each block that it meets, however many
-bands agree, and a huge group of near copies is spread over many tasks.
+one edge that keeps it connected. A text thus travels once for each block that it meets, however
+many bands agree, and a huge group of near copies is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -57,8 +57,8 @@ def similarity_classes(
     """Add ``n_links``, the number of other rows that are similar enough, and ``class_id``.
 
     A class is a connected component of the links, and its id is its smallest ``doc_id``, or null if
-    it has none. A text shorter than an n-gram is linked only to those with the same words, and null,
-    empty and blank texts to each other. A repeated row is linked to its twin.
+    it has none. A text shorter than an n-gram is linked only to those with the same words, and
+    null, empty and blank texts to each other. A repeated row is linked to its twin.
     """
     return annotate(
         docs,
@@ -92,7 +92,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataF
     source = keyed(docs, doc_id=F.col("doc_id"))
     weight = F.greatest(F.octet_length("text"), F.lit(block_bytes // BLOCK_TEXTS))
     sketches = materialise(
-        source.withColumns({"sketch": F.arrow_udf(sketch, _SKETCH)("text"), "weight": weight})
+        source.withColumn("sketch", F.arrow_udf(sketch, _SKETCH)("text"))
+        .withColumn("weight", weight)
         .select(*KEY, "doc_id", "weight", "sketch.*")
     )
     texts = materialise(
@@ -106,7 +107,7 @@ def _classes(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataF
         .withColumn("node", F.monotonically_increasing_id())
     )
     seats = _seats(texts, block_bytes)
-    seated = texts.join(seats, "node").select("head.id", "head.variant", "copies", "bands", *seats.columns)
+    seated = texts.select("head.id", "head.variant", "node", "copies", "bands").join(seats, "node")
     links = materialise(
         source.join(seated, KEY)
         .dropDuplicates(KEY)
@@ -206,7 +207,8 @@ def _sketch(texts: pa.Array, ngram: int, bands: int, rows: int) -> pa.Array:
     for row in minima.reshape(rows, bands, has_shingles.sum()):
         buckets = arrays.mix(buckets * arrays.GOLDEN + row)
     high, low = words.digests(words.bounds[:-1], words.bounds[1:]).T
-    lists = arrays.as_lists(buckets.T.ravel().view(np.int64), arrays.bounds_of(has_shingles * bands))
+    band_bounds = arrays.bounds_of(has_shingles * bands)
+    lists = arrays.as_lists(buckets.T.ravel().view(np.int64), band_bounds)
     return pa.StructArray.from_arrays([pa.array(high), pa.array(low), lists], [*_DIGEST, "bands"])
 
 
@@ -246,7 +248,7 @@ def _verify(tile: pa.Table, similarity: Similarity, bands: int) -> pa.Table:
 def _overlaps(
     shingles: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number of distinct n-grams, and how many each left text shares with each right."""
+    """Each text's number of distinct n-grams, and how many each pair of the sides shares."""
     count = len(bounds) - 1
     cells = np.sort(arrays.distinct(shingles).of * count + arrays.owners(bounds))
     shingle, text = np.divmod(cells[arrays.changes(cells)], count)

@@ -8,7 +8,8 @@ shelf of documents is given just the states and arcs that its own texts can reac
 Counting takes one pass per order, from the longest n-grams down. A shelf sends its distinct n-grams
 to their buckets, and gets their totals back in the order of asking. One of the askers is told that
 it *owns* the n-gram, and in the next pass credits it to its prefix and its suffix. Numbers of
-distinct neighbours thus become plain sums, and the followers of a frequent word never meet in a task.
+distinct neighbours thus become plain sums, and the followers of a frequent word never meet in a
+task.
 
 Words are told apart by 64 bits of hash, and longer n-grams by their bucket and 48 bits.
 """
@@ -39,8 +40,8 @@ _LANE_TOKENS = 64
 _LARGE = 255
 
 # What is tallied for an n-gram. ``_COUNT`` is its occurrences at the highest order and its distinct
-# left neighbours below. As a context it has ``_ARCS``, whose counts add up to ``_MASS``. Only single
-# words have ``_OCCURRENCES``.
+# left neighbours below. As a context it has ``_ARCS``, whose counts add up to ``_MASS``. Only
+# single words have ``_OCCURRENCES``.
 _COUNT, _ARCS, _MASS, _OCCURRENCES = range(4)
 
 _REQUESTS = "bucket bigint, shelf bigint, grams binary, small binary, large binary"
@@ -196,7 +197,7 @@ def _ask(shelf: pa.Table, longer: pa.Table | None, n: int, order: int, buckets:
 
 def _answering(n: int, order: int) -> Callable[[pa.Table], pa.Table]:
     def answer(bucket: pa.Table) -> pa.Table:
-        """Add up a bucket's shares. The lowest bit of a count tells the first asker that it owns."""
+        """Add up a bucket's shares. The lowest bit of a count marks the owner, who asked first."""
         bucket = bucket.sort_by("shelf")
         data, byte_bounds = arrays.unpack(bucket["grams"])
         size = _key_bytes(n)

@@ -42,8 +42,9 @@ def remove_lines(
     """Drop from ``text`` the lines that many documents share; adds ``n_lines`` and ``n_dropped``.
 
     Lines are compared without the white space at their ends and with A-Z in lower case. One of at
-    least ``min_chars`` code points that is in at least ``min_documents`` documents stays only in the
-    one with the largest id, or the smallest if not ``keep_in_latest``. There it stays every time.
+    least ``min_chars`` code points that is in at least ``min_documents`` documents stays only in
+    the one with the largest id, or the smallest if not ``keep_in_latest``. There it stays every
+    time.
 
     A null or empty text is one empty line and is returned as it is. A null id is the largest.
     Repeated rows count as one document and get the same result.
@@ -96,6 +97,7 @@ def keep_bitmaps(
         .withColumn("dropped", frequent & (F.col("rank") > 1))
         .drop("rank")
     )
+    kept_in_word = F.struct("word", F.bitwise_not("bits"))
     bitmaps = (
         verdicts.unionByName(settled)
         .where("dropped")
@@ -104,7 +106,7 @@ def keep_bitmaps(
         .groupBy(*KEY)
         .agg(
             F.sum(F.bit_count("bits")).alias("n_dropped"),
-            F.map_from_entries(F.collect_list(F.struct("word", F.bitwise_not("bits")))).alias("keep"),
+            F.map_from_entries(F.collect_list(kept_in_word)).alias("keep"),
         )
     )
     return advance(verdicts, bitmaps)

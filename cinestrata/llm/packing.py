@@ -1,10 +1,10 @@
 """Packing documents into training sequences by exact complements, and best fit for the rest.
 
-Pieces of one length are interchangeable, so the packing is planned on the histogram of lengths, which
-has at most ``capacity`` entries whatever the size of the corpus. The plan is a list of patterns, each
-with the number of sequences that follow it. One range sort then numbers the pieces of each length,
-and a piece's number tells its sequence and offset. The packing is global: nothing is lost at the
-borders of partitions.
+Pieces of one length are interchangeable, so the packing is planned on the histogram of lengths,
+which has at most ``capacity`` entries whatever the size of the corpus. The plan is a list of
+patterns, each with the number of sequences that follow it. One range sort then numbers the pieces
+of each length, and a piece's number tells its sequence and offset. The packing is global: nothing
+is lost at the borders of partitions.
 """
 
 from __future__ import annotations

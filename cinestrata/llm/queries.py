@@ -47,7 +47,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in eight equally long shards, clustered by language, source and size."""
+    """Each document's place in eight equal shards, clustered by language, source and size."""
     metadata = read_documents(spark, folder).select(
         "doc_id",
         "lang",
@@ -71,7 +71,7 @@ def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's number of tokens, with digests of its ids and of the text decoded from them."""
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
     return bpe.round_trip(read_documents(spark, folder)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -144,7 +144,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The sequence of 2,048 tokens and the offset at which each piece of each document is packed."""
+    """The sequence of 2,048 tokens, and the offset in it, of each piece of each document."""
     return packing_manifest(read_documents(spark, folder))
 
 

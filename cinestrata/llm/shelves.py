@@ -1,10 +1,10 @@
 """Shelves and parcels: how operators that need a fact about every word position shuffle.
 
 A Spark row for each position costs ten times the text itself. Documents are therefore dealt onto
-*shelves* of a few megabytes. A task sums up one shelf, so that even the most frequent word or passage
-leaves it once, and sends its records, packed into one binary *parcel* per hash bucket, to as many
-buckets as there are shelves. Shelves and buckets are the groups of ordinary ``groupBy`` calls, and
-neither grows with the corpus.
+*shelves* of a few megabytes. A task sums up one shelf, so that even the most frequent word or
+passage leaves it once, and sends its records, packed into one binary *parcel* per hash bucket, to
+as many buckets as there are shelves. Shelves and buckets are the groups of ordinary ``groupBy``
+calls, and neither grows with the corpus.
 """
 
 from __future__ import annotations

@@ -4,8 +4,8 @@ Every run of ``k`` words is an edge from its first ``k - 1`` words to its last `
 document is a walk. A node is a *junction* unless all walks pass it in the same way. Between two
 junctions lies a nonbranching path, and whoever enters such a path follows it to its end. All edges
 of a path therefore first occur in the same traversal, and one comparison per traversal settles what
-would otherwise take one per word. The junctions are found as by Minkin, Pham and Medvedev, "TwoPaCo"
-(Bioinformatics 2017), so that compaction is one join however long the paths are.
+would otherwise take one per word. The junctions are found as by Minkin, Pham and Medvedev,
+"TwoPaCo" (Bioinformatics 2017), so that compaction is one join however long the paths are.
 
 1. Group the edges by node to find the junctions.
 2. Join the junctions to the walks, which cuts these into traversals of nonbranching paths.
@@ -102,7 +102,7 @@ def repeated_spans(
 
 
 class _Walks:
-    """The nodes that a shelf's documents visit, in order, with the word ``at`` which each starts."""
+    """The nodes that a shelf's texts visit, in order, with the word ``at`` which each starts."""
 
     def __init__(self, shelf: pa.Table, window: int, buckets: int) -> None:
         self.words = words = arrays.Words(shelf["text"])
