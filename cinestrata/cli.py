@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from cinestrata import registry
-from cinestrata.incremental.gold import apply_edition, apply_readings
+from cinestrata.incremental.gold import apply_edition, apply_readings, apply_responses
 from cinestrata.incremental.repair import repair_silver
 from cinestrata.plans import export, refresh, silver
 from cinestrata.runtime import scratch
@@ -18,6 +18,7 @@ from cinestrata.sources.inputs import Inputs
 from cinestrata.sources.responses import read_json_files
 from cinestrata.sources.warehouse import IncompleteTable, LoadRejected, Warehouse
 from cinestrata.streaming import readings, records
+from cinestrata.tables import ALL_TABLES
 
 logger = logging.getLogger(__name__)
 
@@ -85,25 +86,36 @@ def _repair_silver(spark: SparkSession, options: Namespace) -> None:
     repair_silver(_writable(spark, options))
 
 
+def _merge_responses(spark: SparkSession, options: Namespace) -> None:
+    """Load landed responses into an existing warehouse, keeping all ids."""
+    apply_responses(spark, options.input, options.warehouse)
+
+
 def _merge_edition(spark: SparkSession, options: Namespace) -> None:
     """Merge raw records into silver, keeping all ids, and rebuild gold."""
     apply_edition(_writable(spark, options), Inputs(spark, options.input).records)
 
 
+def _merge_streamed(spark: SparkSession, options: Namespace) -> None:
+    """Merge the records that were streamed into bronze, keeping all ids, and rebuild gold."""
+    warehouse = _writable(spark, options)
+    apply_edition(warehouse, records.BronzeIngest(warehouse).edition())
+
+
 def _merge_readings(spark: SparkSession, options: Namespace) -> None:
-    """Apply readings to the fact table, the metrics and the mart by year."""
+    """Apply readings to the fact table, the metrics and both marts."""
     apply_readings(_writable(spark, options), Inputs(spark, options.input).readings)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
-    """Take in the files that have landed since the last run, and publish the table."""
+    """Take in the files that have landed since the last run, updating a live table."""
     job = STREAMS[options.table](_writable(spark, options))
     job.start(
         Inputs(spark, options.input),
+        interval=options.interval,
         files_per_batch=options.files_per_batch,
         redelivery_horizon=options.redelivery_horizon,
     ).awaitTermination()
-    job.publish()
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
@@ -111,6 +123,13 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     export.write_documents(Warehouse(spark, options.warehouse).catalog(), options.output)
 
 
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Show the result of SQL that names the warehouse's tables, such as gold.genre_metrics."""
+    live_tables = (job.table for job in STREAMS.values())
+    Warehouse(spark, options.warehouse).register([*ALL_TABLES, *live_tables])
+    spark.sql(options.statement).show()
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a query on an input folder, and show or save its result."""
     result = registry.all_queries()[options.query](spark, options.input)
@@ -156,11 +175,15 @@ def _parser() -> ArgumentParser:
 
     command("reset-silver", _reset_silver, "warehouse")
     command("repair-silver", _repair_silver, "warehouse")
+    command("merge-responses", _merge_responses, "input", "warehouse")
     command("merge-edition", _merge_edition, "input", "warehouse")
+    command("merge-streamed", _merge_streamed, "warehouse")
     command("merge-readings", _merge_readings, "input", "warehouse")
     command("export", _export, "warehouse", "output")
+    command("sql", _sql, "warehouse").add_argument("statement", help="a Spark SQL query")
 
     add = command("stream", _stream, "input", "warehouse", table=list(STREAMS)).add_argument
+    add("--interval", help="keep running, with a batch this often, such as '1 minute'")
     add("--files-per-batch", type=int, help="split a backlog into batches")
     add("--redelivery-horizon", help="forget delivered ids after this long, such as '30 days'")
 

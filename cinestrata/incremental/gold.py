@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestrata import tables
 from cinestrata.incremental.editions import merge_edition
 from cinestrata.incremental.readings import merge_readings
 from cinestrata.operators.keys import with_parent
-from cinestrata.plans import gold
+from cinestrata.plans import bronze, gold
 from cinestrata.runtime import scratch
 from cinestrata.sources.catalog import Catalog
+from cinestrata.sources.inputs import Inputs
 from cinestrata.sources.warehouse import Warehouse
 
 YEARLY_MART = replace(
@@ -21,19 +22,28 @@ YEARLY_MART = replace(
 )
 
 
+def apply_responses(spark: SparkSession, input_dir: str, warehouse_dir: str) -> None:
+    """Land an input folder's responses in bronze, merge them into silver and rebuild gold.
+
+    Every stored id stays. A stage that fails stops the later ones. Since loading the same responses
+    again changes only the audit table, a failed run is finished by repeating it.
+    """
+    warehouse = Warehouse.for_writing(spark, warehouse_dir)
+    with scratch.scope():
+        bronze.ingest(warehouse, Inputs(spark, input_dir).responses)
+        apply_edition(warehouse, bronze.read_records(warehouse).drop("id"))
+
+
 def apply_edition(warehouse: Warehouse, records: DataFrame) -> None:
     """Merge raw records into silver, keeping all ids, and rebuild gold from the result."""
     merge_edition(warehouse, records)
-    catalog = warehouse.catalog()
-    gold.load_flat_mart(warehouse, catalog)
-    gold.load_director_metrics(warehouse, catalog)
-    gold.load_genre_metrics(warehouse, catalog)
+    gold.load_all(warehouse)
     if warehouse.has(YEARLY_MART):
-        load_yearly_mart(warehouse, catalog)
+        load_yearly_mart(warehouse, warehouse.catalog())
 
 
 def apply_readings(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Merge readings into silver and carry them into both metrics tables and the mart by year.
+    """Merge readings into silver and carry them into both metrics tables and both marts.
 
     Every title in the feed counts as changed, so repeating a run that died midway completes it.
     """
@@ -43,8 +53,11 @@ def apply_readings(warehouse: Warehouse, feed: DataFrame) -> None:
     touched = catalog.media.join(in_feed, "id", "left_semi")
     update_director_metrics(warehouse, catalog.media, touched)
     gold.load_genre_metrics(warehouse, catalog)
-    if warehouse.is_newer(YEARLY_MART, than=tables.FLAT_MART):
+    years_are_current = warehouse.is_newer(YEARLY_MART, than=tables.FLAT_MART)
+    gold.load_flat_mart(warehouse, catalog)
+    if years_are_current:
         refresh_mart_years(warehouse, catalog, touched)
+        warehouse.location(YEARLY_MART).mark_committed()
     else:
         load_yearly_mart(warehouse, catalog)
 

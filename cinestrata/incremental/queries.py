@@ -20,6 +20,15 @@ from cinestrata.sources.inputs import Inputs
 from cinestrata.sources.warehouse import Warehouse
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart after loading the landed responses into the stored tables, with every id kept."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse.copy_of(spark, inputs.catalog, tables.SILVER_TABLES)
+    warehouse.replace(tables.AUDIT_LOG, inputs.log)
+    gold.apply_responses(spark, data_dir, warehouse.root.path)
+    return warehouse.read(tables.FLAT_MART)
+
+
 def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which films of the raw load entered, left or changed against the stored catalogue."""
     inputs = Inputs(spark, data_dir)

@@ -1,14 +1,16 @@
 """The incremental jobs' results stated a second time in DuckDB SQL, for the tests."""
 
-from cinestrata.plans.sql import ACCEPTED, MENTIONS, RAW_RECORDS, mean_rating
+from cinestrata.plans.sql import ACCEPTED, INGESTED_RECORDS, MENTIONS, RAW_RECORDS, mean_rating
 from cinestrata.tables import DIMENSIONS
 
-_FILMS = f"""{RAW_RECORDS}, {ACCEPTED},
+_WINNERS = f"""{ACCEPTED},
 films AS (
   SELECT * EXCLUDE (id) FROM accepted WHERE title IS NOT NULL AND released_year IS NOT NULL
   QUALIFY record_pos = max(record_pos) OVER (PARTITION BY title, released_year)
 )"""
 
+_FILMS = f"{RAW_RECORDS}, {_WINNERS}"
+
 
 def _latest(column: str, condition: str = "true") -> str:
     """The title ``m``'s value after its latest reading that has one."""
@@ -37,6 +39,17 @@ def _bridge_sync(kind: str) -> str:
     """
 
 
+def _merged_links(kind: str) -> str:
+    return f"""(
+      SELECT DISTINCT id, name AS {kind} FROM merged JOIN mentions USING (record_pos)
+      WHERE dimension = '{kind}'
+      UNION ALL
+      SELECT media_id, {kind} FROM (SELECT DISTINCT * FROM stored_media_{kind}s)
+      LEFT JOIN stored_{kind}s ON id = {kind}_id
+      WHERE media_id IN (SELECT id FROM merged WHERE origin = 'kept')
+    )"""
+
+
 _DIFFERENCES = ", ".join(
     f"if(o.{name} IS DISTINCT FROM n.{name}, '{name}', NULL)"
     for name in ("user_rating", "meta_score", "no_of_votes", "gross_revenue_usd")
@@ -72,8 +85,7 @@ SELECT dimension,
 FROM mentions m ANTI JOIN held USING (dimension, name) GROUP BY dimension, name
 """
 
-FACT_UPSERT = f"""
-WITH {_FILMS},
+_MERGED = """
 merged AS (
   SELECT m.id, f.*, 'matched' AS origin
   FROM stored_media m JOIN films f ON f.title = m.title AND f.released_year = m.released_year
@@ -86,12 +98,26 @@ merged AS (
   FROM stored_media m ANTI JOIN films USING (title, released_year)
   LEFT JOIN stored_certificates c ON c.id = certificate_id
   LEFT JOIN stored_directors d ON d.id = director_id
-)
+)"""
+
+FACT_UPSERT = f"""
+WITH {_FILMS}, {_MERGED}
 SELECT id, list_rank, title, released_year, poster_link, certificate, runtime_minutes, user_rating,
   overview, meta_score, director, no_of_votes, gross_revenue_usd, origin
 FROM merged
 """
 
+INCREMENTAL_REFRESH = f"""
+WITH {INGESTED_RECORDS}, {_WINNERS}, {_MERGED}, {MENTIONS}
+SELECT id, list_rank, title, released_year, poster_link, certificate, runtime_minutes, g.genre,
+  user_rating, overview, meta_score, director, star, no_of_votes, gross_revenue_usd,
+  median(gross_revenue_usd) OVER () AS median_gross_revenue_usd,
+  gross_revenue_usd IS NOT NULL AS gross_given
+FROM merged
+LEFT JOIN {_merged_links("genre")} g USING (id)
+LEFT JOIN {_merged_links("star")} s USING (id)
+"""
+
 STAR_BRIDGE_SYNC = _bridge_sync("star")
 
 GENRE_BRIDGE_SYNC = _bridge_sync("genre")

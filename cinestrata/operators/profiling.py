@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestrata.functions.rounding import ratio
-from cinestrata.operators.ordering import RangeOrder, position, running_min
+from cinestrata.operators.ordering import RangeOrder, position
 from cinestrata.operators.reshape import melt
 from cinestrata.operators.selection import filled
+from cinestrata.operators.skew import splittable
+from cinestrata.runtime.scratch import materialise
 
 
 def column_counts(df: DataFrame) -> DataFrame:
@@ -62,11 +64,15 @@ def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def repeats(df: DataFrame, value: str, order: str) -> DataFrame:
     """Every row after the first with its value, as ``occurrence`` 2 and up. Nulls are one value."""
-    rows = df.select(order, value)
-    numbered = RangeOrder(rows, [order], [value]).scan(
-        rows, occurrence=position(), first_pos=running_min(order)
+    firsts = (
+        df.groupBy(F.col(value).alias("_value"))
+        .agg(F.min(order).alias("first_pos"), F.count("*").alias("_rows"))
+        .where(F.col("_rows") > 1)
     )
-    return numbered.where(F.col("occurrence") > 1)
+    is_repeat = F.col(value).eqNullSafe(F.col("_value")) & (F.col(order) > F.col("first_pos"))
+    later = materialise(df.join(splittable(firsts), is_repeat).select(order, value, "first_pos"))
+    numbered = RangeOrder(later, [order], ["first_pos"]).scan(later, repeat=position())
+    return numbered.select(order, value, (F.col("repeat") + 1).alias("occurrence"), "first_pos")
 
 
 def null_patterns(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:

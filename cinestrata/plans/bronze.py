@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata.operators.ordering import RangeOrder, running_sum
+from cinestrata.operators.reshape import flatten
 from cinestrata.plans import audit
 from cinestrata.plans.records import rating_between
 from cinestrata.runtime import scratch
+from cinestrata.runtime.actions import run_together
 from cinestrata.sources import responses as source
 from cinestrata.sources.warehouse import LoadRejected, Warehouse
 from cinestrata.tables import RAW_RECORDS
@@ -41,32 +44,42 @@ def load_raw(
 ) -> None:
     """Replace the raw table with the records of all usable responses.
 
-    The others are quarantined, and in ``strict`` mode they stop the load. With ``rating_range``
-    only records rated strictly between its two bounds are kept.
+    Each record keeps the other top-level members of its response beside it. The other responses
+    are quarantined, and in ``strict`` mode they stop the load. With ``rating_range`` only records
+    rated strictly between its two bounds are kept.
     """
     warehouse.create_layers()
     with scratch.scope():
         decoded = scratch.materialise(source.with_records(responses, renamed_keys))
         bad = source.unusable(decoded)
-        warehouse.quarantine(BAD_RESPONSES, bad)
+        set_aside = partial(warehouse.quarantine, BAD_RESPONSES, bad)
         if strict and not bad.isEmpty():
+            set_aside()
             raise LoadRejected(f"some responses are unusable; see the quarantine {BAD_RESPONSES}")
         if rating_range:
             decoded = _within_ratings(decoded, *rating_range)
-        warehouse.replace(RAW_RECORDS, number_records(decoded))
+        run_together(
+            warehouse.spark,
+            [set_aside, lambda: warehouse.replace(RAW_RECORDS, number_records(decoded))],
+        )
+
+
+def read_records(warehouse: Warehouse) -> DataFrame:
+    """The raw table as silver takes it. Its numbers have no gaps, so they serve as ids."""
+    raw = flatten(warehouse.read(RAW_RECORDS).select("record_no", "payload"), "payload")
+    return raw.withColumnRenamed("record_no", "record_pos").withColumn("id", F.col("record_pos"))
 
 
 def number_records(decoded: DataFrame) -> DataFrame:
     """Explode decoded responses, numbering the records from a running count over responses."""
     counts = decoded.where(F.col("records") > 0).select("response_id", "records")
-    offsets = (
+    # Once written, the offsets have a known size, from which Spark chooses how to join them.
+    offsets = scratch.materialise(
         RangeOrder(counts, ["response_id"])
         .scan(counts, through=running_sum("records"))
         .select("response_id", (F.col("through") - F.col("records")).alias("before"))
     )
-    # Shuffling also evens out the landed files, whose sizes every later stage would inherit.
-    placed = decoded.join(offsets.hint("shuffle_hash"), "response_id")
-    records = source.explode_records(placed, "before")
+    records = source.explode_records(decoded.join(offsets, "response_id"), "before", "members")
     return records.withColumn("record_no", F.col("before") + F.col("item_index") + 1).drop("before")
 
 

@@ -15,6 +15,7 @@ from cinestrata.operators.keys import lookup_name, with_parent, without_parent
 from cinestrata.operators.quantiles import aggregate_with_median, overall_median
 from cinestrata.plans import records
 from cinestrata.runtime.actions import run_together, small_frame
+from cinestrata.runtime.scratch import materialise
 from cinestrata.sources.catalog import Catalog
 from cinestrata.sources.warehouse import ConstraintViolation, Warehouse
 from cinestrata.tables import Table
@@ -44,8 +45,15 @@ class TableOutcome(NamedTuple):
     published: bool
 
 
+def load_all(warehouse: Warehouse) -> None:
+    """Rebuild the four gold tables together, from the warehouse's silver layer as it stands."""
+    catalog = warehouse.catalog()
+    stages = (load_flat_mart, load_director_metrics, load_genre_metrics)
+    run_together(warehouse.spark, (partial(stage, warehouse, catalog) for stage in stages))
+
+
 def load_flat_mart(warehouse: Warehouse, catalog: Catalog) -> None:
-    """Replace the mart. It has no constraints, so this largest table is written only once."""
+    """Replace the mart. It has no constraints, so it is written straight into place."""
     warehouse.replace(tables.FLAT_MART, flat_mart(catalog))
 
 
@@ -100,14 +108,15 @@ def flat_mart(catalog: Catalog, median_gross: Column | None = None) -> DataFrame
     """
     # Spark splits a hot key on either side of an inner join, but only on the left of a left join.
     # So that a huge cast is split too, titles without stars get a null link instead of a left join.
-    starless = catalog.unlinked("star")
+    counts = materialise(link_counts(catalog))
+    starless = counts.where(F.col("stars") == 0).select("media_id")
     stars = lookup_name(catalog.media_stars, catalog.stars, "star").drop("star_id")
     genres = lookup_name(catalog.media_genres, catalog.genres, "genre").drop("genre_id")
     credits = catalog.titles("certificate_id", "director_id")
     credits = lookup_name(credits, catalog.certificates, "certificate")
     credits = lookup_name(credits, catalog.directors, "director")
     if median_gross is None:
-        median_gross = mart_median_gross(catalog)
+        median_gross = mart_median_gross(counts)
     return (
         catalog.media.withColumnRenamed("id", "media_id")
         .join(stars.unionByName(starless, allowMissingColumns=True), "media_id")
@@ -120,17 +129,20 @@ def flat_mart(catalog: Catalog, median_gross: Column | None = None) -> DataFrame
     )
 
 
-def mart_median_gross(catalog: Catalog) -> Column:
-    """The median gross over the mart's rows, found by weighting each title with its row count."""
-    titles = catalog.titles("gross_revenue_usd").withColumn("mart_rows", F.lit(1))
-    for bridge in tables.BRIDGES.values():
-        links = catalog[bridge].groupBy("media_id").agg(F.count("*").alias("links"))
-        titles = (
-            titles.join(links, "media_id", "left")
-            .withColumn("mart_rows", F.col("mart_rows") * F.coalesce("links", F.lit(1)))
-            .drop("links")
-        )
-    return overall_median(titles, "gross_revenue_usd", weight="mart_rows")
+def link_counts(catalog: Catalog) -> DataFrame:
+    """Each title's gross and its numbers of ``genres`` and ``stars``, from one shuffle."""
+    rows = catalog.titles("gross_revenue_usd", F.lit("title").alias("kind"))
+    for kind, bridge in tables.BRIDGES.items():
+        rows = rows.union(catalog[bridge].select("media_id", F.lit(None), F.lit(kind)))
+    counts = (F.count_if(F.col("kind") == k).alias(f"{k}s") for k in ("title", *tables.BRIDGES))
+    gross = F.max("gross_revenue_usd").alias("gross_revenue_usd")
+    return rows.groupBy("media_id").agg(gross, *counts).where(F.col("titles") > 0).drop("titles")
+
+
+def mart_median_gross(counts: DataFrame) -> Column:
+    """The median gross over the mart's rows, found by weighting ``link_counts`` with their rows."""
+    rows = F.greatest("genres", F.lit(1)) * F.greatest("stars", F.lit(1))
+    return overall_median(counts.withColumn("rows", rows), "gross_revenue_usd", weight="rows")
 
 
 def director_metrics(media: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ Each runs its job in a temporary warehouse and returns what was written there.
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,40 +15,82 @@ from pyspark.sql import functions as F
 from cinestrata import tables
 from cinestrata.operators.keys import lookup_id
 from cinestrata.operators.reshape import flatten, narrow_to_int, union_all
-from cinestrata.plans import audit, bronze, export, gold, records, refresh, silver
+from cinestrata.plans import audit, bronze, export, gold, lineage, records, refresh, silver
 from cinestrata.runtime.actions import run_together, small_frame
 from cinestrata.runtime.scratch import materialise, new_folder
-from cinestrata.sources.inputs import Inputs
-from cinestrata.sources.responses import with_verdicts
+from cinestrata.sources.inputs import COLUMNS, RAW_MEDIA, Inputs
+from cinestrata.sources.responses import with_records, with_verdicts
 from cinestrata.sources.warehouse import Warehouse
 
 EDITION_LOADED_AT = datetime(2025, 3, 11, tzinfo=UTC)
 
+# Only the query that is about them takes over the session's table names.
+_UNREGISTERED = refresh.RefreshOptions(register=False)
+
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed responses into all thirteen tables and count each table's rows."""
     warehouse = _warehouse_with_log(Inputs(spark, data_dir))
-    refresh.refresh_folder(spark, data_dir, warehouse.root.path)
+    refresh.refresh_folder(spark, data_dir, warehouse.root.path, _UNREGISTERED)
     return refresh.row_counts(warehouse)
 
 
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a refresh after the fact table, start it again, and show its director metrics."""
     warehouse = _warehouse_with_log(Inputs(spark, data_dir))
-    first_half = refresh.RefreshOptions(stop_after="silver_fact")
+    first_half = replace(_UNREGISTERED, stop_after="silver_fact")
     refresh.refresh_folder(spark, data_dir, warehouse.root.path, first_half)
-    refresh.refresh_folder(spark, data_dir, warehouse.root.path)
+    refresh.refresh_folder(spark, data_dir, warehouse.root.path, _UNREGISTERED)
     directors = warehouse.read(tables.GOLD_DIRECTORS).withColumnRenamed("id", "director_id")
     audit_rows = warehouse.read(tables.AUDIT_LOG).agg(F.count("*")).scalar()
     metrics = directors.join(warehouse.read(tables.DIRECTOR_METRICS), "director_id")
     return metrics.withColumn("audit_rows", audit_rows)
 
 
+def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a warehouse, and show where each record was set aside or how often it counts."""
+    warehouse = _warehouse_with_log(Inputs(spark, data_dir))
+    refresh.refresh_folder(spark, data_dir, warehouse.root.path, _UNREGISTERED)
+    return lineage.trace_records(warehouse)
+
+
+def warehouse_sql_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name a warehouse's tables in this session, and count them by SQL around a refresh."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse.copy_of(spark, inputs.catalog, tables.SILVER_TABLES)
+    # An exported raw table has only positions and payloads.
+    exported = replace(tables.RAW_RECORDS, columns=COLUMNS[RAW_MEDIA])
+    warehouse.replace_all({exported: inputs.read(RAW_MEDIA), tables.AUDIT_LOG: inputs.log})
+    gold.load_all(warehouse)
+    warehouse.register([exported, tables.AUDIT_LOG, *tables.SILVER_TABLES, *tables.GOLD_TABLES])
+
+    def counted(column: str) -> DataFrame:
+        counts = (f"SELECT '{table}', count(*) FROM {table}" for table in tables.ALL_TABLES)
+        return materialise(spark.sql(" UNION ALL ".join(counts)).toDF("sql_name", column))
+
+    before = counted("rows_before")
+    refresh.refresh_folder(spark, data_dir, warehouse.root.path)
+    return before.join(counted("rows_after"), "sql_name")
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the responses as the raw table, one numbered record per row, and log the load."""
     warehouse = Warehouse.temporary(spark)
     bronze.ingest(warehouse, Inputs(spark, data_dir).responses)
-    return flatten(warehouse.read(tables.RAW_RECORDS), "payload")
+    return flatten(warehouse.read(tables.RAW_RECORDS).drop("members"), "payload")
+
+
+def response_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each response says besides its records, and how many raw rows keep that."""
+    responses, warehouse = Inputs(spark, data_dir).responses, Warehouse.temporary(spark)
+    bronze.load_raw(warehouse, responses)
+    said, kept = (
+        rows.select("response_id", F.inline("members"))
+        for rows in (with_records(responses), warehouse.read(tables.RAW_RECORDS))
+    )
+    key = ["response_id", "member_name"]
+    counts = kept.groupBy(*key).agg(F.count("*").alias("raw_rows"))
+    return said.join(counts, key, "left").fillna({"raw_rows": 0})
 
 
 def ingestion_audit(

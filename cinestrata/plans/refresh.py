@@ -1,24 +1,28 @@
 """The full refresh: landed responses in, thirteen tables out, resumable after any failure.
 
 Each run keeps a journal in ``<warehouse>/_runs/<number>``, with one file per finished stage. Every
-stage can be repeated safely, so a run that died is finished by starting it again.
+stage can be repeated safely, so a run that died is finished by starting it again. The journal also
+holds a digest of the input, and a run whose input has changed since is started over instead.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestrata import tables
-from cinestrata.operators.reshape import flatten, union_all
+from cinestrata.operators.reshape import union_all
 from cinestrata.plans import audit, bronze, gold, silver
 from cinestrata.runtime import scratch
+from cinestrata.runtime.actions import run_together
 from cinestrata.runtime.files import Location
 from cinestrata.sources.inputs import Inputs
 from cinestrata.sources.warehouse import Warehouse
@@ -30,6 +34,8 @@ DONE = "done"
 DONE_EARLIER = "done earlier"
 FAILED = "failed"
 
+_INPUT = "input.json"
+
 
 class StageOutcome(NamedTuple):
     stage: str
@@ -41,7 +47,8 @@ class RefreshFailed(Exception):
     """A stage failed and the later ones were not started. The cause is chained."""
 
     def __init__(self, outcomes: Sequence[StageOutcome]) -> None:
-        super().__init__(f"stage {outcomes[-1].stage} failed")
+        failed = ", ".join(stage for stage, outcome, _ in outcomes if outcome == FAILED)
+        super().__init__(f"stage {failed} failed")
         self.outcomes = list(outcomes)
 
 
@@ -56,7 +63,8 @@ class RefreshOptions:
         renamed_keys: Expected JSON keys, mapped to those that this source sends in their place.
         loaded_at: The load time to log, by default the current one.
         stop_after: A stage to pause behind.
-        resume: Finish the last run if it is unfinished. Turn this off after changing its input.
+        resume: Finish the last run if it is unfinished and had the same input.
+        register: Let the session's SQL name the tables afterwards, as in ``gold.genre_metrics``.
     """
 
     strict: bool = False
@@ -65,12 +73,13 @@ class RefreshOptions:
     loaded_at: datetime | None = None
     stop_after: str | None = None
     resume: bool = True
+    register: bool = True
 
 
 class _Stage(NamedTuple):
     name: str
     writes: Sequence[Table]
-    run: Callable[[], None]
+    run: Callable[[], object]
 
 
 def refresh_folder(
@@ -87,24 +96,40 @@ def refresh_folder(
 def refresh(
     warehouse: Warehouse, responses: DataFrame, options: RefreshOptions = RefreshOptions()
 ) -> list[StageOutcome]:
-    """Run the stages in order, from the first unfinished one, and report on each."""
-    journal = _open_journal(warehouse, options.resume)
-    stages = _stages(warehouse, responses, options, journal)
+    """Run the stages in order, from the first unfinished one, and report on each.
+
+    The gold stages read only silver, and run together.
+    """
+    identity = cache(partial(_identity, responses, options))
+    journal = _open_journal(warehouse, options.resume, identity)
+    stages = _stages(warehouse, responses, options, journal, identity)
     names = [stage.name for stage in stages]
     if options.stop_after not in (None, *names):
         raise ValueError(f"unknown stage {options.stop_after!r}; the stages are {names}")
 
+    due = stages[: names.index(options.stop_after or names[-1]) + 1]
+    serving = [stage for stage in due if stage.writes[0] in tables.GOLD_TABLES]
     outcomes: list[StageOutcome] = []
-    for stage in stages[: names.index(options.stop_after or names[-1]) + 1]:
+    errors: list[Exception] = []
+
+    def attempt(stage: _Stage) -> StageOutcome:
         try:
-            outcomes.append(_complete(stage, warehouse, journal / f"{stage.name}.json"))
+            outcome = _complete(stage, warehouse, journal / f"{stage.name}.json")
         except Exception as error:
-            outcomes.append(StageOutcome(stage.name, FAILED, datetime.now(UTC)))
-            logger.error("%s: %s at %s", *outcomes[-1])
-            raise RefreshFailed(outcomes) from error
-        logger.info("%s: %s at %s", *outcomes[-1])
-    if len(outcomes) == len(stages):
+            errors.append(error)
+            outcome = StageOutcome(stage.name, FAILED, datetime.now(UTC))
+        level = logging.ERROR if outcome.outcome == FAILED else logging.INFO
+        logger.log(level, "%s: %s at %s", *outcome)
+        return outcome
+
+    for together in [*([stage] for stage in due if stage not in serving), serving]:
+        outcomes += run_together(warehouse.spark, (partial(attempt, stage) for stage in together))
+        if errors:
+            raise RefreshFailed(outcomes) from errors[0]
+    if due == stages:
         (journal / "finished.json").create_json({"ended_at": datetime.now(UTC).isoformat()})
+    if options.register:
+        warehouse.register()
     return outcomes
 
 
@@ -121,10 +146,18 @@ def row_counts(warehouse: Warehouse, counted: Sequence[Table] = tables.ALL_TABLE
 
 
 def _stages(
-    warehouse: Warehouse, responses: DataFrame, options: RefreshOptions, journal: Location
+    warehouse: Warehouse,
+    responses: DataFrame,
+    options: RefreshOptions,
+    journal: Location,
+    identity: Callable[[], str],
 ) -> list[_Stage]:
     strict = options.strict
 
+    def note_input() -> None:
+        if not (journal / _INPUT).exists():
+            (journal / _INPUT).create_json(identity())
+
     def load_raw() -> None:
         bronze.load_raw(
             warehouse,
@@ -138,13 +171,13 @@ def _stages(
         rows = warehouse.read(tables.RAW_RECORDS).count()
         audit.log_load_once(warehouse, journal / "audit_ticket.json", rows, options.loaded_at)
 
-    def records() -> DataFrame:
-        # Bronze numbers its records without gaps, so they need no second numbering.
-        raw = flatten(warehouse.read(tables.RAW_RECORDS), "payload")
-        return raw.withColumns({"record_pos": F.col("record_no"), "id": F.col("record_no")})
-
+    records = partial(bronze.read_records, warehouse)
     return [
-        _Stage("bronze_ingest", [tables.RAW_RECORDS], load_raw),
+        _Stage(
+            "bronze_ingest",
+            [tables.RAW_RECORDS],
+            lambda: run_together(warehouse.spark, [load_raw, note_input]),
+        ),
         _Stage("ingestion_audit", [tables.AUDIT_LOG], log_load),
         _Stage(
             "silver_dimensions",
@@ -193,11 +226,22 @@ def _complete(stage: _Stage, warehouse: Warehouse, entry: Location) -> StageOutc
     return StageOutcome(stage.name, DONE, ended_at)
 
 
-def _open_journal(warehouse: Warehouse, resume: bool) -> Location:
+def _identity(responses: DataFrame, options: RefreshOptions) -> str:
+    """A digest of the responses in any order, with the options that shape the tables."""
+    row = F.xxhash64("response_id", "status_code", "body").cast("decimal(38,0)")
+    content = [str(value) for value in responses.agg(F.count("*"), F.sum(row)).first()]
+    settings = [options.strict, options.rating_range, dict(options.renamed_keys or {})]
+    return json.dumps(content + settings, sort_keys=True)
+
+
+def _open_journal(warehouse: Warehouse, resume: bool, identity: Callable[[], str]) -> Location:
     runs = warehouse.root / "_runs"
     number = max((int(name) for name in runs.children() if name.isdigit()), default=0)
-    if not number or not resume or (runs / f"{number:06d}" / "finished.json").exists():
-        number += 1
-    journal = runs / f"{number:06d}"
+    last = runs / f"{number:06d}"
+    if resume and (last / _INPUT).exists() and not (last / "finished.json").exists():
+        if (last / _INPUT).read_json() == identity():
+            return last
+        logger.warning("run %d had other input, so the refresh starts over", number)
+    journal = runs / f"{number + 1:06d}"
     journal.make_folder()
     return journal

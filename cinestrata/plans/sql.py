@@ -1,5 +1,6 @@
 """The load's results stated a second time in DuckDB SQL, which the tests compare with."""
 
+from cinestrata.sources.inputs import STORED
 from cinestrata.tables import FIELD_OF_KEY, RAW_FIELDS
 
 INTEGER = "' *[+-]?[0-9]+ *'"
@@ -261,3 +262,51 @@ LEFT JOIN stored_directors d ON d.id = director_id
 LEFT JOIN genre_lists g ON g.media_id = m.id
 LEFT JOIN star_lists s ON s.media_id = m.id
 """
+
+RESPONSE_MEMBERS = f"""
+WITH {VERDICTS}
+SELECT response_id, member.key AS member_name,
+  CASE WHEN member.type IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN 'number'
+    WHEN member.type = 'VARCHAR' THEN 'string' ELSE lower(member.type) END AS json_type,
+  member.value ->> '$' AS member_value,
+  CAST(if(verdict = 'ok', json_array_length(document, '$.result'), 0) AS BIGINT) AS raw_rows
+FROM verdicts, json_each(document) AS member
+WHERE json_type(document) = 'OBJECT' AND member.key <> 'result'
+"""
+
+RECORD_LINEAGE = f"""
+WITH {INGESTED_RECORDS}, {SILVER}
+SELECT record_no, response_id, item_index, id AS media_id,
+  (
+    SELECT string_agg(field_name, ',' ORDER BY list_position({list(RAW_FIELDS)}, field_name))
+    FROM problems WHERE record_pos = record_no AND outcome = 'refused'
+  ) AS refused_fields,
+  coalesce(genres, 0) AS genre_links, coalesce(stars, 0) AS star_links,
+  if(id IS NULL, 0, greatest(1, genres) * greatest(1, stars)) AS mart_rows,
+  director_id IS NOT NULL AS in_director_metrics, genre_links > 0 AS in_genre_metrics
+FROM ingested LEFT JOIN fact ON id = record_no
+LEFT JOIN (
+  SELECT media_id AS linked, count(*) FILTER (bridge = 'genre') AS genres,
+    count(*) FILTER (bridge = 'star') AS stars
+  FROM bridges GROUP BY 1
+) ON linked = id
+"""
+
+_TABLES_BEFORE = {
+    "bronze.raw_ranked_media_data": "raw_media",
+    "bronze.ingestion_metadata": "ingestion_log",
+    **{str(table): name for table, name in STORED.items()},
+    "gold.media_flat_mart": f"({GOLD_FLAT_MART})",
+    "gold.directors": "stored_directors",
+    "gold.director_metrics": f"({GOLD_DIRECTOR_METRICS})",
+    "gold.genre_metrics": f"({GOLD_GENRE_METRICS})",
+}
+_COUNTS_BEFORE = " UNION ALL ".join(
+    f"SELECT '{name}' AS sql_name, count(*) AS rows_before FROM {rows}"
+    for name, rows in _TABLES_BEFORE.items()
+)
+
+WAREHOUSE_SQL_ACCESS = f"""
+SELECT sql_name, rows_before, row_count AS rows_after
+FROM ({_COUNTS_BEFORE}) JOIN ({FULL_REFRESH}) ON sql_name = layer || '.' || table_name
+"""

@@ -16,6 +16,7 @@ from cinestrata.sources.catalog import Catalog
 from cinestrata.sources.warehouse import LoadRejected, Warehouse
 
 UNKNOWN_NAMES = "unknown_names"
+UNMATCHED_ROWS = "unmatched_rows"
 
 
 def resolve_or_null(records: DataFrame, catalog: Catalog) -> DataFrame:
@@ -52,6 +53,19 @@ def resolve_or_refuse(
     return looked_up.join(misses, "record_pos", "left_anti")
 
 
+def require_match(
+    warehouse: Warehouse, rows: DataFrame, key: str, parent: DataFrame, *, strict: bool = False
+) -> DataFrame:
+    """The rows whose ``key`` is an id of ``parent``.
+
+    The others, null keys included, are quarantined, and in ``strict`` mode fail the job.
+    """
+    warehouse.quarantine(UNMATCHED_ROWS, keys.without_parent(rows, key, parent))
+    if strict and not warehouse.quarantined(UNMATCHED_ROWS).isEmpty():
+        raise LoadRejected(f"some {key} values match nothing; see the quarantine {UNMATCHED_ROWS}")
+    return keys.with_parent(rows, key, parent)
+
+
 def billing(records: DataFrame) -> DataFrame:
     """One credit per filled star slot, marked where an earlier slot has the same name."""
     slots = tables.STAR_FIELDS

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -27,6 +27,9 @@ _SLICE_ROWS = 128
 # What Arrow raises for a value that is neither text nor a number, or is not valid Unicode.
 _NOT_PLAIN_TEXT = (pa.ArrowException, UnicodeError)
 _PUNCTUATION = re.compile(r"[ \t\r\n,:]*")
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]|\\.)*+"?|[][{}]')
+# The envelope, its result and a record enclose a field's value.
+_FIELD_DEPTH = 3
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 _JSON_TYPES = {
     str: "string",
@@ -41,13 +44,19 @@ _JSON_TYPES = {
 def read_verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each response's id, verdict and number of records, and its body if that is unusable."""
     for batch in batches:
-        yield _summary(batch, [(verdict, len(found)) for verdict, found, _ in _decode(batch, str)])
+        outcomes = [(verdict, len(found)) for verdict, found, *_ in _decode(batch, str)]
+        yield _summary(batch, outcomes)
 
 
 def read_records(
     keys: Sequence[str], fields: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Like ``read_verdicts``, plus ``items``: each record's values under ``keys``, as text."""
+    """Like ``read_verdicts``, plus ``items``, each record's values under ``keys`` as text.
+
+    ``members`` has the name, JSON type and value of each top-level member but ``result``, whatever
+    the verdict.
+    """
+    member = pa.struct(dict.fromkeys(("member_name", "json_type", "member_value"), pa.string()))
     as_sent = pa.list_(pa.struct([(key, pa.string()) for key in keys]))
     as_stored = pa.list_(pa.struct([(field, pa.string()) for field in fields]))
 
@@ -59,13 +68,15 @@ def read_records(
         return found
 
     for batch in _in_slices(batches):
-        verdicts, results, bodies = zip(*_decode(batch, str))
+        verdicts, results, bodies, documents = zip(*_decode(batch, str))
         try:
             items = pa.array(results, as_sent)
         except _NOT_PLAIN_TEXT:
             items = pa.array(map(storable, results, bodies), as_sent)
         summary = _summary(batch, list(zip(verdicts, map(len, results))))
-        yield summary.append_column("items", items.view(as_stored))
+        members = pa.array(map(_other_members, bodies, documents), pa.list_(member))
+        with_items = summary.append_column("items", items.view(as_stored))
+        yield with_items.append_column("members", members)
 
 
 def read_key_types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +84,7 @@ def read_key_types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     entry = pa.struct([("json_key", pa.string()), ("json_type", pa.string()), ("n", pa.int64())])
     for batch in batches:
         outcomes, seen = [], []
-        for verdict, found, _ in _decode(batch, float):
+        for verdict, found, *_ in _decode(batch, float):
             outcomes.append((verdict, len(found)))
             seen.append(_count_key_types(found))
         yield _summary(batch, outcomes).append_column("seen", pa.array(seen, pa.list_(entry)))
@@ -85,23 +96,50 @@ def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, _SLICE_ROWS)
 
 
-def _decode(batch: pa.RecordBatch, number: type) -> Iterator[tuple[str, list[dict], str]]:
-    """Verdict, records and body of each response, with JSON numbers turned into ``number``."""
+def _decode(batch: pa.RecordBatch, number: type) -> Iterator[tuple[str, list[dict], str, Any]]:
+    """Verdict, records, body and JSON value of each response, with numbers as ``number``."""
     decoder = json.JSONDecoder(parse_int=number, parse_float=number, parse_constant=_reject)
     for status_code, cell in zip(batch["status_code"].to_pylist(), batch["body"]):
-        body = cell.as_py()
-        yield *_judge(decoder, status_code, body), body
+        body = cell.as_py() or ""
+        try:
+            document = _at_any_depth(decoder.decode, body)
+            outcome = _judge(document)
+        except ValueError:
+            document, outcome = None, (NOT_JSON, [])
+        if status_code is None or status_code >= 400:
+            outcome = HTTP_ERROR, []
+        yield *outcome, body, document
 
 
-def _judge(
-    decoder: json.JSONDecoder, status_code: int | None, body: str | None
-) -> tuple[str, list[dict]]:
-    if status_code is None or status_code >= 400:
-        return HTTP_ERROR, []
+def _at_any_depth(read: Callable[[str], Any], body: str) -> Any:
     try:
-        document = decoder.decode(body or "")
-    except (ValueError, RecursionError):
-        return NOT_JSON, []
+        return read(body)
+    except RecursionError:
+        return read(_hollowed(body))
+
+
+def _other_members(body: str, document: Any) -> list[tuple[str, str, str | None]]:
+    """Flags and nulls have one spelling. For any other value the body is read again."""
+    if not isinstance(document, dict):
+        return []
+    found, spans = [], None
+    for name, value in document.items():
+        if name == "result":
+            continue
+        kind = _JSON_TYPES[type(value)]
+        if isinstance(value, bool):
+            value = json.dumps(value)
+        elif value is not None:
+            spans = spans or _at_any_depth(lambda text: _members(text, text.index("{")), body)
+            written = body[slice(*spans[name][1])]
+            is_string = written.startswith('"')
+            kind = "number" if kind == "string" and not is_string else kind
+            value = _storable(value) if is_string else written
+        found.append((_storable(name), kind, value))
+    return found
+
+
+def _judge(document: Any) -> tuple[str, list[dict]]:
     result = document.get("result") if isinstance(document, dict) else None
     if not isinstance(result, list) or not all(isinstance(item, dict) for item in result):
         return NO_RESULT, []
@@ -131,17 +169,44 @@ def _count_key_types(records: list[dict]) -> list[tuple[str, str, int]]:
 
 def _records_as_written(body: str) -> list[dict[str, str | None]]:
     """The records of a usable body, with booleans, arrays and objects as their source text."""
-    start, _ = _members(body, body.index("{"))["result"][1]
+    shell = _hollowed(body)
+    start, _ = _members(shell, shell.index("{"))["result"][1]
     return [
         {
             key: _storable(value) if isinstance(value, str) else body[begin:end]
-            for key, (value, (begin, end)) in _members(body, record_start).items()
+            for key, (value, (begin, end)) in _members(shell, record_start).items()
             if value is not None
         }
-        for _, (record_start, _) in _children(body, start)
+        for _, (record_start, _) in _children(shell, start)
     ]
 
 
+def _hollowed(body: str) -> str:
+    """The body at its own length, with the insides of the fields' arrays and objects blanked.
+
+    Each is checked on its own, from the inside out, so no depth of nesting can exhaust the stack.
+    """
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_reject)
+    levels: list[tuple[int, list[str]]] = [(0, [])]
+    copied = 0
+    for token in _STRING_OR_BRACKET.finditer(body):
+        if token[0] in "[{":
+            levels[-1][1].append(body[copied : token.start()])
+            copied = token.start()
+            levels.append((copied, []))
+        elif token[0] in "]}" and len(levels) > 1:
+            start, pieces = levels.pop()
+            text, copied = "".join(pieces) + body[copied : token.end()], token.end()
+            if len(levels) > _FIELD_DEPTH:
+                decoder.decode(text)
+                is_field = len(levels) == _FIELD_DEPTH + 1
+                text = text[0].ljust(copied - start - 1 if is_field else 1) + text[-1]
+            levels[-1][1].append(text)
+    if len(levels) > 1:
+        raise ValueError("an array or object is never closed")
+    return "".join(levels[0][1]) + body[copied:]
+
+
 def _members(text: str, start: int) -> dict[str, tuple[Any, tuple[int, int]]]:
     children = list(_children(text, start))
     return {key: value for (key, _), value in zip(children[::2], children[1::2])}

@@ -40,7 +40,7 @@ def with_verdicts(responses: DataFrame) -> DataFrame:
 
 
 def with_records(responses: DataFrame, renamed_keys: Mapping[str, str] | None = None) -> DataFrame:
-    """``with_verdicts`` plus ``items``, the array of raw payloads.
+    """``with_verdicts`` plus ``items``, the raw payloads, and the body's other ``members``.
 
     ``renamed_keys`` maps an expected key to the one that this source sends in its place.
     """
@@ -49,7 +49,8 @@ def with_records(responses: DataFrame, renamed_keys: Mapping[str, str] | None =
         raise ValueError(f"not among the expected keys: {sorted(unknown)}")
     keys = [renamed_keys.get(key, key) for key in tables.FIELD_OF_KEY]
     reader = partial(envelope.read_records, keys, tables.RAW_FIELDS)
-    return _decode(responses, reader, f"items array<{tables.PAYLOAD_TYPE}>")
+    items, members = f"items array<{tables.PAYLOAD_TYPE}>", f"members {tables.MEMBERS_TYPE}"
+    return _decode(responses, reader, items, members)
 
 
 def with_key_types(responses: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from cinestrata.operators import constraints, keys, ordering, profiling, quantil
 from cinestrata.operators.selection import filled
 from cinestrata.plans import gold, records
 from cinestrata.plans.queries import EDITION_LOADED_AT
+from cinestrata.quality import matching
+from cinestrata.runtime.actions import small_frame
 from cinestrata.sources import responses
 from cinestrata.sources.inputs import Inputs
 from cinestrata.sources.warehouse import Warehouse
@@ -140,10 +142,14 @@ def first_seen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.first_seen_keys(Inputs(spark, data_dir).records, "director", ["record_pos"])
 
 
-def require_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The star links that pass the bridge's demand for a known title."""
-    catalog = Inputs(spark, data_dir).catalog
-    return keys.with_parent(catalog.media_stars, "media_id", catalog.media)
+def require_match(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every star link, and whether its title is known or it had to be quarantined."""
+    catalog, warehouse = Inputs(spark, data_dir).catalog, Warehouse.temporary(spark)
+    passed = matching.require_match(
+        warehouse, catalog.media_stars, "media_id", catalog.media, strict=strict
+    )
+    missed = warehouse.quarantined(matching.UNMATCHED_ROWS).withColumn("matched", F.lit(False))
+    return passed.withColumn("matched", F.lit(True)).union(missed)
 
 
 def dimension_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +215,7 @@ def global_median(spark: SparkSession, data_dir: str) -> DataFrame:
         "id",
         "gross_revenue_usd",
         quantiles.overall_median(catalog.media, "gross_revenue_usd").alias("title_median"),
-        gold.mart_median_gross(catalog).alias("mart_median"),
+        gold.mart_median_gross(gold.link_counts(catalog)).alias("mart_median"),
     )
 
 
@@ -254,16 +260,15 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_type_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw ratings, votes and grosses that are numbers, but too large for their declared types."""
-    values = Inputs(spark, data_dir).records.select(
-        "record_pos",
-        numbers.numeral_value(F.col("user_rating")).alias("user_rating"),
-        numbers.numeral_value(F.col("no_of_votes")).alias("no_of_votes"),
-        numbers.numeral_value(F.replace("gross", F.lit(","))).alias("gross_revenue_usd"),
-    )
-    schema = tables.MEDIA.schema
-    declared = {name: schema[name].dataType.simpleString() for name in values.columns[1:]}
-    return constraints.type_violations(values, ["record_pos"], declared).drop("field_value")
+    """The raw values of all seven numeric fields that are too large for their declared types."""
+    declared = [
+        (spec.field, spec.column, tables.MEDIA.schema[spec.column].dataType.simpleString())
+        for spec in records.NUMERIC_FIELDS
+    ]
+    types = small_frame(spark, declared, "field_name string, column_name string, data_type string")
+    problems = records.field_problems(Inputs(spark, data_dir).records)
+    too_large = problems.where(F.col("problem") == numbers.RANGE).join(types, "field_name")
+    return too_large.select("record_pos", "column_name", "data_type", "raw_value")
 
 
 def _parsed(inputs: Inputs, field: str) -> DataFrame:

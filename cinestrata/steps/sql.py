@@ -7,7 +7,6 @@ from cinestrata.plans.sql import (
     GOLD_GENRE_METRICS,
     MEMBERS,
     MENTIONS,
-    NUMERAL,
     PROBLEMS,
     RATING,
     RAW_RECORDS,
@@ -92,7 +91,9 @@ FIRST_SEEN_KEYS = f"""
 WITH {RAW_RECORDS}, {MEMBERS} SELECT id, name AS director FROM members WHERE dimension = 'director'
 """
 
-REQUIRE_MATCH = "SELECT * FROM stored_media_stars WHERE media_id IN (SELECT id FROM stored_media)"
+REQUIRE_MATCH = """
+SELECT *, media_id IN (SELECT id FROM stored_media) AS matched FROM stored_media_stars
+"""
 
 DIMENSION_JOIN = """
 SELECT director_id, m.id AS media_id, director
@@ -180,14 +181,11 @@ SELECT media_id, count(*) AS "rows" FROM rank_readings
 WHERE media_id IS NOT NULL AND media_id NOT IN (SELECT id FROM stored_media) GROUP BY 1
 """
 
-CHECK_TYPE_RANGE = f"WITH {RAW_RECORDS} " + " UNION ALL ".join(
-    f"""
-    SELECT record_pos, '{column}' AS column_name, '{data_type}' AS data_type FROM records
-    WHERE regexp_full_match({text}, {NUMERAL})
-      AND TRY_CAST({value.format(text)} AS {data_type}) IS NULL"""
-    for column, text, value, data_type in (
-        ("user_rating", "user_rating", "TRY_CAST({} AS DECIMAL(38,30))", "decimal(2,1)"),
-        ("no_of_votes", "no_of_votes", "trunc(TRY_CAST({} AS DOUBLE))", "int"),
-        ("gross_revenue_usd", "replace(gross, ',', '')", "trunc(TRY_CAST({} AS DOUBLE))", "int"),
-    )
-)
+CHECK_TYPE_RANGE = f"""
+WITH {RAW_RECORDS}, {PROBLEMS}
+SELECT record_pos,
+  CASE field_name WHEN 'runtime' THEN 'runtime_minutes' WHEN 'gross' THEN 'gross_revenue_usd'
+    ELSE field_name END AS column_name,
+  if(field_name = 'user_rating', 'decimal(2,1)', 'int') AS data_type, raw_value
+FROM problems WHERE problem = 'range'
+"""

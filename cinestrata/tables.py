@@ -56,11 +56,14 @@ GENRE_SEPARATOR = ", "
 
 # Every raw field is text, so that one odd value can never change a column's type.
 PAYLOAD_TYPE = "struct<" + ", ".join(f"{field}: string" for field in RAW_FIELDS) + ">"
+# What a response says besides its records, such as status flags and messages.
+MEMBERS_TYPE = "array<struct<member_name: string, json_type: string, member_value: string>>"
 
 RAW_RECORDS = Table(
     "bronze",
     "raw_ranked_media_data",
-    f"record_no bigint, response_id bigint, item_index int, payload {PAYLOAD_TYPE}",
+    f"""record_no bigint, response_id bigint, item_index int, payload {PAYLOAD_TYPE},
+    members {MEMBERS_TYPE}""",
 )
 AUDIT_LOG = Table(
     "bronze",

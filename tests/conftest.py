@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC and off the full hour, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -35,13 +36,13 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A few thousand realistic titles."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_sample_dir():
     """A few hundred realistic titles."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +55,9 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """Every input table, without a single row."""
     return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

@@ -19,19 +19,34 @@ def test_a_warehouse_is_loaded_and_kept_up_to_date(spark, warehouse, tmp_path):
         raw_media=[(0, {**FILM, "series_title": "Orbit"}), (1, {**FILM, "star1": "Gus"})],
         rank_readings=[reading(1, 0, rating="8.4")],
     )
-    for command in (["refresh"], ["merge-edition"], ["merge-readings"], ["stream", "live_chart"]):
-        assert main([*command, folder, warehouse.root.path], spark) == 0
+    commands = "refresh", "merge-responses", "merge-edition", "merge-readings", "stream live_chart"
+    for command in commands:
+        assert main([*command.split(), folder, warehouse.root.path], spark) == 0
 
     rating = Decimal("8.4")
-    assert_rows(
-        warehouse.read(YEARLY_MART).select("id", "title", "star", "user_rating"),
-        [(1, "Echo", "Gus", rating), (2, "Orbit", None, None)],
-    )
+    for mart in (tables.FLAT_MART, YEARLY_MART):
+        assert_rows(
+            warehouse.read(mart).select("id", "title", "star", "user_rating"),
+            [(1, "Echo", "Gus", rating), (2, "Orbit", None, None)],
+        )
     assert_rows(warehouse.read(tables.DIRECTOR_METRICS), [(1, None, rating, None)])
     chart = warehouse.read(LatestReading.table)
     assert_rows(chart.select("media_id", "user_rating"), [(1, rating)])
 
 
+def test_streamed_responses_are_merged_and_can_be_queried(spark, warehouse, tmp_path, capsys):
+    folder = write_inputs(tmp_path / "input", api_responses=[response(1, [FILM])])
+    root = warehouse.root.path
+    for command in (
+        ["reset-silver", root],
+        ["stream", "streamed_records", folder, root],
+        ["merge-streamed", root],
+        ["sql", root, "SELECT title, genre FROM gold.media_flat_mart"],
+    ):
+        assert main(command, spark) == 0
+    assert "Echo|Drama" in capsys.readouterr().out
+
+
 def test_saved_bodies_are_loaded_repaired_and_exported(spark, warehouse, tmp_path):
     result = [
         {"Series_Title": title, "Released_Year": 2001, "Score": score, "Star1": star}

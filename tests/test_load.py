@@ -139,6 +139,38 @@ def test_a_failed_run_resumes_and_the_next_one_only_adds_an_audit_row(
     assert contents(warehouse) == expected
 
 
+def test_other_input_starts_a_run_over_and_sql_sees_each_refresh(spark, inputs, warehouse):
+    def genres():
+        return rows(spark.table("gold.genre_metrics"), "genre")
+
+    first, last = (inputs.responses.where(f"response_id = {number}") for number in (10, 30))
+    refresh.refresh(warehouse, last, RefreshOptions(stop_after="silver_dimensions"))
+    assert {stage.outcome for stage in refresh.refresh(warehouse, first)} == {"done"}
+    assert genres() == [("Action",), ("Crime",), ("Drama",)]
+
+    refresh.refresh(warehouse, last)
+    assert genres() == [("Crime",), ("Drama",), ("Thriller",)]
+    for table in tables.ALL_TABLES:
+        assert spark.table(str(table)).dtypes == warehouse.read(table).dtypes
+    silver.reset(warehouse)
+    assert spark.sql("SELECT * FROM silver.ranked_media").isEmpty()
+
+
+def test_titles_that_the_metrics_leave_out_are_reported(loaded, warehouse):
+    catalog = loaded.catalog()
+    damaged = catalog.replacing(
+        {
+            tables.DIRECTORS: catalog.directors.where("id < 3"),
+            tables.MEDIA_GENRES: catalog.media_genres.where("media_id > 1"),
+        }
+    )
+    gold.load_director_metrics(warehouse, damaged)
+    gold.load_genre_metrics(warehouse, damaged)
+    assert_rows(warehouse.quarantined(gold.WITHOUT_DIRECTOR), [(4, "Orbit", 3), (5, "Echo", 3)])
+    assert_rows(warehouse.quarantined(gold.WITHOUT_GENRE), [(1, "Alpha")])
+    assert_rows(warehouse.read(tables.DIRECTOR_METRICS).select("director_id"), [(1,), (2,)])
+
+
 def test_a_ticket_logs_its_load_once_wherever_the_first_attempt_died(warehouse, monkeypatch):
     ticket = warehouse.root / "ticket.json"
     with monkeypatch.context() as patch, pytest.raises(OSError):

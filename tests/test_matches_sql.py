@@ -6,6 +6,7 @@ import pytest
 
 from cinestrata.registry import queries_of
 from tests.comparing import assert_matches_sql, check_each
+from tests.needs import only_needed
 
 PACKAGES_WITH_SQL = (
     "plans",
@@ -27,11 +28,11 @@ CASES = {
 
 
 @pytest.mark.parametrize("tables", ["small_sample_dir", "awkward_dir", "empty_dir"])
-def test_queries_match_their_sql(spark, request, subtests, tables):
+def test_queries_match_their_sql(spark, request, subtests, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
 
     def check(name):
         query, sql = CASES[name]
-        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+        assert_matches_sql(query(spark, only_needed(query, data_dir, tmp_path)), sql, data_dir)
 
     check_each(subtests, CASES, check)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cinestrata.plans import gold
@@ -46,11 +47,15 @@ def test_the_multiplied_rows_of_the_mart_are_not_shuffled(large, small_sample_di
     assert above_the_fact.count("Join") == 3 and above_the_fact.count("Exchange") == 1
 
 
-def test_reports_use_no_cross_join_and_no_python(large, small_sample_dir, subtests):
-    queries = queries_of("reports")
+def test_reports_use_no_cross_join_and_no_python(large, small_sample_dir, subtests, monkeypatch):
+    queries, plans, write = queries_of("reports").values(), [], DataFrameWriter.parquet
 
-    def check(name):
-        physical = plan(queries[name](large, small_sample_dir))
-        assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", physical)
+    def recording(writer, *arguments, **options):
+        plans.append(plan(writer._df))
+        write(writer, *arguments, **options)
 
-    check_each(subtests, queries, check)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    check_each(subtests, queries, lambda query: plans.append(plan(query(large, small_sample_dir))))
+    assert len(plans) > len(queries), "the plans of intermediate tables count as well"
+    for physical in plans:
+        assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", physical)

@@ -8,6 +8,8 @@ from cinestrata.runtime.actions import small_frame
 from cinestrata.sources import responses
 from tests.comparing import assert_rows
 
+DEEP = '[{"]":' * 20_000 + "1" + "}]" * 20_000
+
 VERDICTS = [
     (200, ' \n{"result": [{}]}\r\n', "ok"),
     (399, '{"result": 1, "result": [{}]}', "ok"),
@@ -25,6 +27,9 @@ VERDICTS = [
     (200, '{"result": [{"rank": 007}]}', "not_json"),
     (200, '{"result": [{"Overview": "raw\nbreak"}]}', "not_json"),
     (200, "[" * 100_000, "not_json"),
+    (200, f'{{"result": [{{"x": {DEEP}}}]}}', "ok"),
+    (200, f'{{"result": [{{"x": {DEEP.replace("1", "1,")}}}]}}', "not_json"),
+    (200, DEEP, "no_result"),
     (200, "null", "no_result"),
     (200, '[{"result": []}]', "no_result"),
     (200, '{"Result": []}', "no_result"),
@@ -55,7 +60,7 @@ def test_each_body_gets_its_verdict_and_bad_ones_are_quarantined(spark, warehous
 
 
 def test_values_are_kept_as_written(spark):
-    written = ["7.50", "1E2", "-0", "9" * 5000, "true", '[1.0, "a]" ]', '{ "b":{"c": null}}']
+    written = ["7.50", "1E2", "-0", "9" * 5000, "true", '[1.0, "a]" ]', '{ "b":{"c": null}}', DEEP]
     template = '{"x": "{", "result": [{}, {"Gross": 1, "Gross" : VALUE }]}'
     bodies = [template.replace("VALUE", value) for value in written]
     found = payloads(frame(spark, *bodies)).where("item_index = 1")
@@ -105,3 +110,18 @@ def test_saved_bodies_are_read_in_the_order_of_their_paths(spark, tmp_path):
         (tmp_path / f"{name}.json").write_text(f'{{"result": [\n{{"Series_Title": "{name}"}}\n]}}')
     found = payloads(responses.read_json_files(spark, str(tmp_path)))
     assert_rows(found.select("response_id", "series_title"), enumerate("abc", 1))
+
+
+def test_other_members_are_kept_as_written(spark):
+    body = '{"n": 1, "n": 7.50, "s": "7.5\\n", "r\\u0065sult": 3, "": null, "b": false, "d": DEEP}'
+    decoded = responses.with_records(frame(spark, body.replace("DEEP", DEEP), "[1]", '{"cut": 1'))
+    assert_rows(
+        decoded.selectExpr("inline(members)"),
+        [
+            ("n", "number", "7.50"),
+            ("s", "string", "7.5\n"),
+            ("", "null", None),
+            ("b", "boolean", "false"),
+            ("d", "array", DEEP),
+        ],
+    )
