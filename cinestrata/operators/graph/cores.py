@@ -36,7 +36,8 @@ def core_numbers(
     with scope() as working:
         state, edges = bounds_and_edges(members)
         lanes = Lanes(edges, ["src"], lane_size)
-        settled = materialise(state.where(core == F.col("floor")).select("node", "core"))
+        has_edge = F.col("node") == F.col("dst")
+        settled = materialise(state.join(edges, has_edge, "left_anti").select("node", "core"))
         total = moving = edges.count()
         while moving:
             estimates = state.select("node", "core")
