@@ -12,13 +12,14 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata.llm.corpus import WORD, derive, flag_trusted, once, text, tuned, words
 
-BUCKETS = 1 << 16
+BUCKET_BITS = 16
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
@@ -31,17 +32,18 @@ _UNITS_PER_NAT = 10_000
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def fit_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[int]:
-    """Each bucket's log ratio between the documents whose ``doc_id`` is in ``trusted``, and all.
+def fit_weights(docs: DataFrame, trusted: DataFrame, bits: int = BUCKET_BITS) -> list[int]:
+    """For ``2**bits`` buckets, the log ratio between the documents that ``trusted`` lists and all.
 
     Every n-gram of every row counts. The trusted counts are smoothed towards the raw distribution,
     so all weights are 0 where nothing is trusted. Repeated and null ids in ``trusted`` are ignored.
     """
-    grams = once(_word_hashes(words(text())), _grams)
+    buckets = 1 << bits
+    grams = once(_word_hashes(words(text())), lambda hashes: F.concat(hashes, _paired(hashes, 1)))
     counts = (
         flag_trusted(tuned(docs).select("doc_id", "text"), trusted)
         .select("trusted", F.explode(grams).alias("gram"))
-        .groupBy(F.pmod("gram", F.lit(buckets)))
+        .groupBy(F.col("gram").bitwiseAND(buckets - 1))
         .agg(F.count_if("trusted"), F.count("*"))
         .collect()
     )
@@ -64,20 +66,20 @@ def judge(docs: DataFrame, weights: Sequence[int], threshold: float = MIN_LOG_RA
 
     A null or empty text has zeros throughout and fails. Each row is judged by its text alone.
     """
-    table = F.from_json(F.lit(json.dumps(list(weights), separators=(",", ":"))), "array<int>")
+    table = F.from_json(F.lit(json.dumps(list(weights), separators=(",", ":"))), "array<bigint>")
 
-    def measured(of: Column, hashes: Column) -> Column:
+    def measured(of: Column, hashes: Column, pairs: Column) -> Column:
         units = F.aggregate(
-            _grams(hashes),
+            F.concat(hashes, pairs),
             F.lit(0).cast("long"),
-            lambda total, gram: total + F.get(table, F.pmod(gram, F.lit(len(weights))).cast("int")),
+            lambda total, gram: total + table[gram.bitwiseAND(len(weights) - 1)],
         )
         return F.struct(
             F.size(of).alias("n_words"),
-            F.length(F.array_join(of, "")).alias("word_chars"),
+            F.length(F.concat_ws("", of)).alias("word_chars"),
             F.regexp_count(text(), F.lit(_SYMBOL)).alias("n_symbols"),
             _repeated_lines().alias("n_dup_lines"),
-            _repeated_words(of, hashes).alias("n_repeat_words"),
+            _repeated_words(of, pairs).alias("n_repeat_words"),
             (units / _UNITS_PER_NAT / F.greatest(2 * F.size(of) - 1, F.lit(1))).alias("log_ratio"),
         )
 
@@ -88,16 +90,15 @@ def judge(docs: DataFrame, weights: Sequence[int], threshold: float = MIN_LOG_RA
         kept = ~failed & (found["log_ratio"] >= threshold)
         return {**counts, "base_failed": failed, "kept": kept, "log_ratio": found["log_ratio"]}
 
-    measures = once(words(text()), lambda of: once(_word_hashes(of), lambda h: measured(of, h)))
+    def from_hashes(of: Column, hashes: Column) -> Column:
+        return once(_paired(hashes, 1), partial(measured, of, hashes))
+
+    measures = once(words(text()), lambda of: once(_word_hashes(of), partial(from_hashes, of)))
     return derive(docs, measures, verdict)
 
 
 def _word_hashes(of: Column) -> Column:
-    return F.transform(of, lambda word: F.xxhash64(word))
-
-
-def _grams(hashes: Column) -> Column:
-    return F.concat(hashes, _paired(hashes, 1))
+    return F.transform(of, lambda word: F.hash(word))
 
 
 def _paired(hashes: Column, distance: int) -> Column:
@@ -106,7 +107,7 @@ def _paired(hashes: Column, distance: int) -> Column:
     return F.zip_with(
         F.slice(hashes, 1, count),
         F.slice(hashes, distance + 1, count),
-        lambda first, second: F.xxhash64(first, second),
+        lambda first, second: F.hash(first, second),
     )
 
 
@@ -119,13 +120,14 @@ def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _repeated_words(of: Column, hashes: Column) -> Column:
-    """Words in runs that occur twice. Runs are only sorted if two of their hashes are equal."""
+def _repeated_words(of: Column, pairs: Column) -> Column:
+    """Words in runs that occur twice. Runs are only compared if two begin and end alike."""
     starts = F.sequence(F.lit(1), F.size(of) - (REPEAT_WINDOW - 1))
-    run_hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at, REPEAT_WINDOW)))
+    ends = _paired(pairs, REPEAT_WINDOW - 2)
 
     def run(at: Column) -> Column:
-        return F.struct(F.array_join(F.slice(of, at, REPEAT_WINDOW), " ").alias("run"), at.alias("at"))
+        joined = F.concat_ws(" ", F.slice(of, at, REPEAT_WINDOW))
+        return F.struct(joined.alias("run"), at.alias("at"))
 
     def repeated_starts(runs: Column) -> Column:
         def has_twin(own: Column, index: Column) -> Column:
@@ -140,6 +142,6 @@ def _repeated_words(of: Column, hashes: Column) -> Column:
     exact = once(once(F.sort_array(F.transform(starts, run)), repeated_starts), covered)
     return (
         F.when(F.size(of) <= REPEAT_WINDOW, 0)
-        .when(once(run_hashes, _surplus) == 0, 0)
+        .when(once(ends, _surplus) == 0, 0)
         .otherwise(exact)
     )
