@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinestrata.operators.skew import splittable
 from cinestrata.runtime.files import Location
 from cinestrata.runtime.session import with_defaults
 
@@ -20,6 +21,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 KEY = ["id", "variant"]
 _ID_OF_NULL = 2**63 - 1
 
+# So many ids make a hash table of about 64 MB.
+BROADCAST_IDS = 1_000_000
+
 # Settings for sessions whose owner has left them unset. Results never depend on them.
 CORPUS_DEFAULTS = {
     # Tasks build arrays of about twenty times the size of the text that they hold.
@@ -110,11 +114,15 @@ def annotate(docs: DataFrame, findings: DataFrame, columns: NewColumns) -> DataF
     )
 
 
-def flag_trusted(rows: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Add ``trusted``: whether that frame lists the row's ``doc_id``. It never lists a null."""
+def flag_trusted(
+    rows: DataFrame, trusted: DataFrame, broadcast_ids: int = BROADCAST_IDS
+) -> DataFrame:
+    """Add ``trusted``: whether that frame lists the row's ``doc_id``. It never lists a null.
+
+    A list that is counted to be short goes to the rows. Only a longer one has the rows shuffled.
+    """
     listed = trusted.groupBy("doc_id").agg(F.lit(True).alias("trusted"))
-    # A shuffle of its own, so that adaptive execution may split an id that many rows share.
-    listed = listed.hint("rebalance")
+    listed = F.broadcast(listed) if trusted.count() <= broadcast_ids else splittable(listed)
     return rows.join(listed, "doc_id", "left").fillna(False, ["trusted"])
 
 

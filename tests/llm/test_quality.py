@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinestrata.llm import language_model, quality_classifier, quality_rules
+from cinestrata.llm.corpus import flag_trusted
 from tests.comparing import assert_rows
 from tests.llm import brute
 from tests.llm.corpora import ODD_TEXTS, column, frame, junk, paragraph
@@ -26,6 +27,13 @@ def trusted_ids(spark):
     return spark.range(10_000).where("id % 10 < 2").toDF("doc_id")
 
 
+@pytest.mark.parametrize("broadcast_ids", [0, 10])
+def test_trusted_rows_are_flagged_alike_by_either_join(spark, broadcast_ids):
+    docs = frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
+    flagged = flag_trusted(docs, docs.where("text <> 'c'"), broadcast_ids).drop("doc_id")
+    assert_rows(flagged, [("a", True), ("b", True), ("c", False), ("d", False)])
+
+
 def test_counts_equal_brute_force_at_every_limit(spark):
     random = Random(1)
     unique = [f"w{number}" for number in range(100)]
