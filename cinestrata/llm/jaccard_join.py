@@ -7,6 +7,10 @@ Pairs never become rows. Texts that meet in buckets are gathered in blocks of bo
 task compares two blocks with one matrix product. For each text it returns the number of links and
 one edge that keeps it connected. A text thus travels once for each block that it meets, however
 many bands agree, and a huge group of near copies is spread over many tasks.
+
+Such a group is not compared pair by pair either. Each member is measured once against the group's
+consensus, and those near enough to it are provably linked. They form a *core*, whose blocks never
+meet each other, only those of the texts outside it.
 """
 
 from __future__ import annotations
@@ -16,19 +20,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata.llm import arrays
 from cinestrata.llm.corpus import KEY, annotate, document_key, keyed, spare_name
 from cinestrata.operators.graph.components import connected_components
-from cinestrata.runtime.scratch import materialise, release
+from cinestrata.runtime.actions import small_frame
+from cinestrata.runtime.scratch import advance, materialise, release
 
 BLOCK_BYTES = 2 << 20
 BLOCK_TEXTS = 1024
 
 _DIGEST = ["high", "low"]
 _SKETCH = "high bigint, low bigint, bands array<bigint>"
+_LINKS = "node bigint, root bigint, links bigint"
+_DRIFTS = "node bigint, home int, copies bigint, drift double"
+_NO_CORE = -1
+_ROUNDING_MARGIN = 1e-9
 _COLUMNS_PER_PRODUCT = 2048
 _SHINGLES_IN_CACHE = 1 << 16
 
@@ -62,7 +71,7 @@ def similarity_classes(
     """
     return annotate(
         docs,
-        _classes(docs, similarity, block_bytes),
+        _classes(docs, similarity, block_bytes, count_links=True),
         lambda found: {"class_id": found["head"]["doc_id"], "n_links": found["n_links"]},
     )
 
@@ -73,7 +82,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each class of ``similarity_classes``: one with its smallest id."""
     key = spare_name(docs, "key")
     head = F.struct(*(F.col("head")[name].alias(name) for name in KEY))
-    heads = _classes(docs, similarity, block_bytes).where(F.struct(*KEY) == head)
+    heads = _classes(docs, similarity, block_bytes, count_links=False).where(F.struct(*KEY) == head)
     return (
         docs.withColumn(key, document_key())
         .join(heads.select(head.alias(key)), key, "left_semi")
@@ -82,8 +91,10 @@ def drop_near_duplicates(
     )
 
 
-def _classes(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """For each document, ``n_links`` and the ``head`` of its class: a key with its ``doc_id``."""
+def _classes(
+    docs: DataFrame, similarity: Similarity, block_bytes: int, count_links: bool
+) -> DataFrame:
+    """Each document's class ``head``, a key with its ``doc_id``, and its ``n_links`` if counted."""
     bands, rows = similarity.banding()
 
     def sketch(texts: pa.Array) -> pa.Array:
@@ -106,17 +117,22 @@ def _classes(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataF
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    seats = _seats(texts, block_bytes)
-    seated = texts.select("head.id", "head.variant", "node", "copies", "bands").join(seats, "node")
-    links = materialise(
-        source.join(seated, KEY)
+    homes = _homes(texts)
+    housed = texts.select("head.id", "head.variant", "node", "copies", "bands").join(homes, "node")
+    candidates = materialise(
+        source.join(housed, KEY)
         .dropDuplicates(KEY)
-        .select("node", "block", "copies", "bands", "text", F.explode("others").alias("other"))
+        .select("node", "home", "weight", "copies", "bands", "text")
+    )
+    cores = _cores(candidates, similarity, block_bytes, count_links)
+    seats = _seats(homes, cores, block_bytes)
+    links = materialise(
+        candidates.drop("home", "weight")
+        .join(seats, "node")
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
         .groupBy("left", "right")
-        .applyInArrow(
-            lambda tile: _verify(tile, similarity, bands), "node bigint, root bigint, links bigint"
-        )
+        .applyInArrow(lambda tile: _verify(tile, similarity, bands), _LINKS)
+        .unionByName(cores)
     )
     linked = _linked_texts(links, texts)
     by_text = texts.join(linked, "node", "left").select(
@@ -125,16 +141,17 @@ def _classes(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataF
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
     members = sketches.select(*KEY, *_DIGEST).distinct()
-    classes = materialise(members.join(by_text, _DIGEST).drop(*_DIGEST))
-    release(sketches, texts, seats, links, linked)
+    results = ["head", "n_links"] if count_links else ["head"]
+    classes = materialise(members.join(by_text, _DIGEST).select(*KEY, *results))
+    release(sketches, texts, homes, candidates, cores, seats, links, linked)
     return classes
 
 
-def _seats(texts: DataFrame, block_bytes: int) -> DataFrame:
-    """Each ``node`` that shares a bucket, its ``block``, and the ``others`` that it meets there.
+def _homes(texts: DataFrame) -> DataFrame:
+    """Each ``node`` that shares ``buckets`` with others, with its ``weight`` and its ``home``.
 
     A text's home is the lowest hash among the texts that it meets. Nearly all members of a group or
-    of a large bucket agree on it, so a bucket spans few homes. A large home is split into blocks.
+    of a large bucket agree on it, so a bucket spans few homes.
     """
     entries = texts.select("node", F.explode("bands").alias("bucket"))
     shared = materialise(
@@ -143,44 +160,122 @@ def _seats(texts: DataFrame, block_bytes: int) -> DataFrame:
         .where(F.col("size") > 1)
         .drop("size")
     )
-    homes = materialise(
+    return advance(
+        shared,
         entries.join(shared, "bucket")
         .groupBy("node")
         .agg(F.min("lowest").alias("home"), F.collect_list("bucket").alias("buckets"))
-        .join(texts.select("node", "weight"), "node")
+        .join(texts.select("node", "weight"), "node"),
+    )
+
+
+def _large_homes(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Each ``home`` that outweighs a block, and the number of ``parts`` that it needs."""
+    parts = F.ceil(F.sum("weight") / block_bytes).alias("parts")
+    return materialise(members.groupBy("home").agg(parts).where(F.col("parts") > 1))
+
+
+def _part() -> Column:
+    return F.pmod(F.xxhash64("node"), "parts")
+
+
+def _cores(
+    candidates: DataFrame, similarity: Similarity, block_bytes: int, count_links: bool
+) -> DataFrame:
+    """The texts of large homes that need no comparison with each other, as rows of ``_LINKS``.
+
+    Take any set of n-grams as a centre, and let ``t`` be the threshold. A text that lacks ``m`` of
+    them and has ``e`` others has the drift ``(m + t * e) / len(centre)``. Two texts share at least
+    ``len(centre) - m1 - m2`` of at most ``len(centre) + e1 + e2`` n-grams, so they are linked if
+    their drifts add up to ``1 - t`` or less. A poor centre only makes the core smaller.
+
+    Within half that sum every two texts are linked, which gives their counts. Where just the
+    classes matter, it is enough that each is linked to the text that is nearest to the centre.
+    """
+    large = _large_homes(candidates, block_bytes)
+    if large.isEmpty():
+        release(large)
+        return small_frame(candidates.sparkSession, [], _LINKS)
+
+    members = candidates.drop("weight", "bands").join(large, "home").withColumn("part", _part())
+    centres = materialise(
+        members.where(F.col("part") == 0)
+        .groupBy("home")
+        .applyInArrow(lambda part: _consensus(part, similarity.ngram), "home int, centre binary")
     )
-    large = materialise(
-        homes.groupBy("home")
-        .agg(F.ceil(F.sum("weight") / block_bytes).alias("parts"))
-        .where(F.col("parts") > 1)
+    offers = advance(centres, members.select("home", "part").distinct().join(centres, "home"))
+    drifts = advance(
+        offers,
+        members.groupBy("home", "part")
+        .cogroup(offers.groupBy("home", "part"))
+        .applyInArrow(lambda part, offer: _drifts(part, offer, similarity), _DRIFTS),
     )
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("block")
-    placed = homes.join(large, "home", "left").select(
-        "node", block, F.explode("buckets").alias("bucket")
+
+    allowed = 1 - similarity.threshold - _ROUNDING_MARGIN
+    inner = materialise(
+        drifts.where(F.col("drift") <= allowed / 2)
+        .groupBy("home")
+        .agg(
+            F.min("node").alias("root"),
+            F.min("drift").alias("least"),
+            F.sum("copies").alias("rows"),
+        )
+    )
+    reach = F.lit(allowed / 2) if count_links else allowed - F.col("least")
+    links = F.col("rows") - F.col("copies") if count_links else F.lit(None).cast("long")
+    cores = materialise(
+        drifts.join(inner, "home")
+        .where(F.col("drift") <= reach)
+        .select("node", "root", links.alias("links"))
+    )
+    release(large, drifts, inner)
+    return cores
+
+
+def _seats(homes: DataFrame, cores: DataFrame, block_bytes: int) -> DataFrame:
+    """Each ``node`` with its ``block``, once for each ``other`` block that it has to meet.
+
+    A core has blocks of its own, and a large core or home has several. Meetings are listed for
+    each core of a bucket, so no row is ever made for two blocks of one core.
+    """
+    members = (
+        homes.join(cores.select("node", F.col("root").alias("core")), "node", "left")
+        .withColumn("core", F.coalesce("core", F.lit(_NO_CORE)))
+        .withColumn("home", F.xxhash64("home", "core"))
+    )
+    large = _large_homes(members, block_bytes)
+    placed = members.join(large, "home", "left").select(
+        "node",
+        "core",
+        F.xxhash64("home", _part()).alias("block"),
+        F.explode("buckets").alias("bucket"),
+    )
+    present = materialise(placed.select("bucket", "core", "block").distinct())
+    meetings = (
+        present.select("bucket", "core")
+        .distinct()
+        .join(present.toDF("bucket", "other_core", "other"), "bucket")
+        .where((F.col("core") == _NO_CORE) | (F.col("core") != F.col("other_core")))
     )
-    present = materialise(placed.select("bucket", F.col("block").alias("other")).distinct())
     seats = materialise(
-        placed.join(present, "bucket")
-        .groupBy("node", "block")
-        .agg(F.collect_set("other").alias("others"))
+        placed.join(meetings, ["bucket", "core"]).select("node", "block", "other").distinct()
     )
-    release(shared, homes, large, present)
+    release(large, present)
     return seats
 
 
 def _linked_texts(links: DataFrame, texts: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``links`` and its ``class_head``.
 
-    Tiles have found their own components, so only roots that share a node are left to connect.
+    Tiles and cores know their own components, so only roots that share a node are left to connect.
     """
     nodes = materialise(
         links.groupBy("node")
-        .agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots"))
-        .withColumn("root", F.array_min("roots"))
+        .agg(F.sum("links").alias("links"), F.min("root").alias("root"))
         .join(texts.select("node", "head"), "node")
     )
-    bridges = nodes.select(F.col("root").alias("a"), F.explode("roots").alias("b"))
-    labels = connected_components(bridges)
+    bridges = links.join(nodes.select("node", F.col("root").alias("a")), "node")
+    labels = connected_components(bridges.select("a", F.col("root").alias("b")).distinct())
     labelled = nodes.join(labels.toDF("root", "label"), "root", "left").withColumn(
         "label", F.coalesce("label", "root")
     )
@@ -224,6 +319,33 @@ def _minhashes(shingles: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarr
     return minima
 
 
+def _shingle_sets(texts: pa.ChunkedArray, ngram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of the texts, and which text holds which, as sorted pairs of indexes."""
+    shingles, bounds = _shingles(arrays.Words(texts), ngram)
+    known = arrays.distinct(shingles)
+    cells = np.sort(known.of * len(texts) + arrays.owners(bounds))
+    return known.values, *np.divmod(cells[arrays.changes(cells)], len(texts))
+
+
+def _consensus(part: pa.Table, ngram: int) -> pa.Table:
+    """The n-grams that most of the texts hold."""
+    known, shingle, _ = _shingle_sets(part["text"], ngram)
+    centre = known[2 * np.bincount(shingle) > len(part)]
+    return pa.table({"home": part["home"][:1], "centre": [centre.tobytes()]})
+
+
+def _drifts(part: pa.Table, offer: pa.Table, similarity: Similarity) -> pa.Table:
+    """How far each text is from the centre on offer; infinitely far if that is empty."""
+    centre = arrays.unpack(offer["centre"])[0].view(np.uint64)
+    drift = np.full(len(part), np.inf)
+    if len(centre):
+        known, shingle, text = _shingle_sets(part["text"], similarity.ngram)
+        held = np.bincount(text, arrays.is_in(known, centre)[shingle])
+        others = np.bincount(text) - held
+        drift = (len(centre) - held + similarity.threshold * others) / len(centre)
+    return part.select(["node", "home", "copies"]).append_column("drift", pa.array(drift))
+
+
 def _verify(tile: pa.Table, similarity: Similarity, bands: int) -> pa.Table:
     """Compare the texts of two blocks, or of one with itself, wherever they share a bucket."""
     node, block, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
@@ -233,7 +355,7 @@ def _verify(tile: pa.Table, similarity: Similarity, bands: int) -> pa.Table:
     if np.array_equal(left, right):
         candidates = np.triu(candidates, 1)
 
-    sizes, shared = _overlaps(*_shingles(arrays.Words(tile["text"]), similarity.ngram), left, right)
+    sizes, shared = _overlaps(tile["text"], similarity.ngram, left, right)
     jaccard = shared / (sizes[left, None] + sizes[right] - shared)
     a, b = np.nonzero(candidates & (jaccard >= similarity.threshold))
     a, b = np.concatenate([left[a], right[b]]), np.concatenate([right[b], left[a]])
@@ -246,12 +368,11 @@ def _verify(tile: pa.Table, similarity: Similarity, bands: int) -> pa.Table:
 
 
 def _overlaps(
-    shingles: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray
+    texts: pa.ChunkedArray, ngram: int, left: np.ndarray, right: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each text's number of distinct n-grams, and how many each pair of the sides shares."""
-    count = len(bounds) - 1
-    cells = np.sort(arrays.distinct(shingles).of * count + arrays.owners(bounds))
-    shingle, text = np.divmod(cells[arrays.changes(cells)], count)
+    count = len(texts)
+    _, shingle, text = _shingle_sets(texts, ngram)
     sizes = np.bincount(text, minlength=count)
 
     in_several = np.bincount(shingle)[shingle] > 1

@@ -141,6 +141,43 @@ def test_a_large_group_of_near_copies_is_tiled_without_losing_a_link(spark):
     assert_rows(classes.drop("text"), ((doc_id, *found) for doc_id, found in expected.items()))
 
 
+def edited_copies(random, count, length, most_edits):
+    original = prose(random, length)
+    for number in range(count):
+        words = list(original)
+        for at in random.sample(range(length), random.randint(1, most_edits)):
+            words[at] = f"edit{number}"
+        yield " ".join(words)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_cores_and_tiles_together_give_exactly_the_links(spark, threshold):
+    random = Random(4)
+    groups = [*edited_copies(random, 200, 200, 8), *edited_copies(random, 100, 60, 6)]
+    texts = dict(enumerate([*groups, *groups[::7], *ODD_TEXTS]))
+    docs, similarity = frame(spark, texts), Similarity(threshold=threshold, recall=1 - 1e-9)
+    expected = brute.jaccard_classes(texts, threshold=threshold)
+    classes = jaccard_join.similarity_classes(docs, similarity, block_bytes=15_000)
+    assert_rows(classes.drop("text"), ((doc_id, *found) for doc_id, found in expected.items()))
+    kept = jaccard_join.drop_near_duplicates(docs, similarity, block_bytes=15_000)
+    assert sorted(column(kept, "text")) == sorted({head for head, _ in expected.values()})
+
+
+def test_close_copies_are_counted_without_meeting_each_other(spark, monkeypatch):
+    seats, seat_counts = jaccard_join._seats, []
+
+    def counted_seats(*arguments):
+        found = seats(*arguments)
+        seat_counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(jaccard_join, "_seats", counted_seats)
+    docs = frame(spark, enumerate(edited_copies(Random(5), 5000, 300, 2)))
+    classes = jaccard_join.similarity_classes(docs, block_bytes=100_000)
+    assert_rows(classes.groupBy("class_id", "n_links").count(), [(0, 4999, 5000)])
+    assert seat_counts[0] <= 2 * 5000
+
+
 def test_exact_copies_are_counted_without_being_paired(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit(LINE).alias("text"))
     classes = jaccard_join.similarity_classes(docs)
