@@ -89,6 +89,23 @@ def pack(
     )
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer: str | None = None,
+    capacity: int = CAPACITY,
+    separator: int = SEPARATOR_ID,
+) -> DataFrame:
+    """The rows of ``cut_pieces`` with their places from ``pack`` and a checksum ``ids_crc32``.
+
+    Only the pieces' lengths and names are sorted. The tokens are stored once and join their places
+    at the end, ready for ``assemble``.
+    """
+    marks = {"ids_crc32": F.crc32("tokens"), "row": F.monotonically_increasing_id()}
+    pieces = materialise(cut_pieces(docs, tokenizer, capacity, separator).withColumns(marks))
+    places = pack(pieces.drop("tokens"), capacity, tie_break=["doc_id", "piece", "ids_crc32"])
+    return places.join(pieces.select("row", "tokens"), "row").drop("row")
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``tokens``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens"))).alias("parts")
