@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestrata.llm import jaccard_join, line_dedup, quality_classifier, substring_dedup
+from cinestrata.llm import jaccard_join, line_dedup, packing, quality_classifier, substring_dedup
 from cinestrata.llm.corpus import read_documents
-from cinestrata.llm.queries import packing_manifest, training_positives
+from cinestrata.llm.queries import training_positives
 from cinestrata.runtime import scratch
 
 
@@ -40,8 +40,11 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048; an empty text is just its separator."""
-    return packing_manifest(docs)
+    """Place every row's tokens in sequences of 2,048; an empty text is just its separator.
+
+    Each piece comes with its ``tokens``, from which ``packing.assemble`` makes whole sequences.
+    """
+    return packing.pack_documents(docs)
 
 
 STAGES = [
