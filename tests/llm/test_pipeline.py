@@ -1,5 +1,7 @@
 """The whole pipeline, on a corpus with one planted case for each stage."""
 
+import struct
+from collections import defaultdict
 from pathlib import Path
 from random import Random
 
@@ -7,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from cinestrata.llm import packing
 from cinestrata.llm.corpus import DOCUMENT_COLUMNS
 from cinestrata.runtime.actions import small_frame
 from tests.comparing import assert_rows
@@ -38,10 +41,12 @@ def test_every_stage_takes_effect_and_only_the_result_is_left(spark, tmp_path):
     before = set(shared.iterdir())
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert len(set(shared.iterdir()) - before) == 1
-    assert_rows(
-        packed.groupBy("doc_id").sum("length"),
-        ((doc_id, len(brute.token_ids(text)) + 1) for doc_id, text in clean.items()),
-    )
+    sequences = dict(packing.assemble(packed).select("sequence_id", "tokens").collect())
+    restored = defaultdict(list)
+    for row in packed.orderBy("piece").collect():
+        sequence = sequences[row.sequence_id]
+        restored[row.doc_id] += struct.unpack_from(f"<{row.length}I", sequence, 4 * row.offset)
+    assert restored == {doc_id: [*brute.token_ids(text), 0] for doc_id, text in clean.items()}
 
 
 def test_a_rewritten_text_gets_its_new_length(spark):
