@@ -8,23 +8,22 @@ task compares two blocks with one matrix product. For each text it returns the n
 one edge that keeps it connected. A text thus travels once for each block that it meets, however
 many bands agree, and a huge group of near copies is spread over many tasks.
 
-Such a group is not compared pair by pair either. Each member is measured once against the group's
-consensus, and those near enough to it are provably linked. They form a *core*, whose blocks never
-meet each other, only those of the texts outside it.
+A crowded bucket is not compared pair by pair either; see ``crowds``. Its *cores*, whose texts are
+provably linked, and its *aloof* texts, which provably are not, get blocks of their own. These never
+meet their own kind, only the others.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinestrata.llm import arrays
+from cinestrata.llm import arrays, crowds, shingles
 from cinestrata.llm.corpus import KEY, annotate, document_key, keyed, spare_name
+from cinestrata.llm.crowds import LINKS, large_homes, part_of_home
+from cinestrata.llm.shingles import DIGEST, SKETCH, Similarity
 from cinestrata.operators.graph.components import connected_components
 from cinestrata.runtime.actions import small_frame
 from cinestrata.runtime.scratch import advance, materialise, release
@@ -32,32 +31,8 @@ from cinestrata.runtime.scratch import advance, materialise, release
 BLOCK_BYTES = 2 << 20
 BLOCK_TEXTS = 1024
 
-_DIGEST = ["high", "low"]
-_SKETCH = "high bigint, low bigint, bands array<bigint>"
-_LINKS = "node bigint, root bigint, links bigint"
-_DRIFTS = "node bigint, home int, copies bigint, drift double"
 _NO_CORE = -1
-_ROUNDING_MARGIN = 1e-9
-_COLUMNS_PER_PRODUCT = 2048
-_SHINGLES_IN_CACHE = 1 << 16
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Which texts are linked, and how surely a pair right at the threshold must be found."""
-
-    ngram: int = 5
-    threshold: float = 0.8
-    recall: float = 0.9999
-    max_hashes: int = 192
-
-    def banding(self) -> tuple[int, int]:
-        """Bands and rows: the most selective choice that reaches the recall within the budget."""
-        for rows in range(self.max_hashes, 0, -1):
-            for bands in range(1, self.max_hashes // rows + 1):
-                if math.pow(1 - self.threshold**rows, bands) <= 1 - self.recall:
-                    return bands, rows
-        raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall}")
+_ALOOF = -2
 
 
 def similarity_classes(
@@ -98,17 +73,17 @@ def _classes(
     bands, rows = similarity.banding()
 
     def sketch(texts: pa.Array) -> pa.Array:
-        return _sketch(texts, similarity.ngram, bands, rows)
+        return shingles.sketch(texts, similarity.ngram, bands, rows)
 
     source = keyed(docs, doc_id=F.col("doc_id"))
     weight = F.greatest(F.octet_length("text"), F.lit(block_bytes // BLOCK_TEXTS))
     sketches = materialise(
-        source.withColumn("sketch", F.arrow_udf(sketch, _SKETCH)("text"))
+        source.withColumn("sketch", F.arrow_udf(sketch, SKETCH)("text"))
         .withColumn("weight", weight)
         .select(*KEY, "doc_id", "weight", "sketch.*")
     )
     texts = materialise(
-        sketches.groupBy(*_DIGEST)
+        sketches.groupBy(*DIGEST)
         .agg(
             F.min(F.struct(*KEY, "doc_id")).alias("head"),
             F.count("*").alias("copies"),
@@ -117,137 +92,90 @@ def _classes(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    homes = _homes(texts)
+    homes = _homes(texts, block_bytes)
     housed = texts.select("head.id", "head.variant", "node", "copies", "bands").join(homes, "node")
     candidates = materialise(
         source.join(housed, KEY)
         .dropDuplicates(KEY)
-        .select("node", "home", "weight", "copies", "bands", "text")
-    )
-    cores = _cores(candidates, similarity, block_bytes, count_links)
-    seats = _seats(homes, cores, block_bytes)
+        .select("node", "crowded", "copies", "bands", "text")
+    )
+    crowd = candidates.where("crowded").select("node", "copies", "text")
+    if crowd.isEmpty():
+        hopeful = homes.withColumn("aloof", F.lit(False))
+        cores = small_frame(docs.sparkSession, [], LINKS)
+    else:
+        hopeful = crowds.thinned(homes, crowd, similarity)
+        cores = crowds.cores(hopeful, crowd, similarity, block_bytes, count_links)
+    seats = _seats(hopeful, cores, block_bytes)
     links = materialise(
-        candidates.drop("home", "weight")
+        candidates.drop("crowded")
         .join(seats, "node")
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
         .groupBy("left", "right")
-        .applyInArrow(lambda tile: _verify(tile, similarity, bands), _LINKS)
+        .applyInArrow(lambda tile: _verify(tile, similarity, bands), LINKS)
         .unionByName(cores)
     )
     linked = _linked_texts(links, texts)
     by_text = texts.join(linked, "node", "left").select(
-        *_DIGEST,
+        *DIGEST,
         F.coalesce("class_head", "head").alias("head"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
-    members = sketches.select(*KEY, *_DIGEST).distinct()
+    members = sketches.select(*KEY, *DIGEST).distinct()
     results = ["head", "n_links"] if count_links else ["head"]
-    classes = materialise(members.join(by_text, _DIGEST).select(*KEY, *results))
-    release(sketches, texts, homes, candidates, cores, seats, links, linked)
+    classes = materialise(members.join(by_text, DIGEST).select(*KEY, *results))
+    release(sketches, texts, homes, candidates, hopeful, cores, seats, links, linked)
     return classes
 
 
-def _homes(texts: DataFrame) -> DataFrame:
+def _homes(texts: DataFrame, block_bytes: int) -> DataFrame:
     """Each ``node`` that shares ``buckets`` with others, with its ``weight`` and its ``home``.
 
     A text's home is the lowest hash among the texts that it meets. Nearly all members of a group or
-    of a large bucket agree on it, so a bucket spans few homes.
+    of a large bucket agree on it, so a bucket spans few homes. A bucket that outweighs a block is
+    ``crowded``, and so is each of its texts.
     """
-    entries = texts.select("node", F.explode("bands").alias("bucket"))
+    entries = texts.select("node", "weight", F.explode("bands").alias("bucket"))
     shared = materialise(
         entries.groupBy("bucket")
-        .agg(F.min(F.hash("node")).alias("lowest"), F.count("*").alias("size"))
+        .agg(
+            F.min(F.hash("node")).alias("lowest"),
+            (F.sum("weight") > block_bytes).alias("crowded"),
+            F.count("*").alias("size"),
+        )
         .where(F.col("size") > 1)
         .drop("size")
     )
     return advance(
         shared,
         entries.join(shared, "bucket")
-        .groupBy("node")
-        .agg(F.min("lowest").alias("home"), F.collect_list("bucket").alias("buckets"))
-        .join(texts.select("node", "weight"), "node"),
-    )
-
-
-def _large_homes(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Each ``home`` that outweighs a block, and the number of ``parts`` that it needs."""
-    parts = F.ceil(F.sum("weight") / block_bytes).alias("parts")
-    return materialise(members.groupBy("home").agg(parts).where(F.col("parts") > 1))
-
-
-def _part() -> Column:
-    return F.pmod(F.xxhash64("node"), "parts")
-
-
-def _cores(
-    candidates: DataFrame, similarity: Similarity, block_bytes: int, count_links: bool
-) -> DataFrame:
-    """The texts of large homes that need no comparison with each other, as rows of ``_LINKS``.
-
-    Take any set of n-grams as a centre, and let ``t`` be the threshold. A text that lacks ``m`` of
-    them and has ``e`` others has the drift ``(m + t * e) / len(centre)``. Two texts share at least
-    ``len(centre) - m1 - m2`` of at most ``len(centre) + e1 + e2`` n-grams, so they are linked if
-    their drifts add up to ``1 - t`` or less. A poor centre only makes the core smaller.
-
-    Within half that sum every two texts are linked, which gives their counts. Where just the
-    classes matter, it is enough that each is linked to the text that is nearest to the centre.
-    """
-    large = _large_homes(candidates, block_bytes)
-    if large.isEmpty():
-        release(large)
-        return small_frame(candidates.sparkSession, [], _LINKS)
-
-    members = candidates.drop("weight", "bands").join(large, "home").withColumn("part", _part())
-    centres = materialise(
-        members.where(F.col("part") == 0)
-        .groupBy("home")
-        .applyInArrow(lambda part: _consensus(part, similarity.ngram), "home int, centre binary")
-    )
-    offers = advance(centres, members.select("home", "part").distinct().join(centres, "home"))
-    drifts = advance(
-        offers,
-        members.groupBy("home", "part")
-        .cogroup(offers.groupBy("home", "part"))
-        .applyInArrow(lambda part, offer: _drifts(part, offer, similarity), _DRIFTS),
-    )
-
-    allowed = 1 - similarity.threshold - _ROUNDING_MARGIN
-    inner = materialise(
-        drifts.where(F.col("drift") <= allowed / 2)
-        .groupBy("home")
+        .groupBy("node", "weight")
         .agg(
-            F.min("node").alias("root"),
-            F.min("drift").alias("least"),
-            F.sum("copies").alias("rows"),
-        )
-    )
-    reach = F.lit(allowed / 2) if count_links else allowed - F.col("least")
-    links = F.col("rows") - F.col("copies") if count_links else F.lit(None).cast("long")
-    cores = materialise(
-        drifts.join(inner, "home")
-        .where(F.col("drift") <= reach)
-        .select("node", "root", links.alias("links"))
+            F.min("lowest").alias("home"),
+            F.bool_or("crowded").alias("crowded"),
+            F.collect_list("bucket").alias("buckets"),
+        ),
     )
-    release(large, drifts, inner)
-    return cores
 
 
 def _seats(homes: DataFrame, cores: DataFrame, block_bytes: int) -> DataFrame:
     """Each ``node`` with its ``block``, once for each ``other`` block that it has to meet.
 
     A core has blocks of its own, and a large core or home has several. Meetings are listed for
-    each core of a bucket, so no row is ever made for two blocks of one core.
+    each core of a bucket, so no row is ever made for two blocks of one core. The aloof texts are
+    seated as one more core.
     """
+    coreless = F.when(F.col("aloof"), _ALOOF).otherwise(_NO_CORE)
     members = (
         homes.join(cores.select("node", F.col("root").alias("core")), "node", "left")
-        .withColumn("core", F.coalesce("core", F.lit(_NO_CORE)))
+        .withColumn("core", F.coalesce("core", coreless))
         .withColumn("home", F.xxhash64("home", "core"))
     )
-    large = _large_homes(members, block_bytes)
+    large = large_homes(members, block_bytes)
     placed = members.join(large, "home", "left").select(
         "node",
         "core",
-        F.xxhash64("home", _part()).alias("block"),
+        F.xxhash64("home", part_of_home()).alias("block"),
         F.explode("buckets").alias("bucket"),
     )
     present = materialise(placed.select("bucket", "core", "block").distinct())
@@ -285,67 +213,6 @@ def _linked_texts(links: DataFrame, texts: DataFrame) -> DataFrame:
     return linked
 
 
-def _shingles(words: arrays.Words, ngram: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all n-grams of the texts, and their bounds."""
-    counts = np.maximum(words.counts - ngram + 1, 0)
-    hashes = arrays.window_hashes(words.hashes(), ngram)
-    return hashes[arrays.ranges(words.bounds[:-1], counts)], arrays.bounds_of(counts)
-
-
-def _sketch(texts: pa.Array, ngram: int, bands: int, rows: int) -> pa.Array:
-    """A digest of each text's words, and a hash for each band if it has an n-gram."""
-    words = arrays.Words(texts)
-    shingles, bounds = _shingles(words, ngram)
-    has_shingles = np.diff(bounds) > 0
-    minima = _minhashes(shingles.astype(np.uint32), np.unique(bounds), bands * rows)
-    buckets = np.arange(1, bands + 1, dtype=np.uint64)[:, None]
-    for row in minima.reshape(rows, bands, has_shingles.sum()):
-        buckets = arrays.mix(buckets * arrays.GOLDEN + row)
-    high, low = words.digests(words.bounds[:-1], words.bounds[1:]).T
-    band_bounds = arrays.bounds_of(has_shingles * bands)
-    lists = arrays.as_lists(buckets.T.ravel().view(np.int64), band_bounds)
-    return pa.StructArray.from_arrays([pa.array(high), pa.array(low), lists], [*_DIGEST, "bands"])
-
-
-def _minhashes(shingles: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
-    """Each text's minimum under ``count`` permutations, a few texts at a time to stay in cache."""
-    multipliers = arrays.mix(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    minima = np.empty((count, len(bounds) - 1), np.uint32)
-    firsts = np.flatnonzero(arrays.changes(bounds[:-1] // _SHINGLES_IN_CACHE))
-    for first, end in zip(firsts, [*firsts[1:], len(bounds) - 1]):
-        part, starts = shingles[bounds[first] : bounds[end]], bounds[first:end] - bounds[first]
-        for index, multiplier in enumerate(multipliers):
-            minima[index, first:end] = np.minimum.reduceat(part * multiplier, starts)
-    return minima
-
-
-def _shingle_sets(texts: pa.ChunkedArray, ngram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams of the texts, and which text holds which, as sorted pairs of indexes."""
-    shingles, bounds = _shingles(arrays.Words(texts), ngram)
-    known = arrays.distinct(shingles)
-    cells = np.sort(known.of * len(texts) + arrays.owners(bounds))
-    return known.values, *np.divmod(cells[arrays.changes(cells)], len(texts))
-
-
-def _consensus(part: pa.Table, ngram: int) -> pa.Table:
-    """The n-grams that most of the texts hold."""
-    known, shingle, _ = _shingle_sets(part["text"], ngram)
-    centre = known[2 * np.bincount(shingle) > len(part)]
-    return pa.table({"home": part["home"][:1], "centre": [centre.tobytes()]})
-
-
-def _drifts(part: pa.Table, offer: pa.Table, similarity: Similarity) -> pa.Table:
-    """How far each text is from the centre on offer; infinitely far if that is empty."""
-    centre = arrays.unpack(offer["centre"])[0].view(np.uint64)
-    drift = np.full(len(part), np.inf)
-    if len(centre):
-        known, shingle, text = _shingle_sets(part["text"], similarity.ngram)
-        held = np.bincount(text, arrays.is_in(known, centre)[shingle])
-        others = np.bincount(text) - held
-        drift = (len(centre) - held + similarity.threshold * others) / len(centre)
-    return part.select(["node", "home", "copies"]).append_column("drift", pa.array(drift))
-
-
 def _verify(tile: pa.Table, similarity: Similarity, bands: int) -> pa.Table:
     """Compare the texts of two blocks, or of one with itself, wherever they share a bucket."""
     node, block, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
@@ -355,7 +222,7 @@ def _verify(tile: pa.Table, similarity: Similarity, bands: int) -> pa.Table:
     if np.array_equal(left, right):
         candidates = np.triu(candidates, 1)
 
-    sizes, shared = _overlaps(tile["text"], similarity.ngram, left, right)
+    sizes, shared = shingles.overlaps(tile["text"], similarity.ngram, left, right)
     jaccard = shared / (sizes[left, None] + sizes[right] - shared)
     a, b = np.nonzero(candidates & (jaccard >= similarity.threshold))
     a, b = np.concatenate([left[a], right[b]]), np.concatenate([right[b], left[a]])
@@ -365,23 +232,3 @@ def _verify(tile: pa.Table, similarity: Similarity, bands: int) -> pa.Table:
     while (root[a] != root[b]).any():
         np.minimum.at(root, a, root[b])
     return pa.table({"node": node[links > 0], "root": root[links > 0], "links": links[links > 0]})
-
-
-def _overlaps(
-    texts: pa.ChunkedArray, ngram: int, left: np.ndarray, right: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number of distinct n-grams, and how many each pair of the sides shares."""
-    count = len(texts)
-    _, shingle, text = _shingle_sets(texts, ngram)
-    sizes = np.bincount(text, minlength=count)
-
-    in_several = np.bincount(shingle)[shingle] > 1
-    column, text = arrays.changes(shingle[in_several]).cumsum() - 1, text[in_several]
-    shared = np.zeros((len(left), len(right)))
-    firsts = np.flatnonzero(arrays.changes(column // _COLUMNS_PER_PRODUCT))
-    for first, end in zip(firsts, [*firsts[1:], len(column)]):
-        own = column[first:end] - column[first]
-        holds = np.zeros((count, own[-1] + 1), np.float32)
-        holds[text[first:end], own] = 1
-        shared += holds[left] @ holds[right].T
-    return sizes, shared

@@ -163,21 +163,74 @@ def test_cores_and_tiles_together_give_exactly_the_links(spark, threshold):
     assert sorted(column(kept, "text")) == sorted({head for head, _ in expected.values()})
 
 
-def test_close_copies_are_counted_without_meeting_each_other(spark, monkeypatch):
-    seats, seat_counts = jaccard_join._seats, []
+@pytest.fixture
+def seat_counts(monkeypatch):
+    """For each join that a test runs, how many times a text was sent to be compared."""
+    seats, counts = jaccard_join._seats, []
 
     def counted_seats(*arguments):
         found = seats(*arguments)
-        seat_counts.append(found.count())
+        counts.append(found.count())
         return found
 
     monkeypatch.setattr(jaccard_join, "_seats", counted_seats)
+    return counts
+
+
+def test_close_copies_are_counted_without_meeting_each_other(spark, seat_counts):
     docs = frame(spark, enumerate(edited_copies(Random(5), 5000, 300, 2)))
     classes = jaccard_join.similarity_classes(docs, block_bytes=100_000)
     assert_rows(classes.groupBy("class_id", "n_links").count(), [(0, 4999, 5000)])
     assert seat_counts[0] <= 2 * 5000
 
 
+def test_texts_that_share_only_boilerplate_do_not_meet(spark, seat_counts):
+    random = Random(6)
+    boilerplate = paragraph(random, 100)
+    texts = [f"{boilerplate} {paragraph(random, 40)}" for _ in range(4000)]
+    docs = frame(spark, enumerate([*texts, f"{texts[7]} postscript"]))
+    classes = jaccard_join.similarity_classes(docs, block_bytes=50_000)
+    assert_rows(classes.where("n_links > 0").drop("text"), [(7, 7, 1), (4000, 7, 1)])
+    assert seat_counts[0] <= 4000 // 4
+
+
+def test_filled_forms_meet_the_blank_one_but_not_each_other(spark, seat_counts):
+    blank = " ".join(f"w{number}" for number in range(84))
+
+    def filled(number):
+        return " ".join([blank, *(f"f{number}x{at}" for at in range(19 + number % 3))])
+
+    # Twenty words more are exactly at the threshold, and twenty-one just below it.
+    docs = frame(spark, enumerate([blank, *map(filled, range(3000))]))
+    classes = jaccard_join.similarity_classes(docs, Similarity(recall=1 - 1e-9), block_bytes=50_000)
+    found = classes.groupBy(F.col("class_id") == 0, "n_links").count()
+    assert_rows(found, [(True, 2000, 1), (True, 1, 2000), (False, 0, 1000)])
+    assert seat_counts[0] <= 3000
+
+
+def test_texts_with_just_enough_in_common_stay_linked_in_a_crowd(spark):
+    form = " ".join(f"w{number}" for number in range(84))
+    texts = {n: " ".join([form, *(f"f{n}x{at}" for at in range(8 + n % 6))]) for n in range(120)}
+    classes = jaccard_join.similarity_classes(
+        frame(spark, texts), Similarity(recall=1 - 1e-9), block_bytes=5000
+    )
+    expected = brute.jaccard_classes(texts)
+    assert_rows(classes.drop("text"), ((doc_id, *found) for doc_id, found in expected.items()))
+
+
+def test_close_and_distant_copies_are_told_apart_in_linear_work(spark, seat_counts):
+    random, original = Random(7), [f"w{number}" for number in range(150)]
+
+    def edited(number):
+        places = random.sample(range(5, 145, 5), number % 10)
+        return " ".join(f"e{number}" if at in places else word for at, word in enumerate(original))
+
+    docs = frame(spark, enumerate(map(edited, range(4000))))
+    kept = jaccard_join.drop_near_duplicates(docs, Similarity(recall=1 - 1e-9), block_bytes=30_000)
+    assert sorted(column(kept, "text")) == [0, *(n for n in range(4000) if n % 10 > 3)]
+    assert seat_counts[0] <= 2 * 4000
+
+
 def test_exact_copies_are_counted_without_being_paired(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit(LINE).alias("text"))
     classes = jaccard_join.similarity_classes(docs)
