@@ -1,38 +1,54 @@
-"""Checking candidate tables against the constraints that they declare."""
+"""Checking candidate tables against the constraints that they declare.
+
+All of a stage's constraints are screened in one shuffle of 64-bit values. The screen misses no
+violation, and only a constraint that it suspects is examined on the keys themselves.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata.operators import constraints
 from cinestrata.operators.reshape import union_all
+from cinestrata.operators.selection import filled
 from cinestrata.tables import Table
 
+_ANY_NUMBER = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Check:
-    """One constraint on a table's candidate ``rows``, and the values of ``key`` that break it."""
+    """One constraint on a table's candidate ``rows``.
+
+    It certainly holds if no ``value`` of its ``tally`` has more rows than one of them ``allows``.
+    ``bad_keys`` finds the values of ``key`` that really break it.
+    """
 
     table: Table
     rows: DataFrame
     constraint: str
     key: tuple[str, ...]
-    bad_keys: DataFrame
+    tally: DataFrame
+    bad_keys: Callable[[], DataFrame]
 
 
 def key_checks(table: Table, rows: DataFrame) -> Iterator[Check]:
     """The checks of the primary key and the unique columns."""
-    if table.primary_key:
-        bad_keys = constraints.primary_key_violations(rows, table.primary_key)
-        yield Check(table, rows, "primary key", table.primary_key, bad_keys)
+    if key := table.primary_key:
+        complete = " AND ".join(f"{part} IS NOT NULL" for part in key)
+        tally = _tally(rows, F.xxhash64(*key), F.expr(f"bigint({complete})"))
+        bad_keys = partial(constraints.primary_key_violations, rows, key)
+        yield Check(table, rows, "primary key", key, tally, bad_keys)
     for name in table.unique:
-        bad_keys = constraints.unique_violations(rows, [name])
-        yield Check(table, rows, f"unique {name}", (name,), bad_keys)
+        tally = _tally(filled(rows, name), F.xxhash64(name), F.lit(1))
+        bad_keys = partial(constraints.unique_violations, rows, [name])
+        yield Check(table, rows, f"unique {name}", (name,), tally, bad_keys)
 
 
 def foreign_key_checks(
@@ -40,18 +56,29 @@ def foreign_key_checks(
 ) -> Iterator[Check]:
     """The checks of the foreign keys, against the parent tables as ``rows_of`` gives them."""
     for name, parent in table.foreign_keys:
-        bad_keys = constraints.foreign_key_violations(rows, name, rows_of(parent))
-        yield Check(table, rows, f"foreign key {name}", (name,), bad_keys)
+        parents = rows_of(parent)
+        # Ids are not hashed, since equal hashes could hide a missing parent.
+        references = _tally(filled(rows, name), F.col(name), F.lit(0))
+        tally = references.union(_tally(parents, F.col("id"), F.lit(_ANY_NUMBER)))
+        bad_keys = partial(constraints.foreign_key_violations, rows, name, parents)
+        yield Check(table, rows, f"foreign key {name}", (name,), tally, bad_keys)
 
 
 def failing(checks: Sequence[Check]) -> list[Check]:
-    """The checks that fail, found by one query that reads only key columns."""
+    """The checks that fail. Only key columns are read."""
     if not checks:
         return []
-    found = union_all(
-        check.bad_keys.select(F.lit(index).alias("check")) for index, check in enumerate(checks)
+    tallies = (check.tally.withColumn("check", F.lit(index)) for index, check in enumerate(checks))
+    suspected = (
+        union_all(tallies)
+        .groupBy("check", "value")
+        .agg((F.count("*") > F.max("allows")).alias("too_many"))
+        .where("too_many")
+        .select("check")
+        .distinct()
     )
-    return [checks[index] for (index,) in sorted(found.distinct().collect())]
+    suspects = (checks[index] for (index,) in sorted(suspected.collect()))
+    return [check for check in suspects if not check.bad_keys().isEmpty()]
 
 
 def offending_rows(failed: Sequence[Check]) -> DataFrame:
@@ -60,12 +87,16 @@ def offending_rows(failed: Sequence[Check]) -> DataFrame:
     return union_all(_offenders(list(own)) for _, own in groupby(in_order, lambda c: c.table))
 
 
+def _tally(rows: DataFrame, value: Column, allows: Column) -> DataFrame:
+    return rows.select(value.alias("value"), allows.alias("allows"))
+
+
 def _offenders(checks: Sequence[Check]) -> DataFrame:
     table, rows = checks[0].table, checks[0].rows
     marked = rows
     for index, check in enumerate(checks):
         key = F.struct(*check.key)
-        marks = check.bad_keys.select(
+        marks = check.bad_keys().select(
             key.alias(f"_key{index}"), F.lit(check.constraint).alias(f"_broken{index}")
         )
         marked = marked.withColumn(f"_key{index}", key).join(marks, f"_key{index}", "left")

@@ -231,9 +231,7 @@ class Warehouse:
         def move(name: str) -> None:
             target, emptied = self.root / name.replace(".", "/"), staging / f"{name}.emptied.json"
             if not emptied.exists():
-                # Without rows, a partitioned write leaves no file, and without a marker no table.
-                nothing = self.spark.sql("SELECT 0 AS part, 0 AS value WHERE false").write
-                nothing.options(**_UNMARKED_OVERWRITE).parquet(target.path, "overwrite", "part")
+                self._vacate(target)
                 emptied.create_json(True)
             (staging / name).move_parts_to(target)
             target.mark_committed()
@@ -241,6 +239,15 @@ class Warehouse:
         run_for_each(self.spark, (staging / _CHECKED).read_json(), move)
         (staging / _IN_PLACE).create_json(True)
 
+    def _vacate(self, target: Location) -> None:
+        """Leave a table's folder ready for new files, and not yet readable."""
+        if not target.exists():
+            target.make_folder()
+            return
+        # Without rows, a partitioned write leaves no file, and without a marker no table.
+        nothing = self.spark.sql("SELECT 0 AS part, 0 AS value WHERE false").write
+        nothing.options(**_UNMARKED_OVERWRITE).parquet(target.path, "overwrite", "part")
+
     def _verify(
         self, stage: str, candidates: Mapping[Table, DataFrame], new: Mapping[Table, DataFrame]
     ) -> dict[Table, int]:

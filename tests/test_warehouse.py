@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cinestrata.runtime import scratch
 from cinestrata.runtime.actions import small_frame
@@ -62,6 +63,12 @@ def test_rows_are_cast_to_the_declared_types_or_refused(spark, warehouse):
     assert_rows(warehouse.read(DIRECTORS), [(7, "Dee")])
 
 
+def test_keys_that_only_share_a_hash_are_published(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0))
+    warehouse.publish("films", frames(spark, [(1, "Dee"), (2, "Kim")], [(1, 2), (2, 2)]))
+    assert_rows(warehouse.read(DIRECTORS), [(1, "Dee"), (2, "Kim")])
+
+
 def test_a_half_written_table_is_not_handed_out(spark, warehouse):
     warehouse.replace(DIRECTORS, small_frame(spark, [(1, "Dee")], DIRECTORS.columns))
     failing = spark.range(9).selectExpr("id", "if(id < 8, 'x', raise_error('lost')) AS director")
