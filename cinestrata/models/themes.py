@@ -2,26 +2,38 @@
 
 Every pass of the fit reads all titles, and every word but the stop words takes part with its count.
 Words are hashed, so the model has a fixed size although the vocabulary has no limit.
+Tasks infer the mixes of their titles, and only sums of the model's size are shuffled. After
+Hoffman, Blei and Bach, "Online learning for latent Dirichlet allocation" (2010).
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
+from functools import partial
+
+import numpy as np
+from pyspark import cloudpickle
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinestrata.functions.text import words
+from cinestrata.models import inference
 from cinestrata.models.store import ModelStore
 from cinestrata.operators.selection import last_per_group
 from cinestrata.runtime.actions import small_frame
 from cinestrata.runtime.scratch import materialise
 
+cloudpickle.register_pickle_by_value(inference)
+
 WORD_BUCKETS = 1 << 14
 LABEL_WORDS = 6
+# Pass n replaces the share (LEARNING_OFFSET + n) ** -LEARNING_DECAY of the model.
+LEARNING_OFFSET = 0.01
+LEARNING_DECAY = 0.51
 
 MIX_COLUMNS = "id bigint, theme int, share double, theme_words string"
+WEIGHT_COLUMNS = "theme int, weights array<double>"
 
 
 def theme_mixes(
@@ -34,54 +46,63 @@ def theme_mixes(
     """One row per title and theme: the theme's ``share`` of the overview, and its leading words.
 
     A title's shares add up to 1, and are equal if its overview has no telling word. There are no
-    rows if no overview has one.
+    rows if no overview has one. The model is saved as the table ``theme_weights``.
     """
     hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
-    # Inference is heavy per title, and every pass waits for its slowest partition.
-    titles = materialise(hasher.transform(telling_words(media)).hint("rebalance"))
+    # The work is heavy per title, and every pass waits for its slowest partition.
+    overviews = media.select("id", "overview").hint("rebalance")
+    titles = materialise(hasher.transform(telling_words(overviews)))
     if titles.where(F.size("words") > 0).isEmpty():
         return small_frame(media.sparkSession, [], MIX_COLUMNS)
 
-    learner = LDA(
-        k=themes,
-        maxIter=passes,
-        subsamplingRate=1.0,
-        learningOffset=0.01,
-        optimizeDocConcentration=False,
-        seed=1,
-    )
-    model = learner.fit(titles)
-    store.save_model(model)
-    labels = store.save_table("themes", _labels(model, hasher, titles))
+    features = F.unwrap_udt("features")
+    counts = titles.select("id", *(features[part].alias(part) for part in ("indices", "values")))
+    # Without a pass, this only takes the number of buckets from a title and draws a random start.
+    start = LDA(k=themes, maxIter=0, seed=1).fit(titles.limit(1)).topicsMatrix().toArray().T
+    weights = _fit(counts.drop("id"), start, passes)
+    saved = small_frame(media.sparkSession, enumerate(weights.tolist()), WEIGHT_COLUMNS)
+    store.save_table("theme_weights", saved)
+    labels = store.save_table("themes", _labels(weights, hasher, titles))
 
-    mix = vector_to_array("topicDistribution")
-    # The model gives exactly 0 only to the themes of a title without any word.
-    share = F.when(F.col("share") > 0, F.col("share")).otherwise(1 / themes)
+    infer = partial(inference.shares, inference.word_likelihoods(weights))
     return (
-        model.transform(titles)
-        .select("id", F.posexplode(mix).alias("theme", "share"))
+        counts.mapInArrow(infer, f"id {dict(counts.dtypes)['id']}, shares array<double>")
+        .select("id", F.posexplode("shares").alias("theme", "share"))
         .join(labels, "theme")
-        .select("id", "theme", share.alias("share"), "theme_words")
+        .select("id", "theme", "share", "theme_words")
     )
 
 
 def telling_words(media: DataFrame) -> DataFrame:
     """Each title's ``id`` and the ``words`` of its overview, with repeats but no stop words."""
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    telling = F.filter(words("overview"), lambda word: ~F.array_contains(stop_words, word))
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    telling = F.filter(words("overview"), lambda word: ~word.isin(stop_words))
     return media.select("id", telling.alias("words"))
 
 
-def _labels(model: LDAModel, hasher: HashingTF, titles: DataFrame) -> DataFrame:
+def _fit(counts: DataFrame, start: np.ndarray, passes: int) -> np.ndarray:
+    """The Dirichlet parameters of each theme's distribution over the buckets."""
+    weights = start.copy()
+    for number in range(1, passes + 1):
+        infer = partial(inference.expected_counts, inference.word_likelihoods(weights))
+        parts = counts.mapInArrow(infer, WEIGHT_COLUMNS)
+        totals = parts.groupBy("theme").applyInArrow(inference.add_up, WEIGHT_COLUMNS).toArrow()
+        target = np.stack(totals.sort_by("theme")["weights"].to_numpy()) + 1 / len(weights)
+        weights += (LEARNING_OFFSET + number) ** -LEARNING_DECAY * (target - weights)
+    return weights
+
+
+def _labels(weights: np.ndarray, hasher: HashingTF, titles: DataFrame) -> DataFrame:
     """Each theme's leading buckets, named after their most frequent words."""
     counts = titles.select(F.explode("words").alias("word")).groupBy("word").count()
     hashed = hasher.transform(counts.withColumn("words", F.array("word")))
     bucket = F.unwrap_udt("features")["indices"][0].alias("bucket")
     names = last_per_group(hashed.select(bucket, "count", "word"), ["bucket"], ["count", "word"])
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    leading = enumerate(np.argsort(-weights, kind="stable")[:, :LABEL_WORDS].tolist())
     return (
-        model.describeTopics(LABEL_WORDS)
-        .select(F.col("topic").alias("theme"), F.posexplode("termIndices").alias("place", "bucket"))
+        small_frame(titles.sparkSession, leading, "theme int, buckets array<int>")
+        .select("theme", F.posexplode("buckets").alias("place", "bucket"))
         .join(names, "bucket", "left")
         .groupBy("theme")
         .agg(F.array_join(in_order, ", ").alias("theme_words"))
