@@ -5,15 +5,22 @@ degree. Where the two meet it is settled, and never gets an edge. Every other no
 largest h for which h of its neighbours stand at h or more. The estimates only fall, and come to
 rest exactly at the core numbers, for all k at once. After Montresor, De Pellegrini and Miorandi,
 "Distributed k-core decomposition" (2013).
+
+Cascades get longer as a network grows. So a large one is only swept a few times. After that each
+node has a *tally* of its neighbours per estimate, and a fall just adds corrections to the tallies
+that it concerns: what a step shuffles and writes follows the changes, not the network.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestrata.operators.graph.network import with_degrees
 from cinestrata.operators.pairs import pair_up
+from cinestrata.operators.reshape import union_all
 from cinestrata.operators.skew import LANE_SIZE, Lanes, splittable
 from cinestrata.runtime.scratch import advance, materialise, release, scope
 
@@ -22,17 +29,16 @@ from cinestrata.runtime.scratch import advance, materialise, release, scope
 EDGES_PER_MEMBERSHIP = 32
 # Full sweeps planned as one query. They share a single shuffle of the edges.
 SWEEPS_PER_QUERY = 4
-# Following only the changes takes several small jobs. It pays once they have less than this share
-# of the edges, in a network with at least this many.
-FRONTIER_SHARE = 0.05
+# Following only the changes takes several small jobs a step. It pays from this many edges on.
 FRONTIER_MIN_EDGES = 1_000_000
+# So many tables of corrections are merged into one, which keeps the plans of a long cascade short.
+MERGED_TOGETHER = 4
 
 
 def core_numbers(
     members: DataFrame, frontier_min_edges: int = FRONTIER_MIN_EDGES, lane_size: int = LANE_SIZE
 ) -> DataFrame:
     """Each ``node`` with its ``degree`` and ``core`` number."""
-    core = F.col("core")
     with scope() as working:
         state, edges = bounds_and_edges(members)
         lanes = Lanes(edges, ["src"], lane_size)
@@ -41,18 +47,14 @@ def core_numbers(
         total = moving = edges.count()
         while moving:
             estimates = state.select("node", "core")
-            if total >= frontier_min_edges and moving < FRONTIER_SHARE * total:
-                fallen = state.where("fell").select(F.col("node").alias("src"))
-                affected = splittable(lanes.join(edges, fallen).select("dst").distinct())
-                estimates = _h_indexes(lanes, edges.join(affected, "dst", "left_semi"), estimates)
-            else:
-                for _ in range(SWEEPS_PER_QUERY):
-                    estimates = _h_indexes(lanes, edges, estimates).union(settled)
-            compared = state.join(estimates.toDF("node", "new"), "node", "left")
-            lowered = {"core": F.least("new", core), "fell": F.col("new") < core}
-            state = advance(state, compared.withColumns(lowered).drop("new"))
-            moving = state.where("fell").agg(F.sum("degree")).first()[0]
-        return working.spare(state).select("node", "degree", core.cast("int"))
+            for _ in range(SWEEPS_PER_QUERY):
+                estimates = _h_indexes(lanes, edges, estimates).union(settled)
+            state = _lowered(state, estimates)
+            moving = state.where("fell").count()
+            if moving and total >= frontier_min_edges:
+                state = _lowered(state, _follow_changes(state, edges))
+                break
+        return working.spare(state).select("node", "degree", F.col("core").cast("int"))
 
 
 def bounds_and_edges(members: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -100,6 +102,70 @@ def _tightened(state: DataFrame, useful: DataFrame) -> DataFrame:
     return advance(state, counted.withColumn("core", bound).drop("useful"))
 
 
+def _lowered(state: DataFrame, estimates: DataFrame) -> DataFrame:
+    """The state with these new estimates, noting whose ``fell``."""
+    compared = state.join(estimates.toDF("node", "new"), "node", "left")
+    lowered = {"core": F.least("new", "core"), "fell": F.col("new") < F.col("core")}
+    return advance(state, compared.withColumns(lowered).drop("new"))
+
+
+def _follow_changes(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """The estimates at which the unsettled nodes come to rest.
+
+    To a node, all levels from its present estimate up are alike, so that is its ``ceiling``.
+    """
+    unsettled = state.where(F.col("core") > F.col("floor")).withColumnRenamed("node", "dst")
+    edges = materialise(
+        edges.join(state.select("node", "core").toDF("src", "level"), "src")
+        .where(F.col("level") > F.col("floor"))
+        .join(unsettled.select("dst", F.col("core").alias("ceiling")), "dst")
+        .select("src", "dst", "ceiling", F.least("level", "ceiling").alias("level"))
+    )
+    # A floor of f counts as f neighbours who stay at f.
+    floors = unsettled.select("dst", "floor", "floor")
+    tallies = [materialise(edges.groupBy("dst", "level").count().union(floors))]
+    fallen = _supported(tallies[0], new="count").join(unsettled, "dst")
+    fallen, written = fallen.withColumnRenamed("core", "old"), None
+    for step in count(1):
+        fallen = fallen.where(F.col("new") < F.col("old")).select("dst", "old", "new")
+        written = advance(written, fallen.withColumnRenamed("dst", "src"))
+        if written.isEmpty():
+            break
+        corrections = materialise(
+            edges.join(written, "src")
+            .where(F.col("new") < F.col("ceiling"))
+            .selectExpr("dst", "stack(2, least(old, ceiling), -1, new, 1) AS (level, count)")
+            .groupBy("dst", "level")
+            .agg(F.sum("count").alias("count"))
+        )
+        concerned = union_all(tallies).join(corrections, "dst", "left_semi")
+        earlier = concerned.withColumn("earlier", F.col("count"))
+        both = earlier.union(corrections.withColumn("earlier", F.lit(0)))
+        fallen = _supported(both, old="earlier", new="count")
+        tallies = _merged([*tallies, corrections], step)
+    return _supported(union_all(tallies), core="count")
+
+
+def _supported(tallies: DataFrame, **counted: str) -> DataFrame:
+    """Each ``dst`` with the h-index of each of these columns of counts."""
+    downwards = Window.partitionBy("dst").orderBy(F.desc("level"))
+    return (
+        tallies.groupBy("dst", "level")
+        .agg(*(F.sum(counts).alias(name) for name, counts in counted.items()))
+        .withColumns({name: F.least("level", F.sum(name).over(downwards)) for name in counted})
+        .groupBy("dst")
+        .agg(*(F.max(name).alias(name) for name in counted))
+    )
+
+
+def _merged(tallies: list[DataFrame], step: int) -> list[DataFrame]:
+    """Merge the last tables whenever they cover equally many steps, so few rows are rewritten."""
+    while step % MERGED_TOGETHER == 0:
+        last = materialise(union_all(tallies[-MERGED_TOGETHER:]).hint("rebalance"))
+        tallies, step = [*tallies[:-MERGED_TOGETHER], last], step // MERGED_TOGETHER
+    return tallies
+
+
 def _h_indexes(lanes: Lanes, edges: DataFrame, estimates: DataFrame) -> DataFrame:
     """One sweep. Neighbours are counted per estimate first, so even a hub's window is short."""
     at_least = F.sum("count").over(Window.partitionBy("dst").orderBy(F.desc("core")))

@@ -15,6 +15,10 @@ from cinestrata.operators.pairs import pair_up
 from cinestrata.operators.skew import splittable
 from cinestrata.runtime.scratch import materialise, scope
 
+# Up to this size of a node's largest group, listing its neighbours costs less than bitmaps do. It
+# only chooses a plan.
+SMALL_GROUP = 16
+
 
 def describe_nodes(members: DataFrame) -> DataFrame:
     """Each ``node`` with its number of ``groups`` and its ``strength``, the sum of its weights.
@@ -37,30 +41,58 @@ def describe_nodes(members: DataFrame) -> DataFrame:
 
 
 def with_degrees(members: DataFrame) -> DataFrame:
-    """``describe_nodes`` plus ``degree``, the exact number of different neighbours.
+    """``describe_nodes`` less ``kind``, plus ``degree``, the exact number of neighbours."""
+    with scope() as working:
+        nodes = materialise(describe_nodes(members).drop("kind"))
+        crowded = nodes.where(F.col("home_size") > SMALL_GROUP).select("node")
+        if crowded.isEmpty():
+            degrees = _listed_degrees(members, members)
+        else:
+            crowded = materialise(crowded)
+            groups = materialise(members.join(crowded, "node").select("group").distinct())
+            around = materialise(members.join(groups, "group", "left_semi"))
+            others = members.join(crowded, "node", "left_anti")
+            degrees = _listed_degrees(others, members).union(_bitmap_degrees(around))
+        degree = F.coalesce("degree", F.col("home_size") - 1)
+        counted = nodes.join(degrees, "node", "left").withColumn("degree", degree)
+        return working.spare(materialise(counted))
+
+
+def _listed_degrees(counted: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``degree`` of each ``node`` of ``counted`` that has neighbours."""
+    return (
+        counted.join(members.withColumnRenamed("node", "other"), "group")
+        .where(F.col("node") != F.col("other"))
+        .groupBy("node")
+        .agg(F.count_distinct("other").alias("degree"))
+    )
+
+
+def _bitmap_degrees(members: DataFrame) -> DataFrame:
+    """The ``degree`` of each ``node`` that belongs to a large group.
 
     A node's home counts by its size. Only what its other groups add has to be looked at, once for
     each kind of node and 64 members at a time: nodes are numbered home by home, so that the members
     of a large group fill the words of a bitmap.
     """
-    with scope() as working:
-        nodes = number_rows(materialise(describe_nodes(members)), ["home", "node"], "bit")
-        numbered = members.join(nodes, "node")
-        words = materialise(
-            numbered.groupBy("group", F.shiftright("bit", 6).alias("word")).agg(
-                F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits")
-            )
+    crowded = F.col("home_size") > SMALL_GROUP
+    nodes = number_rows(materialise(describe_nodes(members)), ["home", "node"], "bit")
+    numbered = members.join(nodes, "node")
+    words = materialise(
+        numbered.groupBy("group", F.shiftright("bit", 6).alias("word")).agg(
+            F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits")
         )
-        away = numbered.where(F.col("group") != F.col("home")).select("kind", "home", "group")
-        new_bits = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("at_home")))
-        added = (
-            pair_up(materialise(away.distinct()), words, "group", "kind", "word")
-            .groupBy("kind", "home", "word")
-            .agg(F.bit_or("bits").alias("bits"))
-            .join(words.toDF("home", "word", "at_home"), ["home", "word"], "left")
-            .groupBy("kind")
-            .agg(F.sum(F.bit_count(new_bits)).alias("added"))
-        )
-        degree = F.col("home_size") - 1 + F.zeroifnull("added")
-        counted = nodes.join(splittable(added), "kind", "left").withColumn("degree", degree)
-        return working.spare(materialise(counted.drop("bit", "added")))
+    )
+    away = numbered.where(crowded & (F.col("group") != F.col("home")))
+    away = materialise(away.select("kind", "home", "group").distinct())
+    new_bits = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("at_home")))
+    added = (
+        pair_up(away, words, "group", "kind", "word")
+        .groupBy("kind", "home", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .join(words.toDF("home", "word", "at_home"), ["home", "word"], "left")
+        .groupBy("kind")
+        .agg(F.sum(F.bit_count(new_bits)).alias("added"))
+    )
+    degree = (F.col("home_size") - 1 + F.zeroifnull("added")).alias("degree")
+    return nodes.where(crowded).join(splittable(added), "kind", "left").select("node", degree)
