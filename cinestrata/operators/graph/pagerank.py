@@ -1,17 +1,33 @@
-"""Weighted PageRank with a fixed number of iterations, each linear in the memberships."""
+"""Weighted PageRank with a fixed number of iterations, each linear in the memberships.
+
+Nodes and groups are hashed into blocks, which learn once which of their members are linked. An
+iteration then shuffles only amounts: at most eight bytes per membership in each direction.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+from math import ceil
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from cinestrata.operators.skew import LANE_SIZE, Lanes
+from cinestrata.operators.graph import payments
+from cinestrata.operators.selection import filled
+from cinestrata.operators.skew import LANE_SIZE
+from cinestrata.runtime.actions import run_for_each, small_frame
 from cinestrata.runtime.scratch import advance, materialise, scope
 
-# Iterations planned as one query. They share their shuffles of the memberships.
+cloudpickle.register_pickle_by_value(payments)
+
+# Iterations planned as one query. They share their shuffles of the blocks.
 ITERATIONS_PER_QUERY = 5
+MEMBERSHIPS_PER_BLOCK = 500_000
 
-_POOL = ["group", "private"]
+# What a channel connects: a node with a block's groups, a group with a block's nodes, or a node
+# with its private pool. Either way, a hub or a huge group has just one end per block.
+_BY_NODE, _BY_GROUP, _PRIVATE = range(3)
 
 
 def pagerank(
@@ -25,33 +41,71 @@ def pagerank(
 
     A node hands its rank to its neighbours in proportion to their weights. So it pays the same
     share into a pool for each of its groups, and receives all those pools less what it paid itself.
-    A private pool with a negative weight makes that correction within the same join.
+    A group of more than ``lane_size`` only sees sums of payments, so its members make that
+    correction through a private pool with a negative weight.
 
     A node without neighbours spreads its rank over everyone. All of them have the same rank, so it
     is one number.
     """
-    total, alone = nodes.agg(F.count("*"), F.count_if(F.col("strength") == 0)).first()
-    tied = nodes.where(F.col("strength") > 0)
-    shared = members.join(tied, "node").select("group", F.lit(False), "node", "strength", F.lit(1))
-    private = tied.select("node", F.lit(True), "node", "strength", -F.col("groups"))
+    spark, is_alone = members.sparkSession, F.col("strength") == 0
+    total, alone, links = nodes.agg(F.count("*"), F.count_if(is_alone), F.sum("groups")).first()
+    blocks = max(spark.sparkContext.defaultParallelism, ceil((links or 0) / MEMBERSHIPS_PER_BLOCK))
     with scope() as working:
-        links = materialise(shared.union(private).toDF(*_POOL, "node", "strength", "weight"))
-        by_node, by_pool = Lanes(links, ["node"], lane_size), Lanes(links, _POOL, lane_size)
-        ranks = tied.select("node", F.lit(1.0).alias("rank"))
+        sides = _channel_ends(members, nodes.where(~is_alone), blocks, lane_size)
+        payers, pools = run_for_each(spark, sides, _packed).values()
+        messages = small_frame(spark, [], payments.MESSAGE_COLUMNS)
         lone_rank, written = 1.0, None
         for done in range(iterations):
             if done and done % ITERATIONS_PER_QUERY == 0:
-                ranks = written = advance(written, ranks)
+                messages = written = advance(written, messages)
+            pay_in = partial(payments.pay_in, lone_rank, damping)
+            for side, step in ((payers, pay_in), (pools, payments.pay_out)):
+                delivered = _deliver(messages, side.drop("keys"))
+                messages = delivered.applyInArrow(step, payments.MESSAGE_COLUMNS)
             lone_rank = 1 - damping + damping * lone_rank * alone / max(total, 1)
-            pools = (
-                by_node.join(links, ranks)
-                .groupBy(*_POOL)
-                .agg(F.sum(F.col("weight") * F.col("rank") / F.col("strength")).alias("pool"))
-            )
-            ranks = (
-                by_pool.join(links, pools)
-                .groupBy("node")
-                .agg((lone_rank + damping * F.sum("pool")).alias("rank"))
-            )
-        lone = nodes.where(F.col("strength") == 0).select("node", F.lit(lone_rank))
+        lone = nodes.where(is_alone).select("node", F.lit(lone_rank).alias("rank"))
+        last_step = partial(payments.ranks, lone_rank, damping)
+        ranks = _deliver(messages, payers).applyInArrow(last_step, lone.schema)
         return working.spare(materialise(ranks.union(lone)))
+
+
+def _channel_ends(
+    members: DataFrame, tied: DataFrame, blocks: int, lane_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Where the channels end among the nodes, and where among the pools."""
+    route = F.col("route")
+
+    def ends(links: DataFrame, own: str, other: str, private: Column, weight: Column) -> DataFrame:
+        block, peer = (F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int") for key in (own, other))
+        channel = F.when(route == _BY_GROUP, F.col("group")).otherwise(F.col("node"))
+        return links.select(block, peer, route, channel, own, private, weight).toDF(
+            "block", *payments.CHANNEL, "key", "private", "weight"
+        )
+
+    huge = materialise(members.groupBy("group").count().where(F.col("count") > lane_size))
+    links = filled(members, "group").join(tied.select("node", "strength"), "node")
+    links = links.withColumns({"route": F.lit(_BY_NODE), "times": F.lit(1)})
+    pooled = links.limit(0)
+    if not huge.isEmpty():
+        crowds = links.join(huge, "group", "left_semi").withColumn("route", F.lit(_BY_GROUP))
+        private = crowds.groupBy("node", "strength").agg((-F.count("*")).alias("times"))
+        private = private.withColumns({"group": F.col("node"), "route": F.lit(_PRIVATE)})
+        links, pooled = links.join(huge, "group", "left_anti"), crowds.unionByName(private)
+
+    at_nodes = ("node", "group", F.lit(False), F.col("times") / F.col("strength"))
+    at_pools = ("group", "node", route == _PRIVATE, (route == _BY_NODE).cast("int"))
+    return (
+        ends(links.unionByName(pooled), *at_nodes).distinct(),
+        ends(links, *at_pools).union(ends(pooled, *at_pools).distinct()),
+    )
+
+
+def _packed(ends: DataFrame) -> DataFrame:
+    arrays = ", ".join(f"{name} binary" for name in payments.ARRAYS)
+    columns = f"block int, {arrays}, keys array<{dict(ends.dtypes)['key']}>"
+    return materialise(ends.groupBy("block").applyInArrow(payments.pack, columns))
+
+
+def _deliver(messages: DataFrame, blocks: DataFrame) -> PandasCogroupedOps:
+    # Fresh columns, because the messages descend from these very blocks.
+    return blocks.toDF(*blocks.columns).groupBy("block").cogroup(messages.groupBy("block"))
