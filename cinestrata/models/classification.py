@@ -68,15 +68,7 @@ def suggest_genres(catalog: Catalog, store: ModelStore, *, train: bool = True) -
     labelled = titles.join(links, "id")
     if train:
         store.save_table("word_weights", _word_weights(labelled.where(~F.col("held_out"))))
-    likeliest = (
-        titles.select("id", F.explode("words").alias("word"))
-        .join(store.load_table("word_weights"), "word")
-        .select("id", F.explode("weights").alias("class_id", "weight"))
-        .groupBy("id", "class_id")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("id")
-        .agg(F.min(F.struct(-F.col("weight"), "class_id"))["class_id"].alias("predicted_id"))
-    )
+    likeliest = _likeliest(titles, store.load_table("word_weights"))
     suggested = materialise(titles.drop("words").join(likeliest, "id", "left"))
     store.report(_accuracy(suggested, labelled))
     return suggested.withColumnRenamed("predicted_id", "predicted_genre_id")
@@ -120,6 +112,25 @@ def _word_weights(training: DataFrame) -> DataFrame:
     )
 
 
+def _likeliest(titles: DataFrame, model: DataFrame) -> DataFrame:
+    """Each ``id`` with the class whose weights add up highest, or the first of several.
+
+    A title's sums lie side by side in one row, so a task holds an entry per title, not per class.
+    """
+    by_class = F.sort_array(F.map_entries("weights"))
+    first = model.select(by_class["key"]).first()
+    classes = first[0] if first else [None]
+    sums = F.array(*(F.sum(F.col("weights")[place]) for place in range(len(classes))))
+    best = F.array_position("sums", F.array_max("sums")).cast("int")
+    return (
+        titles.select("id", F.explode("words").alias("word"))
+        .join(model.select("word", by_class["value"].alias("weights")), "word")
+        .groupBy("id")
+        .agg(sums.alias("sums"))
+        .select("id", F.element_at(F.lit(classes), best).cast("long").alias("predicted_id"))
+    )
+
+
 def _accuracy(suggested: DataFrame, labelled: DataFrame) -> DataFrame:
     """The share of held-out titles given one of their classes, beside the commonest class's."""
     frequencies = labelled.where(~F.col("held_out")).groupBy("class_id").count()
