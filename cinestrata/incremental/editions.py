@@ -91,26 +91,35 @@ def ids_in_use(warehouse: Warehouse, kind: str) -> DataFrame:
 def upsert_fact(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Overwrite stored films with their new records and add the unknown ones; nothing is deleted.
 
-    Returns each fact ``id`` with its ``origin``: matched, kept or inserted.
+    Returns each fact ``id`` with its ``origin``: matched, kept or inserted. Ids and foreign keys
+    are settled on narrow rows, so whole records are shuffled once and written once.
     """
-    typed = materialise(raw.accepted(records).drop("genre", *tables.STAR_FIELDS))
-    films = materialise(_latest_films(typed))
+    typed = raw.accepted(records).drop("genre", *tables.STAR_FIELDS)
+    deciding = [*FILM, "record_pos", *silver.FACT_DIMENSIONS]
     merge_dimensions(warehouse, records, silver.FACT_DIMENSIONS)
 
     catalog = warehouse.catalog()
     stored = catalog.media
-    matched = stored.select("id", *FILM).join(films, FILM).withColumn("origin", F.lit("matched"))
-    unknown = films.join(stored.select(*FILM).distinct(), FILM, "left_anti")
+    winners = silver.with_foreign_keys(_latest_films(typed.select(*deciding)), catalog)
+    winners = materialise(winners.drop(*silver.FACT_DIMENSIONS))
+    marked = winners.withColumn("origin", F.lit("matched"))
+    known = stored.select("id", *FILM).join(marked, FILM, "left").fillna({"origin": "kept"})
+    known = materialise(known)
+    matched = known.where(F.col("origin") == "matched")
+    unknown = winners.join(matched.select(*FILM).distinct(), FILM, "left_anti")
     inserted = number_rows(unknown, ["record_pos"], "id", after=largest_id(stored))
-    fresh = matched.unionByName(inserted.withColumn("origin", F.lit("inserted")))
-    kept = stored.join(films, FILM, "left_anti").withColumn("origin", F.lit("kept"))
-    merged = materialise(kept.union(silver.with_foreign_keys(fresh, catalog).select(*kept.columns)))
+    inserted = inserted.withColumn("origin", F.lit("inserted"))
+
+    films = _latest_films(typed.select(*deciding, *typed.drop("id", *deciding).columns))
+    kept = stored.join(winners, FILM, "left_anti").withColumn("origin", F.lit("kept"))
+    fresh = matched.unionByName(inserted).join(films, FILM).select(*kept.columns)
 
     refused = {silver.REFUSED_RECORDS: raw.refusals(records).union(_unidentified(typed))}
-    loaded = {tables.MEDIA: merged.where(F.col("origin") != "kept")}
-    warehouse.publish("fact_upsert", {tables.MEDIA: merged}, set_aside=refused, new_rows=loaded)
-    scratch.release(typed, films)
-    return merged.select("id", "origin")
+    merged = {tables.MEDIA: kept.union(fresh)}
+    loaded = {tables.MEDIA: matched.unionByName(inserted)}
+    warehouse.publish("fact_upsert", merged, set_aside=refused, new_rows=loaded)
+    scratch.release(winners)
+    return known.unionByName(inserted).select("id", "origin")
 
 
 def sync_bridge(

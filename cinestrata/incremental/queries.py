@@ -51,9 +51,12 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     copied = (tables.MEDIA, tables.CERTIFICATES, tables.DIRECTORS)
     warehouse = Warehouse.copy_of(spark, inputs.catalog, copied)
     origins = editions.upsert_fact(warehouse, inputs.records)
-    fact = warehouse.read(tables.MEDIA).join(origins, "id")
+    fact = warehouse.read(tables.MEDIA)
+    # Names are resolved on narrow rows, so that the whole ones are shuffled only by id.
+    names = fact.select("id", *(f"{kind}_id" for kind in FACT_DIMENSIONS))
     for kind in FACT_DIMENSIONS:
-        fact = lookup_name(fact, warehouse.read(tables.DIMENSIONS[kind]), kind)
+        names = lookup_name(names, warehouse.read(tables.DIMENSIONS[kind]), kind)
+    fact = fact.join(names.select("id", *FACT_DIMENSIONS), "id").join(origins, "id")
     return fact.select(*(name.removesuffix("_id") for name in tables.MEDIA.schema.names), "origin")
 
 
