@@ -133,19 +133,19 @@ def sync_bridge(
     bridge, dimension, key = tables.BRIDGES[kind], tables.DIMENSIONS[kind], f"{kind}_id"
     films = _latest_films(raw.accepted(records).select(*FILM, "record_pos", *raw.NAME_FIELDS[kind]))
     titles = media.select(F.col("id").alias("media_id"), *FILM)
-    matched = materialise(titles.join(materialise(films), FILM))
+    matched = materialise(titles.join(films, FILM))
 
-    links = warehouse.read(bridge).distinct()
+    links = warehouse.read(bridge)
     matched_links = links.join(matched, "media_id", "left_semi")
     old = lookup_name(matched_links, warehouse.read(dimension), kind, "left" if exact else "inner")
     new = raw.linked_names(matched, ["media_id"], kind).withColumn("wanted", F.lit(True))
     change_kind = F.when(F.col(key).isNull(), "insert").when(F.col("wanted").isNull(), "delete")
     compared = old.join(new, ["media_id", kind], "full").withColumn("change_kind", change_kind)
-    changes = materialise(filled(compared, "change_kind"))
+    changes = materialise(filled(compared, "change_kind").distinct())
 
     merge_dimensions(warehouse, matched, [kind])
     inserts = lookup_id(changes.where("wanted").drop(key), warehouse.read(dimension), kind)
-    remaining = links.join(changes, ["media_id", key], "left_anti")
+    remaining = links.join(filled(changes, key), ["media_id", key], "left_anti").distinct()
     synced = remaining.union(inserts.select("media_id", key))
     added = {bridge: inserts} if warehouse.has(tables.MEDIA) else {}
     warehouse.publish(f"{kind}_bridge_sync", {bridge: synced}, new_rows=added)
