@@ -4,7 +4,8 @@ A path leads from a director through a star they know and a title of that star t
 scores the known star's credits with the director, times the square root of how much more often the
 candidate is cast than that star. This holds for casts of every size. Only a candidate's best path
 counts, which keeps the work small and the result exact: a director who knows n stars can only be
-given the k + n most credited stars of any one title, or co-stars of any one star.
+given the k + n most credited stars of any one title, or co-stars of any one star. And a few paths
+that are cheap to find set a *bar* for each director, below which no other path is followed.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from cinestrata.runtime.scratch import advance, materialise
 from cinestrata.sources.catalog import Catalog
 
 PAIR = ["director_id", "star_id"]
+# So many co-stars of each known star set the bar. Any number gives the same recommendations.
+SCOUTED_COSTARS = 3
+# The first tier holds the ranks with up to this many binary digits.
+_FIRST_TIER_BITS = 4
 
 
 def recommend_stars(catalog: Catalog, store: ModelStore, k: int = 10) -> DataFrame:
@@ -33,7 +38,7 @@ def recommend_stars(catalog: Catalog, store: ModelStore, k: int = 10) -> DataFra
     popularity = materialise(training.groupBy("star_id").agg(F.count("*").alias("popularity")))
 
     baseline = materialise(_best_unknown(_most_credited(popularity, depths), known, k))
-    through_costars = _paths(known.join(depths, "director_id"), training, popularity)
+    through_costars = _paths(known.join(depths, "director_id"), training, popularity, k)
     recommended = store.save_table(
         "recommendations", _best_unknown(through_costars.union(baseline.drop("place")), known, k)
     )
@@ -47,7 +52,7 @@ def recommend_stars(catalog: Catalog, store: ModelStore, k: int = 10) -> DataFra
     return recommended
 
 
-def _paths(known: DataFrame, training: DataFrame, popularity: DataFrame) -> DataFrame:
+def _paths(known: DataFrame, training: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
     """Scored candidates, among which are each director's best.
 
     A known star leads the director to all its titles, unless it has more of those than the director
@@ -57,22 +62,62 @@ def _paths(known: DataFrame, training: DataFrame, popularity: DataFrame) -> Data
     appeals = popularity.select("star_id", F.sqrt("popularity")).toDF("candidate", "appeal")
     casts = _ranked(links.toDF("media_id", "candidate").join(appeals, "candidate"), "media_id")
     trust = F.col("credits") / F.sqrt("popularity")
-    known = materialise(known.join(popularity, "star_id").withColumn("trust", trust))
+    leads = materialise(_leads(casts))
+    known = _promising(known.join(popularity, "star_id").withColumn("trust", trust), leads, k)
     prolific = F.col("popularity") > F.col("depth")
+    score = F.col("trust") * F.col("appeal")
 
     titles = (
         known.where(~prolific)
-        .join(links, "star_id")
-        .groupBy("director_id", "depth", "media_id")
+        .join(leads, "star_id")
+        .where(score >= F.col("bar"))
+        .groupBy("director_id", "depth", "bar", "media_id")
         .agg(F.max("trust").alias("trust"))
     )
     needs = known.where(prolific).groupBy("star_id").agg(F.max("depth").alias("depth"))
     met = _within_depth(links.join(splittable(needs), "star_id"), "star_id", casts, ["media_id"])
     costars = _ranked(met.select("star_id", "candidate", "appeal").distinct(), "star_id")
-    scored = ("director_id", "candidate", F.col("trust") * F.col("appeal"))
+    scored = ("director_id", "candidate", score, "bar")
     by_title = _within_depth(titles, "director_id", casts, ["media_id"])
     by_star = _within_depth(known.where(prolific), "director_id", costars, ["star_id"])
-    return by_title.select(*scored).union(by_star.select(*scored)).toDF(*PAIR, "score")
+    paths = by_title.select(*scored).union(by_star.select(*scored)).toDF(*PAIR, "score", "bar")
+    return paths.where(F.col("score") >= F.col("bar")).drop("bar")
+
+
+def _leads(casts: DataFrame) -> DataFrame:
+    """For each star of each title, the ``candidate`` with the greatest appeal among the others."""
+    seats = casts.select("media_id", "candidate", "rank").toDF("media_id", "star_id", "own_rank")
+    return (
+        seats.join(casts.where(F.col("rank") <= 2), "media_id")
+        .where((F.col("rank") == 1) != (F.col("own_rank") == 1))
+        .select("media_id", "star_id", "candidate", "appeal")
+    )
+
+
+def _promising(known: DataFrame, leads: DataFrame, k: int) -> DataFrame:
+    """The known stars with a path that reaches their director's ``bar``.
+
+    That is a score which k eligible candidates are known to have, or 0 if fewer were found.
+    """
+    scouted = (
+        top_per_group(leads, ["star_id"], [F.desc("appeal"), "candidate"], SCOUTED_COSTARS)
+        .groupBy("star_id")
+        .agg(F.collect_set(F.struct("candidate", "appeal")).alias("scouted"))
+    )
+    known = materialise(known.join(splittable(scouted), "star_id", "left"))
+    paths = known.select("director_id", "trust", F.inline("scouted"))
+    paths = paths.select("director_id", "candidate", F.col("trust") * F.col("appeal"))
+    last = _best_unknown(paths.toDF(*PAIR, "score"), known, k).where(F.col("place") == k)
+    bars = materialise(last.select("director_id", F.col("score").alias("bar")))
+    reach = F.col("trust") * F.array_max("scouted.appeal")
+    return advance(
+        known,
+        known.select(*PAIR, "depth", "popularity", "trust", reach.alias("reach"))
+        .join(bars, "director_id", "left")
+        .fillna({"bar": 0.0})
+        .where(F.col("reach") >= F.col("bar"))
+        .drop("reach"),
+    )
 
 
 def _ranked(candidates: DataFrame, key: str) -> DataFrame:
@@ -92,17 +137,23 @@ def _most_credited(popularity: DataFrame, depths: DataFrame) -> DataFrame:
 def _within_depth(seekers: DataFrame, seeker: str, ranked: DataFrame, keys: list[str]) -> DataFrame:
     """Join each seeker with the ranked rows down to its ``depth``.
 
-    Ranks are grouped in tiers of doubling size, so a seeker meets at most twice the rows it needs,
-    and a tier that many seekers want is spread over tasks.
+    After the first, ranks are grouped in tiers of doubling size, so a seeker meets at most twice
+    the rows it needs, and a tier that many seekers want is spread over tasks. A seeker only asks
+    for the tiers that its key has.
     """
 
-    def tier(rank: str) -> Column:
-        return F.length(F.bin(rank))
+    def tier(rank: str | Column) -> Column:
+        return F.greatest(F.length(F.bin(rank)) - _FIRST_TIER_BITS, F.lit(0))
 
     def in_tiers(side: DataFrame, tiers: Column) -> DataFrame:
         return side.withColumn("tier", tiers).withColumn("tier", F.struct(*keys, "tier"))
 
-    wanted = in_tiers(materialise(seekers), F.explode(F.sequence(F.lit(1), tier("depth"))))
+    seekers, last = materialise(seekers), tier("depth")
+    if keys:
+        long = ranked.where(tier("rank") > 0).groupBy(*keys).agg(tier(F.max("rank")).alias("last"))
+        seekers = seekers.join(materialise(long), keys, "left")
+        last = F.least(last, F.zeroifnull("last"))
+    wanted = in_tiers(seekers, F.explode(F.sequence(F.lit(0), last))).drop("last")
     offered = in_tiers(ranked, tier("rank")).drop(*keys)
     return pair_up(wanted, offered, "tier", seeker, "rank").where(F.col("rank") <= F.col("depth"))
 
