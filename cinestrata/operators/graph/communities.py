@@ -13,18 +13,24 @@ hash, so the result does not depend on partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestrata.operators.graph.network import describe_nodes
-from cinestrata.operators.skew import splittable
+from cinestrata.operators.selection import filled
+from cinestrata.operators.skew import LANE_SIZE, splittable
 from cinestrata.runtime.scratch import advance, materialise, release, scope
 
 # A level is merged once no more than this share of its nodes want to move, or no fewer than before.
 # Those that are still alone then get their turn at the next level.
 RESTLESS_SHARE = 0.3
+# A group of up to this size is gathered in one task. It only chooses a plan.
+GATHERED_SIZE = 1_000
+
+_Plan = Callable[[DataFrame], DataFrame]
 
 
 def communities(members: DataFrame) -> DataFrame:
@@ -34,34 +40,71 @@ def communities(members: DataFrame) -> DataFrame:
             describe_nodes(members).select("node", F.col("home").alias("community"), "strength")
         )
         total_strength = labels.agg(F.sum("strength")).first()[0] or 1
-        links, levels, sweeps = members.withColumn("heads", F.lit(1)), [], count()
+        crowds = materialise(members.groupBy("group").count().where(F.col("count") > GATHERED_SIZE))
+        crowds = None if crowds.isEmpty() else crowds
+        links, levels, sweeps = filled(members, "group").withColumn("heads", F.lit(1)), [], count()
         while True:
-            labels, moved = _settle(links, labels, total_strength, sweeps)
+            labels, moved = _settle(links, labels, crowds, total_strength, sweeps)
             if levels and not moved:
                 return working.spare(materialise(_named(_flattened(levels))))
             levels.append(labels)
-            links = advance(links, _coarsen(links, labels))
+            links = advance(links, _coarsen(links, labels, crowds))
             labels = _communities_as_nodes(labels)
 
 
 def _settle(
-    links: DataFrame, labels: DataFrame, total_strength: int, sweeps: count
+    links: DataFrame,
+    labels: DataFrame,
+    crowds: DataFrame | None,
+    total_strength: int,
+    sweeps: count,
 ) -> tuple[DataFrame, bool]:
     """The labels after one level's sweeps, and whether any node wanted to move."""
     shares: list[float] = []
     while not shares or RESTLESS_SHARE < shares[-1] < min(shares[:-1], default=2):
-        labels = advance(labels, _move(links, labels, total_strength, next(sweeps)))
+        offers = _offers(links, labels, crowds)
+        labels = advance(labels, _move(offers, total_strength, next(sweeps)))
         shares.append(labels.agg(F.avg(F.col("restless").cast("int"))).first()[0] or 0)
     return labels, shares[0] > 0
 
 
-def _move(links: DataFrame, labels: DataFrame, total_strength: int, sweep: int) -> DataFrame:
-    def priority(community: Column) -> Column:
-        return F.xxhash64(F.lit(f"sweep {sweep}"), community)
-
+def _offers(links: DataFrame, labels: DataFrame, crowds: DataFrame | None) -> DataFrame:
+    """Each link beside every ``community`` of its group, with the heads ``present`` there."""
     volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
     placed = links.join(labels.join(splittable(volumes), "community"), "node")
-    present = placed.groupBy("group", "community", "volume").agg(F.sum("heads").alias("present"))
+    seat = ("node", "heads", "strength", F.col("community").alias("current"))
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        present = F.sum("heads").over(Window.partitionBy("group", "community"))
+        offers = F.collect_set(F.struct("community", "volume", "present"))
+        return (
+            rows.repartition("group")
+            .withColumn("present", present)
+            .select(*seat, offers.over(Window.partitionBy("group")).alias("offers"))
+            .select("*", F.inline("offers"))
+            .drop("offers")
+        )
+
+    def joined(rows: DataFrame) -> DataFrame:
+        present = rows.groupBy("group", "community", "volume").agg(F.sum("heads").alias("present"))
+        return rows.select("group", *seat).join(present, "group").drop("group")
+
+    return _by_size(placed, crowds, gathered, joined)
+
+
+def _by_size(
+    rows: DataFrame, crowds: DataFrame | None, gathered: _Plan, joined: _Plan
+) -> DataFrame:
+    """Take ordinary groups through a single shuffle, and crowds through joins that can be split."""
+    if crowds is None:
+        return gathered(rows)
+    ordinary, crowded = (rows.join(crowds, "group", how) for how in ("left_anti", "left_semi"))
+    return gathered(ordinary).unionByName(joined(crowded))
+
+
+def _move(offers: DataFrame, total_strength: int, sweep: int) -> DataFrame:
+    def priority(community: Column) -> Column:
+        return F.xxhash64(F.lit(f"sweep {sweep}"), community)
 
     stays = F.col("community") == F.col("current")
     pull = F.col("heads") * (F.col("present") - F.when(stays, F.col("heads")).otherwise(0))
@@ -69,11 +112,14 @@ def _move(links: DataFrame, labels: DataFrame, total_strength: int, sweep: int)
     gain = F.col("pull") - F.col("strength") * (others / total_strength)
     best = F.min(F.struct(-gain, ~stays, priority(F.col("community")), "community"))["community"]
     allowed = priority(best) < priority(F.col("current"))
+    # A node's offers are summed and compared in one task; only a hub's are dealt over several.
+    lane = F.pmod(F.xxhash64("community"), F.floor(F.col("strength") / LANE_SIZE) + 1)
     return (
-        placed.select("group", "node", "heads", "strength", F.col("community").alias("current"))
-        .join(present, "group")
-        .groupBy("node", "strength", "current", "community", "volume")
-        .agg(F.sum(pull).alias("pull"))
+        offers.select("node", "strength", "current", "community", "volume", pull.alias("pull"))
+        .withColumn("lane", lane)
+        .repartition("node", "lane")
+        .groupBy("node", "lane", "strength", "current", "community", "volume")
+        .agg(F.sum("pull").alias("pull"))
         .groupBy("node", "strength", "current")
         .agg(
             F.when(allowed, best).otherwise(F.col("current")).alias("community"),
@@ -83,15 +129,23 @@ def _move(links: DataFrame, labels: DataFrame, total_strength: int, sweep: int)
     )
 
 
-def _coarsen(links: DataFrame, labels: DataFrame) -> DataFrame:
+def _coarsen(links: DataFrame, labels: DataFrame, crowds: DataFrame | None) -> DataFrame:
     """Each community's head count in the groups that it does not have to itself."""
-    merged = (
-        links.join(labels, "node")
-        .groupBy("group", F.col("community").alias("node"))
-        .agg(F.sum("heads").alias("heads"))
-    )
-    mixed = merged.groupBy("group").count().where(F.col("count") > 1)
-    return merged.join(splittable(mixed), "group", "left_semi")
+
+    def merged(rows: DataFrame) -> DataFrame:
+        by_community = rows.groupBy("group", F.col("community").alias("node"))
+        return by_community.agg(F.sum("heads").alias("heads"))
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        mixed = F.count("*").over(Window.partitionBy("group")) > 1
+        marked = merged(rows.repartition("group")).withColumn("mixed", mixed)
+        return marked.where("mixed").drop("mixed")
+
+    def joined(rows: DataFrame) -> DataFrame:
+        mixed = merged(rows).groupBy("group").count().where(F.col("count") > 1)
+        return merged(rows).join(splittable(mixed), "group", "left_semi")
+
+    return _by_size(links.join(labels, "node"), crowds, gathered, joined)
 
 
 def _communities_as_nodes(labels: DataFrame) -> DataFrame:
